@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.numeric import log_compound_growth, scale_between
 from creditloom.functions.parsing import flag
 from creditloom.loans.schema import LOAN
-from creditloom.operators.encoding import Vocabulary
+from creditloom.operators.encoding import Vocabulary, is_indicator
 from creditloom.operators.validity import less_than, other_than, passes_all, within
 
 # The range of real credit scores, and the codes with which the files say "unknown".
@@ -84,6 +84,6 @@ def with_digits(features: DataFrame) -> DataFrame:
     """Show each field's indicators as one text such as ``010``, which gives any feature table the same columns."""
     vocabulary = vocabulary_of(features)
     digits = [vocabulary.digits(field).alias(name) for field, name in DIGIT_COLUMNS.items()]
-    others = [column.name for column in features.schema if "category" not in column.metadata]
+    others = [column.name for column in features.schema if not is_indicator(column)]
     at = others.index("log_rate_prod_term")
     return features.select(*others[:at], *digits, *others[at:])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.loans.features import build_features, vocabulary_of
 from creditloom.loans.schema import LOAN
 from creditloom.ml.pca import PrincipalComponents, coordinate_columns
-from creditloom.operators.encoding import Vocabulary, display_name
+from creditloom.operators.encoding import Vocabulary, display_name, is_indicator
 from creditloom.operators.splitting import TEST, TRAIN, HashSplit
 from creditloom.sources.scratch import materialize
 
@@ -64,9 +64,10 @@ class TrainingSet:
 
 
 def model_inputs(features: DataFrame, carry: Sequence[str] = ()) -> dict[str, str]:
-    """The input columns of a feature table, each with the name that reports show for it."""
+    """The input columns of a feature table, numbers before indicators, with the names that reports show."""
+    columns = sorted(features.schema, key=is_indicator)
     others = {*NOT_INPUTS, *carry}
-    return {column.name: display_name(column) for column in features.schema if column.name.lower() not in others}
+    return {column.name: display_name(column) for column in columns if column.name.lower() not in others}
 
 
 def has_all(columns: Sequence[str]) -> Column:

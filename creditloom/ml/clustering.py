@@ -47,6 +47,10 @@ def segment(rows: DataFrame, columns: Sequence[str], segments: int, starts: int
 
 
 def _search(points: DataFrame, axes: Sequence[str], segments: int, starts: int) -> list[Point]:
+    """The centres of the best search. With no more points than segments, the points themselves."""
+    few = points.select(*axes).take(segments + 1)
+    if len(few) <= segments:
+        return sorted(tuple(point) for point in few)
     vectors = points.select(as_vector(axes).alias("features"), "weight")
 
     def run(seed: int) -> tuple[float, list[Point]]:

@@ -44,10 +44,15 @@ def indicator_column(field: str, category: str) -> str:
     return f"{field}_{readable}_{hashlib.sha256(category.encode()).hexdigest()[:10]}"
 
 
+def is_indicator(column: StructField) -> bool:
+    """Whether a column is an indicator. Its metadata then holds its ``field`` and exact ``category``."""
+    return "category" in column.metadata
+
+
 def display_name(column: StructField) -> str:
     """A column's name for people: an indicator's field and exact value, or else the name itself."""
     marks = column.metadata
-    return f"{marks['field']}_{marks['category']}" if "category" in marks else column.name
+    return f"{marks['field']}_{marks['category']}" if is_indicator(column) else column.name
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,7 @@ class Vocabulary:
     @classmethod
     def of_schema(cls, schema: StructType, fields: Sequence[str]) -> Vocabulary:
         """Recover the vocabulary that a table was encoded with from its columns' metadata."""
-        marks = [column.metadata for column in schema if "category" in column.metadata]
+        marks = [column.metadata for column in schema if is_indicator(column)]
         return cls._of_pairs(fields, [(mark["field"], mark["category"]) for mark in marks])
 
     @classmethod
