@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from creditloom.commands import COMMANDS
+from creditloom.commands import COMMANDS, plan
+from creditloom.jobs.ingest import MalformedInput
+from creditloom.ml.vectors import NotEnoughData
+from creditloom.operators.encoding import TooManyCategories
+from creditloom.plans.catalog import PLANS, overview
+from creditloom.session import job_session
 
 PREVIEW_ROWS = 20
+LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
+# Faults of the input, which get a message instead of a traceback.
+INPUT_ERRORS = (FileNotFoundError, MalformedInput, NotEnoughData, TooManyCategories)
 
 HELP = {
     "batch_name": "the name under which this delivery's unusable rows are quarantined",
@@ -31,7 +40,7 @@ HELP = {
     "learning_rate": "the weight of each boosted tree",
     "loans": "a Parquet table of loans with their terms",
     "max_depth": "the greatest depth of a boosted tree",
-    "name": "the name of a plan, such as roll_rates",
+    "name": "one of the plans below",
     "originations": "where the originations are",
     "output": "the folder to write",
     "performance": "where the raw performance files are",
@@ -53,7 +62,13 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=overview() if command is plan else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
@@ -65,15 +80,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
-    spark = SparkSession.builder.appName(f"creditloom {command.__name__}").getOrCreate()
-    command(spark, **options).show(PREVIEW_ROWS, truncate=False)
+    logging.basicConfig(format=LOG_FORMAT)
+    logging.getLogger("creditloom").setLevel(logging.INFO)
+    try:
+        command(SparkSession.getActiveSession() or job_session(), **options).show(PREVIEW_ROWS, truncate=False)
+    except INPUT_ERRORS as error:
+        raise SystemExit(f"creditloom: {error}") from error
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter, annotation: type) -> None:
     kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
     option, text = "--" + parameter.name.replace("_", "-"), HELP[parameter.name]
     if parameter.default is parameter.empty:
-        parser.add_argument(parameter.name, type=kind, help=text)
+        choices = list(PLANS) if parameter.name == "name" else None
+        parser.add_argument(parameter.name, type=kind, choices=choices, metavar=parameter.name, help=text)
     elif kind is bool:
         parser.add_argument(option, action="store_true", help=text)
     elif get_origin(kind) is list:

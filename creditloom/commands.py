@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs import ingest, prepare, serving, stores
+from creditloom.jobs import archive, ingest, prepare, serving, stores
 from creditloom.jobs.backfill import backfill as backfill_quarters
-from creditloom.jobs.compare import Report, compare_models, read_training_set
+from creditloom.jobs.compare import Estimator, Report, compare_models, read_training_set
 from creditloom.jobs.study import run_study
 from creditloom.loans.features import vocabulary_of
 from creditloom.loans.schema import TABLE_SCHEMAS
@@ -44,6 +44,11 @@ def load_performance(spark: SparkSession, files: str, output: str) -> DataFrame:
     return ingest.load_performance(read_lines(spark, files), output)
 
 
+def import_book(spark: SparkSession, originations: str, performance: str, output: str) -> DataFrame:
+    """Load both kinds of raw files as the folder of tables that the plans read."""
+    return archive.import_book(spark, originations, performance, output)
+
+
 def features(
     spark: SparkSession, files: str, output: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -72,13 +77,21 @@ def compare(
 ) -> DataFrame:
     """Compare logistic regression with boosted trees, on all inputs or on principal components."""
     training = read_training_set(spark, features, labels, file_pattern, HashSplit(test_share, seed))
-    candidates = {"logistic": Logistic(c), "boosted_trees": BoostedTrees(trees, max_depth, learning_rate)}
-    return compare_models(training, Report(spark, report), components, candidates)
+    return compare_models(training, Report(spark, report), components, _candidates(c, trees, max_depth, learning_rate))
 
 
-def study(spark: SparkSession, originations: str, performance: str, output: str) -> DataFrame:
+def study(
+    spark: SparkSession,
+    originations: str,
+    performance: str,
+    output: str,
+    c: float = Logistic.c,
+    trees: int = BoostedTrees.trees,
+    max_depth: int = BoostedTrees.max_depth,
+    learning_rate: float = BoostedTrees.learning_rate,
+) -> DataFrame:
     """Run or resume the whole study, from raw files to the report."""
-    return run_study(spark, originations, performance, output)
+    return run_study(spark, originations, performance, output, _candidates(c, trees, max_depth, learning_rate))
 
 
 def backfill(
@@ -205,12 +218,14 @@ def stream_scores(
 
 def plan(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
     """Run a ready-made plan on a folder of loaded tables, and store its result if an output is given."""
-    if name not in PLANS:
-        raise ValueError(f"there is no plan {name!r}; choose from {', '.join(PLANS)}")
     result = PLANS[name](spark, tables)
     return write_parquet(result, output) if output else result
 
 
+def _candidates(c: float, trees: int, max_depth: int, learning_rate: float) -> dict[str, Estimator]:
+    return {"logistic": Logistic(c), "boosted_trees": BoostedTrees(trees, max_depth, learning_rate)}
+
+
 def _quarantine_of(output: str) -> str:
     return output.rstrip("/") + "_quarantine"
 
@@ -219,6 +234,7 @@ COMMANDS = (
     gate,
     load_originations,
     load_performance,
+    import_book,
     features,
     labels,
     compare,

@@ -18,6 +18,13 @@ def log_compound_growth(percent: Column, periods: Column) -> Column:
     return F.log(percent / 100 + 1) * periods
 
 
+def unpaid_share(rate: Column, periods: Column, paid: Column) -> Column:
+    """The share of a loan that is left after ``paid`` of its ``periods`` equal payments, at ``rate`` per period."""
+    growth = F.log1p(rate)
+    annuity_share = F.try_divide(F.expm1((paid - periods) * growth), F.expm1(-periods * growth))
+    return F.coalesce(annuity_share, 1 - ratio(paid, periods))
+
+
 def band(value: Column, width: int) -> Column:
     """The number of the band, ``width`` wide and counted from zero, that holds the value."""
     return F.floor(value / width)

@@ -27,8 +27,9 @@ def plain_double(text: Column) -> Column:
 
 def padded_int(text: Column) -> Column:
     """A 32-bit integer that may be surrounded by ASCII white space."""
-    # A single byte casts only if it is a digit, which spares most values the pattern.
-    return F.when((F.octet_length(text) == 1) | text.rlike(PADDED_INTEGER), text.try_cast("int"))
+    # Most values are a single digit, which is much quicker to recognise than the pattern.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_digit | text.rlike(PADDED_INTEGER), text.try_cast("int"))
 
 
 def lenient_int(text: Column) -> Column:

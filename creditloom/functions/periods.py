@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PERIOD = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
+PERIOD_PATTERN = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
 SECONDS_PER_DAY = 86_400
 
 
 def is_period(text: Column) -> Column:
     """Whether the text is a well-formed period; false for null."""
-    return text.isNotNull() & text.rlike(PERIOD)
+    return text.isNotNull() & text.rlike(PERIOD_PATTERN)
 
 
 def month_number(period: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from creditloom.jobs.prepare import prepare_features, prepare_labels
 from creditloom.loans.features import vocabulary_of
 from creditloom.loans.schema import LOAN
 from creditloom.session import side_by_side
-from creditloom.sources.delimited import quarter_of, read_lines
+from creditloom.sources.delimited import read_lines, source_quarter
 from creditloom.sources.parquet import read_folders, write_parquet
 from creditloom.sources.storage import below, finished_at, list_files
 
+log = logging.getLogger(__name__)
+
 SUMMARY_SCHEMA = """
     source_quarter string, feature_rows long, indicator_columns int, label_rows long, defaults long,
     joined_rows long, joined_defaults long
@@ -39,9 +42,11 @@ def backfill(
     def prepare(quarter: str) -> None:
         folder = below(output, quarter)
         if quarters is None and _is_finished(spark, folder, newest_file[quarter]):
+            log.info("keeping %s, which is finished", quarter)
             return
+        log.info("preparing %s into %s", quarter, folder)
         # The quarter follows from a file's path, so this filter skips other quarters' files unread.
-        in_quarter = F.col("source_quarter") == quarter
+        in_quarter = source_quarter() == quarter
         features = prepare_features(
             origination_lines.where(in_quarter), below(folder, "features"), below(folder, "quarantine")
         )
@@ -54,7 +59,7 @@ def backfill(
 
 def _newest_file_per_quarter(spark: SparkSession, originations: str, performance: str) -> dict[str, int]:
     files = list_files(spark, originations).union(list_files(spark, performance))
-    found = files.groupBy(quarter_of(F.col("path"))).agg(F.max("modified"), F.min("path")).collect()
+    found = files.groupBy(source_quarter()).agg(F.max("modified"), F.min("file_path")).collect()
     for quarter, _, example in found:
         if quarter is None:
             raise ValueError(f"{example} is not in a quarter's folder")

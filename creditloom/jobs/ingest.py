@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.parsing import is_blank, lenient_int
 from creditloom.loans.schema import LOAN, ORIGINATION_FILE, PERFORMANCE_FILE, TERMS
+from creditloom.sources.delimited import Layout, accepted, file_name, refusal, refused, source_quarter
 from creditloom.sources.parquet import write_parquet
 from creditloom.sources.scratch import cached
 
-QUARANTINE_COLUMNS = ["file_name", "line", "reason"]
+log = logging.getLogger(__name__)
+
 GATE_COUNTS = ["line_count", "blank_lines", "short_lines", "malformed_lines"]
 
 
@@ -22,31 +25,42 @@ class MalformedInput(ValueError):
 
 
 @contextmanager
-def screened_originations(lines: DataFrame, quarantine: str, strict: bool = False) -> Iterator[DataFrame]:
+def screened_originations(
+    lines: DataFrame, quarantine: str, strict: bool = False, layout: Layout = ORIGINATION_FILE
+) -> Iterator[DataFrame]:
     """Give the typed loans of origination lines, after writing the malformed lines to ``quarantine``.
 
     With ``strict``, a malformed line is an error instead, raised before anything is written. The
     text is parsed once for everything that happens inside the ``with`` block.
     """
-    malformed = F.when(F.col("reason").isNotNull(), F.struct(*QUARANTINE_COLUMNS)).alias("malformed")
-    with cached(ORIGINATION_FILE.records(lines).select("source_quarter", LOAN, *TERMS, malformed)) as records:
-        refused = records.where(F.col("malformed").isNotNull()).select("malformed.*")
-        if strict and (example := refused.first()):
+    with cached(layout.records(lines).select("file_path", *layout.names, refusal())) as records:
+        if strict and (example := refused(records).first()):
             raise MalformedInput(f"{example.file_name}: {example.reason}")
-        write_parquet(refused, quarantine)
-        yield records.where(F.col("malformed").isNull()).drop("malformed")
+        write_quarantine(refused(records), quarantine)
+        yield accepted(records).select(source_quarter().alias("source_quarter"), *layout.names)
+
+
+def write_quarantine(rows: DataFrame, location: str) -> DataFrame:
+    """Replace a quarantine folder with ``rows``, say so in the log, and return them."""
+    stored = write_parquet(rows, location)
+    if log.isEnabledFor(logging.INFO):
+        log.info("set aside %d rows in %s", stored.count(), location)
+    return stored
 
 
 def load_originations(lines: DataFrame, output: str, quarantine: str, strict: bool = False) -> DataFrame:
     """Store the twelve used fields of origination lines as a typed table, and return it."""
     with screened_originations(lines, quarantine, strict) as loans:
-        return write_parquet(loans, output)
+        return write_parquet(loans.select("source_quarter", LOAN, *TERMS), output)
 
 
 def load_performance(lines: DataFrame, output: str) -> DataFrame:
     """Store the used fields of performance lines as text, with the status also read as ``months_late``."""
-    months_late = lenient_int(F.col("delinquency_status")).alias("months_late")
-    reports = PERFORMANCE_FILE.records(lines).select("source_quarter", *PERFORMANCE_FILE.names, months_late)
+    reports = PERFORMANCE_FILE.records(lines).select(
+        source_quarter().alias("source_quarter"),
+        *PERFORMANCE_FILE.names,
+        lenient_int(F.col("delinquency_status")).alias("months_late"),
+    )
     return write_parquet(reports, output)
 
 
@@ -61,8 +75,10 @@ def gate_files(lines: DataFrame) -> DataFrame:
     Many tasks may read one file. Each numbers the lines of its own piece, and the lengths of the
     earlier pieces are added afterwards.
     """
-    pieces = _fault_counts(lines.withColumn("line_id", F.monotonically_increasing_id()), "file_name", "block_start")
-    before = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("line_count")
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    pieces = _fault_counts(numbered, "file_path", "file_block_start").withColumn("file_name", file_name())
+    in_file = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
+    before = F.sum("line_count").over(in_file) - F.col("line_count")
     placed = pieces.withColumn("number", before + F.col("first_malformed_line_id") - F.col("first_line_id") + 1)
     files = placed.groupBy("file_name").agg(
         *(F.sum(count).alias(count) for count in GATE_COUNTS), F.min("number").alias("first_malformed_line_id")

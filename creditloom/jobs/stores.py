@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.periods import is_period
+from creditloom.jobs.ingest import write_quarantine
 from creditloom.loans.corrections import correction_entries, feature_changes, latest_entries, original_entries
 from creditloom.loans.features import build_features, vocabulary_of
 from creditloom.loans.labels import LABELS_SCHEMA, combine_labels, row_labels
 from creditloom.loans.months import MONTHS_SCHEMA, PERIOD, loan_state, settle, typed_reports
 from creditloom.loans.schema import LOAN, TERMS
 from creditloom.operators.encoding import Vocabulary
-from creditloom.sources.parquet import read_parquet, write_parquet
+from creditloom.sources.parquet import read_parquet
 from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import below
 from creditloom.sources.versioned import PartitionedTable, VersionedTable
@@ -63,7 +64,7 @@ class MonthStore:
         """Take in monthly rows. Those without a well-formed period are quarantined under the batch's ``name``."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"a batch needs a plain name, not {name!r}")
-        write_parquet(delivered.where(~is_period(F.col(PERIOD))), below(self.quarantine, name))
+        write_quarantine(delivered.where(~is_period(F.col(PERIOD))), below(self.quarantine, name))
         self.table.merge(typed_reports(delivered).withColumn("state", loan_state()), settle)
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.compare import CANDIDATES, SCORECARD_SCHEMA, Estimator, Report, fit_and_score, read_training_set
 from creditloom.jobs.prepare import prepare_features, prepare_labels
-from creditloom.session import side_by_side
+from creditloom.session import side_by_side, together
 from creditloom.sources.delimited import read_lines
 from creditloom.sources.parquet import write_parquet
 from creditloom.sources.storage import below, is_up_to_date
 
+log = logging.getLogger(__name__)
+
 
 def run_study(
     spark: SparkSession,
@@ -23,25 +27,25 @@ def run_study(
 ) -> DataFrame:
     """Run the stages that are not done yet, and return the models' scorecards.
 
-    Each stage has a folder in ``output``: ``features``, ``labels`` and ``scorecards/<model>``. A
-    stage is done if its folder is complete and not older than the files it was made from. So a
-    stopped run resumes where it was, and new raw files redo just what depends on them. An output
-    folder belongs to one pair of inputs and one setting of each model.
+    Each stage has a folder in ``output``: ``features``, ``labels``, and one in ``scorecards`` per
+    model and setting. A stage is done if its folder is complete and not older than the files it was
+    made from. So a stopped run resumes where it was, and new raw files or new settings redo just
+    what depends on them. An output folder belongs to one pair of inputs.
     """
     features, labels = below(output, "features"), below(output, "labels")
-    cards = {name: below(output, "scorecards", name) for name in candidates}
+    cards = {name: below(output, "scorecards", name, _digest(settings)) for name, settings in candidates.items()}
 
     def feature_stage() -> None:
-        if not is_up_to_date(spark, features, originations):
+        if _is_due(spark, features, originations):
             prepare_features(read_lines(spark, originations), features, below(output, "quarantine"))
 
     def label_stage() -> None:
-        if not is_up_to_date(spark, labels, performance):
+        if _is_due(spark, labels, performance):
             prepare_labels(read_lines(spark, performance), labels)
 
-    side_by_side(spark, lambda stage: stage(), [feature_stage, label_stage])
+    together(spark, feature_stage, label_stage)
 
-    unfitted = [name for name in candidates if not is_up_to_date(spark, cards[name], features, labels)]
+    unfitted = [name for name in candidates if _is_due(spark, cards[name], features, labels)]
     if unfitted:
         training = read_training_set(spark, features, labels).materialized()
 
@@ -54,3 +58,13 @@ def run_study(
     results = spark.read.schema(SCORECARD_SCHEMA).parquet(*cards.values())
     Report(spark, below(output, "report")).replace(results)
     return results
+
+
+def _is_due(spark: SparkSession, stage: str, *inputs: str) -> bool:
+    due = not is_up_to_date(spark, stage, *inputs)
+    log.info("building %s" if due else "keeping %s, which is up to date", stage)
+    return due
+
+
+def _digest(settings: Estimator) -> str:
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:10]

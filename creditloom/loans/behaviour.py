@@ -29,17 +29,21 @@ def outcomes(originations: DataFrame, months: DataFrame, carry: Sequence[str] =
     first payment period to ``end_period``, both included. ``carry`` names origination columns to keep.
     """
     first_month = try_month_number(F.col("first_payment_period")).alias("first_month")
-    joined = numbered(months).join(originations.select(LOAN, *carry, first_month), LOAN)
-    on_book = joined.where(F.col("month") >= F.col("first_month"))
-    dated = on_book.groupBy(LOAN, *carry, "first_month").agg(
+    return outcomes_since(originations.select(LOAN, *carry, first_month), months)
+
+
+def outcomes_since(starts: DataFrame, months: DataFrame) -> DataFrame:
+    """Like :func:`outcomes`, from the month number ``first_month`` that ``starts`` gives each loan."""
+    on_book = numbered(months).join(starts, LOAN).where(F.col("month") >= F.col("first_month"))
+    dated = on_book.groupBy(*starts.columns).agg(
         F.min(F.when(F.col("state").isin(*DEFAULT_STATES), F.col("month"))).alias("defaulted"),
         F.min(F.when(F.col("state") == "closed", F.col("month"))).alias("closed"),
         F.max("month").alias("last_seen"),
     )
     end = F.least("defaulted", "closed", "last_seen")
     outcome = F.when(end == F.col("defaulted"), "default").when(end == F.col("closed"), "closed").otherwise("open")
-    age = end - F.col("first_month") + 1
-    return dated.select(LOAN, *carry, outcome.alias("outcome"), period_text(end).alias("end_period"), age.alias("age"))
+    ending = {"outcome": outcome, "end_period": period_text(end), "age": end - F.col("first_month") + 1}
+    return dated.withColumns(ending).select(*starts.columns, *ending).drop("first_month")
 
 
 def horizon_labels(loan_outcomes: DataFrame, horizons: Sequence[int] = (12, 24, 36)) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.loans.features import build_features, vocabulary_of
+from creditloom.loans.labels import DEFAULT_RULE
 from creditloom.loans.schema import LOAN, TERMS
 from creditloom.operators.ordering import Ordered, greatest_row
 
@@ -37,6 +40,13 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return latest.select(LOAN, "source_quarter", "entry.*")
 
 
+def terms_as_of(originations: DataFrame, corrections: DataFrame, moment: datetime) -> DataFrame:
+    """The loans and their terms as published at a past moment, with the corrections released by then."""
+    released = correction_entries(corrections.where(F.col("released_at") <= moment))
+    entries = original_entries(originations).unionByName(released, allowMissingColumns=True)
+    return latest_entries(entries).where(~F.col("withdrawn")).select(LOAN, "source_quarter", *TERMS)
+
+
 def versions(originations: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every version of each loan's terms, numbered from 1, valid from ``valid_from`` until ``valid_to``.
 
@@ -52,6 +62,20 @@ def versions(originations: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def versions_at_default(loan_versions: DataFrame, history: DataFrame) -> DataFrame:
+    """For each defaulted loan, the one of its :func:`versions` that was valid when its first bad row came.
+
+    A correction released after that moment (``changed_later``) may have been prompted by the default,
+    and would then leak the label into the features. A loan without a valid version then has no row.
+    """
+    known_at = F.col("default_known_at")
+    defaults = history.where(DEFAULT_RULE.is_bad()).groupBy(LOAN).agg(F.min("received_at").alias("default_known_at"))
+    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= known_at)
+    has_not_ended = F.col("valid_to").isNull() | (known_at < F.col("valid_to"))
+    in_force = loan_versions.join(defaults, LOAN).where(has_begun & has_not_ended)
+    return in_force.select(LOAN, known_at, "version", F.col("valid_to").isNotNull().alias("changed_later"), *TERMS)
+
+
 def feature_changes(features: DataFrame, corrections: DataFrame) -> DataFrame:
     """What corrections do to a feature table: its columns, and ``change`` as insert, replace or delete.
 

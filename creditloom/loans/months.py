@@ -67,6 +67,18 @@ def loan_months(history: DataFrame) -> DataFrame:
     return settle(typed_reports(history))
 
 
+def loan_states(history: DataFrame) -> DataFrame:
+    """Just the ``state`` of each loan month. A balance breaks only the last tie, so none has to be read."""
+    deciding = [column for column in PRECEDENCE if column != "balance"]
+    settled = greatest_row(typed_reports(history), [LOAN, PERIOD], deciding)
+    return settled.select(LOAN, PERIOD, loan_state().alias("state"))
+
+
+def last_months(history: DataFrame) -> DataFrame:
+    """Each loan's last loan month, found without settling the earlier ones."""
+    return greatest_row(typed_reports(history), [LOAN], [PERIOD, *PRECEDENCE]).withColumn("state", loan_state())
+
+
 def latest_period(months: DataFrame) -> Column:
     """The greatest period, as a literal that a filter can push down to the scan; null without rows."""
     return F.lit(months.agg(F.max(PERIOD)).first()[0]).cast("string")

@@ -27,6 +27,24 @@ ORIGINATION_FILE = Layout(
 # The used fields of a performance file: one line per loan and month. Codes keep their leading zeros.
 PERFORMANCE_FILE = Layout((Field(0, LOAN), Field(3, "delinquency_status"), Field(8, "zero_balance_code")))
 
+# The same files with the further fields that the loaded tables keep for reports.
+FULL_ORIGINATION_FILE = ORIGINATION_FILE.requiring(LOAN).with_fields(
+    Field(1, "first_payment_period"),
+    Field(11, "original_ltv", "long"),
+    Field(16, "property_state"),
+    Field(23, "seller_name"),
+)
+FULL_PERFORMANCE_FILE = PERFORMANCE_FILE.requiring(LOAN).with_fields(
+    Field(1, "reporting_period"),
+    Field(2, "current_upb"),
+    Field(4, "loan_age"),
+    Field(5, "remaining_months"),
+    Field(6, "repurchase_flag"),
+    Field(7, "modification_flag"),
+    Field(9, "zero_balance_period"),
+    Field(10, "current_interest_rate"),
+)
+
 # A loan's terms: everything that an origination line or a correction says about it.
 TERMS = [name for name in ORIGINATION_FILE.names if name != LOAN]
 

@@ -17,6 +17,8 @@ from creditloom.sources.scratch import materialize
 
 # Columns of the feature table that the models do not read.
 NOT_INPUTS = (LOAN, "harp_indicator")
+# Tables written from pandas and its relatives keep their row index in a column named like this.
+ROW_INDEX_PREFIX = "__"
 SPLIT = HashSplit(test_share=0.3, seed=42)
 
 
@@ -53,6 +55,12 @@ class TrainingSet:
         inputs = {name: name for name in coordinate_columns(components)}
         return replace(self, rows=projected.drop(*self.columns, "residual"), inputs=inputs)
 
+    def with_digits(self) -> DataFrame:
+        """The loans with their label and their numbers, and all indicators as the one text ``indicators``."""
+        numbers = [column for column in self.columns if column not in self.vocabulary.columns()]
+        digits = self.vocabulary.digits(*self.vocabulary.categories)
+        return self.rows.select(LOAN, "label", *numbers, digits.alias("indicators"))
+
     def by_input(self, *keep: str) -> DataFrame:
         """One row per loan and input, with ``input_name`` and ``value`` after the ``keep`` columns."""
         values = self.rows.select(*keep, F.posexplode(F.array(*self.columns)).alias("position", "value"))
@@ -67,7 +75,11 @@ def model_inputs(features: DataFrame, carry: Sequence[str] = ()) -> dict[str, st
     """The input columns of a feature table, numbers before indicators, with the names that reports show."""
     columns = sorted(features.schema, key=is_indicator)
     others = {*NOT_INPUTS, *carry}
-    return {column.name: display_name(column) for column in columns if column.name.lower() not in others}
+    return {
+        column.name: display_name(column)
+        for column in columns
+        if column.name.lower() not in others and not column.name.startswith(ROW_INDEX_PREFIX)
+    }
 
 
 def has_all(columns: Sequence[str]) -> Column:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from creditloom.ml.vectors import NotEnoughData, as_vector, task_count
 from creditloom.operators.metrics import predicted_class
-from creditloom.sources.scratch import shared_folder
+from creditloom.sources.scratch import checkpointed
 
 VECTOR = "_inputs"
+# Every tree's residuals build on the last one's; checkpoints bound what a lost executor costs.
+TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,6 @@ class BoostedTrees:
         spark, count = rows.sparkSession, rows.count()
         if count == 0:
             raise NotEnoughData("boosted trees need train rows")
-        # Every tree's residuals build on the last one's; checkpoints bound what a lost executor costs.
-        shared_folder(spark)
         estimator = GBTClassifier(
             featuresCol=VECTOR,
             maxIter=self.trees,
@@ -71,9 +71,12 @@ class BoostedTrees:
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
-            checkpointInterval=10,
+            checkpointInterval=TREES_PER_CHECKPOINT,
         )
         spread = rows.select("label", *columns).repartition(task_count(spark, count))
-        ensemble = estimator.fit(spread.select("label", as_vector(columns).alias(VECTOR)))
+        in_order = spread.sortWithinPartitions(*columns, "label").select("label", as_vector(columns).alias(VECTOR))
+        # MLlib pairs rows with their residuals by position. Were a lost partition shuffled anew, its
+        # rows could come back in another order; from a checkpoint they cannot.
+        ensemble = estimator.fit(checkpointed(in_order))
         ensemble.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
         return BoostedModel(tuple(columns), ensemble)

@@ -58,14 +58,26 @@ def forecast(start: Column, one_step: Column, steps: int) -> Column:
     """The expected count in each state after 0 to ``steps`` steps, as an array of vectors."""
 
     def advance(path: Column, _: Column) -> Column:
-        now = F.element_at(path, -1)
-        after = F.transform(
-            now, lambda _, target: vector_sum(F.zip_with(now, one_step, lambda count, row: count * row[target]))
-        )
-        return F.concat(path, F.array(after))
+        return F.concat(path, F.array(_step(F.element_at(path, -1), one_step)))
 
     return F.aggregate(F.array_repeat(F.lit(0), steps), F.array(start), advance)
 
 
+def power(one_step: Column, steps: int) -> Column:
+    """The chance of being in each state (column) one or more ``steps`` after being in each state (row)."""
+
+    def advance(matrix: Column, _: Column) -> Column:
+        return F.transform(matrix, lambda row: _step(row, one_step))
+
+    return F.aggregate(F.array_repeat(F.lit(0), steps - 1), one_step, advance)
+
+
 def vector_sum(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _step(vector: Column, one_step: Column) -> Column:
+    def arriving(_: Column, target: Column) -> Column:
+        return vector_sum(F.zip_with(vector, one_step, lambda count, row: count * row[target]))
+
+    return F.transform(vector, arriving)

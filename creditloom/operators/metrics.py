@@ -7,11 +7,12 @@ These are aggregates, so one pass serves them all.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import log_loss, ratio, ratio_or_zero
+from creditloom.functions.numeric import log_loss, ratio, ratio_or_zero, total
 from creditloom.operators.ordering import Ordered
 from creditloom.operators.splitting import TEST, TRAIN
 
@@ -121,3 +122,38 @@ def probability_quality(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         (F.sum(loss) / count).alias("log_loss"),
         auc().alias("auc"),
     )
+
+
+def compare_auc(rows: DataFrame, score: str, baseline: str, confidence: float = 0.95) -> DataFrame:
+    """One row: the AUC of two scores on the same labelled rows, and a confidence interval for the ``gain``.
+
+    An AUC is the mean, over the rows of either label, of the share of the other label that a row
+    is ranked rightly against. The variance of the gain follows from the differences between a row's
+    two shares (DeLong, DeLong and Clarke-Pearson, 1988), so no pair of rows is ever formed.
+    """
+    label, count, gap = F.col("label"), F.col("count"), F.col("own") - F.col("base")
+    cells = rows.groupBy("label", score, baseline).count()
+    for name, column in {"own": score, "base": baseline}.items():
+        lower = F.array(*(F.col(f"{side}_so_far") - F.col(side) / 2 for side in ("positives", "negatives")))
+        steps = score_steps(rows, [], column).rows.select(column, lower.alias("lower"))
+        # How many rows of the other label have a lower score, ties counting half.
+        cells = cells.join(steps, column).withColumn(name, F.get("lower", label)).drop("lower")
+
+    def summed(value: Column | int, truth: int) -> Column:
+        return total(F.when(label == truth, count * value))
+
+    def variance_from(truth: int) -> Column:
+        size, others = summed(1, truth).cast("double"), summed(1, 1 - truth)
+        return ratio(summed(gap**2, truth) - ratio(summed(gap, truth) ** 2, size), size * (size - 1) * others**2)
+
+    pairs = summed(1, 0).cast("double") * summed(1, 1)
+    result = cells.agg(
+        total(count).alias("row_count"),
+        summed(1, 1).alias("positives"),
+        ratio(summed(F.col("own"), 1), pairs).alias("auc"),
+        ratio(summed(F.col("base"), 1), pairs).alias("baseline_auc"),
+        ratio(summed(gap, 1), pairs).alias("gain"),
+        F.sqrt(F.abs(variance_from(0) + variance_from(1))).alias("standard_error"),
+    )
+    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
+    return result.withColumns({"lower_bound": F.col("gain") - margin, "upper_bound": F.col("gain") + margin})

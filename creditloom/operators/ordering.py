@@ -99,3 +99,13 @@ class Ordered:
         place = F.struct(SLICE, *self.groups).alias("_place")
         edges = summary.select(place, edge.alias("_edge")).where(F.col("_edge").isNotNull())
         return self.result.select("*", place).join(F.broadcast(edges), "_place", "left").drop("_place")
+
+
+def exact_quantiles(rows: DataFrame, column: str, parts: int) -> list:
+    """The values up to which the first 1, 2, ... ``parts - 1`` equal parts of the rows reach; none without rows."""
+    values = Ordered.by(rows.dropna(subset=column).groupBy(column).count(), [], [column])
+    (count,) = values.sliced.agg(F.sum("count")).first()
+    if count is None:
+        return []
+    reached = [F.min(F.when(parts * F.col("up_to") >= part * count, F.col(column))) for part in range(1, parts)]
+    return values.running_totals(up_to=F.col("count")).rows.agg(F.array(*reached)).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.loans.features import build_features
 from creditloom.loans.labels import label_loans
-from creditloom.loans.months import loan_months
+from creditloom.loans.months import loan_months, loan_states
 from creditloom.loans.schema import TABLE_SCHEMAS
 from creditloom.loans.scoring import Scorer
 from creditloom.loans.training import TrainingSet, credit_scores, from_originations
@@ -81,6 +81,10 @@ class Book:
     def months(self) -> DataFrame:
         return loan_months(self.history)
 
+    @property
+    def states(self) -> DataFrame:
+        return loan_states(self.history)
+
     @property
     def labelled_loans(self) -> DataFrame:
         return labelled_loans(self.originations, self.labels)

@@ -18,3 +18,8 @@ PLANS: dict[str, Plan] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def overview() -> str:
+    """Every plan's name, with the first line of its description."""
+    return "\n".join(f"{name}\n    {inspect.getdoc(plan).splitlines()[0]}" for name, plan in PLANS.items())

@@ -6,80 +6,158 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.jobs.serving import distinct_loans
-from creditloom.loans.schema import LOAN
+from creditloom.loans.schema import LOAN, ORIGINATION_FILE, PERFORMANCE_FILE
 from creditloom.operators.frequency import heavy_keys
 from creditloom.plans.book import Book
-from creditloom.reports import inputs, quality
+from creditloom.reports import inputs, keys, quality, servicing
 
 # No real loan has this share of all monthly rows.
 IMPLAUSIBLE_SHARE = 0.01
 
 
 def history_value_sets(spark: SparkSession, tables: str) -> DataFrame:
-    """The statuses and codes behind each loan's label."""
+    """The statuses and codes behind each loan's label.
+
+    One row per loan, with which of the two tests fired: the evidence to show when a label is disputed.
+    """
     return quality.label_evidence(Book(spark, tables).history)
 
 
 def history_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Each loan's repeats, gaps, conflicts and reports after closing."""
+    """Each loan's repeats, gaps, conflicts and reports after closing.
+
+    One row per loan. Each of these faults is a reason to doubt its label.
+    """
     return quality.history_audit(Book(spark, tables).history)
 
 
 def status_code_census(spark: SparkSession, tables: str) -> DataFrame:
-    """Every status and code that servicers send, and how the label rule reads it."""
+    """Every status and code that servicers send, and how the label rule reads it.
+
+    One row per raw value. An unreadable status counts as paid up, so a new code could hide defaults.
+    """
     return quality.status_code_census(Book(spark, tables).history)
 
 
 def heavy_loan_numbers(spark: SparkSession, tables: str) -> DataFrame:
-    """Catch-all loan numbers that hold an implausible share of the history."""
+    """Catch-all loan numbers that hold an implausible share of the history.
+
+    One row per number with 1% of the rows or more. Such a number is sure to be labelled a default.
+    """
     heavy = heavy_keys(Book(spark, tables).history, LOAN, IMPLAUSIBLE_SHARE)
     share = (F.col("key_rows") / F.col("total_rows")).alias("estimated_share")
     return heavy.select(LOAN, F.col("key_rows").alias("estimated_rows"), share, "total_rows")
 
 
+def repeated_loan_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Loan numbers that are on several origination lines.
+
+    One row per number, with the fields in which its lines differ. Every line counts as a loan in
+    training.
+    """
+    return keys.repeated_loans(ORIGINATION_FILE.sound_records(Book(spark, tables).table("origination_lines")))
+
+
+def near_miss_loan_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Numbers in the performance files that miss their loan only by case or spaces.
+
+    One row per such number, with whether its lines hold a default that the loan's label lacks.
+    """
+    book = Book(spark, tables)
+    loans = ORIGINATION_FILE.sound_records(book.table("origination_lines"))
+    return keys.near_misses(loans, PERFORMANCE_FILE.records(book.table("performance_lines")))
+
+
+def silent_loans(spark: SparkSession, tables: str) -> DataFrame:
+    """Open loans that servicers have stopped reporting on.
+
+    One row per loan without a report on the last three periods. Its label may be out of date.
+    """
+    return servicing.silent_loans(Book(spark, tables).history)
+
+
+def schedule_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Each open loan's last balance against its repayment schedule.
+
+    One row per loan. A large gap points to early repayment, a modification, or wrong terms in the
+    archive.
+    """
+    book = Book(spark, tables)
+    return servicing.schedule_gaps(book.originations, book.history)
+
+
 def label_rule_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
-    """The number of defaults under stricter and looser label rules."""
+    """The number of defaults under stricter and looser label rules.
+
+    One row per lateness threshold, with and without loss codes, and how many labels would change.
+    """
     return quality.label_rule_sensitivity(Book(spark, tables).history)
 
 
 def labels_as_known(spark: SparkSession, tables: str) -> DataFrame:
-    """What the labels said at each month's end, and how many defaults late reporting hid."""
+    """What the labels said at each month's end, and how many defaults late reporting hid.
+
+    One row per month with deliveries. It shows how much a freshly built training set understates
+    defaults.
+    """
     return quality.labels_as_known(Book(spark, tables).history)
 
 
 def loan_key_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Every loan between the two inputs and the training set: used, or lost and why."""
+    """Every loan between the two inputs and the training set: used, or lost and why.
+
+    One row per quarter and fate. Filters and joins drop loans silently; here the totals have to add up.
+    """
     book = Book(spark, tables)
     return quality.key_reconciliation(book.originations, book.history)
 
 
 def validity_rule_report(spark: SparkSession, tables: str) -> DataFrame:
-    """How many loans each validity rule removes per quarter, and how often those defaulted."""
+    """How many loans each validity rule removes per quarter, and how often those defaulted.
+
+    One row per quarter and rule. A rule that removes unusually risky loans biases the model.
+    """
     book = Book(spark, tables)
     return quality.validity_rule_report(book.originations, book.labels)
 
 
 def feature_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Each model input's distribution by split and label."""
+    """Each model input's distribution by split and label.
+
+    One row per input, split and label, with an exact median. The splits should agree and the labels
+    differ.
+    """
     return inputs.input_summary(Book(spark, tables).training_set())
 
 
 def feature_ranking_power(spark: SparkSession, tables: str) -> DataFrame:
-    """How well each model input alone separates defaults from other loans."""
+    """How well each model input alone separates defaults from other loans.
+
+    One row per input, with its exact AUC and Kolmogorov-Smirnov distance.
+    """
     return inputs.input_ranking_power(Book(spark, tables).training_set())
 
 
 def feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
-    """The correlations among the model inputs and the label."""
+    """The correlations among the model inputs and the label.
+
+    One row per pair of variables. Inputs that move together make single coefficients hard to read.
+    """
     return inputs.input_correlations(Book(spark, tables).training_set().materialized())
 
 
 def information_value(spark: SparkSession, tables: str) -> DataFrame:
-    """Weight of evidence and information value by band of the main origination fields."""
+    """Weight of evidence and information value by band of the main origination fields.
+
+    One row per field and bin. Unlike a correlation, it also shows effects that are not straight lines.
+    """
     return inputs.information_value(Book(spark, tables).labelled_loans)
 
 
 def population_stability(spark: SparkSession, tables: str) -> DataFrame:
-    """How far the new loans have drifted from the archive."""
+    """How far the new loans have drifted from the archive.
+
+    One row per field and bin, with the field's stability index. Above about 0.25 it calls for a refit.
+    """
     book = Book(spark, tables)
     return inputs.population_stability(book.originations, distinct_loans(book.new_originations))

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.jobs.compare import Estimator, Report, compare_models, read_training_set
 from creditloom.jobs.study import run_study
 from creditloom.loans.features import CATEGORY_FIELDS
 from creditloom.loans.schema import LOAN
+from creditloom.loans.training import SPLIT
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.logistic import Logistic
 from creditloom.ml.pca import COMPONENTS, coordinate_columns, reduce_dimensions, reduce_vectors
-from creditloom.operators.metrics import confusion_rows
+from creditloom.operators.metrics import compare_auc, confusion_rows
+from creditloom.operators.splitting import TRAIN
 from creditloom.plans.book import Book
-from creditloom.reports import baselines, evaluation, selection
+from creditloom.reports import baselines, evaluation, scorecard, selection
 from creditloom.sources.scratch import scratch_folder
 
 EMBEDDING_WIDTH = 64
@@ -21,57 +24,90 @@ SEGMENT_FIELDS = ("source_quarter", *CATEGORY_FIELDS, "property_state")
 
 
 def model_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """Logistic regression against boosted trees on all inputs, from stored tables to the stored report."""
+    """Logistic regression against boosted trees on all inputs, from stored tables to the stored report.
+
+    One row per model, with both accuracies, test F1 and the test confusion cells. Both models share one
+    split.
+    """
     training = read_training_set(spark, *Book(spark, tables).stored_features_and_labels())
     return compare_models(training, Report(spark, scratch_folder(spark, "report")))
 
 
 def model_comparison_pca(spark: SparkSession, tables: str) -> DataFrame:
-    """Logistic regression against boosted trees on five principal components."""
+    """Logistic regression against boosted trees on five principal components.
+
+    Shaped like :func:`model_comparison`, so the two together show what the reduction costs.
+    """
     training = read_training_set(spark, *Book(spark, tables).stored_features_and_labels(), file_pattern="part*")
     return compare_models(training, Report(spark, scratch_folder(spark, "report")), components=COMPONENTS)
 
 
 def raw_files_to_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole study, from raw files to both models' scorecards."""
+    """The whole study, from raw files to both models' scorecards.
+
+    One row per model. Every stage is stored, so a stopped study resumes where it was.
+    """
     return run_study(spark, *Book(spark, tables).raw_files(), scratch_folder(spark, "study"))
 
 
 def pca_components(spark: SparkSession, tables: str) -> DataFrame:
-    """What the five principal components of the train rows are made of."""
+    """What the five principal components of the train rows are made of.
+
+    One row per component and input. Inputs are centred but not scaled, so those with wide ranges
+    dominate.
+    """
     return evaluation.component_table(Book(spark, tables).training_set().materialized())
 
 
 def pca_projection(spark: SparkSession, tables: str) -> DataFrame:
-    """Every loan's five coordinates on the components of the train rows."""
+    """Every loan's five coordinates on the components of the train rows.
+
+    Test loans have no part in the fit. ``residual`` is the squared length that the coordinates miss.
+    """
     training = Book(spark, tables).training_set().materialized()
     projected = reduce_dimensions(training.rows, training.train, training.columns)
     return projected.select(LOAN, "split", "label", *coordinate_columns(COMPONENTS), "residual")
 
 
 def embedding_pca(spark: SparkSession, tables: str) -> DataFrame:
-    """The same reduction to five coordinates, on wide dense vectors."""
+    """The same reduction to five coordinates, on wide dense vectors.
+
+    One row per vector that has 64 finite entries.
+    """
     vectors = Book(spark, tables).table("embeddings").select("vec_id", "embedding")
     return reduce_vectors(vectors, "embedding", EMBEDDING_WIDTH)
 
 
 def logistic_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """The coefficients of the logistic model."""
+    """The coefficients of the logistic model.
+
+    One row per input and one for the intercept, on the inputs' own scales, with the objective that the
+    fit reached.
+    """
     return evaluation.coefficient_table(Book(spark, tables).training_set().materialized())
 
 
 def logistic_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Every train and test loan's probability and class under the logistic model."""
+    """Every train and test loan's probability and class under the logistic model.
+
+    The model is fitted on the train loans alone. The class is 1 above a probability of one half.
+    """
     return _predictions(Book(spark, tables), Logistic())
 
 
 def boosted_tree_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Every train and test loan's probability and class under the boosted trees."""
+    """Every train and test loan's probability and class under the boosted trees.
+
+    A hundred trees of depth six are fitted on the train loans alone.
+    """
     return _predictions(Book(spark, tables), BoostedTrees())
 
 
 def baseline_metrics_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored metrics report of two rules that any model should beat."""
+    """The stored metrics report of two rules that any model should beat.
+
+    One row per rule and metric. Defaults are rare, so even never predicting one gives a high accuracy.
+    """
     report = Report(spark, scratch_folder(spark, "report"))
     report.clear()
     report.append(baselines.baseline_scorecards(Book(spark, tables).credit_scores))
@@ -79,74 +115,139 @@ def baseline_metrics_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def baseline_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """The test confusion matrices of the two baseline rules."""
+    """The test confusion matrices of the two baseline rules.
+
+    Four rows per rule, empty cells included, with rates that sum to 1 per true label.
+    """
     return confusion_rows(baselines.baseline_scorecards(Book(spark, tables).credit_scores))
 
 
 def score_cutoff_curve(spark: SparkSession, tables: str) -> DataFrame:
-    """Precision, recall and false alarms at every credit score cutoff."""
+    """Precision, recall and false alarms at every credit score cutoff.
+
+    One row per score that occurs: what a policy of refusing loans up to that score would have done.
+    """
     return baselines.cutoff_curve(Book(spark, tables).credit_scores)
 
 
 def metric_intervals(spark: SparkSession, tables: str) -> DataFrame:
-    """Bootstrap intervals around the credit score baseline's test metrics."""
+    """Bootstrap intervals around the credit score baseline's test metrics.
+
+    One row per metric. A model's gain that lies inside the interval may be luck.
+    """
     return baselines.metric_intervals(Book(spark, tables).credit_scores)
 
 
+def auc_gain(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the logistic model ranks the test loans better than their credit score alone.
+
+    One row, with both AUCs and a 95% interval for their difference. A gain is real if the interval lies
+    above 0.
+    """
+    scored = _scored_test_loans(Book(spark, tables)).withColumn("score_risk", -F.col("credit_score"))
+    return compare_auc(scored, "probability", baseline="score_risk")
+
+
+def points_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    """A scorecard of points per band, fitted on the train loans.
+
+    One row per field and bin. A loan's six bins add up to 600 at odds of 50 to 1, and 20 more double
+    the odds.
+    """
+    return scorecard.points_scorecard(Book(spark, tables).labelled_loans.where(SPLIT.side(F.col(LOAN)) == TRAIN))
+
+
 def logistic_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """The logistic model's penalty, chosen by three-fold cross-validation."""
+    """The logistic model's penalty, chosen by three-fold cross-validation.
+
+    One row per penalty and fold. Only train loans take part, so the test metrics stay honest.
+    """
     return selection.cross_validate_penalty(Book(spark, tables).training_set().materialized())
 
 
 def boosted_tree_tuning(spark: SparkSession, tables: str) -> DataFrame:
-    """The depth and number of the boosted trees, chosen on held-out train rows."""
+    """The depth and number of the boosted trees, chosen on held-out train rows.
+
+    One row per depth and size. The gap between the two losses shows where the trees start to memorise.
+    """
     return selection.tune_trees(Book(spark, tables).training_set().materialized())
 
 
 def class_weighted_logistic(spark: SparkSession, tables: str) -> DataFrame:
-    """What weighting the rare defaults does to precision and recall."""
+    """What weighting the rare defaults does to precision and recall.
+
+    One row for the plain model, which misses most defaults, and one for that in which both labels count
+    equally.
+    """
     return selection.compare_class_weights(Book(spark, tables).training_set().materialized())
 
 
 def decision_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """The probability threshold with the best train F1, and its effect on the test loans."""
+    """The probability threshold with the best train F1, and its effect on the test loans.
+
+    One row per split and whole percent. With rare defaults, one half is seldom the best threshold.
+    """
     return evaluation.threshold_sweep(logistic_predictions(spark, tables))
 
 
 def pca_dimension_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """Variance kept and ranking quality by number of components and scaling."""
+    """Variance kept and ranking quality by number of components and scaling.
+
+    One row per variant. Keeping the variance of unscaled inputs is not the same as keeping their
+    signal.
+    """
     return selection.sweep_components(Book(spark, tables).training_set().materialized())
 
 
 def out_of_time_backtest(spark: SparkSession, tables: str) -> DataFrame:
-    """The logistic model on each origination quarter, fitted only on earlier ones."""
+    """The logistic model on each origination quarter, fitted only on earlier ones.
+
+    One row per tested quarter. This is how the model is used, which a random split does not show.
+    """
     return selection.backtest(Book(spark, tables).training_set("source_quarter").materialized())
 
 
 def early_warning_model(spark: SparkSession, tables: str) -> DataFrame:
-    """How well recent payment behaviour predicts going bad within six months."""
+    """How well recent payment behaviour predicts going bad within six months.
+
+    A logistic model over loan months, measured in one row per split.
+    """
     book = Book(spark, tables)
     return selection.early_warning(book.training_set(), book.months)
 
 
 def calibration_deciles(spark: SparkSession, tables: str) -> DataFrame:
-    """Predicted against observed default rates, by tenths of the test loans."""
+    """Predicted against observed default rates, by tenths of the test loans.
+
+    One row per tenth, the riskiest first. Pricing needs probabilities that are right, not just well
+    ordered.
+    """
     return evaluation.calibration(_scored_test_loans(Book(spark, tables)))
 
 
 def segment_error_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The segments of the test loans in which the logistic model is off."""
+    """The segments of the test loans in which the logistic model is off.
+
+    One row per field and value. Errors that cancel out overall can be large for one state or channel.
+    """
     return evaluation.segment_errors(_scored_test_loans(Book(spark, tables), *SEGMENT_FIELDS), SEGMENT_FIELDS)
 
 
 def tree_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
-    """The inputs, ranked by how much shuffling each one hurts the boosted trees."""
+    """The inputs, ranked by how much shuffling each one hurts the boosted trees.
+
+    One row per input. It is measured on the test loans, so an input that only helps to memorise gets no
+    credit.
+    """
     training = Book(spark, tables).training_set().materialized()
     return evaluation.tree_importance(training, BoostedTrees().fit(training.train, training.columns))
 
 
 def tree_score_explanations(spark: SparkSession, tables: str) -> DataFrame:
-    """Each loan's boosted-tree score, split into the contributions of its inputs."""
+    """Each loan's boosted-tree score, split into the contributions of its inputs.
+
+    One row per loan and input, in log odds. With the base they add up to the score exactly.
+    """
     training = Book(spark, tables).training_set().materialized()
     return evaluation.tree_explanations(training, BoostedTrees().fit(training.train, training.columns))
 

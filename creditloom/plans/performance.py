@@ -6,97 +6,173 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.loans import behaviour
 from creditloom.plans.book import Book
-from creditloom.reports import cohorts, portfolio, sketches
+from creditloom.reports import cohorts, portfolio, servicing, sketches
 from creditloom.sources.parquet import write_parquet
 from creditloom.sources.scratch import scratch_folder
 
 
 def loan_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    """Each loan's first default or closing, and its age then."""
+    """Each loan's first default or closing, and its age then.
+
+    One row per loan with a report since its first payment. A loan with neither is open at its last
+    report.
+    """
     book = Book(spark, tables)
-    return behaviour.outcomes(book.originations, book.months)
+    return behaviour.outcomes(book.originations, book.states)
 
 
 def horizon_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Each loan's label for default within 12, 24 and 36 months."""
+    """Each loan's label for default within 12, 24 and 36 months.
+
+    Old loans have had longer to default; a fixed horizon treats all alike. Null means not yet known.
+    """
     return behaviour.horizon_labels(loan_outcomes(spark, tables))
 
 
 def delinquency_spells(spark: SparkSession, tables: str) -> DataFrame:
-    """Each unbroken run of late months, and how it ended."""
+    """Each unbroken run of late months, and how it ended.
+
+    One row per run: cured, lost, closed, or unknown if the next month is missing.
+    """
     return behaviour.delinquency_spells(Book(spark, tables).months)
 
 
 def trailing_payment_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Every loan month's payment behaviour over the past year."""
+    """Every loan month's payment behaviour over the past year.
+
+    One row per loan and month. No later month affects a row, so these can be a model's inputs.
+    """
     return behaviour.trailing_features(Book(spark, tables).months)
 
 
+def modification_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each modified loan defaulted again, closed or is still paying.
+
+    One row per modified loan, with the months that this took.
+    """
+    return servicing.modification_outcomes(Book(spark, tables).history)
+
+
 def default_rate_cube(spark: SparkSession, tables: str) -> DataFrame:
-    """Default rates for every combination of quarter, occupancy, channel and purpose, with subtotals."""
+    """Default rates for every combination of quarter, occupancy, channel and purpose, with subtotals.
+
+    One row per group, by count and by balance. ``rolled_up`` tells a subtotal from a null value.
+    """
     return cohorts.default_rate_cube(Book(spark, tables).labelled_loans)
 
 
 def seller_scorecard(spark: SparkSession, tables: str) -> DataFrame:
-    """Each lender's defaults against those expected of comparable loans."""
+    """Each lender's defaults against those expected of comparable loans.
+
+    One row per lender. Comparing within quarter and score band does not punish lending to riskier
+    borrowers.
+    """
     return cohorts.seller_scorecard(Book(spark, tables).labelled_loans)
 
 
 def vintage_default_curves(spark: SparkSession, tables: str) -> DataFrame:
-    """Each origination quarter's cumulative default rate by months on the book."""
+    """Each origination quarter's cumulative default rate by months on the book.
+
+    One row per quarter and age, so that a young quarter can be compared with the old ones at the same
+    age.
+    """
     return cohorts.vintage_curves(loan_outcomes(spark, tables))
 
 
 def survival_curves(spark: SparkSession, tables: str) -> DataFrame:
-    """Survival and cumulative default risk by credit score band."""
+    """Survival and cumulative default risk by credit score band.
+
+    One row per band and age. Paid-off loans cannot default and young ones may yet; both are allowed
+    for.
+    """
     book = Book(spark, tables)
-    return cohorts.survival_curves(behaviour.outcomes(book.originations, book.months, carry=["credit_score"]))
+    return cohorts.survival_curves(behaviour.outcomes(book.originations, book.states, carry=["credit_score"]))
 
 
 def loan_segments(spark: SparkSession, tables: str) -> DataFrame:
-    """The loans in eight segments of similar score, debt ratio, rate and size."""
+    """The loans in eight segments of similar score, debt ratio, rate and size.
+
+    One row per loan, with its squared distance from its segment's mean. Every run gives the same
+    segments.
+    """
     return cohorts.similar_loans(Book(spark, tables).originations)
 
 
 def monthly_portfolio_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """The book's size, delinquency and first defaults in each month."""
+    """The book's size, delinquency and first defaults in each month.
+
+    One row per reporting period.
+    """
     return portfolio.monthly_summary(Book(spark, tables).months)
 
 
 def roll_rates(spark: SparkSession, tables: str) -> DataFrame:
-    """How loans move between current, late, lost and closed from month to month."""
+    """How loans move between current, late, lost and closed from month to month.
+
+    One row per period and pair of states. More moves towards late are the first sign of a worsening
+    book.
+    """
     return portfolio.roll_rates(Book(spark, tables).months)
 
 
 def prepayment_speeds(spark: SparkSession, tables: str) -> DataFrame:
-    """How fast each origination quarter pays off."""
+    """How fast each origination quarter pays off.
+
+    One row per quarter and period, with the share of the balance paid off as a monthly and a yearly
+    rate.
+    """
     book = Book(spark, tables)
     return portfolio.prepayment_speeds(book.originations, book.months)
 
 
 def delinquent_watchlist(spark: SparkSession, tables: str) -> DataFrame:
-    """The twenty largest loans per property state that are behind in the latest month."""
+    """The twenty largest loans per property state that are behind in the latest month.
+
+    These are the loans where a call from the servicer can save the most.
+    """
     book = Book(spark, tables)
     return portfolio.watchlist(book.originations, book.months)
 
 
 def eventual_loss_probability(spark: SparkSession, tables: str) -> DataFrame:
-    """Each quarter's chance that a loan in a given state ends in a loss."""
+    """Each quarter's chance that a loan in a given state ends in a loss.
+
+    One row per quarter and state, if loans keep moving between states as they have so far.
+    """
     book = Book(spark, tables)
-    return portfolio.eventual_loss_probability(book.originations, book.months)
+    return portfolio.eventual_loss_probability(book.originations, book.states)
 
 
 def portfolio_state_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Today's open loans, projected 24 months ahead."""
-    return portfolio.state_forecast(Book(spark, tables).months)
+    """Today's open loans, projected 24 months ahead.
+
+    One row per month and state, with the expected number of loans under the moves observed so far.
+    """
+    return portfolio.state_forecast(Book(spark, tables).states)
+
+
+def balance_at_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of today's open balance is expected to end in a loss.
+
+    One row per quarter and state, within twelve months (``near``) and ever, as a basis for provisions.
+    """
+    book = Book(spark, tables)
+    return portfolio.balance_at_risk(book.originations, book.months)
 
 
 def approx_balance_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate quantiles of the unpaid balance in each month."""
+    """Approximate quantiles of the unpaid balance in each month.
+
+    One row per period and percent, from mergeable sketches, so the history is never sorted.
+    """
     return sketches.balance_quantiles(Book(spark, tables).history)
 
 
 def approx_distinct_loans(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated reporting and defaulting loans per month, per year and overall, from stored monthly sketches."""
+    """Estimated reporting and defaulting loans per month, per year and overall, from stored monthly sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so longer spans need no further
+    scan.
+    """
     monthly = sketches.monthly_loan_sketches(Book(spark, tables).history)
     return sketches.distinct_loans_by_span(write_parquet(monthly, scratch_folder(spark, "sketches")))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.jobs import ingest, prepare
+from creditloom.jobs.archive import import_book
 from creditloom.jobs.backfill import backfill
 from creditloom.jobs.compare import read_training_set
 from creditloom.jobs.serving import encode_feed
-from creditloom.loans.features import CATEGORY_FIELDS, build_features, fit_vocabulary, with_digits
+from creditloom.loans.features import build_features, fit_vocabulary, with_digits
 from creditloom.loans.schema import LOAN
 from creditloom.operators.labelling import EverRule, ever_labels
 from creditloom.plans.book import Book
@@ -23,82 +24,140 @@ BAD_EVENT = EverRule(level_column="value", threshold=200, code_column="event_typ
 
 
 def origination_file_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """Which origination files a strict load would refuse, and at which line."""
+    """Which origination files a strict load would refuse, and at which line.
+
+    One row per file, so that a supplier can be asked for all replacements at once, before a run fails
+    on the first.
+    """
     return ingest.gate_lines(Book(spark, tables).table("origination_lines"))
 
 
 def origination_file_load(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw origination files as a typed table; malformed lines are quarantined."""
+    """Raw origination files as a typed table; malformed lines are quarantined.
+
+    One row per readable line, with its twelve used fields. Repeats and the codes for unknown values
+    stay.
+    """
     lines, folder = read_lines(spark, Book(spark, tables).files("origination_lines")), scratch_folder(spark, "load")
     return ingest.load_originations(lines, below(folder, "originations"), below(folder, "quarantine"))
 
 
 def performance_file_load(spark: SparkSession, tables: str) -> DataFrame:
-    """The used fields of raw performance files as a table."""
+    """The used fields of raw performance files as a table.
+
+    One row per line that is not blank. Codes stay text, since ``03`` is a loss and ``3`` is not.
+    """
     lines = read_lines(spark, Book(spark, tables).files("performance_lines"))
     return ingest.load_performance(lines, scratch_folder(spark, "load"))
 
 
+def book_import(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw files loaded as the two tables that the reports read.
+
+    One row per folder written, with its row count. Unreadable lines and loans with conflicting lines
+    are quarantined.
+    """
+    return import_book(spark, *Book(spark, tables).raw_files(), scratch_folder(spark, "book"))
+
+
 def feature_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw origination files to the stored feature table."""
+    """Raw origination files to the stored feature table.
+
+    One row per valid line. The stored table has a 0/1 column per category value; here each field's are
+    shown as digits.
+    """
     lines, folder = read_lines(spark, Book(spark, tables).files("origination_lines")), scratch_folder(spark, "features")
     return with_digits(prepare.prepare_features(lines, below(folder, "features"), below(folder, "quarantine")))
 
 
 def label_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw performance files to the stored label table."""
+    """Raw performance files to the stored label table.
+
+    One row per loan number, with label 1 if any line is three months behind or has a loss code.
+    """
     lines = read_lines(spark, Book(spark, tables).files("performance_lines"))
     return prepare.prepare_labels(lines, scratch_folder(spark, "labels"))
 
 
 def quarterly_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """Features and labels for each quarter's raw files, and what every quarter gave."""
+    """Features and labels for each quarter's raw files, and what every quarter gave.
+
+    One row per quarter. Quarters are independent, so each can be redone, or resumed after a stop, on
+    its own.
+    """
     return backfill(spark, *Book(spark, tables).raw_files(), scratch_folder(spark, "backfill"))
 
 
 def loan_features(spark: SparkSession, tables: str) -> DataFrame:
-    """The feature row of every valid loan of the archive."""
+    """The feature row of every valid loan of the archive.
+
+    The score is scaled to 0 to 1, the balance becomes its log, and each category's indicators are shown
+    as digits.
+    """
     return with_digits(build_features(Book(spark, tables).originations))
 
 
 def category_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
-    """The category values behind the feature table's indicator columns."""
+    """The category values behind the feature table's indicator columns.
+
+    One row per field and value among the valid loans. A misspelt code shows up here before it becomes a
+    column.
+    """
     return vocabulary_report(Book(spark, tables).originations)
 
 
 def rejected_originations(spark: SparkSession, tables: str) -> DataFrame:
-    """The loans that the validity rules drop, with every rule they fail."""
+    """The loans that the validity rules drop, with every rule they fail.
+
+    The stored table has all their fields, for whoever has to repair them.
+    """
     stored = prepare.store_rejected(Book(spark, tables).originations, scratch_folder(spark, "rejected"))
     return stored.select(LOAN, "source_quarter", "failed_rules", "failure_count")
 
 
 def encode_new_loans(spark: SparkSession, tables: str) -> DataFrame:
-    """New loans encoded with the archive's stored vocabulary."""
+    """New loans encoded with the archive's stored vocabulary.
+
+    A fitted model can read only the columns that it knows, so a new category value gives zeros and is
+    counted.
+    """
     book, folder = Book(spark, tables), scratch_folder(spark, "encoding")
     fit_vocabulary(book.originations).save(spark, below(folder, "vocabulary"))
     return with_digits(encode_feed(book.new_originations, below(folder, "vocabulary"), below(folder, "features")))
 
 
 def loan_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each loan of the history ever defaulted."""
+    """Whether each loan of the history ever defaulted.
+
+    One row per loan number. Every delivered row counts, and a later recovery does not clear the label.
+    """
     return Book(spark, tables).labels
 
 
 def user_day_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """The ever-went-bad label on a history of another kind: each user's events of a day."""
+    """The ever-went-bad label on a history of another kind: each user's events of a day.
+
+    One row per user and day. Only the rule's columns and constants differ from those for loans.
+    """
     events = Book(spark, tables).table("events").withColumn("event_day", F.to_date("ts"))
     labels = ever_labels(events, ["user_id", "event_day"], BAD_EVENT)
     return labels.withColumnsRenamed({"ever_level": "ever_high", "ever_code": "ever_error"})
 
 
 def training_set(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored features joined with stored labels: each loan's model inputs and target."""
+    """Stored features joined with stored labels: each loan's model inputs and target.
+
+    A loan without a history is left out, not taken for a good one. Loans with a null input are set
+    aside.
+    """
     features, labels = Book(spark, tables).stored_features_and_labels()
-    training = read_training_set(spark, features, labels, incomplete=scratch_folder(spark, "incomplete"))
-    numbers = [column for column in training.columns if column not in training.vocabulary.columns()]
-    return training.rows.select(LOAN, "label", *numbers, training.vocabulary.digits(*CATEGORY_FIELDS).alias("indicators"))
+    return read_training_set(spark, features, labels, incomplete=scratch_folder(spark, "incomplete")).with_digits()
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
-    """The side of the repeatable 70 to 30 split that each loan of the training set is on."""
+    """The side of the repeatable 70 to 30 split that each loan of the training set is on.
+
+    It follows from the loan number alone, so adding loans never moves one from the test side into
+    training.
+    """
     return Book(spark, tables).credit_scores.select(LOAN, "label", "split")

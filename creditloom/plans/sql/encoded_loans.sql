@@ -1,4 +1,4 @@
--- The feature row of every valid loan. Raw files have their own category values; all others use the archive's.
+-- The feature row of every valid loan. Corrected and new loans use the archive's category values, others their own.
 -- uses: judged_loans
 WITH known AS (
     SELECT origin,
@@ -11,7 +11,8 @@ WITH known AS (
         list_transform(coalesce(occupancies, []), lambda v: if(v = occupancy_status, '1', '0')) AS occupancy_digits,
         list_transform(coalesce(channels, []), lambda v: if(v = channel, '1', '0')) AS channel_digits,
         list_transform(coalesce(purposes, []), lambda v: if(v = loan_purpose, '1', '0')) AS purpose_digits
-    FROM judged_loans AS loan LEFT JOIN known ON known.origin = if(loan.origin = 'files', 'files', 'archive')
+    FROM judged_loans AS loan
+    LEFT JOIN known ON known.origin = if(loan.origin IN ('corrected', 'feed'), 'archive', loan.origin)
     WHERE valid
 )
 SELECT origin, loan_sequence_number, ((credit_score::DOUBLE - 301) / 549)::FLOAT AS credit_score,

@@ -10,6 +10,9 @@ WITH variables AS (
     HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value)
 )
 SELECT name_a, name_b, correlation, (SELECT count(*) FROM training_set) AS loans
-FROM (SELECT name_a, unnest(names || ['label']) AS name_b FROM (SELECT *, unnest(names || ['label']) AS name_a FROM input_names))
+FROM (
+    SELECT name_a, unnest(names || ['label']) AS name_b
+    FROM (SELECT *, unnest(names || ['label']) AS name_a FROM input_names)
+)
 LEFT JOIN measured USING (name_a, name_b)
 WHERE name_a < name_b

@@ -1,5 +1,6 @@
--- The loans of every origin (archive, corrected archive, feed of new loans, raw files) with the rules they fail.
--- uses: originations_upsert, origination_file_load
+-- The loans of every origin with the rules they fail: the archive as first published, as corrected
+-- and as of a past moment, the feed of new loans, and the raw files.
+-- uses: originations_upsert, origination_versions, origination_file_load
 SELECT *, len(failed) = 0 AS valid
 FROM (
     SELECT *, list_filter([
@@ -16,5 +17,8 @@ FROM (
         UNION ALL BY NAME SELECT 'corrected' AS origin, * FROM originations_upsert
         UNION ALL BY NAME SELECT DISTINCT 'feed' AS origin, * FROM new_originations
         UNION ALL BY NAME SELECT 'files' AS origin, * FROM origination_file_load
+        UNION ALL BY NAME SELECT 'past' AS origin, * FROM origination_versions
+        WHERE coalesce(valid_from <= '2023-06-01 00:00:00+00', true)
+            AND coalesce(valid_to > '2023-06-01 00:00:00+00', true)
     )
 )

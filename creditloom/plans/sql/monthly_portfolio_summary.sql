@@ -7,7 +7,8 @@ SELECT reporting_period, count(*) FILTER (zero_balance_code IS NULL) AS open_loa
     count(*) FILTER (state = 'lost') AS lost_loans, count(*) FILTER (state = 'closed') AS closed_loans,
     count(*) FILTER (month_no = first_default) AS first_defaults
 FROM (
-    SELECT *, min(month_no) FILTER (state IN ('late_3', 'lost')) OVER (PARTITION BY loan_sequence_number) AS first_default
+    SELECT *,
+        min(month_no) FILTER (state IN ('late_3', 'lost')) OVER (PARTITION BY loan_sequence_number) AS first_default
     FROM settled_months
 )
 GROUP BY reporting_period

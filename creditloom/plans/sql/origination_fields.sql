@@ -8,6 +8,7 @@ SELECT *,
         AND (f[13] IS NULL OR (regexp_full_match(f[13], '[+-]?[0-9]*\.?[0-9]*') AND regexp_matches(f[13], '[0-9]')))
     ) AS malformed
 FROM (
-    SELECT *, replace(line, ' ', '') = '' AS blank, list_transform(string_split(line, '|'), lambda x: nullif(x, '')) AS f
+    SELECT *, replace(line, ' ', '') = '' AS blank,
+        list_transform(string_split(line, '|'), lambda x: nullif(x, '')) AS f
     FROM origination_lines
 )

@@ -5,4 +5,6 @@ SELECT report.loan_sequence_number, reporting_period, received_at,
 FROM judged_history AS report
 LEFT JOIN originations AS loan ON loan.loan_sequence_number = report.loan_sequence_number
 WHERE bad
-QUALIFY row_number() OVER (PARTITION BY report.loan_sequence_number ORDER BY received_at, reporting_period NULLS FIRST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY report.loan_sequence_number ORDER BY received_at, reporting_period NULLS FIRST
+) = 1

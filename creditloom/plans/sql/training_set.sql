@@ -1,8 +1,3 @@
 -- The labelled loans that have all model inputs.
--- uses: loan_features, loan_labels
-SELECT loan_sequence_number, label, credit_score::DOUBLE AS credit_score,
-    first_time_homebuyer_flag::DOUBLE AS first_time_homebuyer_flag, number_of_units::DOUBLE AS number_of_units,
-    dti::DOUBLE AS dti, original_interest_rate, original_loan_term::DOUBLE AS original_loan_term, log_rate_prod_term,
-    original_upb, occupancy_onehot || channel_onehot || purpose_onehot AS indicators
-FROM loan_features JOIN loan_labels USING (loan_sequence_number)
-WHERE dti IS NOT NULL AND log_rate_prod_term IS NOT NULL AND original_upb IS NOT NULL
+-- uses: model_inputs, loan_labels
+SELECT * EXCLUDE (origin) FROM loan_labels JOIN model_inputs USING (loan_sequence_number) WHERE origin = 'archive'

@@ -15,43 +15,66 @@ from creditloom.streaming.replay import replay_lines, replay_table
 
 
 def stream_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """The label table, kept current while raw performance files arrive."""
+    """The label table, kept current while raw performance files arrive.
+
+    One row per loan number, with its counts of lines and of bad lines. Lines without a number are
+    quarantined.
+    """
     lines = replay_lines(Book(spark, tables).table("performance_lines"))
     return LabelStream(spark, scratch_folder(spark, "stream")).run(lines)
 
 
 def stream_labelled_loans(spark: SparkSession, tables: str) -> DataFrame:
-    """Arriving origination files matched with arriving performance files into labelled loans."""
+    """Arriving origination files matched with arriving performance files into labelled loans.
+
+    One row per loan and distinct set of terms. Either side may come first, and waits for the other for
+    ever.
+    """
     book, job = Book(spark, tables), LabelledLoanStream(spark, scratch_folder(spark, "stream"))
     originations, performance = book.table("origination_lines"), book.table("performance_lines")
     return job.run(job.both(replay_lines(originations), replay_lines(performance)))
 
 
 def stream_default_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """One alert per loan, raised by the first delivery that shows it in default."""
+    """One alert per loan, raised by the first delivery that shows it in default.
+
+    It names the lender to notify, and is never changed or withdrawn.
+    """
     book = Book(spark, tables)
     return replay_table(DefaultAlerts(spark, scratch_folder(spark, "stream"), book.originations), book.history)
 
 
 def stream_loan_state(spark: SparkSession, tables: str) -> DataFrame:
-    """Each loan's latest status and balance under late, repeated and restated rows."""
+    """Each loan's latest status and balance under late, repeated and restated rows.
+
+    One row per loan, with its first period and its worst status so far.
+    """
     return replay_table(LoanState(spark, scratch_folder(spark, "stream")), Book(spark, tables).history)
 
 
 def stream_delivery_monitor(spark: SparkSession, tables: str) -> DataFrame:
-    """The volume, lateness and quality of the deliveries, day by day."""
+    """The volume, lateness and quality of the deliveries, day by day.
+
+    One row per UTC day of receipt, so that a broken delivery is noticed on the day it comes.
+    """
     return replay_table(DeliveryMonitor(spark, scratch_folder(spark, "stream")), Book(spark, tables).history)
 
 
 def stream_intake_monitor(spark: SparkSession, tables: str) -> DataFrame:
-    """Rejections, unseen categories and the mean credit score of new loans over a sliding week."""
+    """Rejections, unseen categories and the mean credit score of new loans over a sliding week.
+
+    One row per week, of which one starts every day. A loan that is sent again counts once.
+    """
     book = Book(spark, tables)
     job = IntakeMonitor(spark, scratch_folder(spark, "stream"), fit_vocabulary(book.originations))
     return replay_table(job, book.new_originations)
 
 
 def stream_loan_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """New loans scored as they arrive, once each, with the stored model."""
+    """New loans scored as they arrive, once each, with the stored model.
+
+    The model is fixed before the stream starts. Loans that cannot be scored are quarantined.
+    """
     book = Book(spark, tables)
     job = ScoreStream(spark, scratch_folder(spark, "stream"), Scorer.load(spark, book.stored_model()))
     return replay_table(job, book.new_originations)

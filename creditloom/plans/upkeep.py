@@ -9,23 +9,30 @@ from pyspark.sql import functions as F
 
 from creditloom.jobs.serving import ModelRegistry, distinct_loans, score_feed
 from creditloom.jobs.stores import FeatureStore, LabelStore, MonthStore, OriginationStore
-from creditloom.loans.corrections import versions
+from creditloom.loans.corrections import terms_as_of, versions, versions_at_default
 from creditloom.loans.features import fit_vocabulary, with_digits
 from creditloom.loans.labels import label_loans
 from creditloom.loans.scoring import Scorer
 from creditloom.loans.training import from_originations
 from creditloom.operators.splitting import batch_conditions
 from creditloom.plans.book import Book
+from creditloom.reports import inputs
 from creditloom.sources.parquet import write_parquet
-from creditloom.sources.scratch import scratch_folder
+from creditloom.sources.scratch import materialize, scratch_folder
 
 # The first label table and the first model are built from what had been received by this time.
 FIRST_BUILD = datetime(2023, 1, 1, tzinfo=UTC)
+# The moment whose training set is rebuilt.
+PAST_MOMENT = datetime(2023, 6, 1, tzinfo=UTC)
 BATCHES = 3
 
 
 def loan_months(spark: SparkSession, tables: str) -> DataFrame:
-    """The deliveries, merged batch by batch into a stored table with one row per loan and month."""
+    """The deliveries, merged batch by batch into a stored table with one row per loan and month.
+
+    The row received last counts, whatever the order of merging. Rows without a usable period are
+    quarantined.
+    """
     history, store = Book(spark, tables).history, MonthStore(spark, scratch_folder(spark, "months"))
     for number, in_batch in enumerate(batch_conditions(history, "received_at", BATCHES)):
         store.merge(history.where(in_batch), f"batch-{number}")
@@ -33,14 +40,20 @@ def loan_months(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def label_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """A stored label table brought up to date from the later deliveries alone, and what that changed."""
+    """A stored label table brought up to date from the later deliveries alone, and what that changed.
+
+    One row per loan. A label can only rise, so the old history never has to be read again.
+    """
     history, store = Book(spark, tables).history, LabelStore(spark, scratch_folder(spark, "labels"))
     store.merge(history.where(F.col("received_at") < FIRST_BUILD))
     return store.merge(history.where(F.col("received_at") >= FIRST_BUILD))
 
 
 def originations_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored origination table after all corrections, merged in batches as they were numbered."""
+    """The stored origination table after all corrections, merged in batches as they were numbered.
+
+    One row per loan that is not withdrawn. The latest release wins, whenever it arrives.
+    """
     book, store = Book(spark, tables), OriginationStore(spark, scratch_folder(spark, "originations"))
     store.create(book.originations)
     for in_batch in batch_conditions(book.corrections, "correction_id", BATCHES):
@@ -49,20 +62,51 @@ def originations_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def origination_versions(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored table of every version of each loan's terms, with its time span."""
+    """The stored table of every version of each loan's terms, with its time span.
+
+    Spans include their start and exclude their end, so any past moment has at most one version per
+    loan.
+    """
     book = Book(spark, tables)
     return write_parquet(versions(book.originations, book.corrections), scratch_folder(spark, "versions"))
 
 
+def past_training_set(spark: SparkSession, tables: str) -> DataFrame:
+    """The training set as it could have been built at a past moment.
+
+    Later corrections and later deliveries play no part, so an old model's fit can be reproduced and
+    audited.
+    """
+    book = Book(spark, tables)
+    loans = materialize(terms_as_of(book.originations, book.corrections, PAST_MOMENT), "past-loans")
+    return from_originations(loans, label_loans(book.history.where(F.col("received_at") <= PAST_MOMENT))).with_digits()
+
+
+def terms_at_default(spark: SparkSession, tables: str) -> DataFrame:
+    """Each defaulted loan's terms as they stood when the default became known.
+
+    ``changed_later`` marks the loans whose present terms were published with hindsight.
+    """
+    book = Book(spark, tables)
+    return versions_at_default(versions(book.originations, book.corrections), book.history)
+
+
 def feature_table_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """Corrections carried into the stored feature table, and the rows that they changed."""
+    """Corrections carried into the stored feature table, and the rows that they changed.
+
+    One row per inserted, replaced or deleted loan. The table keeps its columns, so fitted models can
+    still read it.
+    """
     book, store = Book(spark, tables), FeatureStore(spark, scratch_folder(spark, "features"))
     store.create(book.originations)
     return with_digits(store.refresh(book.corrections))
 
 
 def model_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """A model of the early history against one refitted on all of it; the better one becomes active."""
+    """A model of the early history against one refitted on all of it; the better one becomes active.
+
+    One row per model, both measured on the same test loans with today's labels.
+    """
     book, registry = Book(spark, tables), ModelRegistry(spark, scratch_folder(spark, "registry"))
     vocabulary = fit_vocabulary(book.originations)
 
@@ -75,12 +119,31 @@ def model_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_new_loans(spark: SparkSession, tables: str) -> DataFrame:
-    """Every new loan's score under the stored model, or why it has none."""
+    """Every new loan's score under the stored model, or why it has none.
+
+    One row per loan, however often the feed repeats it, so that none goes missing unnoticed.
+    """
     book = Book(spark, tables)
     return score_feed(book.new_originations, Scorer.load(spark, book.stored_model()), scratch_folder(spark, "scores"))
 
 
 def score_reasons(spark: SparkSession, tables: str) -> DataFrame:
-    """For each scored new loan, the three inputs that raise its risk most."""
+    """For each scored new loan, the three inputs that raise its risk most.
+
+    These are the reasons to give with an adverse decision. Each is measured against the mean train
+    loan.
+    """
     book = Book(spark, tables)
     return Scorer.fit(book.training_set().materialized()).reasons(distinct_loans(book.new_originations))
+
+
+def score_stability(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the new loans' scores have moved from those of the train loans.
+
+    One row per tenth of the train loans. It needs no labels, so it warns years before defaults could.
+    """
+    book = Book(spark, tables)
+    training = book.training_set().materialized()
+    scorer = Scorer.fit(training)
+    new_scores = scorer.score(distinct_loans(book.new_originations))
+    return inputs.score_stability(scorer.model.predict(training.train), new_scores)

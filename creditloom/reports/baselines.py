@@ -61,7 +61,8 @@ def metric_intervals(loans: DataFrame, low_score: int = LOW_SCORE, samples: int
     estimates = _metrics(observed[np.newaxis], is_flagged)
     resampled = _metrics(drawn.reshape(samples, *observed.shape).astype(float), is_flagged)
     rows = [(name, estimates[name][0], *np.quantile(values, [0.025, 0.975])) for name, values in resampled.items()]
-    return small_table(loans.sparkSession, rows, "metric string, estimate double, lower_bound double, upper_bound double")
+    schema = "metric string, estimate double, lower_bound double, upper_bound double"
+    return small_table(loans.sparkSession, rows, schema)
 
 
 def _metrics(counts: np.ndarray, is_flagged: np.ndarray) -> dict[str, np.ndarray]:

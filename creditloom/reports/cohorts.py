@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import band, ratio, total
+from creditloom.functions.numeric import band, ratio
 from creditloom.loans.features import CATEGORY_FIELDS, SCORE_RANGE, build_features, is_valid
 from creditloom.loans.schema import LOAN
 from creditloom.ml.clustering import segment

@@ -15,11 +15,12 @@ from creditloom.loans.training import TrainingSet
 from creditloom.ml.vectors import Summary, as_vector
 from creditloom.operators.encoding import category_counts
 from creditloom.operators.metrics import ranking_power
-from creditloom.operators.ordering import Ordered
+from creditloom.operators.ordering import Ordered, exact_quantiles
 from creditloom.sources.parquet import small_table
 
 # The width of the bands into which numeric fields are binned.
 BAND_WIDTHS = {"credit_score": 50, "dti": 10, "original_interest_rate": 1}
+BINNED_FIELDS = (*BAND_WIDTHS, *CATEGORY_FIELDS)
 # An empty bin counts with this share, which keeps the stability index finite.
 LEAST_SHARE = 0.0001
 
@@ -88,12 +89,42 @@ def information_value(loans: DataFrame) -> DataFrame:
 
 def population_stability(old: DataFrame, new: DataFrame) -> DataFrame:
     """The share of valid old and new loans in each bin, with each field's population stability index."""
+    return _stability(_binned(old.where(is_valid())), _binned(new.where(is_valid())))
+
+
+def score_stability(old: DataFrame, new: DataFrame, bands: int = 10) -> DataFrame:
+    """How the ``probability`` of new loans falls into the equal ``bands`` of that of the old ones.
+
+    Inputs can drift in ways that cancel out or add up; this shows their joint effect on the model.
+    A band reaches up to and including its ``upper_probability``, and the last one has no bound.
+    """
+    edges = F.lit(exact_quantiles(old, "probability", bands)).cast("array<double>")
+    band_number = F.size(F.filter(edges, lambda edge: edge < F.col("probability"))) + 1
     old_bins, new_bins = (
-        _binned(loans.where(is_valid()).withColumn("is_new", F.lit(is_new)), "is_new")
-        for loans, is_new in ((old, False), (new, True))
+        loans.dropna(subset="probability").select(F.lit("probability").alias("field"), band_number.alias("bin"))
+        for loans in (old, new)
+    )
+    report = _stability(old_bins, new_bins).drop("field")
+    upper_edge = F.try_element_at(edges, F.col("bin")).alias("upper_probability")
+    return report.select(F.col("bin").alias("band"), upper_edge, *report.drop("bin").columns)
+
+
+def bin_of(field: str) -> Column:
+    """The bin of a field's unscaled value, as text: a number's band, or a category itself. Null stays null."""
+    return band(F.col(field), BAND_WIDTHS[field]).cast("string") if field in BAND_WIDTHS else F.col(field)
+
+
+def _binned(loans: DataFrame, *keep: str) -> DataFrame:
+    """One row per loan and ``field``, with its ``bin``."""
+    bins = loans.withColumns({field: bin_of(field) for field in BINNED_FIELDS})
+    return bins.unpivot(list(keep), list(BINNED_FIELDS), "field", "bin")
+
+
+def _stability(old_bins: DataFrame, new_bins: DataFrame) -> DataFrame:
+    both = old_bins.withColumn("is_new", F.lit(False)).union(new_bins.withColumn("is_new", F.lit(True)))
+    counts = both.groupBy("field", "bin").agg(
+        F.count_if(~F.col("is_new")).alias("old_loans"), F.count_if("is_new").alias("new_loans")
     )
-    bins = old_bins.union(new_bins).groupBy("field", "bin")
-    counts = bins.agg(F.count_if(~F.col("is_new")).alias("old_loans"), F.count_if("is_new").alias("new_loans"))
     counts = _with_field_sums(counts, old_total=F.col("old_loans"), new_total=F.col("new_loans"))
     before, after = (
         F.greatest(ratio_or_zero(F.col(f"{side}_loans"), F.col(f"{side}_total")), F.lit(LEAST_SHARE))
@@ -104,12 +135,6 @@ def population_stability(old: DataFrame, new: DataFrame) -> DataFrame:
     return report.drop("old_total", "new_total")
 
 
-def _binned(loans: DataFrame, keep: str) -> DataFrame:
-    """One row per loan and ``field``, with the ``bin`` of its unscaled value. Null is a bin of its own."""
-    bands = {field: band(F.col(field), width).cast("string") for field, width in BAND_WIDTHS.items()}
-    return loans.withColumns(bands).unpivot(keep, [*BAND_WIDTHS, *CATEGORY_FIELDS], "field", "bin")
-
-
 def _with_field_sums(bins: DataFrame, **values: Column) -> DataFrame:
     """Add sums over each field's bins. The loans are counted by then, so a field has one row per bin."""
     return bins.withColumns({name: F.sum(value).over(Window.partitionBy("field")) for name, value in values.items()})

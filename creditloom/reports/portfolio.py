@@ -116,3 +116,39 @@ def state_forecast(months: DataFrame, horizon: int = 24) -> DataFrame:
     ahead = chain.select(F.posexplode(path).alias("months_ahead", "expected"))
     named = F.map_from_arrays(F.lit(list(STATES)), "expected")
     return ahead.select("months_ahead", F.explode(named).alias("state", "expected_loans"))
+
+
+def balance_at_risk(originations: DataFrame, months: DataFrame, horizon: int = 12) -> DataFrame:
+    """Per quarter and state of today's open loans: how much of their balance is expected to end in a loss.
+
+    The chances are those of the quarter's own moves, within ``horizon`` months and without a limit.
+    Recoveries are not known, so these are balances exposed to a loss, not the loss itself.
+    """
+    by_quarter = with_moves(months).join(originations.select(LOAN, "source_quarter"), LOAN)
+    is_open_today = (F.col(PERIOD) == latest_period(months)) & ~F.col("state").isin(*FINAL_STATES)
+    cells = by_quarter.groupBy("source_quarter", "state", "to_state").agg(
+        F.count("*").alias("months"),
+        F.count_if(is_open_today).alias("loans"),
+        total(F.when(is_open_today, F.col("balance"))).alias("balance"),
+    )
+    state = F.col("state")
+    chains = cells.groupBy("source_quarter").agg(
+        markov.move_matrix(STATES, state, F.col("to_state"), F.col("months")).alias("counts"),
+        *(markov.state_vector(STATES, state, F.col(name)).alias(name) for name in ("loans", "balance")),
+    )
+    outlook = {
+        "state": F.lit(list(STATES)),
+        "near": markov.power(F.col("chances"), horizon),
+        "lifetime": markov.absorption(F.col("counts")),
+    }
+    solved = chains.withColumn("chances", markov.chances(F.col("counts"))).withColumns(outlook)
+    per_state = solved.select("source_quarter", F.inline(F.arrays_zip("loans", "balance", *outlook)))
+    lost = {span: F.col(span)[STATES.index("lost")] for span in ("near", "lifetime")}
+    return per_state.where(F.col("loans") > 0).select(
+        "source_quarter",
+        "state",
+        F.col("loans").cast("long"),
+        "balance",
+        *(chance.alias(f"{span}_loss_probability") for span, chance in lost.items()),
+        *((chance * F.col("balance")).alias(f"{span}_balance_at_risk") for span, chance in lost.items()),
+    )

@@ -46,10 +46,9 @@ def key_reconciliation(originations: DataFrame, history: DataFrame) -> DataFrame
         .when(~F.col("is_complete"), "null_input")
         .otherwise("used")
     )
-    return (
-        loans.join(histories, LOAN, "full")
-        .groupBy("source_quarter", fate.alias("fate"))
-        .agg(F.count("*").alias("loans"), total("rows").alias("monthly_rows"), F.count_if("defaulted").alias("defaults"))
+    fates = loans.join(histories, LOAN, "full").groupBy("source_quarter", fate.alias("fate"))
+    return fates.agg(
+        F.count("*").alias("loans"), total("rows").alias("monthly_rows"), F.count_if("defaulted").alias("defaults")
     )
 
 
@@ -65,7 +64,8 @@ def validity_rule_report(originations: DataFrame, labels: DataFrame) -> DataFram
         .agg(F.count("*").alias("loans"), F.count("label").alias("labelled"), total("label").alias("defaults"))
         .withColumn("alone", (sum(F.col(name) for name in names) == 1).cast("int"))
     )
-    per_rule = patterns.unpivot(["source_quarter", "loans", "labelled", "defaults", "alone"], names, "rule_name", "fails")
+    counts = ["loans", "labelled", "defaults"]
+    per_rule = patterns.unpivot(["source_quarter", "alone", *counts], names, "rule_name", "fails")
     fails = F.col("fails")
     report = per_rule.groupBy("source_quarter", "rule_name").agg(
         F.sum("loans").alias("loans"),

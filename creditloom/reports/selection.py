@@ -28,7 +28,9 @@ from creditloom.session import side_by_side
 from creditloom.sources.parquet import small_table
 
 
-def cross_validate_penalty(training: TrainingSet, exponents: Sequence[int] = (-2, -1, 0, 1), folds: int = 3) -> DataFrame:
+def cross_validate_penalty(
+    training: TrainingSet, exponents: Sequence[int] = (-2, -1, 0, 1), folds: int = 3
+) -> DataFrame:
     """The held-out log loss of the logistic model for each fold of the train rows and each ``c = 10 ** exponent``.
 
     ``chosen`` marks the penalty with the lowest mean loss; on a tie, the stronger one.
@@ -81,9 +83,9 @@ def tune_trees(
 
 def compare_class_weights(training: TrainingSet) -> DataFrame:
     """Test precision and recall of the ``plain`` logistic model and of one whose labels are ``balanced``."""
-    problem = LogisticProblem(training.train, training.columns)
+    spark, problem = training.rows.sparkSession, LogisticProblem(training.train, training.columns)
     variants = {"plain": False, "balanced": True}
-    models = side_by_side(training.rows.sparkSession, lambda balanced: problem.fit(balanced=balanced), variants.values())
+    models = side_by_side(spark, lambda balanced: problem.fit(balanced=balanced), variants.values())
     predictions = {name: predicted_class(model.probability()) for name, model in zip(variants, models)}
     cards = scorecards(training.test.withColumns(predictions), {name: F.col(name) for name in variants})
     precision = ratio_or_zero(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,12 +16,16 @@ Result = TypeVar("Result")
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session sized for one machine. On a cluster, ``spark-submit`` provides the settings."""
@@ -28,6 +33,17 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def job_session() -> SparkSession:
+    """The session of a job: as ``spark-submit`` configured it, or else one for this machine."""
+    # spark-submit starts the JVM first, and tells Python in this variable where to find it.
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    spark = SparkSession.builder.getOrCreate() if is_submitted else local_session()
+    # Some streams keep state for every loan, which outgrows the heap that Spark's default store uses.
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    return spark
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
@@ -39,3 +55,8 @@ def side_by_side(
     with ThreadPoolExecutor(width) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps :func:`side_by_side`."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -8,7 +8,7 @@ is a missing value; text is never trimmed or reinterpreted.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.parsing import is_blank, plain_double, strict_long
 
 PARSERS = {"long": (strict_long, "an integer"), "double": (plain_double, "a decimal number")}
+REFUSAL_SCHEMA = "file_name string, line string, reason string"
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,15 @@ class Layout:
         """How many fields a line needs in order to reach the last used one."""
         return max(field.position for field in self.fields) + 1
 
+    def with_fields(self, *fields: Field) -> Layout:
+        """This layout with further fields."""
+        return replace(self, fields=self.fields + fields)
+
+    def requiring(self, name: str) -> Layout:
+        """This layout, except that a line without the named field is malformed."""
+        fields = tuple(replace(field, required=True) if field.name == name else field for field in self.fields)
+        return replace(self, fields=fields)
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields to each ``line``, with ``is_short`` and, if it is malformed, a ``reason``."""
         # Exploding a one-element array keeps the optimizer from copying the split into every filter.
@@ -70,12 +80,16 @@ class Layout:
         """Like :meth:`parse`, without the lines that are empty or hold only spaces."""
         return self.parse(lines.where(~is_blank(F.col("line"))))
 
+    def sound_records(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`records`, without the malformed lines."""
+        return self.records(lines).where(F.col("reason").isNull())
+
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a file, of a folder with all its subfolders, or of a glob pattern.
 
-    Each ``line`` comes with its ``source_quarter``, its ``file_name`` and the ``block_start`` of
-    the piece of the file that a task read it from.
+    Each ``line`` comes with its file's ``file_path`` and ``file_modification_time``, and with the
+    ``file_block_start`` of the piece that a task read it from.
     """
     return _with_origin(spark.read.text(location, recursiveFileLookup=True))
 
@@ -92,7 +106,7 @@ def restore_files(lines: DataFrame, location: str) -> str:
     """Write an archive of lines back out as text files, in a folder per quarter.
 
     Each file becomes a folder of parts, so that no single task has to write a very large file.
-    :func:`read_lines` reports the parts under the file's original name.
+    :func:`file_name` reports the parts under the file's original name.
     """
     origin = ["source_quarter", "file_name"]
     in_order = lines.sortWithinPartitions(*origin, "line_id").select(*origin, "line")
@@ -100,22 +114,41 @@ def restore_files(lines: DataFrame, location: str) -> str:
     return location
 
 
-def quarter_of(path: Column) -> Column:
-    """The quarter, such as ``2023Q1``, that ends the name of the nearest such folder above a file."""
-    folders = F.substring_index(path, "/file_name=", 1)
+def source_quarter() -> Column:
+    """The quarter, such as ``2023Q1``, that ends the name of the nearest such folder in ``file_path``."""
+    folders = F.substring_index("file_path", "/file_name=", 1)
     return F.nullif(F.regexp_extract(folders, r".*([0-9]{4}Q[0-9])(/|\z)", 1), F.lit(""))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    path = _unescape(uri)
+def file_name() -> Column:
+    """The ``file_path`` in readable form, or the original name of a restored file.
+
+    This costs more than parsing a line, so jobs work it out only for the lines they report on.
+    """
+    path = _unescape(F.col("file_path"))
     restored_name = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/", 1), F.lit(""))
-    return text.select(
-        quarter_of(uri).alias("source_quarter"),
-        F.coalesce(_unescape(restored_name), path).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
-    )
+    return F.coalesce(_unescape(restored_name), path)
+
+
+def refusal() -> Column:
+    """What a quarantine keeps of a malformed record, as a struct of ``REFUSAL_SCHEMA``; null for a sound one."""
+    kept = F.struct(file_name().alias("file_name"), "line", "reason")
+    return F.when(F.col("reason").isNotNull(), kept).alias("refusal")
+
+
+def refused(records: DataFrame) -> DataFrame:
+    """The quarantine rows of records that have a :func:`refusal` column."""
+    return records.where(F.col("refusal").isNotNull()).select("refusal.*")
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The records that :func:`refused` leaves."""
+    return records.where(F.col("refusal").isNull()).drop("refusal")
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    origin = [f"_metadata.{name}" for name in ("file_path", "file_modification_time", "file_block_start")]
+    return text.select(*origin, F.col("value").alias("line"))
 
 
 def _unescape(text: Column) -> Column:

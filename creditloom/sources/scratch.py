@@ -7,11 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources.parquet import write_parquet
-from creditloom.sources.storage import below, resolve
+from creditloom.sources.storage import below, make_folder, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="creditloom-")
+        folder = _remove_at_exit(spark, Path(tempfile.mkdtemp(prefix="creditloom-")).as_uri())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -36,10 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder in the shared folder. It is removed when the application ends."""
     location = below(shared_folder(spark), f"creditloom-{purpose}-{uuid.uuid4().hex}")
-    file_system, path = resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
+    make_folder(spark, location)
+    return _remove_at_exit(spark, location)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -47,6 +46,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the rows also keep their partitions and their order within them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions in a ``with`` block. Lost blocks are recomputed."""
@@ -55,3 +60,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> str:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, path = resolve(spark, own_folder)
+    file_system.deleteOnExit(path)
+    return own_folder

@@ -41,9 +41,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``path`` and ``modified`` time (epoch milliseconds) of the data files at a location."""
+    """The ``file_path`` and ``modified`` time (epoch milliseconds) of the data files at a location."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return files.select("path", F.unix_millis("modificationTime").alias("modified"))
+    return files.select(F.col("path").alias("file_path"), F.unix_millis("modificationTime").alias("modified"))
 
 
 def finished_at(spark: SparkSession, location: str) -> int | None:

@@ -2,8 +2,10 @@
 
 A change never touches a finished folder: it writes the next one, which counts only once Spark has
 marked it as complete. A job that stops at any point therefore leaves the previous state readable,
-on object stores too. Each table has one writer at a time. Superseded folders stay, for readers
-that are still at work on them, until the storage's retention rule removes them.
+on object stores too. Each table has one writer at a time.
+
+Nothing is deleted here, as readers may still be at work on an older folder. Age does not tell which
+folders are no longer needed; each table's ``superseded`` does.
 """
 
 from __future__ import annotations
@@ -69,6 +71,10 @@ class VersionedTable(NumberedFolders):
         """Combine the current rows with ``changes`` into the next version and return it."""
         return self.replace(combine(self.read().unionByName(changes)))
 
+    def superseded(self) -> list[str]:
+        """The folders of all earlier versions."""
+        return [self.folder(number) for number in self.finished()[:-1]]
+
 
 class PartitionedTable(NumberedFolders):
     """A table in which a version holds only the partitions that its batch touched.
@@ -82,25 +88,35 @@ class PartitionedTable(NumberedFolders):
 
     def partitions(self) -> dict[str, str]:
         """The newest complete folder of each partition value."""
-        pending = self.next_number()
-        found = [path.rsplit("/", 2) for path in matching(self.spark, below(self.location, "[0-9]*", "part=*"))]
-        return {
-            part.removeprefix("part="): below(root, version, part)
-            for root, version, part in sorted(found, key=lambda path: int(path[1]))
-            if int(version) < pending
-        }
+        return dict(self._all_partitions())
 
     def read(self) -> DataFrame:
         return self.scan(list(self.partitions().values()))
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` touch, all or none, and read no others."""
-        touched = {value for (value,) in changes.select(self.partition_column).distinct().collect()}
-        current = self.scan([folder for value, folder in self.partitions().items() if value in touched])
-        merged = combine(current.unionByName(changes)).withColumn("part", F.col(self.partition_column))
+        stored, value = self.partitions(), F.col(self.partition_column)
+        touched = changes.select(value).distinct().where(value.isin(*stored)).collect()
+        current = self.scan([stored[name] for (name,) in touched])
+        merged = combine(current.unionByName(changes)).withColumn("part", value)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         write_parquet(merged.hint("rebalance", "part"), self.folder(self.next_number()), partition_by=["part"])
 
+    def superseded(self) -> list[str]:
+        """The partition folders that a later version has rewritten."""
+        current = self.partitions()
+        return [folder for value, folder in self._all_partitions() if folder != current[value]]
+
+    def _all_partitions(self) -> list[tuple[str, str]]:
+        """The value and the folder of every complete partition, from the oldest version on."""
+        pending = self.next_number()
+        found = [path.rsplit("/", 2) for path in matching(self.spark, below(self.location, "[0-9]*", "part=*"))]
+        return [
+            (part.removeprefix("part="), below(root, version, part))
+            for root, version, part in sorted(found, key=lambda path: int(path[1]))
+            if int(version) < pending
+        ]
+
 
 class BatchLog(NumberedFolders):
     """An append-only table with one folder per numbered batch, which takes each batch exactly once."""
@@ -153,6 +169,12 @@ class UpsertTable:
         snapshot, pending = self._folders()
         return self.log.scan(snapshot + pending)
 
+    def superseded(self) -> list[str]:
+        """The earlier snapshots, and the batches before the last one that the newest snapshot holds."""
+        through = self.snapshots.latest() or 0
+        kinds = (self.snapshots, self.log)
+        return [kind.folder(number) for kind in kinds for number in kind.finished() if number < through]
+
     def _folders(self) -> tuple[list[str], list[str]]:
         """The last snapshot, which is numbered after the last batch in it, and the batches since."""
         through = self.snapshots.finished()[-1:]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from creditloom.functions.periods import try_month_number, utc_day, utc_month
 from creditloom.loans.labels import DEFAULT_RULE
 from creditloom.loans.months import PERIOD, PRECEDENCE, loan_state, typed_reports
 from creditloom.loans.schema import LOAN
+from creditloom.sources.scratch import cached
 from creditloom.sources.storage import below
-from creditloom.sources.versioned import BatchLog
+from creditloom.sources.versioned import UpsertTable
 from creditloom.streaming.base import AggregatingJob, StreamJob
 
+log = logging.getLogger(__name__)
+
 # A report is due in the month after its period, so it is late from the second month on.
 LATE_AFTER_MONTHS = 2
 
@@ -28,7 +33,8 @@ class DefaultAlerts(StreamJob):
         self.lenders = originations.select(LOAN, F.lit(True).alias("known_loan"), "seller_name", "original_upb")
         schema = f"""{LOAN} string, {PERIOD} string, received_at timestamp,
             known_loan boolean, seller_name string, original_upb long"""
-        self.alerts = BatchLog(spark, below(location, "alerts"), schema)
+        # No loan is in two batches, so there is nothing to combine; snapshots only keep the files few.
+        self.alerts = UpsertTable(spark, below(location, "alerts"), schema, lambda alerts: alerts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(DEFAULT_RULE.is_bad()).select(LOAN, PERIOD, "received_at")
@@ -37,7 +43,11 @@ class DefaultAlerts(StreamJob):
         # The alerts themselves are the memory of who was alerted; there is no second copy in a state store.
         earliest = rows.groupBy(LOAN).agg(F.min(F.struct("received_at", PERIOD)).alias("row"))
         fresh = earliest.select(LOAN, f"row.{PERIOD}", "row.received_at").join(self.read(), LOAN, "left_anti")
-        self.alerts.append(fresh.join(self.lenders, LOAN, "left").fillna({"known_loan": False}), batch)
+        with cached(fresh):
+            # Once it is computed, Spark knows the size of a batch and spares the lenders a shuffle if it is small.
+            log.info("batch %d raises %d alerts", batch, fresh.count())
+            lenders = self.lenders.join(fresh, LOAN, "left_semi")
+            self.alerts.upsert(fresh.join(lenders, LOAN, "left").fillna({"known_loan": False}), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -9,17 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.jobs.ingest import QUARANTINE_COLUMNS
 from creditloom.loans.features import is_valid
-from creditloom.loans.labels import DEFAULT_RULE, LABELS_SCHEMA, combine_labels, label_loans
+from creditloom.loans.labels import DEFAULT_RULE, LABELS_SCHEMA, combine_labels, row_labels
 from creditloom.loans.schema import LOAN, LOAN_TERMS_SCHEMA, ORIGINATION_FILE, PERFORMANCE_FILE, TERMS
+from creditloom.sources.delimited import REFUSAL_SCHEMA, accepted, refusal, refused
 from creditloom.sources.scratch import cached
 from creditloom.sources.storage import below
 from creditloom.sources.versioned import BatchLog, UpsertTable
 from creditloom.streaming.base import StreamJob
 
-QUARANTINE_SCHEMA = ", ".join(f"{column} string" for column in QUARANTINE_COLUMNS)
-
 
 class LabelStream(StreamJob):
     """Keeps each loan's label and line counts current while performance files arrive."""
@@ -28,21 +26,17 @@ class LabelStream(StreamJob):
         super().__init__(spark, location)
         schema = f"{LABELS_SCHEMA}, line_count long, bad_lines long"
         self.table = UpsertTable(spark, below(location, "table"), schema, self._add_up)
-        self.quarantine = BatchLog(spark, below(location, "quarantine"), QUARANTINE_SCHEMA)
+        self.quarantine = BatchLog(spark, below(location, "quarantine"), REFUSAL_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        refusal = F.struct("file_name", "line", F.lit(f"{LOAN} is missing").alias("reason"))
-        return PERFORMANCE_FILE.records(stream).select(
-            LOAN,
-            F.lit(1).alias("line_count"),
-            DEFAULT_RULE.is_bad().cast("int").alias("bad_lines"),
-            F.when(F.col(LOAN).isNull(), refusal).alias("refusal"),
-        )
+        records = PERFORMANCE_FILE.requiring(LOAN).records(stream)
+        is_bad = DEFAULT_RULE.is_bad().cast("int")
+        return records.select(LOAN, F.lit(1).alias("line_count"), is_bad.alias("bad_lines"), refusal())
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            self.quarantine.append(rows.where(F.col(LOAN).isNull()).select("refusal.*"), batch)
-            self.table.upsert(self._add_up(rows.where(F.col(LOAN).isNotNull())), batch)
+            self.quarantine.append(refused(rows), batch)
+            self.table.upsert(self._add_up(accepted(rows)), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -68,24 +62,25 @@ class LabelledLoanStream(StreamJob):
         self.loans = UpsertTable(spark, below(location, "loans"), LOAN_TERMS_SCHEMA, lambda loans: loans.distinct())
         self.labels = UpsertTable(spark, below(location, "labels"), LABELS_SCHEMA, combine_labels)
         self.table = UpsertTable(spark, below(location, "table"), f"{LOAN_TERMS_SCHEMA}, label int", self._worst_label)
-        self.quarantine = BatchLog(spark, below(location, "quarantine"), QUARANTINE_SCHEMA)
+        self.quarantine = BatchLog(spark, below(location, "quarantine"), REFUSAL_SCHEMA)
 
     @staticmethod
     def both(origination_lines: DataFrame, performance_lines: DataFrame) -> DataFrame:
-        """The job's input: the two streams of lines as one, so that one checkpoint covers both."""
-        return origination_lines.withColumn("is_origination", F.lit(True)).union(
-            performance_lines.withColumn("is_origination", F.lit(False))
-        )
+        """The job's input: both streams parsed and made into one, so that one checkpoint covers them.
+
+        A row holds a valid loan's ``terms``, a malformed line's ``refusal`` or a monthly line's ``label``.
+        """
+        terms = F.when(F.col("reason").isNull() & is_valid(), F.struct(*TERMS)).alias("terms")
+        originations = ORIGINATION_FILE.records(origination_lines).select(LOAN, terms, refusal())
+        labels = row_labels(PERFORMANCE_FILE.records(performance_lines))
+        return originations.unionByName(labels, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        has_number, malformed = F.col(LOAN).isNotNull(), F.col("reason").isNotNull()
-        originations = ORIGINATION_FILE.records(rows.where("is_origination"))
-        reports = PERFORMANCE_FILE.records(rows.where(~F.col("is_origination")))
-        kept = originations.where(~malformed & has_number & is_valid()).select(LOAN, *TERMS)
-
-        self.quarantine.append(originations.where(malformed).select(*QUARANTINE_COLUMNS), batch)
-        new_loans = self.loans.upsert(kept.distinct(), batch)
-        new_labels = self.labels.upsert(label_loans(reports.where(has_number)), batch)
+        with cached(rows):
+            self.quarantine.append(refused(rows), batch)
+            loans = rows.dropna(subset=[LOAN, "terms"]).select(LOAN, "terms.*")
+            new_loans = self.loans.upsert(loans.distinct(), batch)
+            new_labels = self.labels.upsert(combine_labels(rows.dropna(subset=[LOAN, "label"])), batch)
         matches = new_loans.join(self.labels.read_uncombined(), LOAN).unionByName(
             self.loans.read_uncombined().join(new_labels, LOAN)
         )

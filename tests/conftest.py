@@ -1,19 +1,28 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from creditloom.plans.catalog import PLANS
 from creditloom.session import local_session
 from tests import made_up
 
+# These keep small data spread over many tasks and joined by shuffle, as large data would be.
+MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -40,10 +49,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure):
-    """Keep small data spread over many tasks and joined by shuffle, as large data would be."""
-    configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    )
+    configure(MANY_PARTITIONS)
 
 
 @pytest.fixture(scope="session")
@@ -77,7 +83,49 @@ def empty_book(spark, tmp_path_factory):
     return made_up.write_book(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def raw(tmp_path):
+    """Patterns for made-up origination files and performance files, which share a folder per quarter."""
+    return made_up.write_raw_files(tmp_path / "raw")
+
+
 @pytest.fixture(params=["sample_book", "awkward_book"])
 def book(request):
     """A realistic book, and then a made-up one that is full of odd rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running_plans(request, spark):
+    """Start the plans of a module's selected tests together. On small books they mostly wait on short jobs."""
+
+    def compute(name, tables, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return PLANS[name](session, tables).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield {
+        (name, book): pool.submit(
+            compute, name, request.getfixturevalue(book), MANY_PARTITIONS if book == "awkward_book" else {}
+        )
+        for name, book in dict.fromkeys(_plan_and_book(test) for test in tests if test.get_closest_marker("plan"))
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_table(request, running_plans, book):
+    """What the plan named in the test's ``plan`` mark gives on ``book``, as an Arrow table."""
+    return running_plans[_plan_and_book(request.node)].result()
+
+
+@pytest.fixture
+def result(result_table):
+    return result_table.to_pandas()
+
+
+def _plan_and_book(test):
+    return test.get_closest_marker("plan").args[0], test.callspec.params["book"]

@@ -53,8 +53,12 @@ def loans_of(book: str) -> Loans:
     return as_loans(rows, specified(book, "input_names")["names"][0].as_py())
 
 
+def draw(key: str) -> int:
+    return int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16)
+
+
 def as_loans(rows: pd.DataFrame, names: list[str]) -> Loans:
-    draws = [int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) for key in rows[LOAN]]
+    draws = [draw(key) for key in rows[LOAN]]
     return Loans(list(rows[LOAN]), names, input_matrix(rows, names), rows["label"].to_numpy(), np.array(draws))
 
 
@@ -101,6 +105,13 @@ def auc(y: np.ndarray, score: np.ndarray) -> float:
     return beaten.sum() / (2 * len(others) * len(defaults))
 
 
+def auc_gain_error(y: np.ndarray, score: np.ndarray, baseline: np.ndarray) -> float:
+    """The standard error of the difference of two AUCs, from the table of all pairs."""
+    own, base = ((np.sign(values[y == 1, None] - values[y == 0]) + 1) / 2 for values in (score, baseline))
+    gaps = own - base
+    return np.sqrt(gaps.mean(axis=1).var(ddof=1) / gaps.shape[0] + gaps.mean(axis=0).var(ddof=1) / gaps.shape[1])
+
+
 def cells(y: np.ndarray, flagged: np.ndarray) -> list[int]:
     """tn, fp, fn and tp."""
     return [int(np.sum((y == truth) & (flagged == guess))) for truth in (0, 1) for guess in (False, True)]

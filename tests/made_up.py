@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.loans.schema import LOAN, ORIGINATION_FILE, TABLE_SCHEMAS
+from creditloom.loans.schema import FULL_ORIGINATION_FILE, LOAN, ORIGINATION_FILE, TABLE_SCHEMAS
 
 SCHEMAS = {
     **TABLE_SCHEMAS,
@@ -53,8 +53,11 @@ ODD_STATUSES = [
 ]
 ODD_CODES = ["", "3", " 03", "03 ", "00", "02", "15", "01", "03", "06", "09"]
 ODD_PERIODS = [None, "", "2023-04", "202313", "202300", "20234", "202304\n", " 202304", "+20231", "000001", "202012"]
-ODD_BALANCES = [None, "", "0.00", "-5.00", "1.", ".5", "1.234", "1,000", " 12", "999999999999.99", "1000000000000", "7\n"]
-ODD_NUMBERS = ["abc", "215,000", "5.25%", "359.5", " 7", "+7", "007", "1e3", "NaN", ".", "5.", ".5", "9223372036854775808"]
+ODD_BALANCES = [
+    *(None, "", "0.00", "-5.00", "1.", ".5", "1.234", "1,000", " 12"),
+    *("999999999999.99", "1000000000000", "7\n"),
+]
+ODD_NUMBERS = ["abc", "215,000", "5.25%", "359.5", " 7", "+7", "007", "1e3", "NaN", ".", "5.", ".5", str(2**63)]
 SELLERS = [None, "", "  ", "Alder Bank", "ALDER BANK ", "\tAlder Bank", "Crédit Öre", "CRÉDIT ÖRE", "Credit Ore"]
 
 
@@ -80,8 +83,8 @@ def correction(identifier: int, number: str, released: datetime, kind: str = "U"
 
 def origination_line(number: str | None, width: int = 31, **changes) -> str:
     fields, values = ["x"] * 40, loan(number, **changes)
-    for field in ORIGINATION_FILE.fields:
-        fields[field.position] = "" if values[field.name] is None else str(values[field.name])
+    for field in FULL_ORIGINATION_FILE.fields:
+        fields[field.position] = "" if values.get(field.name) is None else str(values[field.name])
     return "|".join(fields[:width])
 
 
@@ -96,6 +99,18 @@ def write_lines(path: Path, *lines: str) -> str:
     return str(path)
 
 
+def write_raw_files(folder: Path) -> tuple[str, str]:
+    """Two quarters of sixty loans, of which those with low scores tend to default. Gives a pattern per kind of file."""
+    dice = random.Random(0)
+    for quarter in ("2023Q1", "2023Q2"):
+        scores = {f"{quarter}-{index}": dice.randint(500, 800) for index in range(60)}
+        loans = [origination_line(number, credit_score=score, channel=quarter) for number, score in scores.items()]
+        reports = [performance_line(number, "03"[score < dice.randint(550, 650)]) for number, score in scores.items()]
+        write_lines(folder / quarter / "origination_000.txt", "not a loan", *loans)
+        write_lines(folder / quarter / "performance_000.txt", *reports)
+    return f"{folder}/*/origination_*", f"{folder}/*/performance_*"
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
@@ -128,6 +143,7 @@ def awkward_tables(seed: int, loans: int = 500) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
+    tables["performance_lines"] += _misspelt_lines(numbers[:60])
     return tables
 
 
@@ -208,6 +224,7 @@ def _history(dice: random.Random, numbers: list[str]) -> list[dict]:
                     _sometimes(dice, 0.005 + dirt / 3, ODD_CODES, None),
                     current_upb=_sometimes(dice, 0.1, ODD_BALANCES, f"{dice.randint(1, 9)}000.5"),
                     loan_age=dice.choice([None, "1", "1", "1"]),
+                    modification_flag="Y" if slip > 0.1 and month >= 12 else [None, "N", "y"][month % 3],
                     received_at=received,
                 )
                 # No delivery at all comes in the middle of 2022.
@@ -239,6 +256,15 @@ def _performance_lines(dice: random.Random, numbers: list[str]) -> list[str]:
     ]
 
 
+def _misspelt_lines(numbers: list[str]) -> list[dict]:
+    spellings = [spelling for number in numbers for spelling in (f" {number}", f"{number.lower()}  ")]
+    place = {"source_quarter": "2023Q3", "file_name": "2023Q3/misspelt.txt"}
+    return [
+        place | {"line_id": 10**6 + index, "line": performance_line(spelling, str(index % 5))}
+        for index, spelling in enumerate(spellings)
+    ]
+
+
 def _in_files(dice: random.Random, kind: str, quarters: list[str], lines: list[str]) -> list[dict]:
     dice.shuffle(lines)
     files = [(quarter, f"{quarter}/{kind}{end}") for quarter in quarters for end in ("_000.txt", " b+c%20_2020Q4")]

@@ -50,6 +50,22 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows) -> list[int]:
+    """Compute a DataFrame, and tell how many rows each of its shuffles moved."""
+
+    def counts(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return counts(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return counts(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [count for place in range(children.size()) for count in counts(children.apply(place))]
+
+    rows.collect()
+    return counts(rows._jdf.queryExecution().executedPlan())
+
+
 def part_files(folder: Path) -> set[Path]:
     """The data files below a folder. Spark names them anew with every write."""
     return {path.relative_to(folder) for path in folder.rglob("part-*")}

@@ -21,10 +21,10 @@ def dated_history(book):
     return specified(book, "judged_history").to_pandas().dropna(subset="month_no")
 
 
-def test_balance_quantiles(spark, book):
+@pytest.mark.plan("approx_balance_quantiles")
+def test_balance_quantiles(book, result):
     rows = dated_history(book).dropna(subset="balance")
     balances = {period: sorted(group) for period, group in rows[rows.balance > 0].groupby("reporting_period").balance}
-    result = frame(performance.approx_balance_quantiles(spark, book))
     assert sorted(zip(result.reporting_period, result.percent)) == [
         (period, percent) for period in sorted(balances) for percent in (1, 25, 50, 75, 99)
     ]
@@ -35,9 +35,9 @@ def test_balance_quantiles(spark, book):
         assert min(abs(place - len(ordered) * row.percent / 100) for place in places) <= 0.001 * len(ordered) + 1
 
 
-def test_distinct_loans(spark, book):
+@pytest.mark.plan("approx_distinct_loans")
+def test_distinct_loans(book, result):
     rows = dated_history(book)
-    result = frame(performance.approx_distinct_loans(spark, book))
     assert sorted(result.span) == sorted({"all", *rows.reporting_period, *rows.reporting_period.str[:4]})
     for row in result.itertuples():
         inside = rows if row.span == "all" else rows[rows.reporting_period.str.startswith(row.span)]
@@ -54,7 +54,8 @@ def test_heavy_keys_are_found_in_any_row_order(spark, order):
     assert tuples(heavy_keys(rows, "key", 0.01)) == [(-1, 200, 20_000)]
 
 
-def test_metric_intervals(spark, book):
+@pytest.mark.plan("metric_intervals")
+def test_metric_intervals(spark, book, result):
     loans = exact.loans_of(book)
     scores = pd.read_parquet(f"{book}/originations.parquet").set_index(LOAN).credit_score[loans.keys].to_numpy()
 
@@ -65,7 +66,6 @@ def test_metric_intervals(spark, book):
     test_rows, dice = np.flatnonzero(loans.test), np.random.default_rng(0)
     resampled = [metrics(dice.choice(test_rows, len(test_rows))) for _ in range(5_000)]
     lower, upper = np.quantile(resampled, [0.025, 0.975], axis=0)
-    result = frame(modelling.metric_intervals(spark, book))
     assert list(result.metric) == ["accuracy", "f1", "auc"]
     np.testing.assert_allclose(result.estimate, metrics(test_rows))
     assert np.all(np.abs(result.lower_bound - lower) < 0.1 * (upper - lower))
@@ -74,19 +74,21 @@ def test_metric_intervals(spark, book):
 
 
 def test_metric_intervals_without_loans(spark, empty_book):
-    assert tuples(modelling.metric_intervals(spark, empty_book)) == [(name, 0, 0, 0) for name in ("accuracy", "auc", "f1")]
+    intervals = tuples(modelling.metric_intervals(spark, empty_book))
+    assert intervals == [(name, 0, 0, 0) for name in ("accuracy", "auc", "f1")]
 
 
 def one_step_chances(moves: pd.DataFrame) -> np.ndarray:
-    counts = pd.crosstab(moves.from_state, moves.to_state).reindex(index=STATES, columns=STATES, fill_value=0).to_numpy()
+    counts = pd.crosstab(moves.from_state, moves.to_state)
+    counts = counts.reindex(index=STATES, columns=STATES, fill_value=0).to_numpy()
     counts = counts + np.diag(counts.sum(axis=1) == 0)
     return counts / counts.sum(axis=1, keepdims=True)
 
 
-def test_eventual_loss(spark, book):
+@pytest.mark.plan("eventual_loss_probability")
+def test_eventual_loss(book, result):
     quarters = pd.read_parquet(f"{book}/originations.parquet", columns=[LOAN, "source_quarter"])
     moves = specified(book, "loan_moves").to_pandas().merge(quarters, on=LOAN)
-    result = frame(performance.eventual_loss_probability(spark, book))
     counted = result.set_index(["source_quarter", "state"]).moves.to_dict()
     assert counted == moves.groupby(["source_quarter", "from_state"]).size().to_dict()
     for row in result.itertuples():
@@ -94,6 +96,24 @@ def test_eventual_loss(spark, book):
         assert (row.loss_probability, row.closing_probability) == pytest.approx(limit[STATES.index(row.state), -2:])
 
 
+@pytest.mark.plan("balance_at_risk")
+def test_balance_at_risk(book, result):
+    quarters = pd.read_parquet(f"{book}/originations.parquet", columns=[LOAN, "source_quarter"])
+    moves = specified(book, "loan_moves").to_pandas().merge(quarters, on=LOAN)
+    months = specified(book, "loan_months").to_pandas()
+    today = months[(months.reporting_period == months.reporting_period.max()) & months.zero_balance_code.isna()]
+    groups = dict(list(today.merge(quarters, on=LOAN).groupby(["source_quarter", "state"])))
+    assert sorted(zip(result.source_quarter, result.state)) == sorted(groups)
+    for row in result.itertuples():
+        loans = groups[row.source_quarter, row.state]
+        assert (row.loans, row.balance) == pytest.approx((len(loans), float(loans.balance.sum())))
+        chances = one_step_chances(moves[moves.source_quarter == row.source_quarter])
+        for span, steps in {"near": 12, "lifetime": 2**16}.items():
+            chance = np.linalg.matrix_power(chances, steps)[STATES.index(row.state), STATES.index("lost")]
+            assert getattr(row, f"{span}_loss_probability") == pytest.approx(chance)
+            assert getattr(row, f"{span}_balance_at_risk") == pytest.approx(chance * row.balance)
+
+
 def test_absorption_with_a_loop_that_has_no_way_out(spark):
     # States 0 and 1 only lead to each other. State 2 leads into that loop or to the final state 3.
     counts = [[0.0, 5.0, 0.0, 0.0], [2.0, 1.0, 0.0, 0.0], [1.0, 0.0, 1e15, 3.0], [0.0] * 4]
@@ -102,12 +122,12 @@ def test_absorption_with_a_loop_that_has_no_way_out(spark):
     assert [row[3] for row in ends] == [0, 0, 0.75, 1]
 
 
-def test_state_forecast(spark, book):
+@pytest.mark.plan("portfolio_state_forecast")
+def test_state_forecast(book, result):
     months = specified(book, "loan_months").to_pandas()
     latest = months.state[months.reporting_period == months.reporting_period.max()]
     start = np.array([np.sum(latest == state) for state in STATES[:4]] + [0, 0])
     chances = one_step_chances(specified(book, "loan_moves").to_pandas())
-    result = frame(performance.portfolio_state_forecast(spark, book))
     assert len(result) == 150
     actual = result.pivot(index="months_ahead", columns="state", values="expected_loans").loc[range(25), list(STATES)]
     np.testing.assert_allclose(actual, [start @ np.linalg.matrix_power(chances, step) for step in range(25)])
@@ -127,11 +147,12 @@ def k_means_cost(points: np.ndarray, dice: np.random.Generator) -> float:
         centres = pd.DataFrame(points).groupby(distances.argmin(axis=1)).mean().to_numpy()
 
 
-def test_loan_segments(spark, book, configure):
+@pytest.mark.plan("loan_segments")
+def test_loan_segments(spark, book, result, configure):
     features = specified(book, "loan_features").to_pandas().set_index(LOAN)[list(SIMILARITY_FEATURES)]
     features = features.dropna().astype(float)
     points = ((features - features.mean()) / features.std()).to_numpy()
-    result = frame(performance.loan_segments(spark, book)).set_index(LOAN)
+    result = result.set_index(LOAN)
     assert sorted(result.index) == sorted(features.index)
     result = result.loc[features.index]
     assert set(result.segment) == set(range(1, 9))

@@ -25,7 +25,8 @@ def apply(spark, configure, request):
 
 def test_padded_and_lenient_integers(apply):
     readable = {"3": 3, "10": 10, " 3": 3, "\t+4\r\n": 4, "03": 3, "-3": -3, "2147483647": 2**31 - 1, "0" * 30 + "7": 7}
-    unreadable = [None, "", " ", "R", "+", "-", ".", "3.0", "3.", "1e1", "1 0", "1_0", "2147483648", "٣", "\xa03", "3\x00"]
+    unreadable = [None, "", " ", "R", "+", "-", ".", "3.0", "3.", "1e1", "1 0", "1_0"]
+    unreadable += ["2147483648", "٣", "\xa03", "3\x00"]
     assert apply(parsing.padded_int, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
     assert apply(parsing.lenient_int, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable, 0)
 
@@ -78,4 +79,5 @@ def test_ratios_and_losses_are_defined_at_the_edges(apply):
 
 def test_weighted_sums_take_many_columns_of_any_name(spark):
     rows = spark.range(1).select(F.lit(2.0).alias("a`b.c d"))
-    assert rows.select(numeric.weighted_sum(["a`b.c d"] * 2_000, [-0.5] * 2_000, 1e-3)).first()[0] == pytest.approx(-1999.999)
+    weighted = numeric.weighted_sum(["a`b.c d"] * 2_000, [-0.5] * 2_000, 1e-3)
+    assert rows.select(weighted).first()[0] == pytest.approx(-1999.999)

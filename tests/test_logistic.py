@@ -7,17 +7,17 @@ import pytest
 from creditloom.loans.schema import LOAN
 from creditloom.ml.logistic import Logistic
 from creditloom.ml.vectors import NotEnoughData
-from creditloom.plans import modelling, streams, upkeep
+from creditloom.plans import modelling
 from creditloom.reports import evaluation
 from creditloom.sources.parquet import small_table
 from tests import exact
 from tests.support import frame, specified
 
 
-def test_coefficients_reach_the_minimum(spark, book):
+@pytest.mark.plan("logistic_fit")
+def test_coefficients_reach_the_minimum(book, result):
     loans = exact.loans_of(book)
     x, y = loans.x[loans.train], loans.y[loans.train]
-    result = frame(modelling.logistic_fit(spark, book))
     assert list(result.term) == ["intercept", *loans.names]
     assert set(result.train_rows) == {len(y)}
     reached = exact.objective(result.coefficient.to_numpy(), x, y)
@@ -53,17 +53,18 @@ def test_hard_inputs_reach_the_minimum(spark, shape):
     assert reached == pytest.approx(exact.objective(exact.minimise(x, y), x, y), rel=1e-5)
 
 
-def test_predictions(spark, book):
+@pytest.mark.plan("logistic_predictions")
+def test_predictions(book, result):
     loans = exact.loans_of(book)
-    result = loans.aligned(frame(modelling.logistic_predictions(spark, book)))
+    result = loans.aligned(result)
     np.testing.assert_allclose(result.probability, loans.best_probabilities(), atol=1e-4)
     assert list(result.prediction) == list(result.probability > 0.5)
     assert list(result.split == "test") == list(loans.test)
 
 
-def test_cross_validation(spark, book):
+@pytest.mark.plan("logistic_cross_validation")
+def test_cross_validation(book, result):
     loans = exact.loans_of(book)
-    result = frame(modelling.logistic_cross_validation(spark, book))
     assert len(result.groupby(["c_exponent", "fold"])) == len(result) == 12
     for row in result.itertuples():
         fit, held_out = loans.train & (loans.fold != row.fold), loans.train & (loans.fold == row.fold)
@@ -74,10 +75,11 @@ def test_cross_validation(spark, book):
     assert list(result.chosen) == list(result.c_exponent == result.groupby("c_exponent").log_loss.mean().idxmin())
 
 
-def test_class_weights(spark, book):
+@pytest.mark.plan("class_weighted_logistic")
+def test_class_weights(book, result):
     loans = exact.loans_of(book)
     x, y, truth = loans.x[loans.train], loans.y[loans.train], loans.y[loans.test]
-    result = frame(modelling.class_weighted_logistic(spark, book)).set_index("model")
+    result = result.set_index("model")
     for model, row_weights in {"plain": 1.0, "balanced": len(y) / (2 * np.bincount(y)[y])}.items():
         flagged = exact.probabilities(exact.minimise(x, y, row_weights=row_weights), loans.x[loans.test]) > 0.5
         row = result.loc[model]
@@ -88,14 +90,14 @@ def test_class_weights(spark, book):
         assert row.f1 == pytest.approx(exact.f1(truth, flagged))
 
 
-def test_threshold_sweep(spark, book):
+@pytest.mark.plan("decision_threshold_sweep")
+def test_threshold_sweep(book, result):
     loans = exact.loans_of(book)
     p = loans.best_probabilities()
-    result = frame(modelling.decision_threshold_sweep(spark, book))
     assert len(result.groupby(["split", "threshold_percent"])) == len(result) == 198
     for row in result.itertuples():
-        side = getattr(loans, row.split)
-        fewest, most = (exact.cells(loans.y[side], p[side] > row.threshold_percent / 100 + gap) for gap in (1e-4, -1e-4))
+        side, threshold = getattr(loans, row.split), row.threshold_percent / 100
+        fewest, most = (exact.cells(loans.y[side], p[side] > threshold + gap) for gap in (1e-4, -1e-4))
         assert fewest[3] <= row.tp <= most[3] and fewest[1] <= row.fp <= most[1]
         assert (row.loans, row.defaults) == (side.sum(), loans.y[side].sum())
         assert row.f1 == pytest.approx(2 * row.tp / (row.tp + row.fp + row.defaults))
@@ -126,10 +128,11 @@ def expected_deciles(scored: pd.DataFrame) -> pd.DataFrame:
     return deciles.assign(captured_share=deciles.defaults.cumsum() / deciles.defaults.sum()).reset_index()
 
 
-def test_calibration(spark, book):
+@pytest.mark.plan("calibration_deciles")
+def test_calibration(book, result):
     loans = exact.loans_of(book)
     scored = pd.DataFrame({LOAN: loans.keys, "label": loans.y, "probability": loans.best_probabilities()})
-    result = frame(modelling.calibration_deciles(spark, book)).sort_values("decile")
+    result = result.sort_values("decile")
     np.testing.assert_allclose(result, expected_deciles(scored[loans.test]), atol=1e-4)
 
 
@@ -142,11 +145,11 @@ def test_calibration_cuts_through_ties(spark, many_partitions, count):
     assert result.mean_probability.is_monotonic_decreasing
 
 
-def test_segment_errors(spark, book):
+@pytest.mark.plan("segment_error_report")
+def test_segment_errors(book, result):
     loans = exact.loans_of(book)
     p = loans.best_probabilities()
     terms = pd.read_parquet(f"{book}/originations.parquet").set_index(LOAN).loc[loans.keys]
-    result = frame(modelling.segment_error_report(spark, book))
     assert result.groupby("field").loans.sum().to_dict() == dict.fromkeys(modelling.SEGMENT_FIELDS, loans.test.sum())
     for row in result.itertuples():
         inside = loans.test & np.array([value == row.segment for value in terms[row.field]])
@@ -157,10 +160,10 @@ def test_segment_errors(spark, book):
         assert (row.accuracy, row.f1) == pytest.approx((np.mean(truth == flagged), exact.f1(truth, flagged)))
 
 
-def test_backtest(spark, book):
+@pytest.mark.plan("out_of_time_backtest")
+def test_backtest(book, result):
     loans = exact.loans_of(book)
     quarter = pd.read_parquet(f"{book}/originations.parquet").set_index(LOAN).source_quarter[loans.keys].to_numpy()
-    result = frame(modelling.out_of_time_backtest(spark, book))
     assert sorted(result.source_quarter) == sorted(set(quarter))[1:]
     for row in result.itertuples():
         earlier, own = quarter < row.source_quarter, quarter == row.source_quarter
@@ -173,13 +176,14 @@ def test_backtest_without_loans(spark, empty_book):
     assert modelling.out_of_time_backtest(spark, empty_book).count() == 0
 
 
-def test_early_warning(spark, book):
+@pytest.mark.plan("early_warning_model")
+def test_early_warning(book, result):
     loans = exact.loans_of(book)
     months = specified(book, "early_warning_rows").to_pandas()
     own_inputs = loans.x[pd.Index(loans.keys).get_indexer(months[LOAN])]
-    x, y = np.hstack([own_inputs, months[["late_months_12", "late_1", "late_2"]].to_numpy(float)]), months.label.to_numpy()
+    x = np.hstack([own_inputs, months[["late_months_12", "late_1", "late_2"]].to_numpy(float)])
+    y = months.label.to_numpy()
     p = exact.probabilities(exact.minimise(x[months.split == "train"], y[months.split == "train"]), x)
-    result = frame(modelling.early_warning_model(spark, book))
     assert sorted(result.split) == ["test", "train"]
     for row in result.itertuples():
         side = (months.split == row.split).to_numpy()
@@ -188,10 +192,11 @@ def test_early_warning(spark, book):
         assert row.auc == pytest.approx(exact.auc(y[side], p[side]), abs=1e-3)
 
 
-def test_model_refresh(spark, book):
+@pytest.mark.plan("model_refresh")
+def test_model_refresh(book, result):
     loans = exact.loans_of(book)
     old_labels = specified(book, "label_upsert").to_pandas().set_index(LOAN).old_label[loans.keys].to_numpy(float)
-    result = frame(upkeep.model_refresh(spark, book)).set_index("model")
+    result = result.set_index("model")
     for model, y in {"old": old_labels, "new": loans.y}.items():
         fit = loans.train & ~np.isnan(y)
         p = exact.probabilities(exact.minimise(loans.x[fit], y[fit]), loans.x[loans.test])
@@ -208,9 +213,10 @@ def scorable_new_loans(book):
     return x.dropna(), set(x.index) - set(x.dropna().index)
 
 
-def test_new_loans_are_scored_or_accounted_for(spark, book):
+@pytest.mark.plan("score_new_loans")
+def test_new_loans_are_scored_or_accounted_for(book, result):
     x, incomplete = scorable_new_loans(book)
-    result = frame(upkeep.score_new_loans(spark, book)).set_index(LOAN)
+    result = result.set_index(LOAN)
     assert sorted(result.index) == sorted(set(pd.read_parquet(f"{book}/new_originations.parquet")[LOAN]))
     for number, status in result.status.items():
         assert status == ("scored" if number in x.index else "null_input" if number in incomplete else "invalid")
@@ -221,9 +227,10 @@ def test_new_loans_are_scored_or_accounted_for(spark, book):
     assert result.drop(x.index)[["probability", "prediction"]].isna().all(axis=None)
 
 
-def test_streamed_loans_are_scored_once(spark, book):
+@pytest.mark.plan("stream_loan_scores")
+def test_streamed_loans_are_scored_once(book, result):
     x, _ = scorable_new_loans(book)
-    result = frame(streams.stream_loan_scores(spark, book)).set_index(LOAN)
+    result = result.set_index(LOAN)
     assert sorted(result.index) == sorted(x.index)
     expected = exact.probabilities(exact.loans_of(book).best_weights(), x.to_numpy())
     np.testing.assert_allclose(result.probability[x.index], expected, atol=1e-4)
@@ -231,14 +238,54 @@ def test_streamed_loans_are_scored_once(spark, book):
     assert list(result.received_at) == list(received[result.index])
 
 
-def test_score_reasons(spark, book):
+@pytest.mark.plan("score_reasons")
+def test_score_reasons(book, result):
     loans, (x, _) = exact.loans_of(book), scorable_new_loans(book)
     deviations = (x - loans.x[loans.train].mean(axis=0)).set_axis(loans.names, axis=1)
     greatest = -np.sort(-(deviations * loans.best_weights()[1:]).to_numpy(), axis=1)[:, :3]
-    result = frame(upkeep.score_reasons(spark, book))
     assert len(result) == 3 * len(x)
     by_place = result.pivot(index=LOAN, columns="place", values="contribution")
     np.testing.assert_allclose(by_place.loc[x.index, [1, 2, 3]], greatest, atol=1e-3)
     np.testing.assert_allclose(result.contribution, result.coefficient * result.deviation)
     expected = [deviations.at[number, name] for number, name in zip(result[LOAN], result.input_name)]
     np.testing.assert_allclose(result.deviation, expected, atol=1e-9)
+
+
+@pytest.mark.plan("score_stability")
+def test_score_stability(book, result):
+    loans, (x, _) = exact.loans_of(book), scorable_new_loans(book)
+    old, new = loans.best_probabilities()[loans.train], exact.probabilities(loans.best_weights(), x.to_numpy())
+    edges = np.quantile(old, np.arange(1, 10) / 10, method="inverted_cdf")
+    result = result.sort_values("band")
+    assert list(result.band) == list(range(1, 11))
+    np.testing.assert_allclose(result.upper_probability, [*edges, np.nan], atol=1e-4)
+    assert list(result.old_loans) == list(np.bincount(np.searchsorted(edges, old)))
+    assert list(result.new_loans) == list(np.bincount(np.searchsorted(edges, new), minlength=10))
+    before, after = result.old_loans / len(old), result.new_loans / len(new)
+    np.testing.assert_allclose(result.stability_index, np.sum((after - before) * np.log(after / before)))
+
+
+@pytest.mark.plan("auc_gain")
+def test_auc_gain(book, result):
+    loans = exact.loans_of(book)
+    truth, model, baseline = loans.y[loans.test], loans.best_probabilities()[loans.test], -loans.x[loans.test, 0]
+    (row,) = result.itertuples()
+    assert (row.row_count, row.positives) == (len(truth), truth.sum())
+    assert row.auc == pytest.approx(exact.auc(truth, model), abs=1e-3)
+    assert row.baseline_auc == pytest.approx(exact.auc(truth, baseline))
+    assert row.standard_error == pytest.approx(exact.auc_gain_error(truth, model, baseline), rel=1e-2)
+
+
+@pytest.mark.plan("points_scorecard")
+def test_scorecard_points_add_up_to_the_odds(book, result):
+    bins = specified(book, "binned_loans").to_pandas().query("origin == 'archive'")
+    rows = bins.merge(specified(book, "loan_labels").to_pandas(), on=LOAN)
+    rows = rows[[exact.draw(number) % 10_000 >= 3_000 for number in rows[LOAN]]]
+    counted = rows.groupby(["field", "bin"], dropna=False).label.agg(["size", "sum"]).reset_index()
+    card = result.merge(counted, on=["field", "bin"], how="outer")
+    assert list(card.loans) == list(card["size"]) and list(card.defaults) == list(card["sum"])
+
+    loans = rows.merge(result, on=["field", "bin"]).pivot(index=[LOAN, "label"], columns="field")
+    evidence, labels = loans.woe.to_numpy(), loans.index.get_level_values("label").to_numpy()
+    p = exact.probabilities(exact.minimise(evidence, labels), evidence)
+    np.testing.assert_allclose(loans.points.sum(axis=1), 600 + 20 * np.log2((1 - p) / p / 50), atol=0.01)

@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from creditloom.loans.labels import DEFAULT_RULE
 from creditloom.operators.encoding import TooManyCategories, Vocabulary, display_name
 from creditloom.operators.labelling import ever_labels, value_sets
-from creditloom.operators.metrics import CELLS, confusion_rows, ranking_power, scorecards
-from creditloom.operators.ordering import SLICE, Ordered, greatest_row, top_rows
+from creditloom.operators.metrics import CELLS, compare_auc, confusion_rows, ranking_power, scorecards
+from creditloom.operators.ordering import SLICE, Ordered, exact_quantiles, greatest_row, top_rows
 from creditloom.operators.splitting import HashSplit, batch_conditions
 from creditloom.sources.parquet import read_parquet, small_table, write_parquet
-from tests import made_up
+from tests import exact, made_up
 from tests.support import tuples
 
 history_rows = st.lists(
@@ -59,7 +60,8 @@ def test_indicators_survive_parquet_whatever_the_values(spark, tmp_path):
         assert digits == "".join("1" if value == kind else "0" for value in values)
 
     vocabulary.save(spark, str(tmp_path / "vocabulary"))
-    assert list(Vocabulary.load(spark, str(tmp_path / "vocabulary")).categories.items()) == list(vocabulary.categories.items())
+    loaded = Vocabulary.load(spark, str(tmp_path / "vocabulary"))
+    assert list(loaded.categories.items()) == list(vocabulary.categories.items())
 
 
 def test_unseen_values_are_counted_but_nulls_are_not(spark):
@@ -77,7 +79,8 @@ def test_too_many_categories_are_an_error_and_not_cut_off(spark):
 
 def test_the_split_depends_only_on_key_and_seed(spark):
     def test_keys(split, partitions):
-        return {key for (key,) in spark.range(0, 10_000, 1, partitions).where(split.side(F.col("id")) == "test").collect()}
+        keys = spark.range(0, 10_000, 1, partitions)
+        return {key for (key,) in keys.where(split.side(F.col("id")) == "test").collect()}
 
     usual = test_keys(HashSplit(), 1)
     assert len(usual) == pytest.approx(3_000, abs=150)
@@ -95,7 +98,8 @@ def test_every_row_is_in_exactly_one_batch(spark, values):
 
 
 def test_greatest_and_top_rows(spark):
-    rows = small_table(spark, [("a", 1, "z"), ("a", 2, None), ("a", 2, "b"), (None, None, "y")], "k string, n int, t string")
+    values = [("a", 1, "z"), ("a", 2, None), ("a", 2, "b"), (None, None, "y")]
+    rows = small_table(spark, values, "k string, n int, t string")
     assert set(tuples(greatest_row(rows, ["k"], ["n", "t"]))) == {("a", 2, "b"), (None, None, "y")}
     top = top_rows(rows, ["k"], [F.desc("n"), F.desc("t")], 2)
     assert set(tuples(top)) == {("a", 2, "b", 1), ("a", 2, None, 2), (None, None, "y", 1)}
@@ -140,6 +144,31 @@ def test_scorecards(spark, counts, accuracy, f1, rates):
 
 def test_ranking_power_with_ties_constants_and_one_label(spark):
     groups = {"ties": [(1, 0), (2, 0), (2, 1), (3, 1)], "constant": [(7, 0), (7, 1)], "one_label": [(1, 1), (2, 1)]}
-    rows = small_table(spark, [(name, *row) for name in groups for row in groups[name]], "name string, score int, label int")
+    values = [(name, *row) for name in groups for row in groups[name]]
+    rows = small_table(spark, values, "name string, score int, label int")
     expected = {("ties", 0.875, 0.5), ("constant", 0.5, 0), ("one_label", None, None)}
     assert set(tuples(ranking_power(rows, ["name"], "score"))) == expected
+
+
+@pytest.mark.parametrize(
+    "values, expected",
+    [([], []), ([None, 4], [4, 4, 4]), ([*range(1, 101)], [25, 50, 75]), ([7] * 600 + [*range(400)], [7, 7, 149])],
+    ids=["empty", "single", "distinct", "mostly_equal"],
+)
+def test_exact_quantiles(spark, many_partitions, values, expected):
+    assert exact_quantiles(small_table(spark, [(value,) for value in values], "value int"), "value", 4) == expected
+
+
+def test_auc_comparison_equals_that_of_all_pairs(spark, many_partitions):
+    dice = np.random.default_rng(1)
+    labels = dice.integers(0, 2, 400)
+    fine, coarse = (labels + dice.normal(size=400)).round(1), np.maximum(labels + dice.integers(-4, 3, 400), 0)
+    rows = small_table(spark, zip(labels, fine, coarse), "label int, fine double, coarse long")
+    row = compare_auc(rows, "fine", "coarse").first()
+    assert (row.auc, row.baseline_auc) == pytest.approx((exact.auc(labels, fine), exact.auc(labels, coarse)))
+    assert row.standard_error == pytest.approx(exact.auc_gain_error(labels, fine, coarse))
+    gain, margin = row.auc - row.baseline_auc, 1.959964 * row.standard_error
+    assert (row.lower_bound, row.gain, row.upper_bound) == pytest.approx((gain - margin, gain, gain + margin))
+
+    one_label = compare_auc(rows.where("label = 1"), "fine", "coarse").first()
+    assert tuple(one_label) == (labels.sum(), labels.sum(), *[None] * 6)

@@ -1,6 +1,7 @@
 """The jobs from raw files to features and labels, on made-up files with hand-derived answers."""
 
 import gzip
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from creditloom.jobs.prepare import store_rejected
 from creditloom.jobs.serving import encode_feed
 from creditloom.loans.features import build_features, fit_vocabulary
 from creditloom.loans.schema import LOAN
-from creditloom.sources.delimited import read_lines, restore_files
+from creditloom.plans.book import Book
+from creditloom.sources.delimited import file_name, read_lines, restore_files, source_quarter
 from creditloom.sources.parquet import read_parquet, small_table
-from tests.made_up import loan, origination_line, performance_line, table, write_lines
-from tests.support import tuples
+from tests.made_up import at, loan, origination_line, performance_line, table, write_lines
+from tests.support import assert_same_table, tuples
 
 KEPT = [
     origination_line("base"),
@@ -51,12 +53,14 @@ def test_feature_job(spark, tmp_path):
     rows = {row[LOAN]: row for row in stored.collect()}
     assert sorted(rows) == ["base", "blanks", "high", "low", "no_balance"]
     base, low, high = rows["base"], rows["low"], rows["high"]
-    assert (base.credit_score, base.log_rate_prod_term, base.original_upb) == pytest.approx((0.726776, 17.564459, 12.206073))
+    derived = (base.credit_score, base.log_rate_prod_term, base.original_upb)
+    assert derived == pytest.approx((0.726776, 17.564459, 12.206073))
     assert (low.credit_score, low.first_time_homebuyer_flag, low.harp_indicator) == (0, True, True)
     assert (high.credit_score, high.first_time_homebuyer_flag, high.harp_indicator) == (1, False, False)
     assert (rows["no_balance"].original_upb, rows["no_balance"].log_rate_prod_term) == (None, None)
     channels = [column for column in stored.columns if column.startswith("channel")]
-    assert [[rows[name][column] for column in channels] for name in ("base", "high", "blanks")] == [[1, 0], [0, 1], [0, 0]]
+    indicators = [[rows[name][column] for column in channels] for name in ("base", "high", "blanks")]
+    assert indicators == [[1, 0], [0, 1], [0, 0]]
 
     quarantined = read_parquet(spark, str(tmp_path / "features_quarantine")).collect()
     assert {row.line: row.reason for row in quarantined} == MALFORMED
@@ -68,8 +72,9 @@ def test_a_rerun_replaces_the_table_but_a_failed_strict_run_writes_nothing(spark
     output = str(tmp_path / "table")
     job(spark, write_lines(tmp_path / "first.txt", *KEPT), output, strict=True)
     job(spark, write_lines(tmp_path / "second.txt", origination_line("only")), output)
+    third = write_lines(tmp_path / "third.txt", *KEPT, *MALFORMED)
     with pytest.raises(MalformedInput, match="third.txt"):
-        job(spark, write_lines(tmp_path / "third.txt", *KEPT, *MALFORMED), output, str(tmp_path / "refused"), strict=True)
+        job(spark, third, output, str(tmp_path / "refused"), strict=True)
     assert tuples(read_parquet(spark, output).select(LOAN)) == [("only",)]
     assert not (tmp_path / "refused").exists()
 
@@ -99,14 +104,14 @@ def test_label_job(spark, tmp_path):
 def test_archived_lines_come_back_from_their_files_unchanged(spark, awkward_book, tmp_path):
     lines = read_parquet(spark, f"{awkward_book}/origination_lines.parquet").repartition(3)
     restored = read_lines(spark, restore_files(lines, str(tmp_path / "2019Q4")))
-    columns = ["source_quarter", "file_name", "line"]
-    assert tuples(restored.select(columns)) == tuples(lines.select(columns))
+    expected = tuples(lines.select("source_quarter", "file_name", "line"))
+    assert tuples(restored.select(source_quarter(), file_name(), "line")) == expected
 
 
 def test_the_quarter_is_that_of_the_nearest_folder(spark, tmp_path):
     write_lines(tmp_path / "1999Q1" / "loans_2009Q1" / "more" / "2020Q4.txt", "inside")
     write_lines(tmp_path / "2020Q4.txt", "outside")
-    assert dict(read_lines(spark, str(tmp_path)).select("line", "source_quarter").collect()) == {
+    assert dict(read_lines(spark, str(tmp_path)).select("line", source_quarter()).collect()) == {
         "inside": "2009Q1",
         "outside": None,
     }
@@ -116,14 +121,15 @@ def test_the_gate_numbers_lines_of_a_file_that_many_tasks_read(spark, tmp_path,
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     write_lines(tmp_path / "bad.txt", *KEPT * 50, "", *MALFORMED, *KEPT * 20, *MALFORMED)
     write_lines(tmp_path / "good.txt", *KEPT)
-    assert read_lines(spark, str(tmp_path)).select("block_start").distinct().count() > 10
+    assert read_lines(spark, str(tmp_path)).select("file_block_start").distinct().count() > 10
     bad, good = commands.gate(spark, str(tmp_path)).drop("file_name").collect()
     assert tuple(bad) == (357, 1, 72, 6, 252, False)
     assert tuple(good) == (5, 0, 1, 0, None, True)
 
 
 def test_rejected_loans_keep_all_their_fields(spark, tmp_path):
-    loans = table(spark, "originations", [loan("fine"), loan("bad", credit_score=None, channel="9", seller_name="Alder")])
+    bad = loan("bad", credit_score=None, channel="9", seller_name="Alder")
+    loans = table(spark, "originations", [loan("fine"), bad])
     (stored,) = store_rejected(loans, str(tmp_path / "rejected")).collect()
     assert tuple(stored) == (*loans.collect()[1], "credit_score,channel", 2)
 
@@ -153,9 +159,31 @@ def test_training_set_from_stored_folders(spark, tmp_path):
 
 
 def test_any_feature_table_with_the_loan_number_can_be_trained_on(spark, tmp_path):
-    schema = "SOME_RATIO float, LOAN_SEQUENCE_NUMBER string, HARP_INDICATOR boolean, CHANNEL_R long"
-    features = small_table(spark, [(0.5, "a", False, 1)], schema)
+    schema = "RATIO float, LOAN_SEQUENCE_NUMBER string, HARP_INDICATOR boolean, CHANNEL_R long, __index_level_0__ long"
+    features = small_table(spark, [(0.5, "a", False, 1, 7)], schema)
     features.write.parquet(str(tmp_path / "features"))
     features.select("LOAN_SEQUENCE_NUMBER", F.lit(1).alias("label")).write.parquet(str(tmp_path / "labels"))
     training = read_training_set(spark, str(tmp_path / "features"), str(tmp_path / "labels"))
     assert tuples(training.rows.select(LOAN, "label", *training.columns)) == [("a", 1, 0.5, 1.0)]
+
+
+def test_an_imported_book_can_be_reported_on(spark, tmp_path):
+    plain = origination_line("plain", first_payment_period="202211", original_ltv=80, seller_name="Alder")
+    contested = [origination_line("contested", original_upb=balance) for balance in (1, 2, 2)]
+    loans = write_lines(tmp_path / "2022Q4" / "o.txt", plain, plain, *contested, origination_line(None), *MALFORMED)
+    reports = write_lines(tmp_path / "p.txt", *(performance_line(name, "3") for name in ("plain", "contested", None)))
+    os.utime(reports, (at(2023, 2).timestamp(),) * 2)
+
+    book = Book(spark, str(tmp_path / "book"))
+    assert dict(commands.import_book(spark, loans, reports, book.tables).collect()) == {
+        "originations.parquet": 1,
+        "monthly_performance.parquet": 2,
+        "quarantine/origination_lines": 4,
+        "quarantine/conflicting_loans": 2,
+        "quarantine/performance_lines": 1,
+    }
+    terms = loan("plain", source_quarter="2022Q4", first_payment_period="202211", original_ltv=80, seller_name="Alder")
+    assert_same_table(book.originations, table(spark, "originations", [terms]))
+    month = ("plain", "202301", "1000.00", "3", "1", "359", None, None, None, None, "5.0", at(2023, 2))
+    assert month in tuples(book.history)
+    assert tuples(commands.plan(spark, "loan_outcomes", book.tables)) == [("plain", "2022Q4", "default", "202301", 3)]

@@ -1,7 +1,6 @@
 """Batch jobs that are stopped, resumed and rerun, on made-up files."""
 
 import os
-import random
 import time
 
 import pytest
@@ -12,7 +11,7 @@ from creditloom.jobs.compare import Report, compare_models, read_training_set
 from creditloom.jobs.study import run_study
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.logistic import Logistic
-from tests.made_up import origination_line, performance_line, write_lines
+from tests.made_up import performance_line, write_lines
 from tests.support import Stopped, part_files, stop, tuples
 
 SMALL_MODELS = {"logistic": Logistic(), "boosted_trees": BoostedTrees(trees=2, max_depth=2)}
@@ -22,19 +21,6 @@ class StoppedFit:
     fit = staticmethod(stop)
 
 
-@pytest.fixture
-def raw(tmp_path):
-    """Patterns for the two kinds of files, which share a folder per quarter. Low scores tend to default."""
-    dice = random.Random(0)
-    for quarter in ("2023Q1", "2023Q2"):
-        scores = {f"{quarter}-{index}": dice.randint(500, 800) for index in range(60)}
-        loans = [origination_line(number, credit_score=score, channel=quarter) for number, score in scores.items()]
-        reports = [performance_line(number, "03"[score < dice.randint(550, 650)]) for number, score in scores.items()]
-        write_lines(tmp_path / "raw" / quarter / "origination_000.txt", "not a loan", *loans)
-        write_lines(tmp_path / "raw" / quarter / "performance_000.txt", *reports)
-    return f"{tmp_path}/raw/*/origination_*", f"{tmp_path}/raw/*/performance_*"
-
-
 def test_a_study_resumes_without_redoing_finished_stages(spark, raw, tmp_path):
     output = tmp_path / "study"
     with pytest.raises(Stopped):
@@ -59,6 +45,15 @@ def test_a_half_written_stage_is_redone_with_all_that_follows_it(spark, raw, tmp
     assert {path.parts[0] for path in before & part_files(output)} == {"features", "quarantine"}
 
 
+def test_new_settings_refit_a_model_and_nothing_else(spark, raw, tmp_path):
+    output = tmp_path / "study"
+    usual = run_study(spark, *raw, str(output), {"logistic": Logistic()}).first()
+    prepared = {path for path in part_files(output) if path.parts[0] != "report"}
+    timid = run_study(spark, *raw, str(output), {"logistic": Logistic(c=1e-6)}).first()
+    assert timid.tp == 0 < usual.tp
+    assert prepared < part_files(output)
+
+
 def test_a_comparison_starts_its_report_afresh(spark, raw, tmp_path):
     run_study(spark, *raw, str(tmp_path / "study"), {"earlier": Logistic()})
     training = read_training_set(spark, f"{tmp_path}/study/features", f"{tmp_path}/study/labels")

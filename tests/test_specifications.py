@@ -6,21 +6,15 @@ from creditloom.plans import specifications
 from creditloom.plans.catalog import PLANS
 from tests.support import assert_same_table, specified
 
-each_plan = pytest.mark.parametrize("name", [name for name in specifications.names() if name in PLANS])
+SPECIFIED = [name for name in specifications.names() if name in PLANS]
 
 
-@each_plan
-def test_on_the_sample_book(spark, sample_book, name):
-    assert_same_table(PLANS[name](spark, sample_book), specified(sample_book, name))
+@pytest.mark.parametrize("book", ["sample_book", "awkward_book", "empty_book"], indirect=True)
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.plan(name)) for name in SPECIFIED])
+def test_plan_equals_its_sql(result_table, book, name):
+    assert_same_table(result_table, specified(book, name))
 
 
-@each_plan
-def test_on_awkward_rows_spread_over_many_tasks(spark, awkward_book, many_partitions, name):
-    expected = specified(awkward_book, name)
-    assert expected.num_rows > 0
-    assert_same_table(PLANS[name](spark, awkward_book), expected)
-
-
-@each_plan
-def test_on_empty_tables(spark, empty_book, name):
-    assert_same_table(PLANS[name](spark, empty_book), specified(empty_book, name))
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_the_awkward_book_gives_every_plan_something_to_report(awkward_book, name):
+    assert specified(awkward_book, name).num_rows > 0

@@ -26,6 +26,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     assert versions.read().count() == 3
     versions.replace(spark.range(5))
     assert (first.count(), versions.read().count(), versions.finished()) == (3, 5, [0, 1])
+    assert versions.superseded() == [versions.folder(0)]
 
 
 def test_a_log_takes_each_batch_once(spark, tmp_path):
@@ -37,14 +38,18 @@ def test_a_log_takes_each_batch_once(spark, tmp_path):
 
 
 def test_upserts_add_up_across_snapshots_and_repeats(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
     def counts():
-        return UpsertTable(spark, str(tmp_path), "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+        return UpsertTable(spark, str(tmp_path), "id long, n long", add_up)
 
     for batch, size in enumerate([50_000, 3, 3, 3, 3]):
         for _ in range(2):
             counts().upsert(spark.range(size).withColumn("n", F.lit(1).cast("long")).coalesce(1), batch)
         assert dict(counts().read().where("id IN (0, 3)").collect()) == {0: batch + 1, 3: 1}
     assert counts().snapshots.finished() == [1], "small batches must not rewrite a large table"
+    assert counts().superseded() == [counts().log.folder(0)]
 
     (tmp_path / "snapshots" / "000001" / "_SUCCESS").unlink()
     assert tuple(counts().read().agg(F.count("*"), F.sum("n")).first()) == (50_000, 50_012)
@@ -53,8 +58,10 @@ def test_upserts_add_up_across_snapshots_and_repeats(spark, tmp_path):
 def test_labels_merge_the_same_rows_again_without_change(spark, tmp_path):
     store = LabelStore(spark, str(tmp_path))
     store.merge(table(spark, "monthly_performance", [report("a", "202101"), report("b", "202101", "3")]))
-    later = table(spark, "monthly_performance", [report("a", None, code="09"), report("b", "202102"), report("c", "202102")])
-    assert set(tuples(store.merge(later))) == {("a", 0, 1, "flipped"), ("b", 1, 1, "unchanged"), ("c", None, 0, "inserted")}
+    rows = [report("a", None, code="09"), report("b", "202102"), report("c", "202102")]
+    later = table(spark, "monthly_performance", rows)
+    changes = set(tuples(store.merge(later)))
+    assert changes == {("a", 0, 1, "flipped"), ("b", 1, 1, "unchanged"), ("c", None, 0, "inserted")}
     assert {row.change for row in store.merge(later).collect()} == {"unchanged"}
     assert dict(store.read().collect()) == {"a": 1, "b": 1, "c": 0}
 
@@ -69,6 +76,8 @@ def test_months_keep_the_newest_report_and_rewrite_only_touched_periods(spark, t
     assert tuples(store.read().select(LOAN, "reporting_period", "state")) == expected
     assert store.read_quarantine().count() == 2
     assert [path.name for path in (tmp_path / "months" / "000001").glob("part=*")] == ["part=202101"]
+    superseded = [folder.split("/months/")[1] for folder in store.table.superseded()]
+    assert superseded == ["000000/part=202101", "000001/part=202101"]
 
     store.merge(table(spark, "monthly_performance", [report("c", "202102"), report("c", "202103")]), "stopped")
     (tmp_path / "months" / "000003" / "_SUCCESS").unlink()
@@ -94,7 +103,8 @@ def test_corrections_give_the_same_loans_in_any_order(spark, tmp_path, order):
 
 def test_a_feature_refresh_keeps_the_columns_and_can_be_repeated(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
-    store.create(table(spark, "originations", [loan("same"), loan("changed"), loan("gone", channel="B"), loan("spoilt")]))
+    loans = [loan("same"), loan("changed"), loan("gone", channel="B"), loan("spoilt")]
+    store.create(table(spark, "originations", loans))
     vocabulary, released = store.vocabulary(), at(2023, 4)
     corrections = [
         correction(1, "changed", released, channel="D"),
@@ -110,8 +120,9 @@ def test_a_feature_refresh_keeps_the_columns_and_can_be_repeated(spark, tmp_path
 
 
 def training_set(spark, defaults_below, channel="R"):
-    loans = table(spark, "originations", [loan(f"L{score}", credit_score=score, channel=channel) for score in range(500, 800)])
-    return from_originations(loans, loans.select(LOAN, (F.col("credit_score") < defaults_below).cast("int").alias("label")))
+    rows = [loan(f"L{score}", credit_score=score, channel=channel) for score in range(500, 800)]
+    loans, label = table(spark, "originations", rows), (F.col("credit_score") < defaults_below).cast("int")
+    return from_originations(loans, loans.select(LOAN, label.alias("label")))
 
 
 def test_a_scorer_comes_back_from_storage_unchanged(spark, tmp_path):

@@ -8,27 +8,15 @@ from creditloom.loans.schema import LOAN
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.explain import path_contributions, permutation_losses
 from creditloom.ml.vectors import NotEnoughData
-from creditloom.plans.catalog import PLANS
-from creditloom.session import side_by_side
 from creditloom.sources.parquet import small_table
 from tests import exact
 from tests.support import frame, specified
 
-TREE_PLANS = [
-    "model_comparison",
-    "model_comparison_pca",
-    "raw_files_to_report",
-    "boosted_tree_predictions",
-    "boosted_tree_tuning",
-    "tree_feature_importance",
-    "tree_score_explanations",
-]
 
-
-@pytest.fixture(scope="module")
-def results(spark, large_book):
-    """Every plan with a full-size ensemble. They mostly wait on short jobs, so they run together."""
-    return dict(zip(TREE_PLANS, side_by_side(spark, lambda name: frame(PLANS[name](spark, large_book)), TREE_PLANS)))
+@pytest.fixture(params=["large_book"])
+def book(request):
+    """Held-out quality can be judged only on thousands of loans."""
+    return request.getfixturevalue(request.param)
 
 
 def checked_scorecards(result, loans, x):
@@ -49,36 +37,41 @@ def checked_scorecards(result, loans, x):
     return logistic, trees
 
 
-def test_comparison_on_all_inputs(results, large_book):
-    loans = exact.loans_of(large_book)
-    logistic, trees = checked_scorecards(results["model_comparison"], loans, loans.x)
+@pytest.mark.plan("model_comparison")
+def test_comparison_on_all_inputs(book, result):
+    loans = exact.loans_of(book)
+    logistic, trees = checked_scorecards(result, loans, loans.x)
     assert trees.f1 > logistic.f1 - 0.02
 
 
-def test_comparison_on_principal_components(results, large_book):
-    loans = exact.loans_of(large_book)
+@pytest.mark.plan("model_comparison_pca")
+def test_comparison_on_principal_components(book, result):
+    loans = exact.loans_of(book)
     _, axes = exact.principal_axes(loans.x[loans.train])
-    checked_scorecards(results["model_comparison_pca"], loans, loans.x @ axes[:, :5])
+    checked_scorecards(result, loans, loans.x @ axes[:, :5])
 
 
-def test_study_from_raw_files(results, large_book):
-    features, labels = (specified(large_book, name).to_pandas() for name in ("feature_job", "label_job"))
-    loans = exact.as_loans(features.dropna().merge(labels, on=LOAN), exact.loans_of(large_book).names)
-    logistic, trees = checked_scorecards(results["raw_files_to_report"], loans, loans.x)
+@pytest.mark.plan("raw_files_to_report")
+def test_study_from_raw_files(book, result):
+    features, labels = (specified(book, name).to_pandas() for name in ("feature_job", "label_job"))
+    loans = exact.as_loans(features.dropna().merge(labels, on=LOAN), exact.loans_of(book).names)
+    logistic, trees = checked_scorecards(result, loans, loans.x)
     assert trees.f1 > logistic.f1 - 0.02
 
 
-def test_predictions(results, large_book):
-    loans = exact.loans_of(large_book)
-    result = loans.aligned(results["boosted_tree_predictions"])
+@pytest.mark.plan("boosted_tree_predictions")
+def test_predictions(book, result):
+    loans = exact.loans_of(book)
+    result = loans.aligned(result)
     trees, linear, train, test = result.probability.to_numpy(), loans.best_probabilities(), loans.train, loans.test
     assert list(result.prediction) == list(trees > 0.5)
     assert exact.log_loss(loans.y[train], trees[train]) < exact.log_loss(loans.y[train], linear[train])
     assert exact.auc(loans.y[test], trees[test]) > exact.auc(loans.y[test], linear[test]) - 0.04
 
 
-def test_tuning(results, large_book):
-    loans, result = exact.loans_of(large_book), results["boosted_tree_tuning"]
+@pytest.mark.plan("boosted_tree_tuning")
+def test_tuning(book, result):
+    loans = exact.loans_of(book)
     fit, validation = loans.train & (loans.fold != 0), loans.train & (loans.fold == 0)
     assert set(zip(result.fit_rows, result.validation_rows)) == {(fit.sum(), validation.sum())}
     fit_losses = result.pivot(index="rounds", columns="max_depth", values="fit_log_loss")
@@ -89,16 +82,18 @@ def test_tuning(results, large_book):
     assert result.validation_log_loss.min() < 1.05 * exact.log_loss(loans.y[validation], linear)
 
 
-def test_importance(results, large_book):
-    loans, result = exact.loans_of(large_book), results["tree_feature_importance"].sort_values("place")
+@pytest.mark.plan("tree_feature_importance")
+def test_importance(book, result):
+    loans, result = exact.loans_of(book), result.sort_values("place")
     assert sorted(result.input_name) == sorted(loans.names)
     assert list(result.place) == list(range(1, len(loans.names) + 1))
     assert result.loss_increase.is_monotonic_decreasing
     assert result.input_name.iloc[0] == "credit_score"
 
 
-def test_explanations_add_up(results, large_book):
-    loans, result = exact.loans_of(large_book), results["tree_score_explanations"]
+@pytest.mark.plan("tree_score_explanations")
+def test_explanations_add_up(book, result):
+    loans = exact.loans_of(book)
     values = result.pivot(index=LOAN, columns="input_name", values="input_value")
     np.testing.assert_allclose(values.loc[loans.keys, loans.names], loans.x)
     per_loan = result.groupby(LOAN).agg({"contribution": "sum", "base_log_odds": "first", "probability": "first"})
@@ -144,7 +139,8 @@ def test_a_stump_credits_only_its_own_input(interaction):
     result = frame(path_contributions(model, table, ["key"]))
     log_odds = np.log(result.probability / (1 - result.probability))
     np.testing.assert_allclose(result.base_log_odds, log_odds.mean())
-    np.testing.assert_allclose(np.stack(result.contributions), np.column_stack([0 * log_odds, log_odds - log_odds.mean()]))
+    expected = np.column_stack([0 * log_odds, log_odds - log_odds.mean()])
+    np.testing.assert_allclose(np.stack(result.contributions), expected)
 
 
 def test_trees_need_rows(spark):
