@@ -64,16 +64,17 @@ class LogisticProblem:
     Correlated inputs make the optimiser zigzag, and each of its steps is a pass over the data. The
     inputs are therefore rotated onto their principal axes. A rotation changes neither the loss nor
     the penalty, so the minimum is the same, but it is reached in about a quarter of the passes.
+    Inputs that are ``uncorrelated`` already are spared the rotation.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, columns: Sequence[str], uncorrelated: bool = False) -> None:
         with_label = Summary.of(rows, [*columns, "label"])
         self.summary = with_label.only(columns)
         self.positives = round(with_label.mean[-1] * with_label.count)
         if self.positives in (0, with_label.count):
             raise NotEnoughData("logistic regression needs train rows of both labels")
         self.axes, coordinates = np.eye(len(columns)), self.summary.centred()
-        if 0 < self.summary.variance.sum() < MAX_ROTATED_VARIANCE:
+        if not uncorrelated and 0 < self.summary.variance.sum() < MAX_ROTATED_VARIANCE:
             rotation = PrincipalComponents.fit_summarized(rows, self.summary, len(columns))
             rank = int(np.sum(rotation.variance_shares > NOISE_SHARE))
             self.axes, coordinates = rotation.loadings[:, :rank], coordinate_columns(rank)

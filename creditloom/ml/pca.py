@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from creditloom.ml.vectors import NotEnoughData, Summary
 
 COMPONENTS = 5
+# Without a native LAPACK, MLlib uses a Java one that keeps global state. Two threads that enter it
+# at the same time can leave one of them in an endless loop.
+_ONE_DECOMPOSITION_AT_A_TIME = threading.Lock()
 
 
 def coordinate_columns(components: int) -> list[str]:
@@ -43,7 +47,9 @@ class PrincipalComponents:
         if summary.count < 2:
             raise NotEnoughData("principal components need at least two rows")
         estimator = PCA(k=components, inputCol="_centred_vector", outputCol="_coordinates")
-        return cls(summary, standardize, estimator.fit(_centre(rows, summary, standardize)))
+        centred = _centre(rows, summary, standardize)
+        with _ONE_DECOMPOSITION_AT_A_TIME:
+            return cls(summary, standardize, estimator.fit(centred))
 
     @property
     def loadings(self) -> np.ndarray:
