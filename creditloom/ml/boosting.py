@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -48,15 +49,15 @@ class BoostedModel:
 class BoostedTrees:
     """The settings of an ensemble. Each input is cut into at most ``bins`` candidate thresholds.
 
-    MLlib does not shrink the values of small leaves, so ``min_leaf_rows`` keeps single loans from
-    being memorised. Ten rows are about one unit of logistic curvature where a tenth of loans default.
+    MLlib does not shrink the values of small leaves, so ``min_leaf_rows`` keeps single defaults from
+    being memorised. A small training set gets by with the square root of its rows.
     """
 
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
     bins: int = 256
-    min_leaf_rows: int = 10
+    min_leaf_rows: int = 100
     seed: int = 42
 
     def fit(self, rows: DataFrame, columns: Sequence[str]) -> BoostedModel:
@@ -69,7 +70,7 @@ class BoostedTrees:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             maxBins=self.bins,
-            minInstancesPerNode=self.min_leaf_rows,
+            minInstancesPerNode=min(self.min_leaf_rows, math.isqrt(count)),
             seed=self.seed,
             checkpointInterval=TREES_PER_CHECKPOINT,
         )
