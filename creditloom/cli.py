@@ -21,14 +21,14 @@ from creditloom.session import job_session
 PREVIEW_ROWS = 20
 LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 # Faults of the input, which get a message instead of a traceback.
-INPUT_ERRORS = (FileNotFoundError, MalformedInput, NotEnoughData, TooManyCategories)
+INPUT_ERRORS = (FileExistsError, FileNotFoundError, MalformedInput, NotEnoughData, TooManyCategories)
 
 HELP = {
     "batch_name": "the name under which this delivery's unusable rows are quarantined",
     "c": "the inverse strength of the logistic model's penalty",
     "components": "fit on this many principal components instead of all inputs",
     "corrections": "a Parquet table of corrections",
-    "create_from": "a Parquet table of originations to start the store over from",
+    "create_from": "a Parquet table of originations to start over from",
     "delivery": "a Parquet table of monthly rows",
     "features": "the folder of a feature table",
     "file_pattern": "read only the files whose names match this glob, such as 'part*'",
@@ -54,6 +54,7 @@ HELP = {
     "tables": "a folder with one <name>.parquet per loaded table",
     "test_share": "the share of the loans that is held out for testing",
     "trees": "the number of boosted trees",
+    "vocabulary": "the folder of the stored category values",
 }
 
 

@@ -12,7 +12,7 @@ from creditloom.jobs import archive, ingest, prepare, serving, stores
 from creditloom.jobs.backfill import backfill as backfill_quarters
 from creditloom.jobs.compare import Estimator, Report, compare_models, read_training_set
 from creditloom.jobs.study import run_study
-from creditloom.loans.features import vocabulary_of
+from creditloom.loans.features import fit_vocabulary, vocabulary_of
 from creditloom.loans.schema import TABLE_SCHEMAS
 from creditloom.loans.training import SPLIT
 from creditloom.ml.boosting import BoostedTrees
@@ -101,6 +101,13 @@ def backfill(
     return backfill_quarters(spark, originations, performance, output, quarters)
 
 
+def encode(spark: SparkSession, loans: str, vocabulary: str, output: str, create_from: str | None = None) -> DataFrame:
+    """Encode new loans with a stored vocabulary, after creating it from an origination table if one is given."""
+    if create_from:
+        fit_vocabulary(read_parquet(spark, create_from)).save(spark, vocabulary)
+    return serving.encode_feed(read_parquet(spark, loans), vocabulary, output).groupBy("unseen_values").count()
+
+
 def refresh_model(spark: SparkSession, features: str, labels: str, registry: str) -> DataFrame:
     """Fit a new version of the logistic model, and activate it if it is the first or the better one."""
     return serving.ModelRegistry(spark, registry).refresh(read_training_set(spark, features, labels).materialized())
@@ -240,6 +247,7 @@ COMMANDS = (
     compare,
     study,
     backfill,
+    encode,
     refresh_model,
     score,
     merge_labels,

@@ -19,6 +19,7 @@ from creditloom.loans.labels import LABELS_SCHEMA, combine_labels, row_labels
 from creditloom.loans.months import MONTHS_SCHEMA, PERIOD, loan_state, settle, typed_reports
 from creditloom.loans.schema import LOAN, TERMS
 from creditloom.operators.encoding import Vocabulary
+from creditloom.session import together
 from creditloom.sources.parquet import read_parquet
 from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import below
@@ -64,8 +65,11 @@ class MonthStore:
         """Take in monthly rows. Those without a well-formed period are quarantined under the batch's ``name``."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"a batch needs a plain name, not {name!r}")
-        write_quarantine(delivered.where(~is_period(F.col(PERIOD))), below(self.quarantine, name))
-        self.table.merge(typed_reports(delivered).withColumn("state", loan_state()), settle)
+        together(
+            self.spark,
+            lambda: write_quarantine(delivered.where(~is_period(F.col(PERIOD))), below(self.quarantine, name)),
+            lambda: self.table.merge(typed_reports(delivered).withColumn("state", loan_state()), settle),
+        )
 
 
 class OriginationStore:

@@ -34,7 +34,7 @@ class Book:
 
     def files(self, name: str) -> str:
         """Restore a table of archived lines to text files, and give their location."""
-        return restore_files(self.table(name), scratch_folder(self.spark, name))
+        return restore_files(self.table(name), below(scratch_folder(self.spark, name), "files"))
 
     def raw_files(self) -> list[str]:
         """The locations of the restored origination files and performance files."""

@@ -11,8 +11,8 @@ WITH loans AS (
         AND original_interest_rate >= 0 AND regexp_full_match(first_payment_period, '[0-9]{4}(0[1-9]|1[012])')
 )
 SELECT loan_sequence_number, reporting_period, payments, balance,
-    CASE WHEN rate = 0 THEN original_upb * (1 - payments / original_loan_term)
+    round(CASE WHEN rate = 0 THEN original_upb * (1 - payments / original_loan_term)
         ELSE original_upb * pow(1 + rate, payments) - instalment * (pow(1 + rate, payments) - 1) / rate
-    END AS scheduled_balance,
+    END, 2) AS scheduled_balance,
     (balance - scheduled_balance) / original_upb AS gap_share
 FROM loans

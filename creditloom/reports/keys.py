@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.loans.labels import row_labels
 from creditloom.loans.schema import LOAN, TERMS
+from creditloom.sources.scratch import materialize
 
 
 def repeated_loans(loans: DataFrame) -> DataFrame:
@@ -31,11 +32,11 @@ def near_misses(loans: DataFrame, history: DataFrame) -> DataFrame:
     """
     histories = row_labels(history).groupBy(LOAN).agg(F.count("*").alias("line_count"), F.max("label").alias("label"))
     known = loans.select(LOAN).distinct().withColumn("is_known", F.lit(True))
-    numbers = known.join(histories, LOAN, "full").withColumn("spelling", F.upper(F.trim(LOAN)))
+    numbers = materialize(known.join(histories, LOAN, "full"), "numbers").withColumn("spelling", F.upper(F.trim(LOAN)))
 
     # One row per spelling, so that the join below cannot multiply look-alikes with each other.
-    owners = numbers.where("is_known").groupBy("spelling")
-    owners = owners.agg(F.count("*").alias("candidates"), F.min(F.struct(LOAN, "label")).alias("owner"))
+    spellings = numbers.where("is_known").groupBy("spelling")
+    owners = spellings.agg(F.count("*").alias("candidates"), F.min(F.struct(LOAN, "label")).alias("owner"))
     strays = numbers.where(F.col("is_known").isNull())
     return strays.join(owners, "spelling").select(
         F.col(LOAN).alias("reported_number"),

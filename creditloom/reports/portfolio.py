@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import ratio, total
-from creditloom.functions.periods import period_text
 from creditloom.loans.months import (
     DEFAULT_STATES,
     FINAL_STATES,
@@ -28,20 +27,29 @@ PAID_OFF_CODE = "01"
 
 def monthly_summary(months: DataFrame) -> DataFrame:
     """Per period: open loans and their balance, delinquency, closings and first defaults."""
-    state, is_open = F.col("state"), F.col("zero_balance_code").isNull()
-    book = months.groupBy(PERIOD).agg(
-        F.count_if(is_open).alias("open_loans"),
-        total(F.when(is_open, F.col("balance"))).alias("open_balance"),
-        F.count_if(state.isin(*LATE_STATES)).alias("late_loans"),
-        F.count_if(state == "late_3").alias("serious_loans"),
-        ratio(F.count_if(state == "late_3"), F.count_if(is_open)).alias("serious_rate"),
-        F.count_if(state == "lost").alias("lost_loans"),
-        F.count_if(state == "closed").alias("closed_loans"),
+    state = F.col("state")
+    # Only months in default keep their loan number. That leaves few rows, and yet enough to find the first.
+    defaulter = F.when(state.isin(*DEFAULT_STATES), F.col(LOAN)).alias("defaulter")
+    cells = months.groupBy(PERIOD, "state", defaulter).agg(
+        F.count("*").alias("loans"), F.sum("balance").alias("balance")
+    )
+    earliest = F.min(PERIOD).over(Window.partitionBy("defaulter"))
+    cells = cells.withColumn("is_first", F.col("defaulter").isNotNull() & (F.col(PERIOD) == earliest))
+
+    def loans_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("loans")))
+
+    is_open = ~state.isin(*FINAL_STATES)
+    return cells.groupBy(PERIOD).agg(
+        loans_where(is_open).alias("open_loans"),
+        total(F.when(is_open, F.col("balance"))).cast("decimal(24,2)").alias("open_balance"),
+        loans_where(state.isin(*LATE_STATES)).alias("late_loans"),
+        loans_where(state == "late_3").alias("serious_loans"),
+        ratio(loans_where(state == "late_3"), loans_where(is_open)).alias("serious_rate"),
+        loans_where(state == "lost").alias("lost_loans"),
+        loans_where(state == "closed").alias("closed_loans"),
+        F.count_if("is_first").alias("first_defaults"),
     )
-    defaulted = numbered(months.where(state.isin(*DEFAULT_STATES)))
-    firsts = defaulted.groupBy(LOAN).agg(period_text(F.min("month")).alias(PERIOD))
-    first_defaults = firsts.groupBy(PERIOD).agg(F.count("*").alias("first_defaults"))
-    return book.join(first_defaults, PERIOD, "left").fillna({"first_defaults": 0})
 
 
 def roll_rates(months: DataFrame) -> DataFrame:

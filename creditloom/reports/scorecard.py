@@ -32,6 +32,7 @@ def points_scorecard(loans: DataFrame, scale: PointScale = PointScale()) -> Data
     Each field is replaced by its bin's weight of evidence, and a logistic regression weighs the
     fields against each other. Null is a bin like any other, so no loan is left out.
     """
+    loans = materialize(loans.select("label", *BINNED_FIELDS), "scorecard-loans")
     bins = materialize(information_value(loans).select("field", "bin", "loans", "defaults", "woe"), "bins")
     # In a struct, a null bin matches a null bin.
     evidence = loans.select("label", *(F.struct(bin_of(field).alias("bin")).alias(field) for field in BINNED_FIELDS))

@@ -126,7 +126,7 @@ def backtest(training: TrainingSet) -> DataFrame:
     A quarter is tested once the quarters before it hold both labels. The usual split plays no part.
     """
     spark, quarter = training.rows.sparkSession, F.col("source_quarter")
-    found = sorted(training.rows.groupBy(quarter).agg(F.collect_set("label")).collect())
+    found = sorted(training.rows.where(quarter.isNotNull()).groupBy(quarter).agg(F.collect_set("label")).collect())
     labels_before = accumulate((set(labels) for _, labels in found), set.union, initial=set())
     tested = [name for (name, _), labels in zip(found, labels_before) if len(labels) == 2]
 

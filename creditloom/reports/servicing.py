@@ -38,7 +38,8 @@ def schedule_gaps(originations: DataFrame, history: DataFrame) -> DataFrame:
     due = (month_number(F.col(PERIOD)) - first_month + 1).cast("long")
     payments = F.least(F.greatest(due - F.greatest("months_late", F.lit(0)), F.lit(0)), term)
     loans = reported.join(scheduled, LOAN).withColumn("payments", payments)
-    loans = loans.withColumn("scheduled_balance", amount * unpaid_share(rate / 1200, term, F.col("payments")))
+    unpaid = amount * unpaid_share(rate / 100 / 12, term, F.col("payments"))
+    loans = loans.withColumn("scheduled_balance", F.round(unpaid, 2))
     gap_share = (F.col("balance") - F.col("scheduled_balance")) / amount
     return loans.select(LOAN, PERIOD, "payments", "balance", "scheduled_balance", gap_share.alias("gap_share"))
 

@@ -19,6 +19,8 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "UTC",
+    # Local files are cheap to open, so even one of a few megabytes is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column operation costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -103,14 +103,14 @@ def stream_lines(spark: SparkSession, location: str, files_per_batch: int | None
 
 
 def restore_files(lines: DataFrame, location: str) -> str:
-    """Write an archive of lines back out as text files, in a folder per quarter.
+    """Write an archive of lines back out as text files, in a folder per quarter at a new location.
 
     Each file becomes a folder of parts, so that no single task has to write a very large file.
     :func:`file_name` reports the parts under the file's original name.
     """
     origin = ["source_quarter", "file_name"]
     in_order = lines.sortWithinPartitions(*origin, "line_id").select(*origin, "line")
-    in_order.write.partitionBy(*origin).mode("overwrite").text(location)
+    in_order.write.partitionBy(*origin).text(location)
     return location
 
 

@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.sources.storage import holds_only
+
+# What a finished or half-finished write leaves in its folder.
+TABLE_FILES = ("part*", "_*", ".*")
+# Resumable jobs rely on these, whatever the cluster's defaults are.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+
 
 def read_parquet(spark: SparkSession, location: str, file_pattern: str | None = None) -> DataFrame:
     """Read a Parquet folder whole, or only its files whose names match a glob such as ``part*``."""
@@ -21,9 +28,13 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
 
 
 def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet folder with ``rows`` and return a DataFrame that reads it."""
-    # Resumable jobs rely on the success marker, which a cluster's defaults may have switched off.
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    """Replace a Parquet folder with ``rows`` and return a DataFrame that reads it.
+
+    Spark would empty whatever is at the location, so one that holds anything but a table is refused.
+    """
+    if not holds_only(rows.sparkSession, location, [*TABLE_FILES, *(f"{name}=*" for name in partition_by)]):
+        raise FileExistsError(f"{location} holds something other than a table, so it is not replaced")
+    writer = rows.write.options(**WRITE_OPTIONS)
     writer.parquet(location, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 

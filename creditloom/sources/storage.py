@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def holds_only(spark: SparkSession, location: str, patterns: Sequence[str]) -> bool:
+    """Whether a location is absent, or a folder whose every entry matches one of the glob patterns."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return True
+    _, expected = resolve(spark, below(location, "{" + ",".join(patterns) + "}"))
+    return len(file_system.globStatus(expected) or ()) == len(file_system.listStatus(path))
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The total size of the files in a folder."""
     file_system, path = resolve(spark, location)

@@ -38,6 +38,6 @@ def replay_table(job: StreamJob, rows: DataFrame, batches: int = BATCHES) -> Dat
 def replay_lines(lines: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Restore an archive of lines to its files, and give those as a stream that takes about ``batches`` batches."""
     spark = lines.sparkSession
-    inbox = restore_files(lines, scratch_folder(spark, "inbox"))
+    inbox = restore_files(lines, below(scratch_folder(spark, "replay"), "inbox"))
     files = len(spark.read.text(inbox, recursiveFileLookup=True).inputFiles())
     return stream_lines(spark, inbox, files_per_batch=math.ceil(files / batches))

@@ -90,6 +90,12 @@ def test_a_study_takes_the_models_settings(run, raw, tmp_path):
     assert column(cards, "model") == ["boosted_trees", "logistic"]
 
 
+def test_encoding_with_a_stored_vocabulary(run, stored, tmp_path):
+    command = ("encode", stored("new_originations", loan("new", channel="D")), tmp_path / "values", tmp_path / "new")
+    created = run(*command, "--create-from", stored("originations", loan("old")))
+    assert created == run(*command) == [{"unseen_values": "1", "count": "1"}]
+
+
 def test_merging_into_stores(run, stored, tmp_path):
     delivery = stored("monthly_performance", report("a", "202101", "3"))
     assert run("merge-labels", delivery, tmp_path / "labels") == [{"change": "inserted", "count": "1"}]

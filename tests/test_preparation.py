@@ -79,6 +79,17 @@ def test_a_rerun_replaces_the_table_but_a_failed_strict_run_writes_nothing(spark
     assert not (tmp_path / "refused").exists()
 
 
+def test_an_output_that_holds_other_files_is_not_replaced(spark, tmp_path):
+    raw = write_lines(tmp_path / "raw" / "a.txt", performance_line("a"))
+    for output in (tmp_path, tmp_path / "raw", raw):
+        with pytest.raises(FileExistsError):
+            commands.labels(spark, raw, str(output))
+    assert os.path.exists(raw)
+
+    write_lines(tmp_path / "labels" / "_temporary" / "0" / "part-00000", "left behind by a made-up crash")
+    assert tuples(commands.labels(spark, raw, str(tmp_path / "labels"))) == [("a", 0)]
+
+
 def test_label_job(spark, tmp_path):
     histories = {
         "mild": ([("0", None), ("2", None)], 0),

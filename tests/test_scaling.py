@@ -1,6 +1,8 @@
 """The properties that let the jobs grow: what they read, shuffle and keep, and where they keep it."""
 
 import re
+import threading
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 from creditloom.loans.labels import label_loans
 from creditloom.loans.months import loan_months
 from creditloom.loans.schema import LOAN
+from creditloom.ml.boosting import BoostedTrees
+from creditloom.ml.logistic import Logistic
 from creditloom.plans.catalog import PLANS
 from creditloom.reports import portfolio, quality, servicing
 from creditloom.sources.scratch import CHECKPOINT_SETTING, checkpointed, materialize, shared_folder
 from tests.made_up import report, table
-from tests.support import physical_plan, shuffled_rows
+from tests.support import assert_same_table, physical_plan, shuffled_rows
 
 SHUFFLES = {
     "loan_features": 0,
@@ -69,6 +73,38 @@ def test_a_catch_all_number_shrinks_before_it_is_shuffled(spark, many_partitions
     assert 0 < max(shuffled_rows(HISTORY_JOBS[job](history))) <= 4 * 12
 
 
+@contextmanager
+def losing_cached_blocks(spark):
+    """Keep dropping whatever is cached, as the loss of executors would. Gives the list of what was dropped."""
+    context, done, dropped = spark.sparkContext._jsc, threading.Event(), []
+
+    def drop():
+        while not done.wait(0.2):
+            for cached in context.getPersistentRDDs().keys():
+                context.env().blockManager().master().removeRdd(cached, False)
+                dropped.append(cached)
+
+    thread = threading.Thread(target=drop)
+    thread.start()
+    try:
+        yield dropped
+    finally:
+        done.set()
+        thread.join()
+
+
+@pytest.mark.parametrize("estimator", [Logistic(), BoostedTrees(trees=12, max_depth=2)], ids=["logistic", "trees"])
+def test_a_fit_survives_the_loss_of_cached_blocks(spark, estimator):
+    a, b, noise = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)).cast("double") for seed in range(3))
+    columns = {"a": a, "b": b, "label": (a + b + noise > 200).cast("int")}
+    rows = spark.range(0, 15_000, numPartitions=3).withColumns(columns)
+    expected = estimator.fit(rows, ["a", "b"])
+    with losing_cached_blocks(spark) as dropped:
+        disturbed = estimator.fit(rows, ["a", "b"])
+    assert dropped
+    assert_same_table(disturbed.predict(rows), expected.predict(rows))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert all(shared in file for file in materialize(spark.range(3), "example").inputFiles())
