@@ -59,6 +59,7 @@ HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per function in :mod:`creditloom.commands`."""
     parser = argparse.ArgumentParser(prog="creditloom", description="Loan default analytics on Apache Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:

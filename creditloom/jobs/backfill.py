@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import total
+from creditloom.jobs.ingest import MalformedInput
 from creditloom.jobs.prepare import prepare_features, prepare_labels
+from creditloom.jobs.stages import Stage, fingerprint
 from creditloom.loans.features import vocabulary_of
 from creditloom.loans.schema import LOAN
 from creditloom.session import side_by_side
 from creditloom.sources.delimited import read_lines, source_quarter
-from creditloom.sources.parquet import read_folders, write_parquet
-from creditloom.sources.storage import below, finished_at, list_files
-
-log = logging.getLogger(__name__)
+from creditloom.sources.parquet import read_folders, read_parquet, write_parquet
+from creditloom.sources.storage import below, list_files
 
+QUARTERS_AT_A_TIME = 4
 SUMMARY_SCHEMA = """
     source_quarter string, feature_rows long, indicator_columns int, label_rows long, defaults long,
     joined_rows long, joined_defaults long
@@ -33,46 +33,39 @@ def backfill(
     Without ``quarters``, all that have raw files are covered, but those already finished are kept
     unless their files have changed since. Quarters that are named are redone, and no other is touched.
     """
-    newest_file = _newest_file_per_quarter(spark, originations, performance)
-    wanted = sorted(set(newest_file if quarters is None else quarters))
-    if unknown := [quarter for quarter in wanted if quarter not in newest_file]:
+    origination_files, performance_files = _fingerprints(spark, originations), _fingerprints(spark, performance)
+    found = {*origination_files, *performance_files}
+    wanted = sorted(found if quarters is None else set(quarters))
+    if unknown := [quarter for quarter in wanted if quarter not in found]:
         raise FileNotFoundError(f"there are no raw files for {', '.join(unknown)}")
     origination_lines, performance_lines = read_lines(spark, originations), read_lines(spark, performance)
+    redo = quarters is not None
 
-    def prepare(quarter: str) -> None:
-        folder = below(output, quarter)
-        if quarters is None and _is_finished(spark, folder, newest_file[quarter]):
-            log.info("keeping %s, which is finished", quarter)
-            return
-        log.info("preparing %s into %s", quarter, folder)
+    def prepare(quarter: str) -> str:
         # The quarter follows from a file's path, so this filter skips other quarters' files unread.
-        in_quarter = source_quarter() == quarter
-        features = prepare_features(
-            origination_lines.where(in_quarter), below(folder, "features"), below(folder, "quarantine")
-        )
-        labels = prepare_labels(performance_lines.where(in_quarter), below(folder, "labels"))
-        write_parquet(_summary(quarter, features, labels), below(folder, "summary"))
+        in_quarter, quarantine = source_quarter() == quarter, below(output, quarter, "quarantine")
+        features = Stage(spark, below(output, quarter, "features"), origination_files.get(quarter))
+        features.ensure(lambda to: prepare_features(origination_lines.where(in_quarter), to, quarantine), redo)
+        labels = Stage(spark, below(output, quarter, "labels"), performance_files.get(quarter))
+        labels.ensure(lambda to: prepare_labels(performance_lines.where(in_quarter), to), redo)
+        summary = Stage(spark, below(output, quarter, "summary"), (features.edition(), labels.edition()))
+        summary.ensure(lambda to: write_parquet(_summary(spark, quarter, features.location, labels.location), to), redo)
+        return summary.location
 
-    side_by_side(spark, prepare, wanted, width=4)
-    return read_folders(spark, [below(output, quarter, "summary") for quarter in wanted], SUMMARY_SCHEMA)
+    return read_folders(spark, side_by_side(spark, prepare, wanted, QUARTERS_AT_A_TIME), SUMMARY_SCHEMA)
 
 
-def _newest_file_per_quarter(spark: SparkSession, originations: str, performance: str) -> dict[str, int]:
-    files = list_files(spark, originations).union(list_files(spark, performance))
-    found = files.groupBy(source_quarter()).agg(F.max("modified"), F.min("file_path")).collect()
+def _fingerprints(spark: SparkSession, location: str) -> dict[str, int]:
+    """The fingerprint of each quarter's files."""
+    found = list_files(spark, location).groupBy(source_quarter()).agg(fingerprint(), F.min("file_path")).collect()
     for quarter, _, example in found:
         if quarter is None:
-            raise ValueError(f"{example} is not in a quarter's folder")
-    return {quarter: modified for quarter, modified, _ in found}
-
-
-def _is_finished(spark: SparkSession, folder: str, newest_file: int) -> bool:
-    """Whether both tables were completed after the last raw file came, and the summary after them."""
-    *tables, summary = times = [finished_at(spark, below(folder, name)) for name in ("features", "labels", "summary")]
-    return None not in times and newest_file <= min(tables) and max(tables) <= summary
+            raise MalformedInput(f"{example} is not in a quarter's folder")
+    return {quarter: number for quarter, number, _ in found}
 
 
-def _summary(quarter: str, features: DataFrame, labels: DataFrame) -> DataFrame:
+def _summary(spark: SparkSession, quarter: str, features_location: str, labels_location: str) -> DataFrame:
+    features, labels = read_parquet(spark, features_location), read_parquet(spark, labels_location)
     copies = features.groupBy(LOAN).agg(F.count("*").alias("copies"))
     return copies.join(labels, LOAN, "full").agg(
         F.lit(quarter).alias("source_quarter"),

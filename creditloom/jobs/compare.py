@@ -35,9 +35,11 @@ class Report:
         self.location = location
 
     def clear(self) -> None:
+        """Leave both tables without rows."""
         self.replace(small_table(self.spark, [], SCORECARD_SCHEMA))
 
     def replace(self, cards: DataFrame) -> None:
+        """Make these scorecards the whole report."""
         for name, shape in self.TABLES.items():
             write_parquet(shape(cards), below(self.location, name))
 
@@ -49,9 +51,11 @@ class Report:
         return computed
 
     def metrics(self) -> DataFrame:
+        """One row per model and metric."""
         return read_parquet(self.spark, below(self.location, "metrics"))
 
     def confusion(self) -> DataFrame:
+        """One row per model and cell of its test confusion matrix."""
         return read_parquet(self.spark, below(self.location, "confusion"))
 
 

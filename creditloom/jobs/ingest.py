@@ -21,7 +21,7 @@ GATE_COUNTS = ["line_count", "blank_lines", "short_lines", "malformed_lines"]
 
 
 class MalformedInput(ValueError):
-    """A strict run met a line that it cannot read."""
+    """Raw files are not in the form that a job insists on."""
 
 
 @contextmanager

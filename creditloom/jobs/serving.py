@@ -56,10 +56,12 @@ class ModelRegistry:
         self.pointer = VersionedTable(spark, below(location, "active"), "version int")
 
     def active_version(self) -> int | None:
+        """The number of the version in use; None before the first one."""
         row = self.pointer.read().first()
         return row.version if row else None
 
     def active(self) -> Scorer:
+        """Load the version in use."""
         version = self.active_version()
         if version is None:
             raise FileNotFoundError(f"no model has been activated at {self.pointer.location}")
@@ -93,6 +95,8 @@ class ModelRegistry:
 
 
 class Measurement(NamedTuple):
+    """What a model was fitted on, and how it does on the test rows."""
+
     train_rows: int
     train_defaults: int
     test_rows: int

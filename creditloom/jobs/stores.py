@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.periods import is_period
 from creditloom.jobs.ingest import write_quarantine
-from creditloom.loans.corrections import correction_entries, feature_changes, latest_entries, original_entries
+from creditloom.loans.corrections import (
+    correction_entries,
+    deciding_entries,
+    feature_changes,
+    latest_entries,
+    original_entries,
+)
 from creditloom.loans.features import build_features, vocabulary_of
 from creditloom.loans.labels import LABELS_SCHEMA, combine_labels, row_labels
 from creditloom.loans.months import MONTHS_SCHEMA, PERIOD, loan_state, settle, typed_reports
@@ -59,6 +65,7 @@ class MonthStore:
         return self.table.read()
 
     def read_quarantine(self) -> DataFrame:
+        """The rows that all batches have set aside."""
         return read_parquet(self.spark, below(self.quarantine, "*"))
 
     def merge(self, delivered: DataFrame, name: str) -> None:
@@ -91,29 +98,38 @@ class OriginationStore:
         return self.table.read().where(~F.col("withdrawn")).select(LOAN, "source_quarter", *TERMS, "correction_id")
 
     def merge(self, corrections: DataFrame) -> None:
+        """Take in a batch of corrections. Batches may come in any order, and more than once."""
         entries = correction_entries(corrections).withColumn("source_quarter", F.lit(None).cast("string"))
         self.table.merge(entries, latest_entries)
 
 
 class FeatureStore:
-    """The feature table. Its vocabulary is stored in its columns' metadata, and fixed when it is created."""
+    """The feature table. Its vocabulary is stored in its columns' metadata, and fixed when it is created.
+
+    Each loan's deciding correction is kept beside it, so that an older one that arrives late does no harm.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = VersionedTable(spark, location)
+        self.table = VersionedTable(spark, below(location, "features"))
+        self.decided = VersionedTable(spark, below(location, "corrections"))
 
     def create(self, originations: DataFrame) -> None:
+        """Start over from the features of the loans as first published."""
+        self.decided.replace(original_entries(originations).drop("source_quarter").where(F.lit(False)))
         self.table.replace(build_features(originations))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def vocabulary(self) -> Vocabulary:
+        """The category values behind the table's indicator columns."""
         return vocabulary_of(self.read())
 
     def refresh(self, corrections: DataFrame) -> DataFrame:
-        """Apply all corrections published so far for some loans, and return the changed rows."""
-        current = self.read()
-        changes = materialize(feature_changes(current, corrections), "feature-changes")
+        """Take in a batch of corrections, and return the changed rows of the loans that it names."""
+        decided = self.decided.merge(correction_entries(corrections), deciding_entries)
+        current, named = self.read(), corrections.select(LOAN).distinct()
+        changes = materialize(feature_changes(current, decided.join(named, LOAN, "left_semi")), "feature-changes")
         new_rows = changes.where(F.col("change") != "delete").drop("change")
         self.table.replace(current.join(changes, LOAN, "left_anti").unionByName(new_rows))
         return changes

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.compare import CANDIDATES, SCORECARD_SCHEMA, Estimator, Report, fit_and_score, read_training_set
 from creditloom.jobs.prepare import prepare_features, prepare_labels
+from creditloom.jobs.stages import Stage, fingerprint_of
 from creditloom.session import side_by_side, together
 from creditloom.sources.delimited import read_lines
-from creditloom.sources.parquet import write_parquet
-from creditloom.sources.storage import below, is_up_to_date
-
-log = logging.getLogger(__name__)
+from creditloom.sources.parquet import read_folders, write_parquet
+from creditloom.sources.storage import below
 
 
 def run_study(
@@ -27,44 +24,34 @@ def run_study(
 ) -> DataFrame:
     """Run the stages that are not done yet, and return the models' scorecards.
 
-    Each stage has a folder in ``output``: ``features``, ``labels``, and one in ``scorecards`` per
-    model and setting. A stage is done if its folder is complete and not older than the files it was
-    made from. So a stopped run resumes where it was, and new raw files or new settings redo just
-    what depends on them. An output folder belongs to one pair of inputs.
+    Each stage has a folder in ``output``: ``features``, ``labels`` and ``scorecards/<model>``. A
+    stopped run resumes where it was, and other raw files or settings redo just what depends on them.
     """
-    features, labels = below(output, "features"), below(output, "labels")
-    cards = {name: below(output, "scorecards", name, _digest(settings)) for name, settings in candidates.items()}
-
-    def feature_stage() -> None:
-        if _is_due(spark, features, originations):
-            prepare_features(read_lines(spark, originations), features, below(output, "quarantine"))
-
-    def label_stage() -> None:
-        if _is_due(spark, labels, performance):
-            prepare_labels(read_lines(spark, performance), labels)
-
-    together(spark, feature_stage, label_stage)
-
-    unfitted = [name for name in candidates if _is_due(spark, cards[name], features, labels)]
-    if unfitted:
-        training = read_training_set(spark, features, labels).materialized()
+    features = Stage(spark, below(output, "features"), fingerprint_of(spark, originations))
+    labels = Stage(spark, below(output, "labels"), fingerprint_of(spark, performance))
 
-        def model_stage(name: str) -> None:
-            write_parquet(fit_and_score(training, name, candidates[name]), cards[name])
+    def build_features(location: str) -> None:
+        prepare_features(read_lines(spark, originations), location, below(output, "quarantine"))
 
-        side_by_side(spark, model_stage, unfitted)
+    def build_labels(location: str) -> None:
+        prepare_labels(read_lines(spark, performance), location)
 
+    together(spark, lambda: features.ensure(build_features), lambda: labels.ensure(build_labels))
+    cards = _scorecards(features, labels, below(output, "scorecards"), candidates)
     # The report is rebuilt from the stored scorecards, so a restart cannot list a model twice.
-    results = spark.read.schema(SCORECARD_SCHEMA).parquet(*cards.values())
-    Report(spark, below(output, "report")).replace(results)
-    return results
+    Report(spark, below(output, "report")).replace(cards)
+    return cards
 
 
-def _is_due(spark: SparkSession, stage: str, *inputs: str) -> bool:
-    due = not is_up_to_date(spark, stage, *inputs)
-    log.info("building %s" if due else "keeping %s, which is up to date", stage)
-    return due
+def _scorecards(features: Stage, labels: Stage, output: str, candidates: Mapping[str, Estimator]) -> DataFrame:
+    """Fit the candidates that have no scorecard for these tables yet, and read all scorecards."""
+    spark, tables = features.spark, (features.edition(), labels.edition())
+    stages = {name: Stage(spark, below(output, name), (tables, settings)) for name, settings in candidates.items()}
+    if not all(stage.is_done() for stage in stages.values()):
+        training = read_training_set(spark, features.location, labels.location).materialized()
 
+        def fit(name: str) -> None:
+            stages[name].ensure(lambda to: write_parquet(fit_and_score(training, name, candidates[name]), to))
 
-def _digest(settings: Estimator) -> str:
-    return hashlib.sha256(repr(settings).encode()).hexdigest()[:10]
+        side_by_side(spark, fit, stages)
+    return read_folders(spark, [stage.location for stage in stages.values()], SCORECARD_SCHEMA)

@@ -19,6 +19,7 @@ ENTRY = ["released_at", "correction_id", "withdrawn", *TERMS]
 
 
 def correction_entries(corrections: DataFrame) -> DataFrame:
+    """Each correction as an entry of its loan."""
     return corrections.withColumn("withdrawn", F.col("change_type") == WITHDRAWAL).select(LOAN, *ENTRY)
 
 
@@ -32,8 +33,13 @@ def original_entries(originations: DataFrame) -> DataFrame:
     return originations.withColumns(unreleased).select(LOAN, "source_quarter", *ENTRY)
 
 
+def deciding_entries(entries: DataFrame) -> DataFrame:
+    """Each loan's winning entry."""
+    return greatest_row(entries, [LOAN], ENTRY)
+
+
 def latest_entries(entries: DataFrame) -> DataFrame:
-    """Each loan's winning entry, with the ``source_quarter`` that only its original entry has."""
+    """Like :func:`deciding_entries`, with the ``source_quarter`` that only a loan's original entry has."""
     latest = entries.groupBy(LOAN).agg(
         F.max("source_quarter").alias("source_quarter"), F.max(F.struct(*ENTRY)).alias("entry")
     )
@@ -76,13 +82,12 @@ def versions_at_default(loan_versions: DataFrame, history: DataFrame) -> DataFra
     return in_force.select(LOAN, known_at, "version", F.col("valid_to").isNotNull().alias("changed_later"), *TERMS)
 
 
-def feature_changes(features: DataFrame, corrections: DataFrame) -> DataFrame:
+def feature_changes(features: DataFrame, decided: DataFrame) -> DataFrame:
     """What corrections do to a feature table: its columns, and ``change`` as insert, replace or delete.
 
-    ``corrections`` must hold the latest correction of each loan that it names. New rows are encoded
-    with the table's own vocabulary. A deletion shows the old row, the other changes the new one.
+    ``decided`` holds the :func:`deciding_entries` of the loans to change. New rows are encoded with
+    the table's own vocabulary. A deletion shows the old row, the other changes the new one.
     """
-    decided = greatest_row(correction_entries(corrections), [LOAN], ENTRY)
     new = build_features(decided.where(~F.col("withdrawn")), vocabulary_of(features))
     old = features.join(decided, LOAN, "left_semi")
     values = [column for column in features.schema if column.name != LOAN]

@@ -34,6 +34,7 @@ class Scorer:
 
     @classmethod
     def fit(cls, training: TrainingSet, c: float = DEFAULT_C) -> Scorer:
+        """Fit the logistic model on the train rows."""
         return cls(training.vocabulary, Logistic(c).fit(training.train, training.columns))
 
     def save(self, spark: SparkSession, location: str) -> None:
@@ -43,6 +44,7 @@ class Scorer:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Scorer:
+        """Read what :meth:`save` stored."""
         if finished_at(spark, location) is None:
             raise FileNotFoundError(f"no complete model is stored at {location}")
         fields, *numbers = spark.read.schema(STORED_SCHEMA).parquet(location).first()

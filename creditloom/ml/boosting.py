@@ -28,6 +28,7 @@ class BoostedModel:
     ensemble: GBTClassificationModel
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the inputs as the vector column that the ensemble reads."""
         return rows.withColumn(VECTOR, as_vector(self.columns))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ class BoostedTrees:
     seed: int = 42
 
     def fit(self, rows: DataFrame, columns: Sequence[str]) -> BoostedModel:
+        """Grow the ensemble on rows with a 0/1 ``label`` and non-null double ``columns``."""
         spark, count = rows.sparkSession, rows.count()
         if count == 0:
             raise NotEnoughData("boosted trees need train rows")

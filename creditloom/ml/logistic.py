@@ -40,6 +40,7 @@ class LogisticModel:
     train_positives: int
 
     def log_odds(self) -> Column:
+        """The intercept plus each input times its coefficient."""
         return weighted_sum(self.columns, self.coefficients, self.intercept)
 
     def probability(self) -> Column:
@@ -111,4 +112,5 @@ class Logistic:
     c: float = DEFAULT_C
 
     def fit(self, rows: DataFrame, columns: Sequence[str]) -> LogisticModel:
+        """Fit on rows with a 0/1 ``label`` and non-null double ``columns``."""
         return LogisticProblem(rows, columns).fit(self.c)

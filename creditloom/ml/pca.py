@@ -21,6 +21,7 @@ _ONE_DECOMPOSITION_AT_A_TIME = threading.Lock()
 
 
 def coordinate_columns(components: int) -> list[str]:
+    """The names of the columns that a projection adds."""
     return [f"pc{number}" for number in range(1, components + 1)]
 
 
@@ -63,6 +64,7 @@ class PrincipalComponents:
 
     @property
     def variances(self) -> np.ndarray:
+        """The sample variance along each component."""
         spread = self.summary.variance
         return self.variance_shares * (np.count_nonzero(spread) if self.standardize else spread.sum())
 

@@ -54,6 +54,7 @@ class Summary:
         return cls(tuple(columns), count, mean.toArray(), variance.toArray())
 
     def only(self, columns: Sequence[str]) -> Summary:
+        """The summary of some of the columns."""
         places = [self.columns.index(column) for column in columns]
         return Summary(tuple(columns), self.count, self.mean[places], self.variance[places])
 

@@ -82,10 +82,12 @@ class Vocabulary:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Vocabulary:
+        """Read what :meth:`save` stored."""
         stored = spark.read.schema(STORED_SCHEMA).parquet(location).collect()
         return cls({row.field: tuple(row.categories) for row in sorted(stored, key=lambda row: row.position)})
 
     def save(self, spark: SparkSession, location: str) -> None:
+        """Store the vocabulary as a Parquet table with one row per field."""
         rows = [(field, values, position) for position, (field, values) in enumerate(self.categories.items())]
         write_parquet(small_table(spark, rows, STORED_SCHEMA), location)
 

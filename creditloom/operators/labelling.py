@@ -28,14 +28,17 @@ class EverRule:
     read_level: Callable[[Column], Column] = number_or_null
 
     def reaches_threshold(self, level: Column | None = None) -> Column:
+        """The first test, on the row's own level or on the given one."""
         level = F.col(self.level_column) if level is None else level
         return F.coalesce(self.read_level(level) >= self.threshold, F.lit(False))
 
     def has_code(self, code: Column | None = None) -> Column:
+        """The second test, on the row's own code or on the given one."""
         code = F.col(self.code_column) if code is None else code
         return code.isNotNull() & code.isin(*self.codes)
 
     def is_bad(self) -> Column:
+        """Whether either test fires on the row."""
         return self.reaches_threshold() | self.has_code()
 
 

@@ -73,6 +73,7 @@ def power(one_step: Column, steps: int) -> Column:
 
 
 def vector_sum(vector: Column) -> Column:
+    """The sum of an array's entries."""
     return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
 
 

@@ -45,6 +45,7 @@ class Ordered:
 
     @classmethod
     def by(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Ordered:
+        """Cut rows into slices of about equal size. This computes and stores them."""
         # Range bounds come from a sample, so the slices are stored for all readers to see the same ones.
         ranges = rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
         sliced = materialize(ranges, "slices")

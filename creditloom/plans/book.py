@@ -59,38 +59,47 @@ class Book:
 
     @property
     def originations(self) -> DataFrame:
+        """The archive: one row per loan, as first published."""
         return self.table("originations")
 
     @property
     def new_originations(self) -> DataFrame:
+        """The feed of new loans, with its repeats."""
         return self.table("new_originations")
 
     @property
     def corrections(self) -> DataFrame:
+        """The published corrections of the archive."""
         return self.table("origination_corrections")
 
     @property
     def history(self) -> DataFrame:
+        """The monthly rows as delivered."""
         return self.table("monthly_performance")
 
     @property
     def labels(self) -> DataFrame:
+        """Whether each loan of the history ever defaulted."""
         return label_loans(self.history)
 
     @property
     def months(self) -> DataFrame:
+        """The history settled into one row per loan and month."""
         return loan_months(self.history)
 
     @property
     def states(self) -> DataFrame:
+        """Like :attr:`months` with only each month's state, which is quicker."""
         return loan_states(self.history)
 
     @property
     def labelled_loans(self) -> DataFrame:
+        """The valid loans that have a label, with their unscaled terms."""
         return labelled_loans(self.originations, self.labels)
 
     @property
     def credit_scores(self) -> DataFrame:
+        """The loans of the training set with their label, split and unscaled credit score."""
         return credit_scores(self.originations, self.labels)
 
     def training_set(self, *carry: str) -> TrainingSet:

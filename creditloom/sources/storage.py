@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Spark writes this file into an output folder after all of its data.
 SUCCESS_MARKER = "_SUCCESS"
@@ -17,6 +16,12 @@ def below(location: str, *names: str) -> str:
     return "/".join([location.rstrip("/"), *names])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, in order."""
     file_system, path = resolve(spark, pattern)
@@ -44,6 +49,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def make_empty_file(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, path = resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, path = resolve(spark, source)
@@ -52,9 +63,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``file_path`` and ``modified`` time (epoch milliseconds) of the data files at a location."""
+    """The ``file_path``, ``file_size`` and ``file_modification_time`` of the data files at a location."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return files.select(F.col("path").alias("file_path"), F.unix_millis("modificationTime").alias("modified"))
+    return files.select("path", "length", "modificationTime").toDF("file_path", "file_size", "file_modification_time")
 
 
 def finished_at(spark: SparkSession, location: str) -> int | None:
@@ -63,14 +74,6 @@ def finished_at(spark: SparkSession, location: str) -> int | None:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
-def is_up_to_date(spark: SparkSession, output: str, *inputs: str) -> bool:
-    """Whether ``output`` was written completely, and no input file has changed since."""
-    finished = finished_at(spark, output)
-    return finished is not None and all(
-        list_files(spark, location).where(F.col("modified") > finished).isEmpty() for location in inputs
-    )
-
-
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

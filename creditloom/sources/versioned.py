@@ -42,9 +42,11 @@ class NumberedFolders:
         return numbers
 
     def latest(self) -> int | None:
+        """The number of the last complete folder, if there is one."""
         return max(self.finished(), default=None)
 
     def next_number(self) -> int:
+        """The number to write next. A half-written folder that has it gets replaced."""
         return max(self.finished(), default=-1) + 1
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
@@ -122,9 +124,11 @@ class BatchLog(NumberedFolders):
     """An append-only table with one folder per numbered batch, which takes each batch exactly once."""
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch unless it is there already, and return it as stored."""
+        """Store a batch, unless it repeats the last one, and return it as stored."""
         if finished_at(self.spark, self.folder(batch)) is None:
             return write_parquet(rows, self.folder(batch))
+        if batch != self.latest():
+            raise FileExistsError(f"{self.location} is already past batch {batch}; was its stream's checkpoint lost?")
         # A repeated micro-batch still has to be computed, or its stream's state would not advance.
         rows.write.format("noop").mode("overwrite").save()
         return self.scan([self.folder(batch)])
@@ -136,8 +140,8 @@ class BatchLog(NumberedFolders):
 class UpsertTable:
     """A keyed table for frequent small batches, whose cost follows the batch and not the table.
 
-    Batches are logged, and combined with the last snapshot when the table is read. Once the log
-    outweighs the snapshot they are merged into a new one, so each row is rewritten only a few times.
+    Batches are logged, and combined with the last snapshot when the table is read. They are merged
+    into a new snapshot only once they outweigh it, or are too many to be read quickly.
     """
 
     MAX_PENDING_BATCHES = 64

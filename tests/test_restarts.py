@@ -11,7 +11,7 @@ from creditloom.jobs.compare import Report, compare_models, read_training_set
 from creditloom.jobs.study import run_study
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.logistic import Logistic
-from tests.made_up import performance_line, write_lines
+from tests.made_up import origination_line, performance_line, write_lines
 from tests.support import Stopped, part_files, stop, tuples
 
 SMALL_MODELS = {"logistic": Logistic(), "boosted_trees": BoostedTrees(trees=2, max_depth=2)}
@@ -48,10 +48,22 @@ def test_a_half_written_stage_is_redone_with_all_that_follows_it(spark, raw, tmp
 def test_new_settings_refit_a_model_and_nothing_else(spark, raw, tmp_path):
     output = tmp_path / "study"
     usual = run_study(spark, *raw, str(output), {"logistic": Logistic()}).first()
-    prepared = {path for path in part_files(output) if path.parts[0] != "report"}
+    before = part_files(output)
     timid = run_study(spark, *raw, str(output), {"logistic": Logistic(c=1e-6)}).first()
     assert timid.tp == 0 < usual.tp
-    assert prepared < part_files(output)
+    assert {path.parts[0] for path in before & part_files(output)} == {"features", "labels", "quarantine"}
+
+
+def test_a_study_notices_files_that_come_with_an_old_date_or_go(spark, raw, tmp_path):
+    def loans():
+        card = run_study(spark, *raw, str(tmp_path / "study"), {"logistic": Logistic()}).first()
+        return card.train_rows + card.test_rows
+
+    assert loans() == 120
+    os.utime(write_lines(tmp_path / "raw" / "2023Q1" / "origination_001.txt", origination_line("2023Q1-0")), (0, 0))
+    assert loans() == 121
+    (tmp_path / "raw" / "2023Q2" / "performance_000.txt").unlink()
+    assert loans() == 61
 
 
 def test_a_comparison_starts_its_report_afresh(spark, raw, tmp_path):

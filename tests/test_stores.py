@@ -35,6 +35,8 @@ def test_a_log_takes_each_batch_once(spark, tmp_path):
     for batch in (0, 0, 1, 1):
         assert tuples(log.append(spark.range(batch, batch + 1), batch)) == [(batch,)]
     assert tuples(log.read()) == [(0,), (1,)]
+    with pytest.raises(FileExistsError, match="checkpoint"):
+        log.append(spark.range(9), 0)
 
 
 def test_upserts_add_up_across_snapshots_and_repeats(spark, tmp_path):
@@ -101,7 +103,7 @@ def test_corrections_give_the_same_loans_in_any_order(spark, tmp_path, order):
     assert set(tuples(current)) == {("back", "2021Q1", 5, 5), ("same", "2021Q1", 30, None), ("tie", None, None, 4)}
 
 
-def test_a_feature_refresh_keeps_the_columns_and_can_be_repeated(spark, tmp_path):
+def test_a_feature_refresh_keeps_the_columns_and_ignores_repeated_and_older_corrections(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     loans = [loan("same"), loan("changed"), loan("gone", channel="B"), loan("spoilt")]
     store.create(table(spark, "originations", loans))
@@ -113,8 +115,9 @@ def test_a_feature_refresh_keeps_the_columns_and_can_be_repeated(spark, tmp_path
         correction(4, "added", released),
     ]
     remaining = table(spark, "originations", [loan("same"), loan("changed", channel="D"), loan("added")])
-    for _ in range(2):
-        store.refresh(table(spark, "origination_corrections", corrections))
+    older = [correction(5, "changed", at(2023, 1), dti=1), correction(6, "gone", at(2023, 1))]
+    for batch in (corrections, corrections, older):
+        store.refresh(table(spark, "origination_corrections", batch))
         assert_same_table(store.read(), build_features(remaining, vocabulary))
         assert store.vocabulary() == vocabulary
 
