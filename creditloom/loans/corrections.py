@@ -11,6 +11,7 @@ from creditloom.loans.features import build_features, vocabulary_of
 from creditloom.loans.labels import DEFAULT_RULE
 from creditloom.loans.schema import LOAN, TERMS
 from creditloom.operators.ordering import Ordered, greatest_row
+from creditloom.sources.scratch import materialize
 
 WITHDRAWAL = "D"
 
@@ -78,7 +79,8 @@ def versions_at_default(loan_versions: DataFrame, history: DataFrame) -> DataFra
     defaults = history.where(DEFAULT_RULE.is_bad()).groupBy(LOAN).agg(F.min("received_at").alias("default_known_at"))
     has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= known_at)
     has_not_ended = F.col("valid_to").isNull() | (known_at < F.col("valid_to"))
-    in_force = loan_versions.join(defaults, LOAN).where(has_begun & has_not_ended)
+    # Spark can split the versions of an often corrected loan only if the other side is not a live aggregate.
+    in_force = loan_versions.join(materialize(defaults, "defaults"), LOAN).where(has_begun & has_not_ended)
     return in_force.select(LOAN, known_at, "version", F.col("valid_to").isNotNull().alias("changed_later"), *TERMS)
 
 

@@ -63,7 +63,7 @@ class BoostedTrees:
 
     def fit(self, rows: DataFrame, columns: Sequence[str]) -> BoostedModel:
         """Grow the ensemble on rows with a 0/1 ``label`` and non-null double ``columns``."""
-        spark, count = rows.sparkSession, rows.count()
+        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
         if count == 0:
             raise NotEnoughData("boosted trees need train rows")
         estimator = GBTClassifier(
@@ -76,7 +76,7 @@ class BoostedTrees:
             seed=self.seed,
             checkpointInterval=TREES_PER_CHECKPOINT,
         )
-        spread = rows.select("label", *columns).repartition(task_count(spark, count))
+        spread = rows.select("label", *columns).repartition(task_count(count, cores))
         in_order = spread.sortWithinPartitions(*columns, "label").select("label", as_vector(columns).alias(VECTOR))
         # MLlib pairs rows with their residuals by position. Were a lost partition shuffled anew, its
         # rows could come back in another order; from a checkpoint they cannot.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import squared_distance
-from creditloom.ml.vectors import Summary, as_vector
+from creditloom.ml.vectors import Summary, as_vector, task_count
 from creditloom.session import side_by_side
 from creditloom.sources.scratch import cached
 
-ROWS_PER_TASK = 200_000
+# The points are spread as if there were this many cores, whatever the cluster has.
+ASSUMED_CORES = 16
 MAX_ITERATIONS = 100
 # The search ends when no centre moves further than this many standard deviations.
 TOLERANCE = 0.01
@@ -37,7 +37,7 @@ def segment(rows: DataFrame, columns: Sequence[str], segments: int, starts: int
     # Equal points become one weighted point. MLlib draws its starts by position, so the points are
     # laid out in a way that depends on nothing but their values.
     distinct = rows.groupBy(*columns).agg(F.count("*").alias("weight"))
-    laid_out = distinct.repartition(math.ceil(summary.count / ROWS_PER_TASK), *columns).sortWithinPartitions(*columns)
+    laid_out = distinct.repartition(task_count(summary.count, ASSUMED_CORES), *columns).sortWithinPartitions(*columns)
     with cached(laid_out.withColumns(standardized).select(*axes, "weight")) as points:
         centres, means = _fill_segments(points, axes, _search(points, axes, segments, starts), segments)
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An iterative fit runs hundreds of short jobs. Smaller tasks spend longer on being scheduled than
@@ -27,9 +27,9 @@ def as_vector(columns: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*columns))
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(rows: int, cores: int) -> int:
     """Into how many partitions to cut ``rows`` rows for an iterative fit."""
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
+    to_fill_cores = min(cores, rows // MIN_ROWS_PER_TASK)
     return max(1, to_fill_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 

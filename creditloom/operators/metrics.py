@@ -99,8 +99,8 @@ def auc() -> Column:
 
 def ranking_power(rows: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """Per group, the score's ``auc`` and Kolmogorov-Smirnov distance ``ks``; null without both labels."""
-    steps = score_steps(rows, groups, score).group_aggregates(
-        all_positives=F.sum("positives"), all_negatives=F.sum("negatives")
+    steps = score_steps(rows, groups, score).group_totals(
+        all_positives=F.col("positives"), all_negatives=F.col("negatives")
     )
     positive_share = ratio(F.col("positives_so_far"), F.col("all_positives"))
     negative_share = ratio(F.col("negatives_so_far"), F.col("all_negatives"))

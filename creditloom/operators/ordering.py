@@ -49,7 +49,9 @@ class Ordered:
         # Range bounds come from a sample, so the slices are stored for all readers to see the same ones.
         ranges = rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
         sliced = materialize(ranges, "slices")
-        return cls(sliced, sliced, tuple(groups), tuple(order))
+        # Left to itself, a window would hash several slices into one task and none into the next.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(sliced, sliced.repartitionById(tasks, SLICE), tuple(groups), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -76,11 +78,17 @@ class Ordered:
         following = F.coalesce(F.lead(self.order[0]).over(self._inside()), "_edge")
         return replace(self, result=rows.withColumn(name, following).drop("_edge"))
 
-    def group_aggregates(self, **aggregates: Column) -> Ordered:
-        """Add aggregates over the row's whole group. There must be at least one group column."""
-        group = F.struct(*self.groups).alias("_group")
-        whole = self.sliced.groupBy(group).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return replace(self, result=self.result.select("*", group).join(whole, "_group").drop("_group"))
+    def group_totals(self, **values: Column) -> Ordered:
+        """Add the sum of each value over the row's whole group."""
+        sums = self._per_slice({name: F.sum(value) for name, value in values.items()})
+        all_slices = Window.partitionBy(*self.groups)
+        combined = F.struct(*(F.sum(name).over(all_slices).alias(name) for name in values))
+        rows = self._with_edge(sums, F.when(F.count("*").over(all_slices) > 1, combined))
+        own_slice = self._inside().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {
+            name: F.coalesce(F.col("_edge")[name], F.sum(value).over(own_slice)) for name, value in values.items()
+        }
+        return replace(self, result=rows.withColumns(totals).drop("_edge"))
 
     def _inside(self) -> WindowSpec:
         return Window.partitionBy(SLICE, *self.groups).orderBy(*self.order)
@@ -95,7 +103,7 @@ class Ordered:
     def _with_edge(self, summary: DataFrame, edge: Column) -> DataFrame:
         """Join what a slice takes over from its neighbours as ``_edge``.
 
-        Only one group can reach across each border, so at most one row per slice is broadcast.
+        Only one group can reach across each border, so at most two rows per slice are broadcast.
         """
         place = F.struct(SLICE, *self.groups).alias("_place")
         edges = summary.select(place, edge.alias("_edge")).where(F.col("_edge").isNotNull())

@@ -42,7 +42,8 @@ def input_summary(training: TrainingSet) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     counts = training.by_input("split", "label").groupBy(*groups, "value").count()
     ordered = Ordered.by(counts, groups, ["value"]).running_totals(up_to=count)
-    values = ordered.group_aggregates(loans=F.sum(count), mean=F.sum(value * count) / F.sum(count)).rows
+    totals = ordered.group_totals(loans=count, value_sum=value * count).rows
+    values = totals.withColumn("mean", F.col("value_sum") / F.col("loans"))
     # One or two values reach from the lower half of the loans to the upper one.
     in_middle = (2 * (F.col("up_to") - count) <= F.col("loans")) & (2 * F.col("up_to") >= F.col("loans"))
     return values.groupBy(*groups).agg(

@@ -1,6 +1,7 @@
 """The general operators, on small made-up rows."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -116,8 +117,10 @@ def test_ordered_calculations_reach_across_the_slices_of_a_large_group(spark, ma
     dice.shuffle(rows)
     ordered = Ordered.by(small_table(spark, rows, "grp string, at int, value int"), ["grp"], ["at"])
     assert ordered.sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < len(rows) / 4
-    result = ordered.running_totals(so_far=F.col("value")).successor("next_at").group_aggregates(size=F.count("*"))
+    result = ordered.running_totals(so_far=F.col("value")).successor("next_at").group_totals(size=F.lit(1))
     assert set(tuples(result.rows)) == expected and result.rows.count() == len(rows)
+    tasks = Counter(row.task for row in result.rows.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < len(rows) / 4
 
 
 @pytest.mark.parametrize(

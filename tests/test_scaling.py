@@ -8,15 +8,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.loans.corrections import versions, versions_at_default
+from creditloom.loans.features import build_features
 from creditloom.loans.labels import label_loans
 from creditloom.loans.months import loan_months
 from creditloom.loans.schema import LOAN
+from creditloom.loans.training import assemble
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.logistic import Logistic
 from creditloom.plans.catalog import PLANS
 from creditloom.reports import portfolio, quality, servicing
 from creditloom.sources.scratch import CHECKPOINT_SETTING, checkpointed, materialize, shared_folder
-from tests.made_up import report, table
+from tests.made_up import loan, report, table
 from tests.support import assert_same_table, physical_plan, shuffled_rows
 
 SHUFFLES = {
@@ -42,6 +45,13 @@ HISTORY_JOBS = {
 }
 
 
+def copies(spark, name, row, varying):
+    """Many copies of a made-up row, in four partitions, with some columns computed from each copy's ``id``."""
+    one = table(spark, name, [row])
+    constants = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(one.schema, one.first())}
+    return spark.range(0, 60_000, numPartitions=4).withColumns(constants | varying).drop("id")
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_plans_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, small_book, many_partitions, name):
     plan = physical_plan(PLANS[name](spark, small_book))
@@ -62,17 +72,32 @@ def test_scans_read_only_the_columns_and_rows_in_use(spark, small_book, configur
 
 @pytest.mark.parametrize("job", HISTORY_JOBS)
 def test_a_catch_all_number_shrinks_before_it_is_shuffled(spark, many_partitions, job):
-    row = table(spark, "monthly_performance", [report("catch-all", "202101")])
-    constants = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(row.schema, row.first())}
     varying = {
         "reporting_period": (202101 + F.col("id") % 12).cast("string"),
         "current_upb": F.col("id").cast("string"),
         "received_at": F.timestamp_seconds("id"),
     }
-    history = spark.range(0, 60_000, numPartitions=4).withColumns(constants | varying).drop("id")
+    history = copies(spark, "monthly_performance", report("catch-all", None), varying)
     assert 0 < max(shuffled_rows(HISTORY_JOBS[job](history))) <= 4 * 12
 
 
+def test_joins_split_a_key_that_holds_most_rows(spark, many_partitions, configure):
+    tiny = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{size}": "1k" for size in tiny})
+    number = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(1).cast("string")
+    loans = copies(spark, "originations", loan(None), {LOAN: number, "original_upb": F.col("id") + 1})
+    history = copies(spark, "monthly_performance", report("any", "202101", "3"), {LOAN: number})
+    corrections = loans.withColumns(
+        {"correction_id": F.lit(1), "released_at": F.timestamp_seconds("original_upb"), "change_type": F.lit("U")}
+    )
+    for joined in (
+        assemble(build_features(loans), materialize(label_loans(history), "labels")).rows,
+        versions_at_default(versions(loans.where(F.lit(False)), corrections), history),
+    ):
+        joined.toArrow()
+        assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+
+
 @contextmanager
 def losing_cached_blocks(spark):
     """Keep dropping whatever is cached, as the loss of executors would. Gives the list of what was dropped."""
