@@ -47,7 +47,8 @@ class DefaultAlerts(StreamJob):
             # Once it is computed, Spark knows the size of a batch and spares the lenders a shuffle if it is small.
             log.info("batch %d raises %d alerts", batch, fresh.count())
             lenders = self.lenders.join(fresh, LOAN, "left_semi")
-            self.alerts.upsert(fresh.join(lenders, LOAN, "left").fillna({"known_loan": False}), batch)
+            alerts = fresh.join(lenders, LOAN, "left").fillna({"known_loan": False})
+            self.alerts.upsert(alerts.hint("rebalance"), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
