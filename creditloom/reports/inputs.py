@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import band, ratio, ratio_or_zero
@@ -17,6 +17,7 @@ from creditloom.operators.encoding import category_counts
 from creditloom.operators.metrics import ranking_power
 from creditloom.operators.ordering import Ordered, exact_quantiles
 from creditloom.sources.parquet import small_table
+from creditloom.sources.scratch import materialize
 
 # The width of the bands into which numeric fields are binned.
 BAND_WIDTHS = {"credit_score": 50, "dti": 10, "original_interest_rate": 1}
@@ -28,8 +29,8 @@ LEAST_SHARE = 0.0001
 def vocabulary_report(originations: DataFrame) -> DataFrame:
     """The category values of the valid loans, with each one's ``ordinal`` in its field and its ``loans``."""
     counts = category_counts(originations.where(is_valid()), CATEGORY_FIELDS)
-    ordinal = F.row_number().over(Window.partitionBy("field").orderBy("category"))
-    return counts.select("field", "category", ordinal.alias("ordinal"), F.col("count").alias("loans"))
+    numbered = Ordered.by(counts, ["field"], ["category"]).running_totals(ordinal=F.lit(1)).rows
+    return numbered.select("field", "category", F.col("ordinal").cast("int"), F.col("count").alias("loans"))
 
 
 def input_summary(training: TrainingSet) -> DataFrame:
@@ -78,7 +79,7 @@ def input_correlations(training: TrainingSet) -> DataFrame:
 def information_value(loans: DataFrame) -> DataFrame:
     """Default rate and weight of evidence per bin of labelled loans, with each field's information value."""
     bins = _binned(loans, "label").groupBy("field", "bin")
-    counts = bins.agg(F.count("*").alias("loans"), F.sum("label").alias("defaults"))
+    counts = materialize(bins.agg(F.count("*").alias("loans"), F.sum("label").alias("defaults")), "bins")
     others = F.col("loans") - F.col("defaults")
     counts = _with_field_sums(counts, all_defaults=F.col("defaults"), all_others=others)
     # Half a loan is added to both counts, so that a bin without defaults has a finite weight.
@@ -126,7 +127,7 @@ def _stability(old_bins: DataFrame, new_bins: DataFrame) -> DataFrame:
     counts = both.groupBy("field", "bin").agg(
         F.count_if(~F.col("is_new")).alias("old_loans"), F.count_if("is_new").alias("new_loans")
     )
-    counts = _with_field_sums(counts, old_total=F.col("old_loans"), new_total=F.col("new_loans"))
+    counts = _with_field_sums(materialize(counts, "bins"), old_total=F.col("old_loans"), new_total=F.col("new_loans"))
     before, after = (
         F.greatest(ratio_or_zero(F.col(f"{side}_loans"), F.col(f"{side}_total")), F.lit(LEAST_SHARE))
         for side in ("old", "new")
@@ -137,5 +138,6 @@ def _stability(old_bins: DataFrame, new_bins: DataFrame) -> DataFrame:
 
 
 def _with_field_sums(bins: DataFrame, **values: Column) -> DataFrame:
-    """Add sums over each field's bins. The loans are counted by then, so a field has one row per bin."""
-    return bins.withColumns({name: F.sum(value).over(Window.partitionBy("field")) for name, value in values.items()})
+    """Add sums over each field's bins. A dirty field may have any number of bins, but its sums are one row."""
+    sums = bins.groupBy("field").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    return bins.join(F.broadcast(sums), "field")
