@@ -45,6 +45,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def row_copies(column: str | None) -> Column:
+    """How many equal rows a row stands for: the value of the named column, or 1 if there is none."""
+    return F.col(column) if column else F.lit(1)
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to log odds."""
     return 1 / (1 + F.exp(-log_odds))

@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import sigmoid, weighted_sum
+from creditloom.functions.numeric import row_copies, sigmoid, weighted_sum
 from creditloom.ml.pca import PrincipalComponents, coordinate_columns
 from creditloom.ml.vectors import NotEnoughData, Summary, as_vector
 from creditloom.operators.metrics import predicted_class
@@ -66,10 +66,14 @@ class LogisticProblem:
     inputs are therefore rotated onto their principal axes. A rotation changes neither the loss nor
     the penalty, so the minimum is the same, but it is reached in about a quarter of the passes.
     Inputs that are ``uncorrelated`` already are spared the rotation.
+
+    Equal rows may be given once, with their number in the column named by ``copies``.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], uncorrelated: bool = False) -> None:
-        with_label = Summary.of(rows, [*columns, "label"])
+    def __init__(
+        self, rows: DataFrame, columns: Sequence[str], uncorrelated: bool = False, copies: str | None = None
+    ) -> None:
+        with_label = Summary.of(rows, [*columns, "label"], copies)
         self.summary = with_label.only(columns)
         self.positives = round(with_label.mean[-1] * with_label.count)
         if self.positives in (0, with_label.count):
@@ -80,7 +84,7 @@ class LogisticProblem:
             rank = int(np.sum(rotation.variance_shares > NOISE_SHARE))
             self.axes, coordinates = rotation.loadings[:, :rank], coordinate_columns(rank)
             rows = rotation.project(rows)
-        self.rows = rows.select("label", as_vector(coordinates).alias("features"))
+        self.rows = rows.select("label", as_vector(coordinates).alias("features"), row_copies(copies).alias("copies"))
 
     def fit(self, c: float = DEFAULT_C, balanced: bool = False) -> LogisticModel:
         """Minimise the objective. ``balanced`` weights the rows so that both labels count equally."""
@@ -93,7 +97,8 @@ class LogisticProblem:
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
         )
-        fitted = estimator.fit(self.rows.withColumn("weight", count / 2 / class_size if balanced else F.lit(1.0)))
+        class_weight = count / 2 / class_size if balanced else F.lit(1.0)
+        fitted = estimator.fit(self.rows.withColumn("weight", F.col("copies") * class_weight))
         coefficients = self.axes @ fitted.coefficients.toArray()
         return LogisticModel(
             columns=self.summary.columns,

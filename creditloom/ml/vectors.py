@@ -12,6 +12,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import row_copies
+
 # An iterative fit runs hundreds of short jobs. Smaller tasks spend longer on being scheduled than
 # on their rows; larger ones no longer fit into an executor's cache.
 MIN_ROWS_PER_TASK = 5_000
@@ -43,11 +45,13 @@ class Summary:
     variance: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> Summary:
-        """Summarise non-null columns in one pass."""
-        summary = Summarizer.metrics("count", "mean", "variance").summary(as_vector(columns))
+    def of(cls, rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> Summary:
+        """Summarise non-null columns in one pass. The column ``copies``, if named, weights the rows."""
+        weight = row_copies(copies)
+        moments = Summarizer.metrics("mean", "variance").summary(as_vector(columns), weight.cast("double"))
         # Grouping by a constant gives no row for no input, where a global aggregate would fail.
-        found = rows.groupBy(F.lit("all")).agg(summary.alias("summary")).select("summary.*").collect()
+        summary = rows.groupBy(F.lit("all")).agg(F.sum(weight).alias("count"), moments.alias("moments"))
+        found = summary.select("count", "moments.*").collect()
         if not found:
             return cls(tuple(columns), 0, np.zeros(len(columns)), np.zeros(len(columns)))
         count, mean, variance = found[0]

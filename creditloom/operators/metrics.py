@@ -12,7 +12,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import log_loss, ratio, ratio_or_zero, total
+from creditloom.functions.numeric import log_loss, ratio, ratio_or_zero, row_copies, total
 from creditloom.operators.ordering import Ordered
 from creditloom.operators.splitting import TEST, TRAIN
 
@@ -79,13 +79,15 @@ def confusion_rows(cards: DataFrame) -> DataFrame:
     return cards.select("model", F.inline(F.array(*cells)))
 
 
-def score_steps(rows: DataFrame, groups: Sequence[str], score: str) -> Ordered:
+def score_steps(rows: DataFrame, groups: Sequence[str], score: str, copies: str | None = None) -> Ordered:
     """Per group and distinct score: its ``positives`` and ``negatives``, and both ``_so_far`` from below.
 
     Equal scores are merged before the shuffle, so a score shared by most rows is a single step.
+    If ``copies`` names a column, each row counts that many times.
     """
     steps = rows.groupBy(*groups, score).agg(
-        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
+        total(F.when(F.col("label") == 1, row_copies(copies))).alias("positives"),
+        total(F.when(F.col("label") == 0, row_copies(copies))).alias("negatives"),
     )
     ordered = Ordered.by(steps, groups, [score])
     return ordered.running_totals(positives_so_far=F.col("positives"), negatives_so_far=F.col("negatives"))
@@ -109,12 +111,12 @@ def ranking_power(rows: DataFrame, groups: Sequence[str], score: str) -> DataFra
     )
 
 
-def probability_quality(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+def probability_quality(rows: DataFrame, groups: Sequence[str], copies: str | None = None) -> DataFrame:
     """Per group of rows with a ``label`` and a ``probability``: counts, mean probability, log loss and AUC."""
     probability, positives, negatives = F.col("probability"), F.col("positives"), F.col("negatives")
     count = F.sum(positives + negatives)
     loss = positives * log_loss(F.lit(1), probability) + negatives * log_loss(F.lit(0), probability)
-    steps = score_steps(rows, groups, "probability").rows
+    steps = score_steps(rows, groups, "probability", copies).rows
     return steps.groupBy(*groups).agg(
         count.alias("row_count"),
         F.sum(positives).alias("positives"),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.ml.logistic import Logistic
+from creditloom.ml.logistic import LogisticProblem
 from creditloom.reports.inputs import BINNED_FIELDS, bin_of, information_value
 from creditloom.sources.scratch import materialize
 
@@ -35,13 +35,14 @@ def points_scorecard(loans: DataFrame, scale: PointScale = PointScale()) -> Data
     loans = materialize(loans.select("label", *BINNED_FIELDS), "scorecard-loans")
     bins = materialize(information_value(loans).select("field", "bin", "loans", "defaults", "woe"), "bins")
     # In a struct, a null bin matches a null bin.
-    evidence = loans.select("label", *(F.struct(bin_of(field).alias("bin")).alias(field) for field in BINNED_FIELDS))
+    own_bins = [F.struct(bin_of(field).alias("bin")).alias(field) for field in BINNED_FIELDS]
+    evidence = loans.groupBy("label", *own_bins).count()
     for field in BINNED_FIELDS:
         weights = bins.where(F.col("field") == field).select(F.struct("bin").alias(field), "woe")
         evidence = evidence.join(weights, field).drop(field).withColumnRenamed("woe", field)
 
     # Without both labels there are no weights, and the fit says so.
-    model = Logistic().fit(materialize(evidence.dropna(), "evidence"), BINNED_FIELDS)
+    model = LogisticProblem(materialize(evidence.dropna(), "evidence"), BINNED_FIELDS, copies="count").fit()
     coefficient = F.map_from_arrays(F.lit(list(model.columns)), F.lit(list(model.coefficients)))[F.col("field")]
     log_odds = coefficient * F.col("woe") + model.intercept / len(BINNED_FIELDS)
     return bins.withColumns({"coefficient": coefficient, "points": scale.share_of(log_odds, len(BINNED_FIELDS))})

@@ -156,8 +156,10 @@ def early_warning(training: TrainingSet, months: DataFrame, horizon: int = 6) ->
     recent = warning_rows(months, horizon).select(
         LOAN, "label", *(value.cast("double").alias(name) for name, value in behaviour.items())
     )
-    rows = recent.join(training.rows.drop("label"), LOAN).drop(LOAN)
+    # Most months of a loan are alike. Counting them takes no shuffle, and shrinks the join and every pass of the fit.
+    kinds = recent.groupBy(*recent.columns).agg(F.count("*").alias("months"))
+    rows = kinds.join(training.rows.drop("label"), LOAN).drop(LOAN)
     monthly = replace(training, rows=rows, inputs={**training.inputs, **{name: name for name in behaviour}})
     monthly = monthly.materialized()
-    model = Logistic().fit(monthly.train, monthly.columns)
-    return probability_quality(model.predict(monthly.rows), ["split"]).drop("mean_probability")
+    model = LogisticProblem(monthly.train, monthly.columns, copies="months").fit()
+    return probability_quality(model.predict(monthly.rows), ["split"], copies="months").drop("mean_probability")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from creditloom.loans.schema import LOAN
-from creditloom.ml.logistic import Logistic
+from creditloom.ml.logistic import Logistic, LogisticProblem
 from creditloom.ml.vectors import NotEnoughData
 from creditloom.plans import modelling
 from creditloom.reports import evaluation
@@ -53,6 +53,18 @@ def test_hard_inputs_reach_the_minimum(spark, shape):
     assert reached == pytest.approx(exact.objective(exact.minimise(x, y), x, y), rel=1e-5)
 
 
+@pytest.mark.parametrize("balanced", [False, True])
+def test_counted_rows_give_the_model_of_repeated_ones(spark, balanced):
+    kinds = [(1.0, 0, 900), (1.0, 1, 7), (2.5, 0, 40), (2.5, 1, 9), (6.0, 1, 1)]
+    counted = small_table(spark, kinds, "a double, label int, times long")
+    model = LogisticProblem(counted, ["a"], copies="times").fit(c=0.1, balanced=balanced)
+    values, labels, times = zip(*kinds)
+    x, y = np.repeat(values, times)[:, None], np.repeat(labels, times)
+    best = exact.minimise(x, y, c=0.1, row_weights=len(y) / (2 * np.bincount(y)[y]) if balanced else 1.0)
+    assert (model.intercept, *model.coefficients) == pytest.approx(tuple(best), rel=1e-4)
+    assert (model.train_rows, model.train_positives, *model.train_means) == pytest.approx((957, 17, x.mean()))
+
+
 @pytest.mark.plan("logistic_predictions")
 def test_predictions(book, result):
     loans = exact.loans_of(book)
