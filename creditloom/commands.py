@@ -21,6 +21,7 @@ from creditloom.operators.splitting import HashSplit
 from creditloom.plans.catalog import PLANS
 from creditloom.sources.delimited import read_lines, stream_lines
 from creditloom.sources.parquet import read_parquet, write_parquet
+from creditloom.sources.storage import below
 from creditloom.streaming.base import stream_table
 from creditloom.streaming.deliveries import DefaultAlerts, DeliveryMonitor, LoanState
 from creditloom.streaming.files import LabelledLoanStream, LabelStream
@@ -76,7 +77,8 @@ def compare(
     learning_rate: float = BoostedTrees.learning_rate,
 ) -> DataFrame:
     """Compare logistic regression with boosted trees, on all inputs or on principal components."""
-    training = read_training_set(spark, features, labels, file_pattern, HashSplit(test_share, seed))
+    split, incomplete = HashSplit(test_share, seed), below(report, "incomplete")
+    training = read_training_set(spark, features, labels, file_pattern, split, incomplete)
     return compare_models(training, Report(spark, report), components, _candidates(c, trees, max_depth, learning_rate))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.jobs.ingest import write_quarantine
 from creditloom.loans.training import SPLIT, TrainingSet, assemble, set_aside
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.logistic import Logistic
@@ -70,7 +71,7 @@ def read_training_set(
     """Join a feature folder with a label folder. Loans with a null input go to ``incomplete``, if given."""
     tables = read_parquet(spark, features, file_pattern), read_parquet(spark, labels, file_pattern)
     if incomplete:
-        write_parquet(set_aside(*tables), incomplete)
+        write_quarantine(set_aside(*tables), incomplete)
     return assemble(*tables, split)
 
 

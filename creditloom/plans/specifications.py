@@ -2,7 +2,7 @@
 
 They share no code with the Spark plans and favour the obvious formulation over the scalable one,
 which makes them a second opinion. ``sql/<name>.sql`` may use other files as tables by listing them
-in a line such as ``-- uses: loan_months, valid_loans``.
+in a line such as ``-- uses: settled_months, loan_labels``.
 """
 
 from __future__ import annotations

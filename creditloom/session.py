@@ -53,10 +53,14 @@ def side_by_side(
 
     A model fit or a small write leaves executors idle between its stages; independent ones fill
     each other's gaps. Every thread inherits the caller's job group, so cancelling it stops them all.
+    Once an error or an interrupt is seen, work that has begun is finished but no more is started.
     """
-    with ThreadPoolExecutor(width) as pool:
+    pool = ThreadPoolExecutor(width)
+    try:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
