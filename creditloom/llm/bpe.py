@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -27,13 +29,14 @@ SPACED_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 BARE_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 # The bytes with which a white space character can begin in UTF-8.
 WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+UNSURE, SPACE, VISIBLE, LETTER, PUNCTUATION = range(5)
 # Vocabularies write a printable Latin-1 byte as itself, and the other bytes in turn as U+0100 and up.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {byte: chr(byte) for byte in PRINTABLE} | {
     byte: chr(0x100 + place) for place, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE)))
 }
-# A worker remembers the ids of this many words and chunks of up to this length, in about 120 MB.
-CACHED_WORDS, CACHED_CHUNKS, CACHED_LENGTH = 690_000, 170_000, 40
+# A worker remembers the ids of this many chunks of up to this many bytes, in about 100 MB.
+CACHED_CHUNKS, CACHED_BYTES = 690_000, 48
 # The more text is encoded at once, the more of its chunks are repeats.
 ENCODING_BYTES = 2 << 20
 MERGED_AWAY = -1
@@ -77,10 +80,8 @@ class Vocabulary:
         self._specials = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
         self._separator = b"" if decoder else b" "
         self._strings = _strings_by_id(ids | self._special_ids, as_bytes=bool(decoder))
-        self._opens_chunk = np.ones(256, bool)
-        self._opens_chunk[[*WHITE_SPACE_LEADS, *(token.encode()[0] for token in self._special_ids)]] = False
-        self._word_ids = _Cache(self._encode_word, CACHED_WORDS)
-        self._chunk_ids = _Cache(self._encode_chunk, CACHED_CHUNKS)
+        self._byte_kinds = _byte_kinds([token.encode() for token in self._special_ids])
+        self._chunk_ids = _ChunkCache(self._encode_chunk)
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Vocabulary:
@@ -123,13 +124,15 @@ class Vocabulary:
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text. No special token is added, but one that is written out in a text gets its id.
 
-        No word reaches back over a space that stands right before another word. Texts are cut into chunks there,
-        and every distinct chunk is encoded once.
+        Texts are cut into chunks wherever two bytes alone show that a word ends: at a space right before a word, and
+        at punctuation right after a letter. Every distinct chunk is then split and merged once.
         """
-        data, text_edges = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
-        spaces = np.flatnonzero(data[:-1] == 0x20)
+        data, text_edges = b"".join(texts), offsets_of([len(text) for text in texts])
+        kinds = np.frombuffer(data.translate(self._byte_kinds), np.uint8)
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[spaces[self._opens_chunk[data[spaces + 1]]]] = is_edge[text_edges] = True
+        is_edge[:-2] = (kinds[:-1] == SPACE) & (kinds[1:] >= VISIBLE)
+        is_edge[1:-1] |= (kinds[:-1] == LETTER) & (kinds[1:] == PUNCTUATION)
+        is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
@@ -148,21 +151,16 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        text = chunk.decode(errors="replace")
-        if not any(map(text.__contains__, self._special_ids)):
-            return self._encode_plain(text)
-        return b"".join(
-            array("i", [self._special_ids[part]]).tobytes() if place % 2 else self._encode_plain(part)
-            for place, part in enumerate(self._specials.split(text))
-        )
-
-    def _encode_plain(self, text: str) -> bytes:
-        for name in self._normalizers:
-            text = NORMALIZERS[name](text)
-        return b"".join(map(self._word_ids.__getitem__, self._words.findall(text)))
-
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", self.merge(word.encode())).tobytes()
+        text, ids = chunk.decode(errors="replace"), array("i")
+        for part in self._specials.split(text) if any(map(text.__contains__, self._special_ids)) else (text,):
+            if part in self._special_ids:
+                ids.append(self._special_ids[part])
+                continue
+            for name in self._normalizers:
+                part = NORMALIZERS[name](part)
+            for word in self._words.findall(part):
+                ids.fromlist(self.merge(word.encode()))
+        return ids.tobytes()
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "ids") -> DataFrame:
@@ -193,21 +191,32 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", output: st
     return rows.withColumn(output, decoded(F.col(ids)))
 
 
-class _Cache(dict):
-    """The ids of the words or chunks seen lately, as bytes. It starts afresh when it is full."""
+class _ChunkCache(dict):
+    """The ids of chunks, as bytes. When it is full it forgets its newer half, as common chunks turn up early."""
 
-    def __init__(self, encode_one: Callable, most: int):
-        self._encode_one, self._most = encode_one, most
+    def __init__(self, encode_chunk: Callable[[bytes], bytes]):
+        self._encode_chunk = encode_chunk
 
-    def __missing__(self, key: str | bytes) -> bytes:
-        ids = self._encode_one(key)
-        if len(key) <= CACHED_LENGTH:
-            if len(self) >= self._most:
-                self.clear()
-            self[key] = ids
+    def __missing__(self, chunk: bytes) -> bytes:
+        ids = self._encode_chunk(chunk)
+        if len(self) >= CACHED_CHUNKS:
+            older = dict(islice(self.items(), CACHED_CHUNKS // 2))
+            self.clear()
+            self.update(older)
+        if len(chunk) <= CACHED_BYTES:
+            self[chunk] = ids
         return ids
 
 
+def _byte_kinds(specials: list[bytes]) -> bytes:
+    """The kind of every byte. No chunk may end inside a special token, or in the white space before one."""
+    kinds = dict.fromkeys(range(256), VISIBLE) | dict.fromkeys(string.ascii_letters.encode(), LETTER)
+    kinds |= dict.fromkeys(WHITE_SPACE_LEADS, UNSURE)
+    cutting = dict.fromkeys(string.punctuation.encode(), PUNCTUATION) | {ord(" "): SPACE}
+    kinds |= {byte: kind for byte, kind in cutting.items() if not any(byte in token for token in specials)}
+    return bytes((kinds | {token[0]: UNSURE for token in specials}).values())
+
+
 def _steps(component: dict | None, members: str) -> list[dict]:
     """The steps of a normaliser or pre-tokeniser, with sequences flattened."""
     if component and component["type"] == "Sequence":

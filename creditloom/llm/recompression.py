@@ -10,7 +10,7 @@ executors name alike with no dictionary between them, and equal passages get equ
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
@@ -23,16 +23,15 @@ from creditloom.llm.words import Words
 class Symbols:
     """The symbols of several texts at one level, end to end. Positions are those of the words.
 
-    Symbol ``i`` stands for the words from ``edges[i]`` to ``edges[i + 1]``. Its context, from ``context_starts[i]`` to
-    ``context_ends[i]``, is all that it depends on: it arises wherever those words occur. The context of a symbol that
-    depends on where its text ends reaches beyond the text.
+    Symbol ``i`` stands for the words from ``edges[i]`` to ``edges[i + 1]``. Its context is all that it depends on: it
+    arises wherever those words occur. The context of a symbol that depends on where its text ends reaches beyond the
+    text. ``contexts`` holds their starts and their ends, as long as they are kept track of.
     """
 
     names: np.ndarray
     edges: np.ndarray
-    context_starts: np.ndarray
-    context_ends: np.ndarray
     opens_text: np.ndarray
+    contexts: tuple[np.ndarray, np.ndarray] | None
 
     @classmethod
     def of(cls, words: Words) -> Symbols:
@@ -40,55 +39,57 @@ class Symbols:
         edges = np.arange(len(words) + 1, dtype=np.int32)
         opens_text = np.zeros(len(words), bool)
         opens_text[words.offsets[:-1][words.counts > 0]] = True
-        return cls(words.hashes, edges, edges[:-1], edges[1:], opens_text)
+        return cls(words.hashes, edges, opens_text, (edges[:-1], edges[1:]))
 
     def __len__(self) -> int:
         return len(self.names)
 
     def with_runs_named(self) -> Symbols:
         """Replace runs of equal symbols. Only its two neighbours show that a run goes no further."""
-        firsts, lasts = self._groups(self.names[1:] == self.names[:-1])
-        names = self.names[firsts]
-        runs = np.flatnonzero(firsts != lasts)
-        names[runs] = mix(names[runs] * MIXERS[0] + (lasts[runs] - firsts[runs]).astype(np.uint64))
-        return self._replaced(names, firsts, firsts - 1, lasts + 1)
+        borders = self._borders(self.names[1:] == self.names[:-1])
+        names, lengths = self.names[borders[:-1]], np.diff(borders)
+        runs = np.flatnonzero(lengths > 1)
+        names[runs] = mix(names[runs] * MIXERS[0] + lengths[runs].astype(np.uint64))
+        everywhere = np.ones(len(self), bool)
+        return self._replaced(names, borders, looks_back=everywhere, looks_ahead=everywhere)
 
     def with_pairs_named(self, level: int) -> Symbols:
         """Replace left-right pairs. A symbol that stays single depends on the neighbour that it might have joined."""
         is_left = (self.names * (mix(np.array([level], np.uint64)) | 1)).view(np.int64) < 0
-        firsts, lasts = self._groups(is_left[:-1] & ~is_left[1:])
-        names = self.names[firsts]
-        pairs = np.flatnonzero(firsts != lasts)
-        names[pairs] = mix(names[pairs] * GOLDEN + self.names[lasts[pairs]])
-        return self._replaced(names, firsts, firsts - ~is_left[firsts], lasts + is_left[lasts])
-
-    def _groups(self, joins_previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last symbol of each group of joined symbols. No group spans two texts."""
-        begins = np.ones(len(self) + 1, bool)
-        begins[1:-1] = self.opens_text[1:] | ~joins_previous
-        borders = np.flatnonzero(begins)
-        return borders[:-1], borders[1:] - 1
-
-    def _replaced(self, names: np.ndarray, firsts: np.ndarray, seen_from: np.ndarray, seen_to: np.ndarray) -> Symbols:
-        return Symbols(
-            names,
-            np.append(self.edges[firsts], self.edges[-1]),
-            self._outermost(self.context_starts, seen_from, -1),
-            self._outermost(self.context_ends, seen_to, self.edges[-1] + 1),
-            self.opens_text[firsts],
-        )
-
-    @staticmethod
-    def _outermost(positions: np.ndarray, seen: np.ndarray, outside: int) -> np.ndarray:
-        """The positions of the ``seen`` symbols; ``outside`` for one before the first or after the last."""
-        return np.append(positions, np.int32(outside))[seen]
-
-
-def levels(words: Words) -> Iterator[Symbols]:
-    """The symbols of level 0, 1, 2 and so on, until every text is a single symbol."""
+        borders = self._borders(is_left[:-1] & ~is_left[1:])
+        names, pairs = self.names[borders[:-1]], np.flatnonzero(np.diff(borders) > 1)
+        names[pairs] = mix(names[pairs] * GOLDEN + self.names[borders[pairs] + 1])
+        return self._replaced(names, borders, looks_back=~is_left, looks_ahead=is_left)
+
+    def _borders(self, joins_previous: np.ndarray) -> np.ndarray:
+        """Where each group of joined symbols begins, and where the last one ends. No group spans two texts."""
+        is_border = np.ones(len(self) + 1, bool)
+        is_border[1:-1] = self.opens_text[1:] | ~joins_previous
+        return np.flatnonzero(is_border)
+
+    def _replaced(
+        self, names: np.ndarray, borders: np.ndarray, looks_back: np.ndarray, looks_ahead: np.ndarray
+    ) -> Symbols:
+        """One symbol per group, whose context takes in those of the neighbours that its outer members looked at."""
+        contexts = None
+        if self.contexts:
+            firsts, lasts = borders[:-1], borders[1:] - 1
+            # The appended entries stand for whatever lies before the first symbol and after the last.
+            starts, ends = np.append(self.contexts[0], -1), np.append(self.contexts[1], self.edges[-1] + 1)
+            contexts = starts[firsts - looks_back[firsts]], ends[lasts + looks_ahead[lasts]]
+        return Symbols(names, self.edges[borders], self.opens_text[borders[:-1]], contexts)
+
+
+def levels(words: Words, with_contexts: int = 0) -> Iterator[Symbols]:
+    """The symbols of level 0, 1, 2 and so on, until every text is a single symbol.
+
+    Contexts are kept track of up to the level ``with_contexts``.
+    """
     symbols = Symbols.of(words)
     for level in count(1):
         yield symbols
         if symbols.opens_text.all():
             return
+        if level > with_contexts:
+            symbols = replace(symbols, contexts=None)
         symbols = symbols.with_runs_named().with_pairs_named(level)

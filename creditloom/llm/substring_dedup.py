@@ -73,10 +73,11 @@ class Recompressed:
         self.words = Words.of(texts)
         self.holders = np.repeat(ids, self.words.counts)
         self.window = window
-        found = []
-        for level, symbols in enumerate(levels(self.words)):
-            if level <= anchor_level(window):
-                self._anchor_symbols: Symbols | None = symbols if level == anchor_level(window) else None
+        self._anchor_symbols: Symbols | None = None
+        found, for_anchors = [], anchor_level(window)
+        for level, symbols in enumerate(levels(self.words, with_contexts=for_anchors)):
+            if level == for_anchors:
+                self._anchor_symbols = symbols
             long = np.flatnonzero(np.diff(symbols.edges) >= 2 * window)
             found.append(Spans(symbols.names[long], symbols.edges[long], symbols.edges[long + 1]))
         self.long_symbols = Spans(*map(np.concatenate, zip(*found)))
@@ -95,8 +96,9 @@ class Recompressed:
         if symbols is None or len(symbols) < ANCHOR_SYMBOLS:
             return Spans(np.empty(0, np.uint64), starts[:0], starts[:0])
         phrases = ngram_hashes(symbols.names, ANCHOR_SYMBOLS)
-        first = _count_below(symbols.context_starts, starts)
-        last = _count_below(symbols.context_ends, starts + self.window + 1) - ANCHOR_SYMBOLS
+        context_starts, context_ends = symbols.contexts
+        first = _count_below(context_starts, starts)
+        last = _count_below(context_ends, starts + self.window + 1) - ANCHOR_SYMBOLS
         anchored = np.flatnonzero(first <= last)
         starts, first, last = starts[anchored], first[anchored], last[anchored]
         least = phrases[last]
