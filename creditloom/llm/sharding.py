@@ -22,9 +22,10 @@ from creditloom.sources.parquet import small_table
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, order: Column) -> DataFrame:
     """Add each row's ``shard`` from 0, and its ``slot`` there from 0 without gaps, in place of such columns.
 
-    Rows with an equal ``group``, null included, share a shard and have adjacent slots, by ``order``. Ties go to the
-    smaller group and the smaller shard, so the loads differ by no more than the largest group. A null or negative size
-    counts as 0, and every group as at least 1. Repeated rows each get a slot, and an empty table stays empty.
+    Rows with an equal ``group``, null included, share a shard and have adjacent slots, by ``order``. Of equally loaded
+    shards the smaller goes first, and groups of one size fill the shards' quotas in their own order. The loads differ
+    by no more than the largest group. A null or negative size counts as 0, and every group as at least 1. Repeated
+    rows each get a slot, and an empty table stays empty.
 
     The rows are shuffled, so leave out large columns that need not be. A group or shard may be of any size.
     """
