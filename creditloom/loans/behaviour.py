@@ -29,11 +29,7 @@ def outcomes(originations: DataFrame, months: DataFrame, carry: Sequence[str] =
     first payment period to ``end_period``, both included. ``carry`` names origination columns to keep.
     """
     first_month = try_month_number(F.col("first_payment_period")).alias("first_month")
-    return outcomes_since(originations.select(LOAN, *carry, first_month), months)
-
-
-def outcomes_since(starts: DataFrame, months: DataFrame) -> DataFrame:
-    """Like :func:`outcomes`, from the month number ``first_month`` that ``starts`` gives each loan."""
+    starts = originations.select(LOAN, *carry, first_month)
     on_book = numbered(months).join(starts, LOAN).where(F.col("month") >= F.col("first_month"))
     dated = on_book.groupBy(*starts.columns).agg(
         F.min(F.when(F.col("state").isin(*DEFAULT_STATES), F.col("month"))).alias("defaulted"),

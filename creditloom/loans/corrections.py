@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import total
 from creditloom.loans.features import build_features, vocabulary_of
 from creditloom.loans.labels import DEFAULT_RULE
 from creditloom.loans.schema import LOAN, TERMS
@@ -72,16 +73,35 @@ def versions(originations: DataFrame, corrections: DataFrame) -> DataFrame:
 def versions_at_default(loan_versions: DataFrame, history: DataFrame) -> DataFrame:
     """For each defaulted loan, the one of its :func:`versions` that was valid when its first bad row came.
 
-    A correction released after that moment (``changed_later``) may have been prompted by the default,
-    and would then leak the label into the features. A loan without a valid version then has no row.
+    ``status`` is ``in_force``, or ``no_version`` if the loan was unknown, withdrawn or not yet published then.
+    ``changed_later`` tells whether it has since been given other terms, published or withdrawn. That may have
+    been prompted by the default, and would then leak the label into the features.
     """
-    known_at = F.col("default_known_at")
-    defaults = history.where(DEFAULT_RULE.is_bad()).groupBy(LOAN).agg(F.min("received_at").alias("default_known_at"))
-    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= known_at)
-    has_not_ended = F.col("valid_to").isNull() | (known_at < F.col("valid_to"))
+    known_at, start, end = F.col("default_known_at"), F.col("valid_from"), F.col("valid_to")
+    first_bad = history.where(DEFAULT_RULE.is_bad()).groupBy(LOAN).agg(F.min("received_at").alias("default_known_at"))
     # Spark can split the versions of an often corrected loan only if the other side is not a live aggregate.
-    in_force = loan_versions.join(materialize(defaults, "defaults"), LOAN).where(has_begun & has_not_ended)
-    return in_force.select(LOAN, known_at, "version", F.col("valid_to").isNotNull().alias("changed_later"), *TERMS)
+    defaults = materialize(first_bad, "defaults")
+    not_ended = loan_versions.join(defaults, LOAN).where(end.isNull() | (known_at < end))
+
+    def summed(moment: Column) -> Column:
+        return total(F.unix_micros(moment).cast("decimal(20,0)"))
+
+    is_later, terms = F.coalesce(start > known_at, F.lit(False)), F.struct(*TERMS)
+    # No version starts before the one before it ends, so the sums are equal only if there is no gap at all.
+    has_gap = (F.count(end) != F.count_if(is_later)) | (summed(end) != summed(F.when(is_later, start)))
+    # Grouping by the join's own key would tie the aggregate to the join's tasks, and so forbid splitting them.
+    loans = not_ended.groupBy(F.struct(LOAN).alias("loan")).agg(
+        F.max(F.when(~is_later, F.struct("version", *TERMS))).alias("then"),
+        (has_gap | (F.min(terms) != F.max(terms))).alias("differs"),
+    )
+    return defaults.join(loans, F.struct(LOAN) == F.col("loan"), "left").select(
+        LOAN,
+        known_at,
+        F.when(F.col("then").isNull(), "no_version").otherwise("in_force").alias("status"),
+        "then.version",
+        F.coalesce("differs", F.lit(False)).alias("changed_later"),
+        *(f"then.{name}" for name in TERMS),
+    )
 
 
 def feature_changes(features: DataFrame, decided: DataFrame) -> DataFrame:

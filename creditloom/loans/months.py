@@ -74,9 +74,16 @@ def loan_states(history: DataFrame) -> DataFrame:
     return settled.select(LOAN, PERIOD, loan_state().alias("state"))
 
 
-def last_months(history: DataFrame) -> DataFrame:
-    """Each loan's last loan month, found without settling the earlier ones."""
-    return greatest_row(typed_reports(history), [LOAN], [PERIOD, *PRECEDENCE]).withColumn("state", loan_state())
+def has_closed() -> Column:
+    """Aggregate over a loan's months: whether one closes it. Stray months after that do not open it again."""
+    return F.max(F.col("state").isin(*FINAL_STATES))
+
+
+def open_loans(months: DataFrame) -> DataFrame:
+    """The last month of every loan that has not closed."""
+    last = F.max(F.struct(PERIOD, "months_late", "balance", "state")).alias("last")
+    loans = months.groupBy(LOAN).agg(last, has_closed().alias("has_closed"))
+    return loans.where(~F.col("has_closed")).select(LOAN, "last.*")
 
 
 def latest_period(months: DataFrame) -> Column:

@@ -71,7 +71,7 @@ def near_miss_loan_numbers(spark: SparkSession, tables: str) -> DataFrame:
 def silent_loans(spark: SparkSession, tables: str) -> DataFrame:
     """Open loans that servicers have stopped reporting on.
 
-    One row per loan without a report on the last three periods. Its label may be out of date.
+    One row per loan with label 0 and no report on the last three periods. That label may be out of date.
     """
     return servicing.silent_loans(Book(spark, tables).history)
 
@@ -79,8 +79,8 @@ def silent_loans(spark: SparkSession, tables: str) -> DataFrame:
 def schedule_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Each open loan's last balance against its repayment schedule.
 
-    One row per loan. A large gap points to early repayment, a modification, or wrong terms in the
-    archive.
+    One row per loan that no month has closed, with a status. A large gap points to early repayment, a
+    modification, or wrong terms in the archive.
     """
     book = Book(spark, tables)
     return servicing.schedule_gaps(book.originations, book.history)

@@ -12,10 +12,12 @@ from creditloom.loans.months import (
     LATE_STATES,
     PERIOD,
     STATES,
+    has_closed,
     latest_period,
     moves,
     numbered,
     previous_month,
+    timeline,
     with_moves,
 )
 from creditloom.loans.schema import LOAN
@@ -132,8 +134,9 @@ def balance_at_risk(originations: DataFrame, months: DataFrame, horizon: int = 1
     The chances are those of the quarter's own moves, within ``horizon`` months and without a limit.
     Recoveries are not known, so these are balances exposed to a loss, not the loss itself.
     """
-    by_quarter = with_moves(months).join(originations.select(LOAN, "source_quarter"), LOAN)
-    is_open_today = (F.col(PERIOD) == latest_period(months)) & ~F.col("state").isin(*FINAL_STATES)
+    marked = with_moves(months).withColumn("has_closed", has_closed().over(timeline()))
+    by_quarter = marked.join(originations.select(LOAN, "source_quarter"), LOAN)
+    is_open_today = (F.col(PERIOD) == latest_period(months)) & ~F.col("has_closed")
     cells = by_quarter.groupBy("source_quarter", "state", "to_state").agg(
         F.count("*").alias("months"),
         F.count_if(is_open_today).alias("loans"),

@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 from creditloom.functions.numeric import unpaid_share
 from creditloom.functions.parsing import flag
 from creditloom.functions.periods import month_number, period_text, try_month_number
-from creditloom.loans.behaviour import outcomes_since
-from creditloom.loans.months import FINAL_STATES, PERIOD, last_months, latest_period, loan_states, typed_reports
+from creditloom.loans.labels import DEFAULT_RULE
+from creditloom.loans.months import (
+    DEFAULT_STATES,
+    PERIOD,
+    latest_period,
+    loan_months,
+    loan_states,
+    numbered,
+    open_loans,
+    typed_reports,
+)
 from creditloom.loans.schema import LOAN
 
 
 def silent_loans(history: DataFrame, min_months: int = 3) -> DataFrame:
-    """The loans whose reports stopped, without a closing, at least ``min_months`` before the latest period.
+    """The open loans with label 0 whose reports stopped at least ``min_months`` before the latest period.
 
-    A label of 0 on such a loan says only that nobody has reported a default.
+    Their label says only that nobody has reported a default. A label of 1 cannot go out of date.
     """
     silence = month_number(latest_period(typed_reports(history))) - month_number(F.col(PERIOD))
-    silent = last_months(history).where(~F.col("state").isin(*FINAL_STATES) & (silence >= min_months))
+    defaulted = history.where(DEFAULT_RULE.is_bad()).select(LOAN).distinct()
+    silent = open_loans(loan_months(history)).where(silence >= min_months).join(defaulted, LOAN, "left_anti")
     return silent.select(LOAN, F.col(PERIOD).alias("last_period"), silence.alias("silent_months"), "state", "balance")
 
 
@@ -27,30 +37,52 @@ def schedule_gaps(originations: DataFrame, history: DataFrame) -> DataFrame:
     """Each open loan's last balance against the one that its terms and its payments so far imply.
 
     ``gap_share`` is the difference as a share of the original balance. Below 0 the loan has been
-    paid down early; far from 0 it was modified, or the terms that the models read are wrong. Loans
-    whose terms give no schedule, or whose last report has no balance, have no row.
+    paid down early; far from 0 it was modified, or the terms that the models read are wrong.
+    ``status`` is ``compared``, or tells why figures are null: ``unknown_loan``, ``no_schedule`` or ``no_balance``.
     """
     amount, term, rate = F.col("original_upb"), F.col("original_loan_term"), F.col("original_interest_rate")
     first_month = try_month_number(F.col("first_payment_period"))
-    scheduled = originations.where((amount > 0) & (term > 0) & (rate >= 0) & first_month.isNotNull())
-    reported = last_months(history).where(~F.col("state").isin(*FINAL_STATES) & F.col("balance").isNotNull())
+    has_schedule = (amount > 0) & (term > 0) & (rate >= 0) & first_month.isNotNull()
+    loans = open_loans(loan_months(history)).join(originations.withColumn("is_known", F.lit(True)), LOAN, "left")
 
     due = (month_number(F.col(PERIOD)) - first_month + 1).cast("long")
     payments = F.least(F.greatest(due - F.greatest("months_late", F.lit(0)), F.lit(0)), term)
-    loans = reported.join(scheduled, LOAN).withColumn("payments", payments)
+    loans = loans.withColumn("payments", F.when(has_schedule, payments))
     unpaid = amount * unpaid_share(rate / 100 / 12, term, F.col("payments"))
     loans = loans.withColumn("scheduled_balance", F.round(unpaid, 2))
-    gap_share = (F.col("balance") - F.col("scheduled_balance")) / amount
-    return loans.select(LOAN, PERIOD, "payments", "balance", "scheduled_balance", gap_share.alias("gap_share"))
+    status = (
+        F.when(F.col("is_known").isNull(), "unknown_loan")
+        .when(F.col("payments").isNull(), "no_schedule")
+        .when(F.col("balance").isNull(), "no_balance")
+        .otherwise("compared")
+    )
+    gap_share = F.try_divide(F.col("balance") - F.col("scheduled_balance"), amount).alias("gap_share")
+    return loans.select(LOAN, PERIOD, status.alias("status"), "payments", "balance", "scheduled_balance", gap_share)
 
 
 def modification_outcomes(history: DataFrame) -> DataFrame:
-    """What became of each loan after the first period in which it was reported as modified.
+    """What became of each loan from the first period in which it was reported as modified.
 
     The label stays 1 for ever, so it cannot tell a modification that worked from one that failed.
-    ``outcome`` is the first ``default`` or closing (``closed``) afterwards, or else ``open``.
+    ``outcome`` is the first ``default`` or closing (``closed``), or else ``open``. Arrears in the
+    month of the modification count only while no later month is known. Without a usable period for
+    the modification, the outcome is ``unknown``.
     """
+    month, state = F.col("month"), F.col("state")
     modified = history.where(flag(F.col("modification_flag"))).groupBy(LOAN)
-    month = F.min(try_month_number(F.col(PERIOD)))
-    starts = modified.agg(period_text(month).alias("modified_period"), (month + 1).alias("first_month"))
-    return outcomes_since(starts, loan_states(history)).withColumnRenamed("age", "months_after")
+    starts = modified.agg(F.min(try_month_number(F.col(PERIOD))).alias("modified"))
+    months = numbered(loan_states(history)).withColumnRenamed(LOAN, "reported")
+    since = starts.join(months, (F.col(LOAN) == F.col("reported")) & (month >= F.col("modified")), "left")
+    is_default = (state == "lost") | ((state == "late_3") & (month > F.col("modified")))
+    dated = since.groupBy(LOAN, "modified").agg(
+        F.min(F.when(is_default | (state == "closed"), F.struct(month, state))).alias("decisive"),
+        F.max(F.struct(month, state)).alias("last"),
+    )
+    outcome = F.when(state.isin(*DEFAULT_STATES), "default").when(state == "closed", "closed")
+    return dated.select("*", F.inline(F.array(F.coalesce("decisive", "last")))).select(
+        LOAN,
+        period_text(F.col("modified")).alias("modified_period"),
+        outcome.when(state.isNotNull(), "open").otherwise("unknown").alias("outcome"),
+        period_text(month).alias("end_period"),
+        (month - F.col("modified")).alias("months_after"),
+    )

@@ -101,7 +101,8 @@ def test_balance_at_risk(book, result):
     quarters = pd.read_parquet(f"{book}/originations.parquet", columns=[LOAN, "source_quarter"])
     moves = specified(book, "loan_moves").to_pandas().merge(quarters, on=LOAN)
     months = specified(book, "loan_months").to_pandas()
-    today = months[(months.reporting_period == months.reporting_period.max()) & months.zero_balance_code.isna()]
+    has_closed = months[LOAN].isin(months[LOAN][months.zero_balance_code.notna()])
+    today = months[(months.reporting_period == months.reporting_period.max()) & ~has_closed]
     groups = dict(list(today.merge(quarters, on=LOAN).groupby(["source_quarter", "state"])))
     assert sorted(zip(result.source_quarter, result.state)) == sorted(groups)
     for row in result.itertuples():

@@ -28,11 +28,11 @@ SHUFFLES = {
     "history_value_sets": 1,
     "origination_file_gate": 1,
     "approx_balance_quantiles": 1,
-    "silent_loans": 1,
     "trailing_payment_features": 2,
     "delinquency_spells": 2,
     "train_test_split": 2,
     "loan_outcomes": 3,
+    "silent_loans": 3,
 }
 
 HISTORY_JOBS = {
