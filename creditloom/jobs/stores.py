@@ -1,14 +1,14 @@
 """Stored tables that take in later deliveries and corrections.
 
 Every merge is all or nothing, and merging the same rows again leaves a table's rows as they are,
-so a job that was stopped is simply run again.
+so a job that was stopped is simply run again. A merge reads and writes only what its batch touches.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.periods import is_period
@@ -21,36 +21,44 @@ from creditloom.loans.corrections import (
     original_entries,
 )
 from creditloom.loans.features import build_features, vocabulary_of
-from creditloom.loans.labels import LABELS_SCHEMA, combine_labels, row_labels
+from creditloom.loans.labels import LABELS_SCHEMA, combine_labels, label_loans
 from creditloom.loans.months import MONTHS_SCHEMA, PERIOD, loan_state, settle, typed_reports
 from creditloom.loans.schema import LOAN, TERMS
 from creditloom.operators.encoding import Vocabulary
+from creditloom.operators.ordering import greatest_row
 from creditloom.session import together
 from creditloom.sources.parquet import read_parquet
 from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import below
-from creditloom.sources.versioned import PartitionedTable, VersionedTable
+from creditloom.sources.versioned import PartitionedTable, UpsertTable, rows_with_keys
 
 
 class LabelStore:
     """The label table. New deliveries update it without the old history being read again."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = VersionedTable(spark, location, LABELS_SCHEMA)
+        self.table = UpsertTable(spark, location, LABELS_SCHEMA, combine_labels, key=LOAN)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def merge(self, delivered: DataFrame) -> DataFrame:
-        """Take in monthly rows. Returns every loan with its ``old_label``, ``label`` and ``change``."""
-        before = self.read().withColumnRenamed("label", "old_label")
-        after = self.table.merge(row_labels(delivered), combine_labels)
-        change = (
-            F.when(F.col("old_label").isNull(), "inserted")
-            .when(F.col("label") > F.col("old_label"), "flipped")
-            .otherwise("unchanged")
-        )
-        return after.join(before, LOAN, "left").select(LOAN, "old_label", "label", change.alias("change"))
+        """Take in monthly rows. Returns the loans among them with their ``old_label``, ``label`` and ``change``."""
+        before = self.read()
+        batch = self.table.append(label_loans(delivered))
+        old = rows_with_keys(before, batch, LOAN)
+        return label_changes(old, combine_labels(old.unionByName(batch)))
+
+
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every loan of the later labels with its ``old_label``, its ``label`` and the ``change`` between them."""
+    change = (
+        F.when(F.col("old_label").isNull(), "inserted")
+        .when(F.col("label") > F.col("old_label"), "flipped")
+        .otherwise("unchanged")
+    )
+    both = after.join(before.withColumnRenamed("label", "old_label"), LOAN, "left")
+    return both.select(LOAN, "old_label", "label", change.alias("change"))
 
 
 class MonthStore:
@@ -87,7 +95,7 @@ class OriginationStore:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = VersionedTable(spark, location)
+        self.table = UpsertTable(spark, location, None, latest_entries, key=LOAN)
 
     def create(self, originations: DataFrame) -> None:
         """Start over from the loans as first published."""
@@ -100,26 +108,29 @@ class OriginationStore:
     def merge(self, corrections: DataFrame) -> None:
         """Take in a batch of corrections. Batches may come in any order, and more than once."""
         entries = correction_entries(corrections).withColumn("source_quarter", F.lit(None).cast("string"))
-        self.table.merge(entries, latest_entries)
+        if not self.table.segments():
+            raise FileNotFoundError(f"no table has been stored at {self.table.location}")
+        self.table.append(latest_entries(entries))
 
 
 class FeatureStore:
     """The feature table. Its vocabulary is stored in its columns' metadata, and fixed when it is created.
 
     Each loan's deciding correction is kept beside it, so that an older one that arrives late does no harm.
+    A changed or deleted row is stored with the number of its batch, and the latest batch counts.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = VersionedTable(spark, below(location, "features"))
-        self.decided = VersionedTable(spark, below(location, "corrections"))
+        self.table = UpsertTable(spark, below(location, "features"), None, self._latest, key=LOAN)
+        self.decided = UpsertTable(spark, below(location, "corrections"), None, deciding_entries, key=LOAN)
 
     def create(self, originations: DataFrame) -> None:
         """Start over from the features of the loans as first published."""
         self.decided.replace(original_entries(originations).drop("source_quarter").where(F.lit(False)))
-        self.table.replace(build_features(originations))
+        self.table.replace(self._as_batch(build_features(originations), deleted=F.lit(False)))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._visible(self.table.read())
 
     def vocabulary(self) -> Vocabulary:
         """The category values behind the table's indicator columns."""
@@ -127,9 +138,19 @@ class FeatureStore:
 
     def refresh(self, corrections: DataFrame) -> DataFrame:
         """Take in a batch of corrections, and return the changed rows of the loans that it names."""
-        decided = self.decided.merge(correction_entries(corrections), deciding_entries)
-        current, named = self.read(), corrections.select(LOAN).distinct()
-        changes = materialize(feature_changes(current, decided.join(named, LOAN, "left_semi")), "feature-changes")
-        new_rows = changes.where(F.col("change") != "delete").drop("change")
-        self.table.replace(current.join(changes, LOAN, "left_anti").unionByName(new_rows))
+        named = self.decided.append(deciding_entries(correction_entries(corrections)))
+        current, decided = self._visible(self.table.lookup(named)), self.decided.lookup(named)
+        changes = materialize(feature_changes(current, decided), "feature-changes")
+        self.table.append(self._as_batch(changes, deleted=F.col("change") == "delete").drop("change"))
         return changes
+
+    def _as_batch(self, rows: DataFrame, deleted: Column) -> DataFrame:
+        return rows.withColumns({"batch": F.lit(self.table.next_batch()).cast("long"), "deleted": deleted})
+
+    @staticmethod
+    def _visible(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("deleted")).drop("batch", "deleted")
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        return greatest_row(rows, [LOAN], ["batch", *rows.drop(LOAN, "batch").columns]).to(rows.schema)

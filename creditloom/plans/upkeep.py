@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.jobs.serving import ModelRegistry, distinct_loans, score_feed
-from creditloom.jobs.stores import FeatureStore, LabelStore, MonthStore, OriginationStore
+from creditloom.jobs.stores import FeatureStore, LabelStore, MonthStore, OriginationStore, label_changes
 from creditloom.loans.corrections import terms_as_of, versions, versions_at_default
 from creditloom.loans.features import fit_vocabulary, with_digits
 from creditloom.loans.labels import label_loans
@@ -46,7 +46,9 @@ def label_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """
     history, store = Book(spark, tables).history, LabelStore(spark, scratch_folder(spark, "labels"))
     store.merge(history.where(F.col("received_at") < FIRST_BUILD))
-    return store.merge(history.where(F.col("received_at") >= FIRST_BUILD))
+    before = store.read()
+    store.merge(history.where(F.col("received_at") >= FIRST_BUILD))
+    return label_changes(before, store.read())
 
 
 def originations_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +87,7 @@ def past_training_set(spark: SparkSession, tables: str) -> DataFrame:
 def terms_at_default(spark: SparkSession, tables: str) -> DataFrame:
     """Each defaulted loan's terms as they stood when the default became known.
 
-    ``changed_later`` marks the loans whose present terms were published with hindsight.
+    One row per loan with label 1. ``changed_later`` marks those whose terms were changed with hindsight.
     """
     book = Book(spark, tables)
     return versions_at_default(versions(book.originations, book.corrections), book.history)

@@ -10,7 +10,10 @@ folders are no longer needed; each table's ``superseded`` does.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from creditloom.sources.storage import below, finished_at, matching, size_in_byt
 # Reduces rows to one per key. It must give the same result however the rows were batched.
 Combine = Callable[[DataFrame], DataFrame]
 
+MAX_LISTED_KEYS = 1_000
+
 
 class NumberedFolders:
     """The folders ``<location>/000000``, ``<location>/000001`` and so on, written in rising order."""
@@ -41,10 +46,6 @@ class NumberedFolders:
             numbers.pop()
         return numbers
 
-    def latest(self) -> int | None:
-        """The number of the last complete folder, if there is one."""
-        return max(self.finished(), default=None)
-
     def next_number(self) -> int:
         """The number to write next. A half-written folder that has it gets replaced."""
         return max(self.finished(), default=-1) + 1
@@ -59,7 +60,7 @@ class NumberedFolders:
 
 
 class VersionedTable(NumberedFolders):
-    """A table whose every version is one complete folder. Suits changes that touch most of its rows."""
+    """A table whose every version is one complete folder. Suits small tables."""
 
     def read(self) -> DataFrame:
         """The current version. The DataFrame keeps reading that version after later changes."""
@@ -69,10 +70,6 @@ class VersionedTable(NumberedFolders):
         """Make ``rows`` the next version and return it."""
         return write_parquet(rows, self.folder(self.next_number()))
 
-    def merge(self, changes: DataFrame, combine: Combine) -> DataFrame:
-        """Combine the current rows with ``changes`` into the next version and return it."""
-        return self.replace(combine(self.read().unionByName(changes)))
-
     def superseded(self) -> list[str]:
         """The folders of all earlier versions."""
         return [self.folder(number) for number in self.finished()[:-1]]
@@ -120,70 +117,161 @@ class PartitionedTable(NumberedFolders):
         ]
 
 
-class BatchLog(NumberedFolders):
-    """An append-only table with one folder per numbered batch, which takes each batch exactly once."""
+class Segment(NamedTuple):
+    """A folder that holds the batches from ``first`` to ``last``."""
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch, unless it repeats the last one, and return it as stored."""
-        if finished_at(self.spark, self.folder(batch)) is None:
-            return write_parquet(rows, self.folder(batch))
-        if batch != self.latest():
-            raise FileExistsError(f"{self.location} is already past batch {batch}; was its stream's checkpoint lost?")
-        # A repeated micro-batch still has to be computed, or its stream's state would not advance.
-        rows.write.format("noop").mode("overwrite").save()
-        return self.scan([self.folder(batch)])
+    first: int
+    last: int
 
-    def read(self) -> DataFrame:
-        return self.scan([self.folder(number) for number in self.finished()])
+    @property
+    def name(self) -> str:
+        return f"{self.first:06d}" if self.first == self.last else f"{self.first:06d}-{self.last:06d}"
 
 
-class UpsertTable:
-    """A keyed table for frequent small batches, whose cost follows the batch and not the table.
+class BatchLog:
+    """An append-only table that takes each numbered batch exactly once, at a cost that follows the batch.
 
-    Batches are logged, and combined with the last snapshot when the table is read. They are merged
-    into a new snapshot only once they outweigh it, or are too many to be read quickly.
+    Every batch is a new folder. Once ``MERGE_AT`` of the newest folders together weigh twice the oldest
+    of them, they are merged into one. So a row is rewritten, and a reader opens a folder, about once per
+    doubling of the table. The writer lists the location once, and from then on remembers what it wrote.
     """
 
-    MAX_PENDING_BATCHES = 64
+    MERGE_AT = 8
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, combine: Combine) -> None:
+    def __init__(self, spark: SparkSession, location: str, schema: str | None = None) -> None:
         self.spark = spark
-        self.combine = combine
-        self.log = BatchLog(spark, below(location, "changes"), schema)
-        self.snapshots = NumberedFolders(spark, below(location, "snapshots"), schema)
-
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Take in a numbered batch that has one row per key, exactly once, and return it as stored."""
-        stored = self.log.append(rows, batch)
-        snapshot, pending = self._folders()
-        if len(pending) >= self.MAX_PENDING_BATCHES or (
-            len(pending) > 1 and self._size(pending) >= self._size(snapshot)
-        ):
-            write_parquet(self.read(), self.snapshots.folder(self.log.latest()))
+        self.location = location
+        self._files = NumberedFolders(spark, location, schema)
+        self._written: dict[Segment, int] | None = None
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Store a batch, by default as the next, unless it repeats the last one. Returns it as stored."""
+        expected = self.next_batch()
+        batch = expected if batch is None else batch
+        if batch >= expected:
+            stored = self._write(rows, Segment(batch, batch))
+        elif batch == expected - 1:
+            # A repeated micro-batch still has to be computed, or its stream's state would not advance.
+            rows.write.format("noop").mode("overwrite").save()
+            stored = self._scan([Segment(batch, batch)])
+        else:
+            raise FileExistsError(f"{self.location} is already past batch {batch}; was its stream's checkpoint lost?")
+        self._merge_newest()
         return stored
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        snapshot, pending = self._folders()
-        rows = self.log.scan(snapshot + pending)
-        return self.combine(rows) if len(snapshot + pending) > 1 else rows
+    def replace(self, rows: DataFrame) -> None:
+        """Start over from ``rows``, as if they were all that the batches so far had brought."""
+        self._write(rows, Segment(0, self.next_batch()))
 
-    def read_uncombined(self) -> DataFrame:
-        """A few rows per key, without a shuffle: for picking out some keys before combining them."""
-        snapshot, pending = self._folders()
-        return self.log.scan(snapshot + pending)
+    def read(self) -> DataFrame:
+        """All rows. The DataFrame keeps reading the same ones after later batches."""
+        return self._combined(self.segments())
+
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        return max((segment.last for segment in self.segments()), default=-1) + 1
+
+    def segments(self) -> list[Segment]:
+        """The complete folders that together hold every batch once, from the oldest on."""
+        if self._written is not None:
+            return list(self._written)
+        current: list[Segment] = []
+        for segment in sorted(self._listed(), key=lambda segment: (-segment.last, segment.first)):
+            is_needed = not current or segment.last < current[-1].first
+            if is_needed and finished_at(self.spark, self._folder(segment)) is not None:
+                current.append(segment)
+        return current[::-1]
 
     def superseded(self) -> list[str]:
-        """The earlier snapshots, and the batches before the last one that the newest snapshot holds."""
-        through = self.snapshots.latest() or 0
-        kinds = (self.snapshots, self.log)
-        return [kind.folder(number) for kind in kinds for number in kind.finished() if number < through]
-
-    def _folders(self) -> tuple[list[str], list[str]]:
-        """The last snapshot, which is numbered after the last batch in it, and the batches since."""
-        through = self.snapshots.finished()[-1:]
-        pending = [self.log.folder(batch) for batch in self.log.finished() if batch > max(through, default=-1)]
-        return [self.snapshots.folder(number) for number in through], pending
-
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(size_in_bytes(self.spark, folder) for folder in folders)
+        """The folders that were merged into others, but for that of the last batch, which a restart may ask for."""
+        needed, last = set(self.segments()), self.next_batch() - 1
+        return [self._folder(segment) for segment in self._listed() if segment not in needed and segment.last < last]
+
+    def _combined(self, segments: Sequence[Segment]) -> DataFrame:
+        return self._scan(segments)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _merge_newest(self) -> None:
+        segments, sizes = list(self._sizes()), list(self._sizes().values())
+        for place in range(len(segments) - self.MERGE_AT + 1):
+            if sizes[place] <= sum(sizes[place + 1 :]):
+                self._write(self._combined(segments[place:]), Segment(segments[place].first, segments[-1].last))
+                return
+
+    def _write(self, rows: DataFrame, segment: Segment) -> DataFrame:
+        earlier = {other: size for other, size in self._sizes().items() if other.last < segment.first}
+        stored = write_parquet(self._laid_out(rows), self._folder(segment))
+        self._written = earlier | {segment: size_in_bytes(self.spark, self._folder(segment))}
+        return stored
+
+    def _sizes(self) -> dict[Segment, int]:
+        if self._written is None:
+            self._written = {segment: size_in_bytes(self.spark, self._folder(segment)) for segment in self.segments()}
+        return self._written
+
+    def _listed(self) -> list[Segment]:
+        paths = matching(self.spark, below(self.location, "[0-9]*"))
+        names = filter(None, (re.fullmatch(r".*/([0-9]+)(?:-([0-9]+))?", path) for path in paths))
+        return sorted(Segment(int(name[1]), int(name[2] or name[1])) for name in names)
+
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        return self._files.scan([self._folder(segment) for segment in segments])
+
+    def _folder(self, segment: Segment) -> str:
+        return below(self.location, segment.name)
+
+
+class UpsertTable(BatchLog):
+    """A log of batches whose rows are combined, when it is read or merged, into one per key.
+
+    Every batch must be combined already. If a non-null ``key`` column is named, all rows that combine
+    must agree in it. The files are then sorted by it, so that :meth:`lookup` skips most of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str | None, combine: Combine, key: str | None = None
+    ) -> None:
+        super().__init__(spark, location, schema)
+        self.combine = combine
+        self.key = key
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, which should be stored or cached."""
+        return self.combine(rows_with_keys(self._scan(self.segments()), wanted, self.key))
+
+    def _combined(self, segments: Sequence[Segment]) -> DataFrame:
+        if len(segments) < 2:
+            return self._scan(segments)
+        if not self.key:
+            return self.combine(self._scan(segments))
+        # The oldest folder is usually the bulk of the table. Its rows need no shuffle if few have changed since.
+        oldest, newer = self._scan(segments[:1]), self._scan(segments[1:])
+        untouched, touched = (oldest.join(newer.select(self.key), self.key, how) for how in ("left_anti", "left_semi"))
+        return untouched.unionByName(self.combine(touched.unionByName(newer))).to(oldest.schema)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.key) if self.key else super()._laid_out(rows)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is one of those in ``wanted``.
+
+    A short list of keys is handed to the scan, which then reads only the Parquet pages that may hold one.
+    A longer one would leave few pages out, and is joined instead.
+    """
+    keys = wanted.select(key)
+    listed = keys.take(MAX_LISTED_KEYS + 1)
+    if len(listed) > MAX_LISTED_KEYS:
+        return rows.join(keys, key, "left_semi")
+    return rows.where(F.col(key).isin([value for (value,) in listed]))
+
+
+def superseded_below(spark: SparkSession, location: str) -> list[str]:
+    """The superseded folders of the logs and partitioned tables at a location, or in its subfolders."""
+    inside = {path.rpartition("/")[0] for path in matching(spark, below(location, "[a-z]*", "[0-9]*"))}
+    # Either kind finds nothing superseded among the folders of another kind.
+    kinds = (BatchLog, partial(PartitionedTable, schema="", partition_column=""))
+    tables = [kind(spark, folder) for folder in [location, *sorted(inside)] for kind in kinds]
+    return [folder for table in tables for folder in table.superseded()]

@@ -74,7 +74,7 @@ class AggregatingJob(StreamJob):
         self.table = UpsertTable(spark, below(location, "table"), f"{self.schema}, batch long", self._latest)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
+        self.table.append(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch")

@@ -33,8 +33,8 @@ class DefaultAlerts(StreamJob):
         self.lenders = originations.select(LOAN, F.lit(True).alias("known_loan"), "seller_name", "original_upb")
         schema = f"""{LOAN} string, {PERIOD} string, received_at timestamp,
             known_loan boolean, seller_name string, original_upb long"""
-        # No loan is in two batches, so there is nothing to combine; snapshots only keep the files few.
-        self.alerts = UpsertTable(spark, below(location, "alerts"), schema, lambda alerts: alerts)
+        # No loan is in two batches, so there is nothing to combine; merging only keeps the files few.
+        self.alerts = UpsertTable(spark, below(location, "alerts"), schema, lambda alerts: alerts, key=LOAN)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(DEFAULT_RULE.is_bad()).select(LOAN, PERIOD, "received_at")
@@ -42,13 +42,12 @@ class DefaultAlerts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         # The alerts themselves are the memory of who was alerted; there is no second copy in a state store.
         earliest = rows.groupBy(LOAN).agg(F.min(F.struct("received_at", PERIOD)).alias("row"))
-        fresh = earliest.select(LOAN, f"row.{PERIOD}", "row.received_at").join(self.read(), LOAN, "left_anti")
-        with cached(fresh):
-            # Once it is computed, Spark knows the size of a batch and spares the lenders a shuffle if it is small.
-            log.info("batch %d raises %d alerts", batch, fresh.count())
-            lenders = self.lenders.join(fresh, LOAN, "left_semi")
-            alerts = fresh.join(lenders, LOAN, "left").fillna({"known_loan": False})
-            self.alerts.upsert(alerts.hint("rebalance"), batch)
+        with cached(earliest.select(LOAN, f"row.{PERIOD}", "row.received_at")) as in_default:
+            fresh = in_default.join(self.alerts.lookup(in_default), LOAN, "left_anti")
+            alerts = fresh.join(rows_with_keys(self.lenders, in_default, LOAN), LOAN, "left")
+            raised = self.alerts.append(alerts.fillna({"known_loan": False}), batch)
+        if log.isEnabledFor(logging.INFO):
+            log.info("batch %d raises %d alerts", batch, raised.count())
 
     def read(self) -> DataFrame:
         return self.alerts.read()

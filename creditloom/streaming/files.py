@@ -1,7 +1,8 @@
 """Streams over raw files, as given by :func:`creditloom.sources.delimited.stream_lines`.
 
 These jobs keep their state in the stored tables. A micro-batch is an ordinary DataFrame, so it is
-reduced before its shuffle and a catch-all loan number costs one row per task.
+reduced before its shuffle and a catch-all loan number costs one row per task. Only the reduced batch
+is cached, never its lines, and a quarantine holds equal lines of a file once, with their count.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from creditloom.loans.features import is_valid
 from creditloom.loans.labels import DEFAULT_RULE, LABELS_SCHEMA, combine_labels, row_labels
 from creditloom.loans.schema import LOAN, LOAN_TERMS_SCHEMA, ORIGINATION_FILE, PERFORMANCE_FILE, TERMS
-from creditloom.sources.delimited import REFUSAL_SCHEMA, accepted, refusal, refused
+from creditloom.sources.delimited import REFUSAL_SCHEMA, accepted, refusal
 from creditloom.sources.scratch import cached
 from creditloom.sources.storage import below
 from creditloom.sources.versioned import BatchLog, UpsertTable
 from creditloom.streaming.base import StreamJob
 
+QUARANTINE_SCHEMA = f"{REFUSAL_SCHEMA}, line_count long"
+
 
 class LabelStream(StreamJob):
     """Keeps each loan's label and line counts current while performance files arrive."""
@@ -26,43 +29,45 @@ class LabelStream(StreamJob):
         super().__init__(spark, location)
         schema = f"{LABELS_SCHEMA}, line_count long, bad_lines long"
         self.table = UpsertTable(spark, below(location, "table"), schema, self._add_up)
-        self.quarantine = BatchLog(spark, below(location, "quarantine"), REFUSAL_SCHEMA)
+        self.quarantine = BatchLog(spark, below(location, "quarantine"), QUARANTINE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         records = PERFORMANCE_FILE.requiring(LOAN).records(stream)
         is_bad = DEFAULT_RULE.is_bad().cast("int")
-        return records.select(LOAN, F.lit(1).alias("line_count"), is_bad.alias("bad_lines"), refusal())
+        return records.select(LOAN, is_bad.alias("is_bad"), refusal())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.quarantine.append(refused(rows), batch)
-            self.table.upsert(self._add_up(accepted(rows)), batch)
+        counts = rows.groupBy(LOAN, "refusal").agg(F.count("*").alias("line_count"), F.sum("is_bad").alias("bad_lines"))
+        with cached(counts):
+            self.quarantine.append(_refused_lines(counts), batch)
+            self.table.append(self._labelled(accepted(counts)), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @classmethod
+    def _add_up(cls, counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("line_count", "bad_lines")]
+        return cls._labelled(counts.groupBy(LOAN).agg(*sums))
+
     @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(LOAN).agg(
-            (F.sum("bad_lines") > 0).cast("int").alias("label"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("bad_lines").alias("bad_lines"),
-        )
+    def _labelled(counts: DataFrame) -> DataFrame:
+        return counts.select(LOAN, (F.col("bad_lines") > 0).cast("int").alias("label"), "line_count", "bad_lines")
 
 
 class LabelledLoanStream(StreamJob):
     """Matches origination files with performance files into labelled loans, whichever side comes first.
 
-    Both sides are stored and wait for each other without expiry. Each batch joins what it brought
-    on one side with all that is stored on the other, and upserts the matches.
+    Both sides are stored and wait for each other without expiry. Each batch looks up the loans
+    that it brought on one side among those stored on the other, and upserts the matches.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.loans = UpsertTable(spark, below(location, "loans"), LOAN_TERMS_SCHEMA, lambda loans: loans.distinct())
-        self.labels = UpsertTable(spark, below(location, "labels"), LABELS_SCHEMA, combine_labels)
+        self.loans = UpsertTable(spark, below(location, "loans"), LOAN_TERMS_SCHEMA, lambda rows: rows.distinct(), LOAN)
+        self.labels = UpsertTable(spark, below(location, "labels"), LABELS_SCHEMA, combine_labels, LOAN)
         self.table = UpsertTable(spark, below(location, "table"), f"{LOAN_TERMS_SCHEMA}, label int", self._worst_label)
-        self.quarantine = BatchLog(spark, below(location, "quarantine"), REFUSAL_SCHEMA)
+        self.quarantine = BatchLog(spark, below(location, "quarantine"), QUARANTINE_SCHEMA)
 
     @staticmethod
     def both(origination_lines: DataFrame, performance_lines: DataFrame) -> DataFrame:
@@ -76,15 +81,15 @@ class LabelledLoanStream(StreamJob):
         return originations.unionByName(labels, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.quarantine.append(refused(rows), batch)
-            loans = rows.dropna(subset=[LOAN, "terms"]).select(LOAN, "terms.*")
-            new_loans = self.loans.upsert(loans.distinct(), batch)
-            new_labels = self.labels.upsert(combine_labels(rows.dropna(subset=[LOAN, "label"])), batch)
-        matches = new_loans.join(self.labels.read_uncombined(), LOAN).unionByName(
-            self.loans.read_uncombined().join(new_labels, LOAN)
+        same = rows.groupBy(LOAN, "terms", "refusal")
+        with cached(same.agg(F.max("label").alias("label"), F.count("*").alias("line_count"))) as reduced:
+            self.quarantine.append(_refused_lines(reduced), batch)
+            new_loans = self.loans.append(reduced.dropna(subset=[LOAN, "terms"]).select(LOAN, "terms.*"), batch)
+            new_labels = self.labels.append(reduced.dropna(subset=[LOAN, "label"]).select(LOAN, "label"), batch)
+        matches = new_loans.join(self.labels.lookup(new_loans), LOAN).unionByName(
+            self.loans.lookup(new_labels).join(new_labels, LOAN)
         )
-        self.table.upsert(self._worst_label(matches), batch)
+        self.table.append(self._worst_label(matches), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -92,3 +97,7 @@ class LabelledLoanStream(StreamJob):
     @staticmethod
     def _worst_label(loans: DataFrame) -> DataFrame:
         return loans.groupBy(LOAN, *TERMS).agg(F.max("label").alias("label"))
+
+
+def _refused_lines(counts: DataFrame) -> DataFrame:
+    return counts.dropna(subset="refusal").select("refusal.*", "line_count")

@@ -52,18 +52,12 @@ def physical_plan(rows) -> str:
 
 def shuffled_rows(rows) -> list[int]:
     """Compute a DataFrame, and tell how many rows each of its shuffles moved."""
+    return _measured(rows, "Exchange", "shuffleRecordsWritten")
 
-    def counts(node) -> list[int]:
-        if node.nodeName() == "AdaptiveSparkPlan":
-            return counts(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            return counts(node.plan())
-        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
-        children = node.children()
-        return own + [count for place in range(children.size()) for count in counts(children.apply(place))]
 
-    rows.collect()
-    return counts(rows._jdf.queryExecution().executedPlan())
+def scanned_rows(rows) -> int:
+    """Compute a DataFrame, and tell how many rows it read from Parquet files."""
+    return sum(_measured(rows, "Scan parquet", "numOutputRows"))
 
 
 def part_files(folder: Path) -> set[Path]:
@@ -79,6 +73,20 @@ def stop(*_arguments, **_options):
     raise Stopped
 
 
+def _measured(rows, kind: str, metric: str) -> list[int]:
+    def counts(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return counts(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return counts(node.plan())
+        own = [node.metrics().apply(metric).value()] if node.nodeName().startswith(kind) else []
+        children = node.children()
+        return own + [count for place in range(children.size()) for count in counts(children.apply(place))]
+
+    rows.collect()
+    return counts(rows._jdf.queryExecution().executedPlan())
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-10)
