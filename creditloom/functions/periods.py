@@ -42,3 +42,9 @@ def utc_month(instant: Column) -> Column:
     """The month number of a timestamp's UTC calendar month."""
     day = utc_day(instant)
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def utc_month_start(month: Column) -> Column:
+    """The timestamp at which the month of a month number starts in UTC."""
+    first_day = F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1))
+    return F.timestamp_seconds(F.unix_date(first_day).cast("long") * SECONDS_PER_DAY)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.functions.periods import try_month_number, utc_month_start
 from creditloom.jobs.ingest import screened_originations, write_quarantine
 from creditloom.loans.schema import FULL_ORIGINATION_FILE, FULL_PERFORMANCE_FILE, LOAN, TABLE_SCHEMAS
 from creditloom.operators.splitting import union_all
 from creditloom.session import together
 from creditloom.sources.delimited import read_lines, refusal, refused
-from creditloom.sources.parquet import read_parquet, write_parquet
+from creditloom.sources.parquet import read_parquet, small_table, write_parquet
 from creditloom.sources.scratch import materialize
-from creditloom.sources.storage import below
+from creditloom.sources.storage import below, exists
 
 FOLDERS = (
     "originations.parquet",
@@ -24,14 +27,23 @@ FOLDERS = (
 )
 
 
-def import_book(spark: SparkSession, originations: str, performance: str, output: str) -> DataFrame:
-    """Load both kinds of raw files into a folder of tables. Returns the ``row_count`` of each ``folder`` in it."""
+def import_book(
+    spark: SparkSession, originations: str, performance: str, output: str, received_at: datetime | None = None
+) -> DataFrame:
+    """Load both kinds of raw files into a folder of tables. Returns the ``row_count`` of each ``folder`` in it.
+
+    The same lines always give the same tables; see :func:`archive_performance` for ``received_at``. Raw
+    files hold no new loans and no corrections, so those tables are left as they are, or else made empty.
+    """
     loans, history, bad_loans, conflicts, bad_reports = (below(output, folder) for folder in FOLDERS)
     together(
         spark,
         lambda: archive_originations(read_lines(spark, originations), loans, bad_loans, conflicts),
-        lambda: archive_performance(read_lines(spark, performance), history, bad_reports),
+        lambda: archive_performance(read_lines(spark, performance), history, bad_reports, received_at),
     )
+    for table in ("new_originations", "origination_corrections"):
+        if not exists(spark, location := below(output, f"{table}.parquet")):
+            write_parquet(small_table(spark, [], TABLE_SCHEMAS[table]), location)
     return union_all(
         read_parquet(spark, below(output, folder)).agg(F.lit(folder).alias("folder"), F.count("*").alias("row_count"))
         for folder in FOLDERS
@@ -51,14 +63,22 @@ def archive_originations(lines: DataFrame, output: str, quarantine: str, conflic
     return write_parquet(variants.join(contested, LOAN, "left_anti"), output)
 
 
-def archive_performance(lines: DataFrame, output: str, quarantine: str) -> DataFrame:
-    """Store every monthly line that has a loan number, as received when its file was last changed.
+def archive_performance(
+    lines: DataFrame, output: str, quarantine: str, received_at: datetime | None = None
+) -> DataFrame:
+    """Store every monthly line that has a loan number, as delivered at ``received_at``.
 
-    The history is too large to be kept between the two writes, so its files are read twice.
+    The lines themselves don't say when they came. Without that time, each counts as received when it
+    was due, at the start of the month after its period in UTC, and one without a usable period with the
+    last of those. The history is too large to be kept in between, so its files are read for each step.
     """
     write_quarantine(refused(FULL_PERFORMANCE_FILE.records(lines).select(refusal())), quarantine)
-    reports = FULL_PERFORMANCE_FILE.sound_records(lines).withColumnRenamed("file_modification_time", "received_at")
-    return write_parquet(reports.select(_columns_of("monthly_performance")), output)
+    reports, received = FULL_PERFORMANCE_FILE.sound_records(lines), F.lit(received_at)
+    if received_at is None:
+        month = try_month_number(F.col("reporting_period"))
+        (last_month,) = reports.agg(F.max(month)).first()
+        received = F.coalesce(utc_month_start(F.coalesce(month, F.lit(last_month)) + 1), F.timestamp_seconds(F.lit(0)))
+    return write_parquet(reports.withColumn("received_at", received).select(_columns_of("monthly_performance")), output)
 
 
 def _columns_of(table: str) -> list[str]:

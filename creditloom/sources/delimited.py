@@ -10,12 +10,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.parsing import is_blank, plain_double, strict_long
 
 PARSERS = {"long": (strict_long, "an integer"), "double": (plain_double, "a decimal number")}
+BYTE_ORDER_MARK = "\ufeff"
 REFUSAL_SCHEMA = "file_name string, line string, reason string"
 
 
@@ -109,8 +110,17 @@ def restore_files(lines: DataFrame, location: str) -> str:
     :func:`file_name` reports the parts under the file's original name.
     """
     origin = ["source_quarter", "file_name"]
-    in_order = lines.sortWithinPartitions(*origin, "line_id").select(*origin, "line")
+    is_marked = F.left("line", F.lit(1)).eqNullSafe(BYTE_ORDER_MARK)
+    in_order = lines.where(~is_marked).sortWithinPartitions(*origin, "line_id").select(*origin, "line")
     in_order.write.partitionBy(*origin).text(location)
+
+    # A reader drops the byte order mark that opens a part. Lines that start with one therefore go into parts of their
+    # own, which are given one more to drop.
+    place = [*origin, "stretch"]
+    marked = lines.where(F.col("line").startswith(BYTE_ORDER_MARK)).withColumn("stretch", F.shiftright("line_id", 20))
+    opens_part = F.row_number().over(Window.partitionBy(*place).orderBy("line_id")) == 1
+    guarded = F.concat_ws("", F.when(opens_part, BYTE_ORDER_MARK), "line")
+    marked.select(*place, guarded).write.partitionBy(*place).mode("append").text(location)
     return location
 
 
