@@ -13,18 +13,18 @@ from pyspark.sql import SparkSession
 
 from creditloom.commands import COMMANDS, plan
 from creditloom.jobs.ingest import MalformedInput
-from creditloom.ml.vectors import NotEnoughData
-from creditloom.operators.encoding import TooManyCategories
+from creditloom.ml.vectors import NotConverged, NotEnoughData
 from creditloom.plans.catalog import PLANS, overview
 from creditloom.session import job_session
 
 PREVIEW_ROWS = 20
 LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 # Faults of the input, which get a message instead of a traceback.
-INPUT_ERRORS = (FileExistsError, FileNotFoundError, MalformedInput, NotEnoughData, TooManyCategories)
+INPUT_ERRORS = (FileExistsError, FileNotFoundError, MalformedInput, NotConverged, NotEnoughData)
 
 HELP = {
     "batch_name": "the name under which this delivery's unusable rows are quarantined",
+    "boosted": "fit boosted trees instead of the logistic model",
     "c": "the inverse strength of the logistic model's penalty",
     "components": "fit on this many principal components instead of all inputs",
     "corrections": "a Parquet table of corrections",
@@ -46,6 +46,7 @@ HELP = {
     "performance": "where the raw performance files are",
     "quarantine": "the folder for malformed lines; without it, <output>_quarantine",
     "quarters": "redo just these quarters, such as 2023Q1",
+    "received_at": "when the monthly files came, such as 2024-03-01T09:00Z; without it, each line came when it was due",
     "registry": "the folder of the model registry",
     "report": "the folder for the metrics and the confusion matrices",
     "seed": "the seed of the train and test split",

@@ -6,22 +6,26 @@ argument, and one with a default is an option.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs import archive, ingest, prepare, serving, stores
 from creditloom.jobs.backfill import backfill as backfill_quarters
-from creditloom.jobs.compare import Estimator, Report, compare_models, read_training_set
+from creditloom.jobs.compare import Report, compare_models, read_training_set
 from creditloom.jobs.study import run_study
 from creditloom.loans.features import fit_vocabulary, vocabulary_of
 from creditloom.loans.schema import TABLE_SCHEMAS
+from creditloom.loans.scoring import Estimator
 from creditloom.loans.training import SPLIT
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.logistic import Logistic
 from creditloom.operators.splitting import HashSplit
 from creditloom.plans.catalog import PLANS
 from creditloom.sources.delimited import read_lines, stream_lines
-from creditloom.sources.parquet import read_parquet, write_parquet
+from creditloom.sources.parquet import read_parquet, small_table, write_parquet
 from creditloom.sources.storage import below
+from creditloom.sources.versioned import superseded_below
 from creditloom.streaming.base import stream_table
 from creditloom.streaming.deliveries import DefaultAlerts, DeliveryMonitor, LoanState
 from creditloom.streaming.files import LabelledLoanStream, LabelStream
@@ -45,9 +49,13 @@ def load_performance(spark: SparkSession, files: str, output: str) -> DataFrame:
     return ingest.load_performance(read_lines(spark, files), output)
 
 
-def import_book(spark: SparkSession, originations: str, performance: str, output: str) -> DataFrame:
+def import_book(
+    spark: SparkSession, originations: str, performance: str, output: str, received_at: str | None = None
+) -> DataFrame:
     """Load both kinds of raw files as the folder of tables that the plans read."""
-    return archive.import_book(spark, originations, performance, output)
+    moment = datetime.fromisoformat(received_at) if received_at else None
+    in_zone = moment and moment.replace(tzinfo=moment.tzinfo or UTC)
+    return archive.import_book(spark, originations, performance, output, in_zone)
 
 
 def features(
@@ -110,9 +118,21 @@ def encode(spark: SparkSession, loans: str, vocabulary: str, output: str, create
     return serving.encode_feed(read_parquet(spark, loans), vocabulary, output).groupBy("unseen_values").count()
 
 
-def refresh_model(spark: SparkSession, features: str, labels: str, registry: str) -> DataFrame:
-    """Fit a new version of the logistic model, and activate it if it is the first or the better one."""
-    return serving.ModelRegistry(spark, registry).refresh(read_training_set(spark, features, labels).materialized())
+def refresh_model(
+    spark: SparkSession,
+    features: str,
+    labels: str,
+    registry: str,
+    boosted: bool = False,
+    c: float = Logistic.c,
+    trees: int = BoostedTrees.trees,
+    max_depth: int = BoostedTrees.max_depth,
+    learning_rate: float = BoostedTrees.learning_rate,
+) -> DataFrame:
+    """Fit a new version of the model, and activate it if it is the first or the better one."""
+    estimator = BoostedTrees(trees, max_depth, learning_rate) if boosted else Logistic(c)
+    training = read_training_set(spark, features, labels).materialized()
+    return serving.ModelRegistry(spark, registry).refresh(training, estimator)
 
 
 def score(spark: SparkSession, loans: str, registry: str, output: str) -> DataFrame:
@@ -225,6 +245,12 @@ def stream_scores(
     return ScoreStream(spark, output, serving.ModelRegistry(spark, registry).active()).run(feed, interval)
 
 
+def superseded(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
+    """List the folders of a store or a stream that can be deleted once no reader is at work on them."""
+    folders = small_table(spark, zip(superseded_below(spark, store)), "folder string")
+    return write_parquet(folders, output) if output else folders
+
+
 def plan(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
     """Run a ready-made plan on a folder of loaded tables, and store its result if an output is given."""
     result = PLANS[name](spark, tables)
@@ -263,5 +289,6 @@ COMMANDS = (
     stream_deliveries,
     stream_intake,
     stream_scores,
+    superseded,
     plan,
 )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.jobs.ingest import write_quarantine
+from creditloom.loans.scoring import Estimator
 from creditloom.loans.training import SPLIT, TrainingSet, assemble, set_aside
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.logistic import Logistic
@@ -17,7 +18,6 @@ from creditloom.session import side_by_side
 from creditloom.sources.parquet import read_parquet, small_table, write_parquet
 from creditloom.sources.storage import below
 
-Estimator = Logistic | BoostedTrees
 CANDIDATES: Mapping[str, Estimator] = {"logistic": Logistic(), "boosted_trees": BoostedTrees()}
 
 SCORECARD_SCHEMA = """

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from creditloom.functions.numeric import log_loss
 from creditloom.loans.features import build_features
 from creditloom.loans.schema import LOAN, TERMS
-from creditloom.loans.scoring import Scorer
+from creditloom.loans.scoring import Estimator, Scorer
 from creditloom.loans.training import TrainingSet
+from creditloom.ml.logistic import Logistic
 from creditloom.operators.encoding import Vocabulary
 from creditloom.sources.parquet import small_table, write_parquet
 from creditloom.sources.storage import below
@@ -71,14 +72,14 @@ class ModelRegistry:
         """Every version's metrics, as measured when it was added."""
         return self.measured.scan([self.measured.folder(version) for version in self.models.finished()])
 
-    def refresh(self, training: TrainingSet) -> DataFrame:
+    def refresh(self, training: TrainingSet, estimator: Estimator = Logistic()) -> DataFrame:
         """Fit and store a new version; activate it if it is the first, or beats the active one.
 
         Both are measured by their log loss on the same test rows. Returns that comparison, one row
         per ``model`` (``old``, ``new``), with ``active`` true for the one now in use.
         """
         contenders = {} if self.active_version() is None else {"old": self.active()}
-        contenders["new"] = Scorer.fit(training)
+        contenders["new"] = Scorer.fit(training, estimator)
         results = _measure(contenders, training.test)
 
         version = self.models.next_number()
@@ -106,8 +107,11 @@ class Measurement(NamedTuple):
 def _measure(scorers: Mapping[str, Scorer], test: DataFrame) -> dict[str, Measurement]:
     # An older vocabulary may hold values that no loan has any more; their indicators are all 0.
     absent = {column for scorer in scorers.values() for column in scorer.model.columns} - set(test.columns)
-    losses = [F.avg(log_loss(F.col("label"), scorer.model.probability())) for scorer in scorers.values()]
-    rows, *values = test.withColumns(dict.fromkeys(absent, F.lit(0.0))).agg(F.count("*"), *losses).first()
+    scored = test.withColumns(dict.fromkeys(absent, F.lit(0.0)))
+    for name, scorer in scorers.items():
+        scored = scorer.model.predict(scored).withColumnRenamed("probability", f"{name}_probability")
+    losses = [F.avg(log_loss(F.col("label"), F.col(f"{name}_probability"))) for name in scorers]
+    rows, *values = scored.agg(F.count("*"), *losses).first()
     return {
         name: Measurement(scorer.model.train_rows, scorer.model.train_positives, rows, value)
         for (name, scorer), value in zip(scorers.items(), values)

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs.compare import CANDIDATES, SCORECARD_SCHEMA, Estimator, Report, fit_and_score, read_training_set
+from creditloom.jobs.compare import CANDIDATES, SCORECARD_SCHEMA, Report, fit_and_score, read_training_set
 from creditloom.jobs.prepare import prepare_features, prepare_labels
 from creditloom.jobs.stages import Stage, fingerprint_of
+from creditloom.loans.scoring import Estimator
 from creditloom.session import side_by_side, together
 from creditloom.sources.delimited import read_lines
 from creditloom.sources.parquet import read_folders, write_parquet

@@ -54,21 +54,7 @@ def encode(loans: DataFrame, vocabulary: Vocabulary, carry: Sequence[Column | st
 
     This is a single projection. The log of a balance of zero or less is null.
     """
-    growth = log_compound_growth(F.col("original_interest_rate"), F.col("original_loan_term"))
-    return loans.select(
-        LOAN,
-        scale_between(F.col("credit_score").cast("double"), *SCORE_RANGE).cast("float").alias("credit_score"),
-        flag(F.col("first_time_homebuyer_flag")).alias("first_time_homebuyer_flag"),
-        "number_of_units",
-        "dti",
-        "original_interest_rate",
-        "original_loan_term",
-        flag(F.col("harp_indicator")).alias("harp_indicator"),
-        *vocabulary.indicators(),
-        growth.alias("log_rate_prod_term"),
-        F.log("original_upb").alias("original_upb"),
-        *carry,
-    )
+    return _feature_rows(loans, vocabulary.indicators(), carry)
 
 
 def build_features(
@@ -80,6 +66,13 @@ def build_features(
     return encode(loans.where(is_valid()), vocabulary, carry)
 
 
+def features_with_digits(loans: DataFrame) -> DataFrame:
+    """The same as :func:`with_digits` of :func:`build_features`, with no column per category value in between."""
+    vocabulary = fit_vocabulary(loans)
+    digits = [vocabulary.encoded_as_digits(field).alias(name) for field, name in DIGIT_COLUMNS.items()]
+    return _feature_rows(loans.where(is_valid()), digits)
+
+
 def with_digits(features: DataFrame) -> DataFrame:
     """Show each field's indicators as one text such as ``010``, which gives any feature table the same columns."""
     vocabulary = vocabulary_of(features)
@@ -87,3 +80,21 @@ def with_digits(features: DataFrame) -> DataFrame:
     others = [column.name for column in features.schema if not is_indicator(column)]
     at = others.index("log_rate_prod_term")
     return features.select(*others[:at], *digits, *others[at:])
+
+
+def _feature_rows(loans: DataFrame, categories: Sequence[Column], carry: Sequence[Column | str] = ()) -> DataFrame:
+    growth = log_compound_growth(F.col("original_interest_rate"), F.col("original_loan_term"))
+    return loans.select(
+        LOAN,
+        scale_between(F.col("credit_score").cast("double"), *SCORE_RANGE).cast("float").alias("credit_score"),
+        flag(F.col("first_time_homebuyer_flag")).alias("first_time_homebuyer_flag"),
+        "number_of_units",
+        "dti",
+        "original_interest_rate",
+        "original_loan_term",
+        flag(F.col("harp_indicator")).alias("harp_indicator"),
+        *categories,
+        growth.alias("log_rate_prod_term"),
+        F.log("original_upb").alias("original_upb"),
+        *carry,
+    )

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, fields
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditloom.loans.features import encode, is_valid
 from creditloom.loans.schema import LOAN
 from creditloom.loans.training import TrainingSet, has_all, model_inputs
-from creditloom.ml.logistic import DEFAULT_C, Logistic, LogisticModel
+from creditloom.ml.boosting import BoostedModel, BoostedTrees
+from creditloom.ml.logistic import Logistic, LogisticModel
 from creditloom.operators.encoding import Vocabulary
-from creditloom.operators.metrics import predicted_class
 from creditloom.sources.parquet import small_table, write_parquet
 from creditloom.sources.storage import finished_at
 
+Estimator = Logistic | BoostedTrees
+
 SCORED = "scored"
 STORED_SCHEMA = """
     vocabulary array<struct<field string, categories array<string>>>,
     columns array<string>, coefficients array<double>, intercept double,
-    train_means array<double>, train_rows long, train_positives long
+    train_means array<double>, train_rows long, train_positives long, ensemble string
 """
 
 
@@ -30,16 +35,23 @@ class Scorer:
     """Everything needed to go from a loan's terms to its chance of default."""
 
     vocabulary: Vocabulary
-    model: LogisticModel
+    model: LogisticModel | BoostedModel
 
     @classmethod
-    def fit(cls, training: TrainingSet, c: float = DEFAULT_C) -> Scorer:
-        """Fit the logistic model on the train rows."""
-        return cls(training.vocabulary, Logistic(c).fit(training.train, training.columns))
+    def fit(cls, training: TrainingSet, estimator: Estimator = Logistic()) -> Scorer:
+        """Fit a model on the train rows."""
+        return cls(training.vocabulary, estimator.fit(training.train, training.columns))
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Store vocabulary and model as one Parquet row, so that they can never be out of step."""
-        row = (list(self.vocabulary.categories.items()), *astuple(self.model))
+        """Store vocabulary and model as one Parquet row, so that they can never be out of step.
+
+        Trees go first, into a new folder ``<location>_trees-<id>`` that the row then names.
+        """
+        parts = {**vars(self.model), "vocabulary": list(self.vocabulary.categories.items())}
+        if isinstance(self.model, BoostedModel):
+            parts["ensemble"] = f"_trees-{uuid.uuid4().hex}"
+            self.model.ensemble.write().save(location.rstrip("/") + parts["ensemble"])
+        row = [parts.get(name) for name in StructType.fromDDL(STORED_SCHEMA).names]
         write_parquet(small_table(spark, [row], STORED_SCHEMA), location)
 
     @classmethod
@@ -47,18 +59,23 @@ class Scorer:
         """Read what :meth:`save` stored."""
         if finished_at(spark, location) is None:
             raise FileNotFoundError(f"no complete model is stored at {location}")
-        fields, *numbers = spark.read.schema(STORED_SCHEMA).parquet(location).first()
-        vocabulary = Vocabulary({field: tuple(categories) for field, categories in fields})
-        return cls(vocabulary, LogisticModel(*(tuple(part) if isinstance(part, list) else part for part in numbers)))
+        row = spark.read.schema(STORED_SCHEMA).parquet(location).first()
+        parts = {name: tuple(part) if isinstance(part, list) else part for name, part in row.asDict().items()}
+        kind = BoostedModel if row.ensemble else LogisticModel
+        if row.ensemble:
+            parts["ensemble"] = GBTClassificationModel.load(location.rstrip("/") + row.ensemble)
+        vocabulary = Vocabulary({field: tuple(categories) for field, categories in row.vocabulary})
+        return cls(vocabulary, kind(*(parts[field.name] for field in fields(kind))))
 
     def score(self, loans: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Every loan's ``status``, and the ``probability`` and ``prediction`` of those that are ``scored``.
 
         The others are ``invalid`` or have a ``null_input``. This is a projection, so it works on streams.
         """
-        probability = F.when(F.col("status") == SCORED, self.model.probability()).alias("probability")
-        scored = self._inputs(loans, carry).select(LOAN, *carry, "status", probability)
-        return scored.withColumn("prediction", predicted_class(F.col("probability")))
+        # Trees cannot read a null, so those loans are scored on zeros and their scores then hidden.
+        scored = self.model.predict(self._inputs(loans, carry).fillna(0.0, list(self.model.columns)))
+        shown = [F.when(F.col("status") == SCORED, F.col(name)).alias(name) for name in ("probability", "prediction")]
+        return scored.select(LOAN, *carry, "status", *shown)
 
     def reasons(self, loans: DataFrame, count: int = 3) -> DataFrame:
         """For each loan that can be scored, the ``count`` inputs that raise its log odds most.
@@ -66,6 +83,8 @@ class Scorer:
         An input's contribution is its coefficient times its deviation from the train mean. Ties go
         to the name that comes first. The inputs are ranked inside the row, so nothing is shuffled.
         """
+        if not isinstance(self.model, LogisticModel):
+            raise TypeError("reasons need a logistic model; creditloom.ml.explain explains the scores of trees")
         names = model_inputs(encode(loans, self.vocabulary))
         terms = zip(self.model.columns, self.model.coefficients, self.model.train_means)
         entries = [

@@ -37,6 +37,12 @@ class TrainingSet:
     def columns(self) -> list[str]:
         return list(self.inputs)
 
+    @property
+    def numbers(self) -> list[str]:
+        """The input columns that are not indicators."""
+        indicators = set(self.vocabulary.columns())
+        return [column for column in self.inputs if column not in indicators]
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col("split") == TRAIN)
@@ -57,9 +63,8 @@ class TrainingSet:
 
     def with_digits(self) -> DataFrame:
         """The loans with their label and their numbers, and all indicators as the one text ``indicators``."""
-        numbers = [column for column in self.columns if column not in self.vocabulary.columns()]
         digits = self.vocabulary.digits(*self.vocabulary.categories)
-        return self.rows.select(LOAN, "label", *numbers, digits.alias("indicators"))
+        return self.rows.select(LOAN, "label", *self.numbers, digits.alias("indicators"))
 
     def by_input(self, *keep: str) -> DataFrame:
         """One row per loan and input, with ``input_name`` and ``value`` after the ``keep`` columns."""
@@ -84,7 +89,7 @@ def model_inputs(features: DataFrame, carry: Sequence[str] = ()) -> dict[str, st
 
 def has_all(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return F.least(F.lit(True), *(F.col(column).isNotNull() for column in columns))
+    return F.least(F.lit(True), *(F.col(column).isNotNull() for column in columns)) if columns else F.lit(True)
 
 
 def assemble(
@@ -96,7 +101,7 @@ def assemble(
     grow with the book, so the join has no broadcast hint; Spark splits its skewed partitions.
     """
     inputs = model_inputs(features, carry)
-    joined = features.where(has_all(list(inputs))).join(labels, LOAN)
+    joined = features.where(_is_complete(features, carry)).join(labels, LOAN)
     side = split.side(F.col(LOAN)).alias("split")
     rows = joined.select(LOAN, "label", side, *(F.col(column).cast("double") for column in inputs), *carry)
     return TrainingSet(rows, inputs, vocabulary_of(features))
@@ -104,7 +109,7 @@ def assemble(
 
 def set_aside(features: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled feature rows that :func:`assemble` leaves out because a model input is null."""
-    return features.where(~has_all(list(model_inputs(features)))).join(labels, LOAN)
+    return features.where(~_is_complete(features)).join(labels, LOAN)
 
 
 def from_originations(
@@ -124,3 +129,9 @@ def credit_scores(originations: DataFrame, labels: DataFrame) -> DataFrame:
     # Indicators are never null, so they don't decide which loans are used and need not be built.
     training = from_originations(originations, labels, {"score": "credit_score"}, Vocabulary({}))
     return training.rows.select(LOAN, "label", "split", "score")
+
+
+def _is_complete(features: DataFrame, carry: Sequence[str] = ()) -> Column:
+    """Whether a feature row has all its model inputs. Indicators are never null."""
+    inputs = model_inputs(features, carry)
+    return has_all([column.name for column in features.schema if column.name in inputs and not is_indicator(column)])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,22 +21,25 @@ TREES_PER_CHECKPOINT = 10
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted ensemble and the columns that it reads."""
+    """A fitted ensemble, the columns that it reads, and how many rows it has learnt from."""
 
     columns: tuple[str, ...]
     ensemble: GBTClassificationModel
+    train_rows: int
+    train_positives: int
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the inputs as the vector column that the ensemble reads."""
         return rows.withColumn(VECTOR, as_vector(self.columns))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``probability`` and ``prediction``."""
-        return self.predict_vectors(self.with_vector(rows))
+    def predict(self, rows: DataFrame, leaves: str = "") -> DataFrame:
+        """Add each row's ``probability`` and ``prediction``, and if named, the vector of the ``leaves`` it ends in."""
+        return self.predict_vectors(self.with_vector(rows), leaves)
 
-    def predict_vectors(self, rows: DataFrame) -> DataFrame:
+    def predict_vectors(self, rows: DataFrame, leaves: str = "") -> DataFrame:
         """Like :meth:`predict`, for rows that hold their inputs as the vector column ``VECTOR``."""
-        scored = self.ensemble.transform(rows).withColumn("probability", vector_to_array(F.col("_chances"))[1])
+        routed = self.ensemble.transform(rows, {self.ensemble.leafCol: leaves})
+        scored = routed.withColumn("probability", vector_to_array(F.col("_chances"))[1])
         return scored.withColumn("prediction", predicted_class(F.col("probability"))).drop(VECTOR, "_chances")
 
     def log_loss_by_size(self, rows: DataFrame) -> list[float]:
@@ -51,19 +53,20 @@ class BoostedTrees:
     """The settings of an ensemble. Each input is cut into at most ``bins`` candidate thresholds.
 
     MLlib does not shrink the values of small leaves, so ``min_leaf_rows`` keeps single defaults from
-    being memorised. A small training set gets by with the square root of its rows.
+    being memorised.
     """
 
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
     bins: int = 256
-    min_leaf_rows: int = 100
+    min_leaf_rows: int = 50
     seed: int = 42
 
     def fit(self, rows: DataFrame, columns: Sequence[str]) -> BoostedModel:
         """Grow the ensemble on rows with a 0/1 ``label`` and non-null double ``columns``."""
-        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        count, positives = rows.agg(F.count("*"), F.sum("label")).first()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         if count == 0:
             raise NotEnoughData("boosted trees need train rows")
         estimator = GBTClassifier(
@@ -72,7 +75,7 @@ class BoostedTrees:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             maxBins=self.bins,
-            minInstancesPerNode=min(self.min_leaf_rows, math.isqrt(count)),
+            minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
             checkpointInterval=TREES_PER_CHECKPOINT,
         )
@@ -82,4 +85,4 @@ class BoostedTrees:
         # rows could come back in another order; from a checkpoint they cannot.
         ensemble = estimator.fit(checkpointed(in_order))
         ensemble.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-        return BoostedModel(tuple(columns), ensemble)
+        return BoostedModel(tuple(columns), ensemble, count, positives)

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import squared_distance
-from creditloom.ml.vectors import Summary, as_vector, task_count
+from creditloom.ml.vectors import Summary, as_vector, require_convergence, task_count
 from creditloom.session import side_by_side
 from creditloom.sources.scratch import cached
 
 # The points are spread as if there were this many cores, whatever the cluster has.
 ASSUMED_CORES = 16
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1_000
 # The search ends when no centre moves further than this many standard deviations.
 TOLERANCE = 0.01
 
@@ -56,6 +56,7 @@ def _search(points: DataFrame, axes: Sequence[str], segments: int, starts: int)
     def run(seed: int) -> tuple[float, list[Point]]:
         search = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         model = search.fit(vectors)
+        require_convergence("k-means", model.summary.numIter, MAX_ITERATIONS)
         return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
     return sorted(min(side_by_side(points.sparkSession, run, range(starts)))[1])

@@ -8,24 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import row_copies, sigmoid, weighted_sum
-from creditloom.ml.pca import PrincipalComponents, coordinate_columns
-from creditloom.ml.vectors import NotEnoughData, Summary, as_vector
+from creditloom.ml.vectors import NotEnoughData, Summary, as_vector, require_convergence, with_sparse_vector
 from creditloom.operators.metrics import predicted_class
 
 DEFAULT_C = 10.0
-MAX_ITERATIONS = 500
+MAX_ITERATIONS = 2_000
 TOLERANCE = 1e-7
-# An axis with a smaller share of the variance is rounding noise from collinear inputs.
-NOISE_SHARE = 1e-13
-# Beyond this total variance, real axes would be as faint as that noise.
-MAX_ROTATED_VARIANCE = 1e7
+# Inputs that are 0 in all but this share of the rows are left sparse. So there are at most a hundred times as many
+# other inputs as a row has values that are not 0, however many category values there are.
+RARE_SHARE = 0.01
+# A mix of standardised inputs with less variance than this is constant but for rounding.
+NOISE_VARIANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -63,28 +65,29 @@ class LogisticProblem:
     """Labelled rows made ready for one or several fits.
 
     Correlated inputs make the optimiser zigzag, and each of its steps is a pass over the data. The
-    inputs are therefore rotated onto their principal axes. A rotation changes neither the loss nor
-    the penalty, so the minimum is the same, but it is reached in about a quarter of the passes.
-    Inputs that are ``uncorrelated`` already are spared the rotation.
+    common inputs are therefore rotated onto their principal axes. A rotation changes neither the loss
+    nor the penalty, so the minimum is the same, but it is reached in about a quarter of the passes.
+    Rare inputs hardly correlate, and stay as they are so that their zeros need not be stored.
 
     Equal rows may be given once, with their number in the column named by ``copies``.
     """
 
-    def __init__(
-        self, rows: DataFrame, columns: Sequence[str], uncorrelated: bool = False, copies: str | None = None
-    ) -> None:
+    def __init__(self, rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> None:
         with_label = Summary.of(rows, [*columns, "label"], copies)
         self.summary = with_label.only(columns)
         self.positives = round(with_label.mean[-1] * with_label.count)
         if self.positives in (0, with_label.count):
             raise NotEnoughData("logistic regression needs train rows of both labels")
-        self.axes, coordinates = np.eye(len(columns)), self.summary.centred()
-        if not uncorrelated and 0 < self.summary.variance.sum() < MAX_ROTATED_VARIANCE:
-            rotation = PrincipalComponents.fit_summarized(rows, self.summary, len(columns))
-            rank = int(np.sum(rotation.variance_shares > NOISE_SHARE))
-            self.axes, coordinates = rotation.loadings[:, :rank], coordinate_columns(rank)
-            rows = rotation.project(rows)
-        self.rows = rows.select("label", as_vector(coordinates).alias("features"), row_copies(copies).alias("copies"))
+        self.is_common = (self.summary.density > RARE_SHARE) & (self.summary.variance > 0)
+        self.common = self.summary.only(list(compress(columns, self.is_common)))
+        self.axes = _principal_axes(rows, self.common)
+        coordinates = {
+            f"_axis{number}": weighted_sum(self.common.columns, axis, -axis @ self.common.mean)
+            for number, axis in enumerate(self.axes.T)
+        }
+        inputs = [*coordinates, *compress(columns, ~self.is_common)]
+        vectors = with_sparse_vector(rows.withColumns(coordinates), inputs, "_inputs")
+        self.rows = vectors.select("label", F.col("_inputs").alias("features"), row_copies(copies).alias("copies"))
 
     def fit(self, c: float = DEFAULT_C, balanced: bool = False) -> LogisticModel:
         """Minimise the objective. ``balanced`` weights the rows so that both labels count equally."""
@@ -99,11 +102,14 @@ class LogisticProblem:
         )
         class_weight = count / 2 / class_size if balanced else F.lit(1.0)
         fitted = estimator.fit(self.rows.withColumn("weight", F.col("copies") * class_weight))
-        coefficients = self.axes @ fitted.coefficients.toArray()
+        require_convergence("logistic regression", fitted.summary.totalIterations, MAX_ITERATIONS)
+        along_axes, of_rare_inputs = np.split(fitted.coefficients.toArray(), [self.axes.shape[1]])
+        coefficients = np.empty(len(self.is_common))
+        coefficients[self.is_common], coefficients[~self.is_common] = self.axes @ along_axes, of_rare_inputs
         return LogisticModel(
             columns=self.summary.columns,
             coefficients=tuple(coefficients.tolist()),
-            intercept=float(fitted.intercept - coefficients @ self.summary.mean),
+            intercept=float(fitted.intercept - coefficients[self.is_common] @ self.common.mean),
             train_means=tuple(self.summary.mean.tolist()),
             train_rows=count,
             train_positives=self.positives,
@@ -119,3 +125,18 @@ class Logistic:
     def fit(self, rows: DataFrame, columns: Sequence[str]) -> LogisticModel:
         """Fit on rows with a 0/1 ``label`` and non-null double ``columns``."""
         return LogisticProblem(rows, columns).fit(self.c)
+
+
+def _principal_axes(rows: DataFrame, inputs: Summary) -> np.ndarray:
+    """Orthonormal, uncorrelated axes, one per column, that span all directions in which the inputs vary.
+
+    Along any other direction the loss is flat, so the best coefficient is 0. Those directions are read off the
+    correlations, where the scale of one input cannot drown another.
+    """
+    if not inputs.columns:
+        return np.zeros((0, 0))
+    vectors = rows.select(as_vector(inputs.standardized()).alias("values"))
+    variances, mixes = np.linalg.eigh(np.nan_to_num(Correlation.corr(vectors, "values").first()[0].toArray()))
+    varies = variances > NOISE_VARIANCE
+    covariance_root = np.sqrt(inputs.variance)[:, None] * mixes[:, varies] * np.sqrt(variances[varies])
+    return np.linalg.svd(covariance_root, full_matrices=False).U

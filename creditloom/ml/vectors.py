@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,21 @@ class NotEnoughData(ValueError):
     """The rows are too few, or too uniform, for the model to be defined."""
 
 
+class NotConverged(RuntimeError):
+    """A fit used up its iterations, so what it has found may be far from the best."""
+
+
+def require_convergence(what: str, iterations: int, limit: int) -> None:
+    """Refuse the result of a fit that stopped only because it had reached its limit."""
+    if iterations >= limit:
+        raise NotConverged(f"{what} did not converge in {limit} iterations")
+
+
+def with_sparse_vector(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add the non-null numeric columns as one vector, which stores no zeros if that makes it smaller."""
+    return VectorAssembler(inputCols=list(columns), outputCol=name).transform(rows)
+
+
 def as_vector(columns: Sequence[Column | str]) -> Column:
     """The numeric columns as one dense vector."""
     return array_to_vector(F.array(*columns))
@@ -37,30 +53,32 @@ def task_count(rows: int, cores: int) -> int:
 
 @dataclass(frozen=True, eq=False)
 class Summary:
-    """The row count, and each column's mean and sample variance."""
+    """The row count, and each column's mean, sample variance and share of stored rows in which it is not 0."""
 
     columns: tuple[str, ...]
     count: int
     mean: np.ndarray
     variance: np.ndarray
+    density: np.ndarray
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> Summary:
         """Summarise non-null columns in one pass. The column ``copies``, if named, weights the rows."""
         weight = row_copies(copies)
-        moments = Summarizer.metrics("mean", "variance").summary(as_vector(columns), weight.cast("double"))
+        metrics = Summarizer.metrics("mean", "variance", "numNonZeros", "count")
+        moments = metrics.summary(as_vector(columns), weight.cast("double"))
         # Grouping by a constant gives no row for no input, where a global aggregate would fail.
         summary = rows.groupBy(F.lit("all")).agg(F.sum(weight).alias("count"), moments.alias("moments"))
         found = summary.select("count", "moments.*").collect()
         if not found:
-            return cls(tuple(columns), 0, np.zeros(len(columns)), np.zeros(len(columns)))
-        count, mean, variance = found[0]
-        return cls(tuple(columns), count, mean.toArray(), variance.toArray())
+            return cls(tuple(columns), 0, *np.zeros((3, len(columns))))
+        count, mean, variance, non_zeros, stored_rows = found[0]
+        return cls(tuple(columns), count, mean.toArray(), variance.toArray(), non_zeros.toArray() / stored_rows)
 
     def only(self, columns: Sequence[str]) -> Summary:
         """The summary of some of the columns."""
         places = [self.columns.index(column) for column in columns]
-        return Summary(tuple(columns), self.count, self.mean[places], self.variance[places])
+        return Summary(tuple(columns), self.count, self.mean[places], self.variance[places], self.density[places])
 
     def centred(self) -> list[Column]:
         """The columns less their means."""

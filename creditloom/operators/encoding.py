@@ -7,6 +7,7 @@ feature table needs named columns that stay the same when later data is encoded.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,15 +18,9 @@ from pyspark.sql.types import StructField, StructType
 
 from creditloom.sources.parquet import small_table, write_parquet
 
-# Every value becomes a column, so a vocabulary has to fit into a table's schema.
-MAX_INDICATORS = 4096
 STORED_SCHEMA = "field string, categories array<string>, position int"
 
 
-class TooManyCategories(ValueError):
-    """The fields have more distinct values than a table can have indicator columns."""
-
-
 def category_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The ``count`` of rows per ``field`` and non-null ``category``, for all fields in one pass."""
     values = rows.unpivot([], list(fields), "field", "category")
@@ -62,12 +57,9 @@ class Vocabulary:
     categories: Mapping[str, tuple[str, ...]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, fields: Sequence[str], max_indicators: int = MAX_INDICATORS) -> Vocabulary:
-        """Find all non-null values. None is ever left out: too many of them are an error."""
-        found = category_counts(rows, fields).drop("count").limit(max_indicators + 1).collect()
-        if len(found) > max_indicators:
-            raise TooManyCategories(f"{', '.join(fields)} hold more than {max_indicators} distinct values")
-        return cls._of_pairs(fields, found)
+    def fit(cls, rows: DataFrame, fields: Sequence[str]) -> Vocabulary:
+        """Find all non-null values, however many. They take about as much room as the schema of one encoded row."""
+        return cls._of_pairs(fields, category_counts(rows, fields).drop("count").collect())
 
     @classmethod
     def of_schema(cls, schema: StructType, fields: Sequence[str]) -> Vocabulary:
@@ -106,10 +98,17 @@ class Vocabulary:
             for value in values
         ]
 
+    def encoded_as_digits(self, field: str) -> Column:
+        """What :meth:`digits` would show for a field that is not yet encoded. This needs no column per value."""
+        values = self.categories[field]
+        ordinal = F.array_position(F.from_json(F.lit(json.dumps(values)), "array<string>"), F.col(field))
+        zeros = F.lit("0" * len(values))
+        return F.when(ordinal > 0, F.overlay(zeros, F.lit("1"), ordinal.cast("int"))).otherwise(zeros)
+
     def digits(self, *fields: str) -> Column:
         """The indicator columns of encoded fields, written together as text such as ``010``."""
         names = [indicator_column(field, value) for field in fields for value in self.categories[field]]
-        return F.concat_ws("", *(F.when(F.col(name) == 1, "1").otherwise("0") for name in names))
+        return F.array_join(F.array(*names).cast("array<int>").cast("array<string>"), "")
 
     def unseen_count(self) -> Column:
         """How many of a row's non-null values the vocabulary lacks."""

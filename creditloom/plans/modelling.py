@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.jobs.compare import Estimator, Report, compare_models, read_training_set
+from creditloom.jobs.compare import Report, compare_models, read_training_set
 from creditloom.jobs.study import run_study
 from creditloom.loans.features import CATEGORY_FIELDS
 from creditloom.loans.schema import LOAN
+from creditloom.loans.scoring import Estimator
 from creditloom.loans.training import SPLIT
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.logistic import Logistic

@@ -10,7 +10,7 @@ from creditloom.jobs.archive import import_book
 from creditloom.jobs.backfill import backfill
 from creditloom.jobs.compare import read_training_set
 from creditloom.jobs.serving import encode_feed
-from creditloom.loans.features import build_features, fit_vocabulary, with_digits
+from creditloom.loans.features import features_with_digits, fit_vocabulary, with_digits
 from creditloom.loans.schema import LOAN
 from creditloom.operators.labelling import EverRule, ever_labels
 from creditloom.plans.book import Book
@@ -52,7 +52,7 @@ def performance_file_load(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def book_import(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw files loaded as the two tables that the reports read.
+    """Raw files loaded as the two tables that the portfolio reports read.
 
     One row per folder written, with its row count. Unreadable lines and loans with conflicting lines
     are quarantined.
@@ -94,7 +94,7 @@ def loan_features(spark: SparkSession, tables: str) -> DataFrame:
     The score is scaled to 0 to 1, the balance becomes its log, and each category's indicators are shown
     as digits.
     """
-    return with_digits(build_features(Book(spark, tables).originations))
+    return features_with_digits(Book(spark, tables).originations)
 
 
 def category_vocabulary(spark: SparkSession, tables: str) -> DataFrame:

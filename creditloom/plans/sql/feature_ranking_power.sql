@@ -1,5 +1,5 @@
 -- Each model input's AUC, from the defaults' mid-ranks, and its Kolmogorov-Smirnov distance.
--- uses: input_values
+-- uses: input_values, input_names
 SELECT input_name,
     (sum(mid_rank * label) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS auc,
     max(abs(default_share - other_share)) AS ks
@@ -10,4 +10,5 @@ FROM (
     FROM input_values
     WINDOW whole AS (PARTITION BY input_name), rising AS (PARTITION BY input_name ORDER BY value)
 )
+RIGHT JOIN (SELECT unnest(names) AS input_name FROM input_names) USING (input_name)
 GROUP BY input_name

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-import numpy as np
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import band, ratio, ratio_or_zero
 from creditloom.loans.features import CATEGORY_FIELDS, is_valid
 from creditloom.loans.training import TrainingSet
-from creditloom.ml.vectors import Summary, as_vector
+from creditloom.ml.vectors import Summary
 from creditloom.operators.encoding import category_counts
 from creditloom.operators.metrics import ranking_power
 from creditloom.operators.ordering import Ordered, exact_quantiles
@@ -58,22 +54,43 @@ def input_summary(training: TrainingSet) -> DataFrame:
 
 
 def input_ranking_power(training: TrainingSet) -> DataFrame:
-    """How well each input alone separates the labels: its exact AUC and Kolmogorov-Smirnov distance."""
-    return ranking_power(training.by_input("label"), ["input_name"], "value")
+    """How well each input alone separates the labels: its exact AUC and Kolmogorov-Smirnov distance.
+
+    Every input has a row. Both figures are null unless there are loans of both labels.
+    """
+    names = small_table(training.rows.sparkSession, zip(training.inputs.values()), "input_name string")
+    return names.join(ranking_power(training.by_input("label"), ["input_name"], "value"), "input_name", "left")
 
 
 def input_correlations(training: TrainingSet) -> DataFrame:
-    """The Pearson correlation of every pair among the inputs and the label; null if either is constant."""
+    """The Pearson correlation of every pair among the inputs and the label; null if either is constant.
+
+    A loan adds only to the pairs in which neither of its values is 0, so more category values cost it no more
+    products. Numbers are centred first, which keeps the sums accurate; indicators are not, which keeps their zeros.
+    """
+    summary, numbers = Summary.of(training.rows, [*training.columns, "label"]), training.numbers
+    shifted = training.rows.withColumns(dict(zip(numbers, summary.only(numbers).centred())))
+    entries = F.transform(F.array(*summary.columns), lambda value, at: F.struct(at.alias("at"), value.alias("value")))
+    loans = shifted.select(F.filter(entries, lambda entry: entry["value"] != 0).alias("entries"))
+    both = loans.withColumn("one", F.explode("entries")).withColumn("other", F.explode("entries"))
+    pairs = both.select("one.at", "other.at", F.col("one.value") * F.col("other.value")).toDF("a", "b", "product")
+    products = pairs.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum("product").alias("products"))
+
     names = [*training.inputs.values(), "label"]
-    summary = Summary.of(training.rows, [*training.columns, "label"])
-    matrix = np.full((len(names), len(names)), np.nan)
-    if summary.count > 1:
-        # Standardising turns a constant into exact zeros, for which MLlib answers NaN.
-        vectors = training.rows.select(as_vector(summary.standardized()).alias("values"))
-        matrix = Correlation.corr(vectors, "values").first()[0].toArray().clip(-1, 1)
-    pairs = combinations(sorted(range(len(names)), key=names.__getitem__), 2)
-    rows = [(names[a], names[b], None if np.isnan(matrix[a, b]) else matrix[a, b], summary.count) for a, b in pairs]
-    return small_table(training.rows.sparkSession, rows, "name_a string, name_b string, correlation double, loans long")
+    means = [0.0 if column in numbers else mean for column, mean in zip(summary.columns, summary.mean)]
+    facts = zip(range(len(names)), names, means, summary.variance)
+    inputs = small_table(training.rows.sparkSession, facts, "at int, name string, mean double, variance double")
+    ones, others = (inputs.toDF(side, f"name_{side}", f"mean_{side}", f"variance_{side}") for side in "ab")
+    earlier = F.explode(F.sequence(F.lit(0), F.col("b") - 1))
+    all_pairs = others.where(F.col("b") > 0).repartition("b").withColumn("a", earlier).join(ones, "a")
+    scatter = F.coalesce("products", F.lit(0.0)) - summary.count * F.col("mean_a") * F.col("mean_b")
+    correlation = ratio(scatter, (summary.count - 1) * F.sqrt("variance_a") * F.sqrt("variance_b"))
+    return all_pairs.join(products, ["a", "b"], "left").select(
+        F.least("name_a", "name_b").alias("name_a"),
+        F.greatest("name_a", "name_b").alias("name_b"),
+        F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
+        F.lit(summary.count).cast("long").alias("loans"),
+    )
 
 
 def information_value(loans: DataFrame) -> DataFrame:

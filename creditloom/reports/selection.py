@@ -106,7 +106,7 @@ def sweep_components(training: TrainingSet, sizes: Sequence[int] = (2, 5, 8)) ->
     def score(variant: tuple[str, int]) -> DataFrame:
         scaling, size = variant
         pca = reductions[scaling]
-        model = LogisticProblem(pca.project(training.train), coordinate_columns(size), uncorrelated=True).fit()
+        model = LogisticProblem(pca.project(training.train), coordinate_columns(size)).fit()
         return pca.project(training.test).select(
             F.lit(scaling).alias("scaling"),
             F.lit(size).alias("components"),

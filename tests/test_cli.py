@@ -76,9 +76,13 @@ def test_from_raw_files_to_scores(run, raw, stored, tmp_path):
     assert column(cards, "model") == ["boosted_trees", "logistic"]
     assert 45 < int(cards[0]["test_rows"]) < 75
 
-    assert column(run("refresh-model", features, labels, registry), "active") == ["true"]
     scores = {"risky": 500, "safe": 800}
     feed = stored("new_originations", *(loan(n, credit_score=s, received_at=at(2024, 10)) for n, s in scores.items()))
+    # So few loans allow the trees no split, and the logistic model then replaces them.
+    assert column(run("refresh-model", features, labels, registry, "--boosted", "--trees", 2), "active") == ["true"]
+    assert column(run("stream-scores", feed, registry, tmp_path / "by-trees"), "prediction") == ["0", "0"]
+    contest = run("refresh-model", features, labels, registry)
+    assert {row["model"]: row["active"] for row in contest} == {"old": "false", "new": "true"}
     for command in ("score", "stream-scores"):
         rows = run(command, feed, registry, tmp_path / command)
         assert {row["loan_sequence_number"]: row["prediction"] for row in rows} == {"risky": "1", "safe": "0"}
@@ -100,6 +104,9 @@ def test_merging_into_stores(run, stored, tmp_path):
     delivery = stored("monthly_performance", report("a", "202101", "3"))
     assert run("merge-labels", delivery, tmp_path / "labels") == [{"change": "inserted", "count": "1"}]
     assert column(run("merge-months", delivery, tmp_path / "months", "january"), "state") == ["late_3"]
+    assert run("superseded", tmp_path / "months") == []
+    run("merge-months", delivery, tmp_path / "months", "again")
+    assert run("superseded", tmp_path / "months") == [{"folder": f"file:{tmp_path}/months/months/000000/part=202101"}]
 
     start = ("--create-from", stored("originations", loan("a")))
     corrections = stored("origination_corrections", correction(1, "a", at(2023, 4), dti=7))

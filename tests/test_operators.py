@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from creditloom.loans.labels import DEFAULT_RULE
-from creditloom.operators.encoding import TooManyCategories, Vocabulary, display_name
+from creditloom.operators.encoding import Vocabulary, display_name
 from creditloom.operators.labelling import ever_labels, value_sets
 from creditloom.operators.metrics import CELLS, compare_auc, confusion_rows, ranking_power, scorecards
 from creditloom.operators.ordering import SLICE, Ordered, exact_quantiles, greatest_row, top_rows
@@ -71,11 +71,12 @@ def test_unseen_values_are_counted_but_nulls_are_not(spark):
     assert [count for (count,) in rows.select(unseen).collect()] == [0, 1, 0, 2]
 
 
-def test_too_many_categories_are_an_error_and_not_cut_off(spark):
-    rows = spark.range(11).select(F.col("id").cast("string"))
-    assert len(Vocabulary.fit(rows, ["id"], max_indicators=11).columns()) == 11
-    with pytest.raises(TooManyCategories):
-        Vocabulary.fit(rows, ["id"], max_indicators=10)
+def test_digits_need_no_indicator_columns(spark):
+    vocabulary = Vocabulary({"kind": ("", 'a"\\', "\U0001f3e0"), "unused": ()})
+    values = [*vocabulary.categories["kind"], "new", None]
+    rows = small_table(spark, zip(values, values), "kind string, unused string")
+    digits = rows.select(vocabulary.encoded_as_digits("kind"), vocabulary.encoded_as_digits("unused")).collect()
+    assert digits == [(own, "") for own in ("100", "010", "001", "000", "000")]
 
 
 def test_the_split_depends_only_on_key_and_seed(spark):

@@ -12,7 +12,7 @@ from creditloom.jobs.ingest import MalformedInput
 from creditloom.jobs.prepare import store_rejected
 from creditloom.jobs.serving import encode_feed
 from creditloom.loans.features import build_features, fit_vocabulary
-from creditloom.loans.schema import LOAN
+from creditloom.loans.schema import LOAN, TABLE_SCHEMAS
 from creditloom.plans.book import Book
 from creditloom.sources.delimited import file_name, read_lines, restore_files, source_quarter
 from creditloom.sources.parquet import read_parquet, small_table
@@ -119,6 +119,14 @@ def test_archived_lines_come_back_from_their_files_unchanged(spark, awkward_book
     assert tuples(restored.select(source_quarter(), file_name(), "line")) == expected
 
 
+def test_a_byte_order_mark_stays_with_its_line_wherever_that_comes(spark, tmp_path):
+    files = {"first.txt": ["\ufeffa", "b", "\ufeff\ufeffc", "\ufeff"], "second.txt": ["b", "\ufeffa"]}
+    rows = [(place, "2023Q1", name, line) for name, lines in files.items() for place, line in enumerate(lines)]
+    archive = small_table(spark, rows, TABLE_SCHEMAS["performance_lines"])
+    restored = read_lines(spark, restore_files(archive, str(tmp_path / "files")))
+    assert tuples(restored.select(source_quarter(), file_name(), "line")) == tuples(archive.drop("line_id"))
+
+
 def test_the_quarter_is_that_of_the_nearest_folder(spark, tmp_path):
     write_lines(tmp_path / "1999Q1" / "loans_2009Q1" / "more" / "2020Q4.txt", "inside")
     write_lines(tmp_path / "2020Q4.txt", "outside")
@@ -183,7 +191,6 @@ def test_an_imported_book_can_be_reported_on(spark, tmp_path):
     contested = [origination_line("contested", original_upb=balance) for balance in (1, 2, 2)]
     loans = write_lines(tmp_path / "2022Q4" / "o.txt", plain, plain, *contested, origination_line(None), *MALFORMED)
     reports = write_lines(tmp_path / "p.txt", *(performance_line(name, "3") for name in ("plain", "contested", None)))
-    os.utime(reports, (at(2023, 2).timestamp(),) * 2)
 
     book = Book(spark, str(tmp_path / "book"))
     assert dict(commands.import_book(spark, loans, reports, book.tables).collect()) == {
@@ -195,6 +202,19 @@ def test_an_imported_book_can_be_reported_on(spark, tmp_path):
     }
     terms = loan("plain", source_quarter="2022Q4", first_payment_period="202211", original_ltv=80, seller_name="Alder")
     assert_same_table(book.originations, table(spark, "originations", [terms]))
-    month = ("plain", "202301", "1000.00", "3", "1", "359", None, None, None, None, "5.0", at(2023, 2))
+    month = ("plain", "202301", "1000.00", "3", "1", "359", None, None, None, None, "5.0", at(2023, 2, 1))
     assert month in tuples(book.history)
     assert tuples(commands.plan(spark, "loan_outcomes", book.tables)) == [("plain", "2022Q4", "default", "202301", 3)]
+
+
+@pytest.mark.parametrize("given, received", [(None, at(2023, 2, 1)), ("2024-03-15T09:00", at(2024, 3, 15, 9))])
+def test_an_import_does_not_depend_on_when_the_files_were_written(spark, tmp_path, given, received):
+    loans = write_lines(tmp_path / "2022Q4" / "o.txt", origination_line("a"))
+    reports = write_lines(tmp_path / "p.txt", performance_line("a"), "a|2023-13")
+    books = [Book(spark, str(tmp_path / name)) for name in ("one", "two")]
+    for year, book in enumerate(books, start=2020):
+        os.utime(reports, (at(year, 1).timestamp(),) * 2)
+        commands.import_book(spark, loans, reports, book.tables, given)
+    assert_same_table(books[0].history, books[1].history)
+    assert tuples(books[0].history.select("received_at")) == [(received,)] * 2
+    assert books[0].corrections.count() == books[0].new_originations.count() == 0

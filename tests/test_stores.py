@@ -1,19 +1,24 @@
 """Stored tables and models under repeated, reordered and interrupted changes. All rows are made up."""
 
+import shutil
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom import commands
 from creditloom.jobs.serving import ModelRegistry
 from creditloom.jobs.stores import FeatureStore, LabelStore, MonthStore, OriginationStore
 from creditloom.loans.features import build_features
 from creditloom.loans.schema import LOAN
 from creditloom.loans.scoring import Scorer
 from creditloom.loans.training import from_originations
+from creditloom.ml.boosting import BoostedTrees
+from creditloom.sources import versioned
 from creditloom.sources.versioned import BatchLog, UpsertTable, VersionedTable
 from tests.made_up import at, correction, loan, report, table
-from tests.support import Stopped, assert_same_table, stop, tuples
+from tests.support import Stopped, assert_same_table, part_files, scanned_rows, shuffled_rows, stop, tuples
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
@@ -39,24 +44,64 @@ def test_a_log_takes_each_batch_once(spark, tmp_path):
         log.append(spark.range(9), 0)
 
 
-def test_upserts_add_up_across_snapshots_and_repeats(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
+
+@pytest.mark.parametrize("key", [None, "id"])
+def test_upserts_add_up_across_merges_and_repeats(spark, tmp_path, monkeypatch, key):
     def counts():
-        return UpsertTable(spark, str(tmp_path), "id long, n long", add_up)
+        return UpsertTable(spark, str(tmp_path), "id long, n long", add_up, key)
 
+    monkeypatch.setattr(BatchLog, "MERGE_AT", 3)
     for batch, size in enumerate([50_000, 3, 3, 3, 3]):
         for _ in range(2):
-            counts().upsert(spark.range(size).withColumn("n", F.lit(1).cast("long")).coalesce(1), batch)
+            counts().append(spark.range(size).withColumn("n", F.lit(1).cast("long")), batch)
         assert dict(counts().read().where("id IN (0, 3)").collect()) == {0: batch + 1, 3: 1}
-    assert counts().snapshots.finished() == [1], "small batches must not rewrite a large table"
-    assert counts().superseded() == [counts().log.folder(0)]
+    assert counts().segments() == [(0, 0), (1, 3), (4, 4)], "small batches must not rewrite a large table"
+    assert counts().superseded() == [f"{tmp_path}/00000{batch}" for batch in (1, 2, 3)]
 
-    (tmp_path / "snapshots" / "000001" / "_SUCCESS").unlink()
+    (tmp_path / "000001-000003" / "_SUCCESS").unlink()
     assert tuple(counts().read().agg(F.count("*"), F.sum("n")).first()) == (50_000, 50_012)
 
 
+def test_hundreds_of_batches_need_few_folders_and_no_listing(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, str(tmp_path / "scores"), "id long")
+    log.append(spark.range(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "matching", stop)
+        for batch in range(1, 200):
+            log.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    for (folder,) in commands.superseded(spark, str(tmp_path)).collect():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(list((tmp_path / "scores").iterdir())) <= 10
+    assert tuples(BatchLog(spark, log.location).read()) == [(number,) for number in range(200)]
+
+
+def test_a_batch_of_one_loan_reads_and_writes_a_small_part_of_each_store(spark, tmp_path):
+    one = table(spark, "originations", [loan(None)])
+    constants = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(one.schema, one.first())}
+    loans = spark.range(200_000).withColumns(constants | {LOAN: F.col("id").cast("string")}).drop("id")
+    history = loans.select(LOAN, F.lit("0").alias("delinquency_status"), F.lit("01").alias("zero_balance_code"))
+    kinds = (LabelStore, OriginationStore, FeatureStore)
+    labels, originations, features = (kind(spark, str(tmp_path / kind.__name__)) for kind in kinds)
+    labels.merge(history)
+    originations.create(loans)
+    features.create(loans)
+    before = part_files(tmp_path)
+
+    changed = table(spark, "origination_corrections", [correction(1, "5", at(2023, 4), dti=7)])
+    flipped = labels.merge(table(spark, "monthly_performance", [report("5", "202101", "3")]))
+    originations.merge(changed)
+    features.refresh(changed)
+    assert before <= part_files(tmp_path)
+    assert sum(pq.read_metadata(tmp_path / file).num_rows for file in part_files(tmp_path) - before) == 4
+    assert tuples(flipped) == [("5", 0, 1, "flipped")]
+    assert all(scanned_rows(store.table.lookup(changed)) < 25_000 for store in (labels, originations, features))
+    assert max(shuffled_rows(originations.read().agg(F.sum("dti")))) < 100
+    assert tuples(features.read().groupBy("dti").count()) == [(7, 1), (30, 199_999)]
+
+
 def test_labels_merge_the_same_rows_again_without_change(spark, tmp_path):
     store = LabelStore(spark, str(tmp_path))
     store.merge(table(spark, "monthly_performance", [report("a", "202101"), report("b", "202101", "3")]))
@@ -136,6 +181,17 @@ def test_a_scorer_comes_back_from_storage_unchanged(spark, tmp_path):
     assert Scorer.load(spark, str(tmp_path)) == scorer
 
 
+def test_stored_trees_score_as_before_without_a_refit(spark, tmp_path, monkeypatch):
+    scorer = Scorer.fit(training_set(spark, 650).materialized(), BoostedTrees(trees=3, max_depth=2))
+    feed = [loan("low", credit_score=510), loan("high", channel="D"), loan("null", dti=None), loan("bad", dti=999)]
+    before = tuples(scorer.score(table(spark, "new_originations", feed)))
+    verdicts = {("low", "scored", 1), ("high", "scored", 0), ("null", "null_input", None), ("bad", "invalid", None)}
+    assert {(number, status, prediction) for number, status, _, prediction in before} == verdicts
+    scorer.save(spark, str(tmp_path / "model"))
+    monkeypatch.setattr(BoostedTrees, "fit", stop)
+    assert tuples(Scorer.load(spark, str(tmp_path / "model")).score(table(spark, "new_originations", feed))) == before
+
+
 def test_only_a_better_model_becomes_active(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

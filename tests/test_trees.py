@@ -3,14 +3,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.loans.schema import LOAN
 from creditloom.ml.boosting import BoostedTrees
 from creditloom.ml.explain import path_contributions, permutation_losses
 from creditloom.ml.vectors import NotEnoughData
+from creditloom.plans.book import Book
+from creditloom.session import side_by_side
 from creditloom.sources.parquet import small_table
+from creditloom.sources.scratch import materialize
 from tests import exact
-from tests.support import frame, specified
+from tests.support import frame, shuffled_rows, specified
 
 
 @pytest.fixture(params=["large_book"])
@@ -101,6 +105,40 @@ def test_explanations_add_up(book, result):
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), per_loan.probability, rtol=1e-9)
 
 
+@pytest.fixture(scope="module")
+def smaller_fits(spark, large_book):
+    """The default trees on about 550 and about 5,200 of the large book's train loans, with each loan's probability."""
+    training = Book(spark, large_book).training_set().materialized()
+
+    def fit(count):
+        fitted_on = F.pmod(F.xxhash64(LOAN), F.lit(training.train.count())) < count
+        model = BoostedTrees().fit(training.train.where(fitted_on), training.columns)
+        return model, frame(model.predict(training.rows).select(LOAN, fitted_on.alias("chosen"), "probability"))
+
+    return dict(zip((500, 5_000), side_by_side(spark, fit, (550, 5_200))))
+
+
+@pytest.mark.parametrize("least_rows", [500, 5_000])
+def test_the_same_settings_serve_smaller_training_sets(large_book, smaller_fits, least_rows):
+    (model, result), loans = smaller_fits[least_rows], exact.loans_of(large_book)
+    result = loans.aligned(result)
+    train, test, trees = loans.train & result.chosen.to_numpy(), loans.test, result.probability.to_numpy()
+    linear = exact.probabilities(exact.minimise(loans.x[train], loans.y[train]), loans.x)
+
+    def gain(measure, rows):
+        return measure(loans.y[rows], trees[rows]) - measure(loans.y[rows], linear[rows])
+
+    def accuracy(labels, chances):
+        return np.mean(labels == (chances > 0.5))
+
+    assert least_rows <= train.sum() < 1.2 * least_rows
+    assert model.ensemble.getMinInstancesPerNode() == BoostedTrees.min_leaf_rows
+    assert gain(exact.log_loss, train) < 0 <= gain(accuracy, train)
+    if least_rows == 5_000:
+        assert gain(exact.auc, test) > -0.06 and gain(accuracy, test) > -0.03
+        assert gain(lambda labels, chances: exact.f1(labels, chances > 0.5), test) > -0.05
+
+
 @pytest.fixture(scope="module")
 def interaction(spark):
     """Made-up rows that default when two inputs are both high, beside a noisy and a constant input."""
@@ -143,6 +181,12 @@ def test_a_stump_credits_only_its_own_input(interaction):
     np.testing.assert_allclose(np.stack(result.contributions), expected)
 
 
+def test_explaining_shuffles_each_row_once(interaction):
+    rows, table, model = interaction
+    stored = materialize(table, "rows")
+    assert shuffled_rows(path_contributions(model, stored, ["key"])) == [len(rows)]
+
+
 def test_trees_need_rows(spark):
     with pytest.raises(NotEnoughData):
         BoostedTrees().fit(small_table(spark, [], "a double, label int"), ["a"])
