@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,17 +152,39 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        text, ids = chunk.decode(errors="replace"), array("i")
-        for part in self._specials.split(text) if any(map(text.__contains__, self._special_ids)) else (text,):
-            if part in self._special_ids:
-                ids.append(self._special_ids[part])
-                continue
-            for name in self._normalizers:
-                part = NORMALIZERS[name](part)
-            for word in self._words.findall(part):
-                ids.fromlist(self.merge(word.encode()))
+        text = chunk.decode(errors="replace")
+        if not any(map(text.__contains__, self._special_ids)):
+            return array("i", self._encode_plain(text)).tobytes()
+        ids = array("i")
+        for part in self._specials.split(text):
+            ids.fromlist([self._special_ids[part]] if part in self._special_ids else self._encode_plain(part))
         return ids.tobytes()
 
+    def _encode_plain(self, text: str) -> list[int]:
+        for name in self._normalizers:
+            text = NORMALIZERS[name](text)
+        return [symbol for word in self._words.findall(text) for symbol in self.merge(word.encode())]
+
+
+class CompiledVocabulary(Vocabulary):
+    """A plain byte-level vocabulary whose new chunks are merged by ``tiktoken``: the same ids, five times as fast.
+
+    Its ids must rise with the merges, and it can have neither normalisers nor word ends.
+    """
+
+    def __init__(self, description: dict):
+        super().__init__(description)
+        is_plain = not self._normalizers and self._byte_ids == self._last_byte_ids
+        if not is_plain or self._merged != sorted(self._merged):
+            raise ValueError("only a plain byte-level vocabulary can be compiled")
+        strings = _strings_by_id(description["model"]["vocab"], as_bytes=True).to_pylist()
+        ranks = {strings[number]: number for number in (*self._byte_ids, *self._merged)}
+        self._compiled = tiktoken.Encoding("own", pat_str=self._words.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_plain(self, text: str) -> list[int]:
+        # tiktoken's pattern matcher runs out of stack on very long runs.
+        return self._compiled.encode_ordinary(text) if len(text) < 10_000 else super()._encode_plain(text)
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "ids") -> DataFrame:
     """Add the token ids of every whole text as ``output``, in place of any column of that name, without a shuffle.

@@ -145,7 +145,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
             ids, offsets = batch.values.to_numpy().view("<u4"), batch.offsets.to_pylist()
             yield pa.array([zlib.crc32(ids[start:end]) for start, end in zip(offsets, offsets[1:])], pa.int64())
 
-    encoded = bpe.encode(documents.select("doc_id", "text"), bpe.Vocabulary.load(BYTE_TOKENIZER))
+    encoded = bpe.encode(documents.select("doc_id", "text"), bpe.CompiledVocabulary.load(BYTE_TOKENIZER))
     ended = encoded.select("doc_id", F.array_append("ids", END_OF_DOCUMENT).alias("ids"))
     pieces = packing.cut_into_pieces(ended, SEQUENCE_TOKENS)
     digests = pieces.select("doc_id", *packing.PIECE_COLUMNS, checksums("ids").alias("ids_crc32"))

@@ -22,15 +22,18 @@ FRAGMENTS = [
 
 
 @cache
-def both(name):
-    return bpe.Vocabulary.load(name), Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+def both(name, kind=bpe.Vocabulary):
+    return kind.load(name), Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
 
 
-@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+@pytest.mark.parametrize(
+    "name, kind",
+    [(WORD_TOKENIZER, bpe.Vocabulary), (BYTE_TOKENIZER, bpe.Vocabulary), (BYTE_TOKENIZER, bpe.CompiledVocabulary)],
+)
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x52F)).map("".join), max_size=4))
-def test_ids_and_decoded_texts_equal_the_library(name, texts):
-    vocabulary, library = both(name)
+def test_ids_and_decoded_texts_equal_the_library(name, kind, texts):
+    vocabulary, library = both(name, kind)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     ids = vocabulary.encode([text.encode() for text in texts])
     assert ids.to_pylist() == expected
@@ -58,6 +61,16 @@ def test_a_tokenizer_with_other_features_is_refused():
     description = json.loads(both(BYTE_TOKENIZER)[1].to_str())
     with pytest.raises(ValueError, match="StripAccents"):
         bpe.Vocabulary(description | {"normalizer": {"type": "StripAccents"}})
+    with pytest.raises(ValueError, match="plain"):
+        bpe.CompiledVocabulary.load(WORD_TOKENIZER)
+
+
+def test_the_compiled_vocabulary_agrees_on_every_token_and_survives_a_full_cache(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHUNKS", 1_000)
+    vocabulary, library = both(BYTE_TOKENIZER, bpe.CompiledVocabulary)
+    texts = [*library.decode_batch([[number] for number in range(library.get_vocab_size())]), " " * 1_100_000 + "a"]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert vocabulary.encode([text.encode() for text in texts]).to_pylist() == expected
 
 
 def test_the_query_digests_ids_and_decoded_texts(spark, small_book):
