@@ -84,14 +84,14 @@ class Parcels:
         The parcels must carry :func:`rest_of` the documents as ``rest``.
         """
         struct = StructType.fromDDL(schema)
-        arrow_schema = to_arrow_schema(struct)
+        fields = StructType([self.rows.schema["rest"], self.rows.schema["text"]]).add("results", struct)
+        arrow_schema, returned = to_arrow_schema(struct), to_arrow_schema(fields)
 
         def extended(parcel: pa.Table, answered: pa.Table) -> pa.Table:
             batches = [pa.record_batch(list(columns), schema=arrow_schema) for columns in work(parcel, answered)]
             results = pa.Table.from_batches(batches).to_struct_array()
-            return pa.table({"rest": parcel["rest"], "text": parcel["text"], "results": results})
+            return pa.table([parcel["rest"], parcel["text"], results], schema=returned)
 
-        fields = StructType([self.rows.schema["rest"], self.rows.schema["text"]]).add("results", struct)
         rows = self.apply_with(answers, extended, fields)
         replaced = {name.lower() for name in struct.names}
         given = {name: F.col("rest")[name] for name in fields["rest"].dataType.names} | {text: F.col("text")}

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.llm.frames import other_columns, ship_package
@@ -52,15 +53,15 @@ def pack(pieces: DataFrame, capacity: int, key: Column, length: str = "length")
     sizes = F.col(length).cast("long").alias("length")
     stored = materialize(pieces.select(F.xxhash64(key).alias("draw"), sizes, row.alias("row")), "pieces")
     batches = max(1, math.ceil(stored.count() / BATCH_PIECES))
+    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    returned = to_arrow_schema(schema)
 
     def pack_batch(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([("length", "descending"), ("draw", "ascending")])
         sequences, offsets = sum_of_squares(batch["length"].fill_null(0).to_numpy(), capacity)
-        unplaced = sequences < 0
-        sequence_ids = pa.array(sequences * batches + batch["batch"][0].as_py(), mask=unplaced)
-        return pa.table({"row": batch["row"], "sequence_id": sequence_ids, "offset": pa.array(offsets, mask=unplaced)})
+        places = sequences * batches + batch["batch"][0].as_py(), offsets
+        return pa.table([batch["row"], *(pa.array(values, mask=sequences < 0) for values in places)], schema=returned)
 
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long").toNullable()
     dealt = stored.withColumn("batch", F.pmod("draw", F.lit(batches)))
     return dealt.groupBy("batch").applyInArrow(pack_batch, schema).select("row.*", "sequence_id", "offset")
 

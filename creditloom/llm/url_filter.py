@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.frames import bounded_sample
+from creditloom.ml.vectors import require_convergence
 from creditloom.sources.scratch import materialize
 
 GRAM_SIZES = (3, 4, 5)
@@ -65,8 +66,7 @@ class UrlModel:
         vectors = HashingTF(inputCol="grams", outputCol="features", numFeatures=cells, binary=True).transform(rows)
         learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4, maxIter=MAX_ITERATIONS)
         fitted = learner.fit(vectors)
-        if fitted.summary.totalIterations >= MAX_ITERATIONS:
-            raise RuntimeError(f"the URL model did not converge in {MAX_ITERATIONS} iterations")
+        require_convergence("the URL model", fitted.summary.totalIterations, MAX_ITERATIONS)
         return cls(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
     def block_probability(self, host: Column, path: Column) -> Column:

@@ -1,15 +1,17 @@
+from datetime import datetime
+
 import pytest
 
 import corpus_pipeline
 from creditloom.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose, same_rows, stored
 
-SCHEMA = "doc_id long, text string, n_chars long, kept string, n_words int, document int"
+SCHEMA = "doc_id long, text string, n_chars long, kept string, n_words int, document timestamp"
 
 
 def row(doc_id, words):
     text = words and " ".join(words)
-    return doc_id, text or None, len(text or ""), "mine", -1, None
+    return doc_id, text or None, len(text or ""), None, -1, datetime(2024, 1, 15)
 
 
 @pytest.fixture
@@ -28,9 +30,10 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tables):
     docs = documents(spark, clean + copies + quoting + junk, SCHEMA)
     for (name, stage), left in zip(corpus_pipeline.STAGES, [copies + quoting, quoting, [row(4, own)]]):
         result = materialize(stage(spark, docs, tables), name)
-        assert result.dtypes == docs.dtypes and same_rows(result, clean + left)
+        assert result.dtypes == docs.dtypes and same_rows(result, documents(spark, clean + left, SCHEMA).collect())
         docs = result
-    assert {piece.doc_id for piece in corpus_pipeline.STAGES[-1][1](spark, docs, tables).collect()} == {1, 4, 5, 9, None}
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    assert {piece.doc_id for piece in last_stage(spark, docs, tables).collect()} == {1, 4, 5, 9, None}
 
 
 def test_no_documents_give_no_sequences(spark, tables):
@@ -40,6 +43,7 @@ def test_no_documents_give_no_sequences(spark, tables):
 
 def test_the_sample_corpus_loses_its_junk_and_its_copies(spark, small_book):
     packed = {piece.doc_id for piece in corpus_pipeline.run(spark, small_book).collect()}
-    texts, quality = dict(stored(small_book, "documents", "doc_id", "text")), stored(small_book, "labels", "doc_id", "quality")
+    texts = dict(stored(small_book, "documents", "doc_id", "text"))
+    quality = stored(small_book, "labels", "doc_id", "quality")
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.6 * len(texts)
     assert not packed & {doc_id for doc_id, is_good in quality if not is_good}

@@ -9,7 +9,13 @@ import pytest
 from creditloom.llm import queries
 from creditloom.llm.crf import ChainModel, Chains
 from creditloom.llm.html_blocks import leaf_blocks
-from creditloom.llm.html_extraction import extract_main_text, fit_extractor, label_by_landmarks, main_text, sample_layouts
+from creditloom.llm.html_extraction import (
+    extract_main_text,
+    fit_extractor,
+    label_by_landmarks,
+    main_text,
+    sample_layouts,
+)
 from tests.llm.corpus import documents, same_rows, stored
 
 # These pages are made up for the test, and no model is trained on them.
@@ -23,7 +29,7 @@ UNSEEN_LAYOUTS = [
     f'<div class="top-menu">{MENU}</div><div class="entry-content">{STORY}</div><div id="comments"><p>{CHATTER}</div>',
     f'<div class="notice">{CHATTER}</div><article>{STORY}<div class="comment-list"><p>{CHATTER}</p></div></article>',
     f'<article><h1>A good harvest</h1><p>{FIRST}<div class="advert">{CHATTER}</div><p>{SECOND}<form>{CHATTER}</form>',
-    f'<div class="x1">{MENU}</div><div class="x2">{STORY}</div><div class="x3">© The farm | <a href="/">Legal</a></div>',
+    f'<div class="x1">{MENU}</div><div class="x2">{STORY}</div><div>© The farm | <a href="/">Legal</a></div>',
 ]
 
 
@@ -64,7 +70,8 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
 
 
 def test_the_gradient_is_that_of_the_likelihood_over_all_paths():
-    chains, labels = [[[0, 1], [2], [1], [0]], [[2]], [[1], [1, 2]]], [[False, True, True, False], [True], [True, False]]
+    chains = [[[0, 1], [2], [1], [0]], [[2]], [[1], [1, 2]]]
+    labels = [[False, True, True, False], [True], [True, False]]
 
     def likelihood(parameters):
         field = ChainModel(parameters[:3], parameters[3:].reshape(2, 2))

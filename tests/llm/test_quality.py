@@ -24,7 +24,8 @@ def base_figures(doc_id, text):
 
 def test_base_figures_of_odd_rows_with_clashing_columns(spark):
     on_the_limit = prose(1, 15) + prose(2, 70) + prose(1, 15)
-    texts = [" ".join(words) for words in (prose(3, 19), prose(3, 20), on_the_limit, on_the_limit[:20] + on_the_limit[21:])]
+    over_the_limit = on_the_limit[:20] + on_the_limit[21:]
+    texts = [" ".join(words) for words in (prose(3, 19), prose(3, 20), on_the_limit, over_the_limit)]
     texts += [*ODD_TEXTS, "a\na\n\n\n \n \na \na\r\na", "#*$%&|<> +", "la " * 9, " ".join(prose(4, 200_000, 4))]
     rows = [*enumerate(texts), (1, texts[1]), (None, texts[1])]
     table = documents(spark, rows).withColumns({"KEPT": F.lit("old"), "n_words": F.lit(-1), "a.b": F.lit(1)})

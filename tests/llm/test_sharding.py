@@ -71,7 +71,8 @@ def test_null_empty_and_long_texts_have_sizes_and_checksums(spark, tmp_path):
 def test_the_query_levels_the_bytes_and_keeps_copies_together(spark, sample_book):
     texts = {doc_id: text.encode() for doc_id, text in stored(sample_book, "documents", "doc_id", "text")}
     placed = queries.balanced_shards(spark, sample_book).collect()
-    assert sorted(row[:3] for row in placed) == sorted((key, len(raw) + 1, zlib.crc32(raw)) for key, raw in texts.items())
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in placed) == sorted(expected)
     assert len({(texts[row.doc_id], row.shard) for row in placed}) == len(set(texts.values()))
     loads = [sum(row.size for row in placed if row.shard == shard) for shard in range(16)]
     assert max(loads) < 1.001 * min(loads)
