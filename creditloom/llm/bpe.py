@@ -214,6 +214,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", output: st
     return rows.withColumn(output, decoded(F.col(ids)))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as :func:`encode` and :func:`decode` would, with one Python worker in place of two.
+
+    The decoded text shows what a tokenizer makes of a text, and what it loses.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both_ways(texts: list[bytes]) -> tuple[pa.ListArray, pa.StringArray]:
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    return with_text_results(documents, text, both_ways, "ids array<int>, decoded string", ENCODING_BYTES)
+
+
 class _ChunkCache(dict):
     """The ids of chunks, as bytes. When it is full it forgets its newer half, as common chunks turn up early."""
 

@@ -57,8 +57,7 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, its number of word-level BPE tokens, and digests of their ids and of the text they decode to."""
-    vocabulary = bpe.Vocabulary.load(WORD_TOKENIZER)
-    rows = bpe.decode(bpe.encode(table(spark, tables, "documents"), vocabulary), vocabulary)
+    rows = bpe.round_trip(table(spark, tables, "documents"), bpe.Vocabulary.load(WORD_TOKENIZER))
     return rows.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
