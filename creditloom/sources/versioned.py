@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.sources.parquet import read_folders, write_parquet
-from creditloom.sources.storage import below, finished_at, matching, size_in_bytes
+from creditloom.sources.storage import below, exists, finished_at, matching, size_in_bytes
 
 # Reduces rows to one per key. It must give the same result however the rows were batched.
 Combine = Callable[[DataFrame], DataFrame]
@@ -142,7 +142,7 @@ class BatchLog:
         self.spark = spark
         self.location = location
         self._files = NumberedFolders(spark, location, schema)
-        self._written: dict[Segment, int] | None = None
+        self._written: dict[Segment, int] = {}
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store a batch, by default as the next, unless it repeats the last one. Returns it as stored."""
@@ -173,8 +173,9 @@ class BatchLog:
 
     def segments(self) -> list[Segment]:
         """The complete folders that together hold every batch once, from the oldest on."""
-        if self._written is not None:
+        if self._written and not self._has_moved_on(max(self._written).last + 1):
             return list(self._written)
+        self._written = {}
         current: list[Segment] = []
         for segment in sorted(self._listed(), key=lambda segment: (-segment.last, segment.first)):
             is_needed = not current or segment.last < current[-1].first
@@ -194,7 +195,7 @@ class BatchLog:
         return rows.hint("rebalance")
 
     def _merge_newest(self) -> None:
-        segments, sizes = list(self._sizes()), list(self._sizes().values())
+        segments, sizes = zip(*self._sizes().items())
         for place in range(len(segments) - self.MERGE_AT + 1):
             if sizes[place] <= sum(sizes[place + 1 :]):
                 self._write(self._combined(segments[place:]), Segment(segments[place].first, segments[-1].last))
@@ -207,9 +208,14 @@ class BatchLog:
         return stored
 
     def _sizes(self) -> dict[Segment, int]:
-        if self._written is None:
-            self._written = {segment: size_in_bytes(self.spark, self._folder(segment)) for segment in self.segments()}
-        return self._written
+        return {
+            segment: self._written.get(segment) or size_in_bytes(self.spark, self._folder(segment))
+            for segment in self.segments()
+        }
+
+    def _has_moved_on(self, batch: int) -> bool:
+        """Whether another writer has had its turn since this one's last write."""
+        return any(exists(self.spark, self._folder(Segment(first, batch))) for first in (0, batch))
 
     def _listed(self) -> list[Segment]:
         paths = matching(self.spark, below(self.location, "[0-9]*"))

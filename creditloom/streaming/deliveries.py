@@ -14,7 +14,7 @@ from creditloom.loans.months import PERIOD, PRECEDENCE, loan_state, typed_report
 from creditloom.loans.schema import LOAN
 from creditloom.sources.scratch import cached
 from creditloom.sources.storage import below
-from creditloom.sources.versioned import UpsertTable
+from creditloom.sources.versioned import UpsertTable, rows_with_keys
 from creditloom.streaming.base import AggregatingJob, StreamJob
 
 log = logging.getLogger(__name__)

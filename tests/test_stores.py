@@ -44,6 +44,15 @@ def test_a_log_takes_each_batch_once(spark, tmp_path):
         log.append(spark.range(9), 0)
 
 
+def test_writers_that_take_turns_see_each_others_batches(spark, tmp_path):
+    writers = [BatchLog(spark, str(tmp_path), "id long") for _ in range(2)]
+    for number in range(4):
+        writers[number % 2].append(spark.range(number, number + 1))
+    assert tuples(writers[0].read()) == [(0,), (1,), (2,), (3,)]
+    writers[0].replace(spark.range(7, 8))
+    assert tuples(writers[1].read()) == [(7,)]
+
+
 def add_up(rows):
     return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
