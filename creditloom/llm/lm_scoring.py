@@ -1,12 +1,13 @@
 """Scoring every document with language models learnt from the corpus: PPM over bytes, and a word unigram baseline.
 
-Neither model is pruned or held in one place. Each parcel of documents lists its distinct byte grams and words with
-their training counts. Those rows are summed into the models, and joined with them to give each parcel what it needs.
+Neither model is pruned or held in one place. Every task counts the byte grams and words of its own rows, and Spark
+sums those counts into the models. For scoring, each parcel of documents lists its distinct grams and words, which are
+joined with the models to give the parcel just the entries that it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,12 +24,12 @@ from creditloom.sources.scratch import materialize
 
 # The larger a parcel is, the fewer distinct keys it has for its size.
 PARCEL_BYTES = 24 << 20
-# Counts of this many keys are summed up before more are gathered.
-PENDING_KEYS = 1 << 20
+# A task sums up its counts whenever it has gathered this many, and sends them on if half as many remain.
+PENDING_KEYS = 1 << 21
 # The hash of the empty word, which no text holds.
 END_TOKEN = np.uint64(0)
 
-KEYS = "parcel long, is_word boolean, key long, count long"
+KEYS = "is_word boolean, key long"
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, n_bytes long, score double"
 
 
@@ -51,10 +52,10 @@ def score_documents(
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {ppm.MAX_ORDER}")
-    carried = {"is_training": F.coalesce(is_training, F.lit(False)), "rest": rest_of(documents, text)}
-    parcels = Parcels.of(documents, id_column, text, PARCEL_BYTES, **carried)
-    keys = materialize(parcels.apply(partial(_count_keys, order), KEYS), "keys")
-    totals = materialize(keys.groupBy("is_word", "key").agg(F.sum("count").alias("count")), "counts")
+    parcels = Parcels.of(documents, id_column, text, PARCEL_BYTES, rest=rest_of(documents, text))
+    marked = documents.select(F.col(text).cast("string"), is_training.eqNullSafe(True)).toDF("text", "is_training")
+    counts = marked.mapInArrow(partial(_count_keys, order), f"{KEYS}, count long")
+    totals = materialize(counts.groupBy("is_word", "key").agg(F.sum("count").alias("count")), "counts")
 
     words = totals.where(F.col("is_word") & (F.col("count") > 0))
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -63,7 +64,7 @@ def score_documents(
     values = words.select("is_word", "key", F.col("count").cast("double").alias("value"))
     values = values.union(code.select(F.lit(False), "gram", "log10"))
 
-    answers = keys.drop("count").join(values, ["is_word", "key"])
+    answers = parcels.apply(partial(_list_keys, order), f"{KEYS}, parcel long").join(values, ["is_word", "key"])
     return parcels.with_results(answers, partial(_score, order, train_tokens, vocabulary), SCORES, text)
 
 
@@ -73,35 +74,39 @@ def tokens_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], END_TOKEN), words.offsets + np.arange(len(words.offsets))
 
 
-class _Tally:
-    """Counts by key, in memory that grows with the distinct keys only."""
+def _keys_of(texts: Sequence[bytes], order: int, weight: int) -> Iterator[pa.Table]:
+    """The distinct words, and then the distinct grams, of some texts, with their counts times ``weight``."""
+    texts = lower_case(texts)
+    for is_word, (keys, _) in ((True, tokens_of(texts)), (False, ppm.grams_of(texts, order))):
+        distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
+        yield pa.table({"is_word": np.full(len(distinct), is_word), "key": distinct, "count": counts * weight})
 
-    def __init__(self):
-        self._parts: list[pa.Table] = []
 
-    def add(self, keys: np.ndarray, weight: int) -> None:
-        distinct, counts = np.unique(keys, return_counts=True)
-        self._parts.append(pa.table({"key": distinct.view(np.int64), "count": counts * weight}))
-        if sum(map(len, self._parts[1:])) > PENDING_KEYS:
-            self._parts = [self.totals()]
+def _summed(counts: Iterable[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(counts).group_by(["is_word", "key"], use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})
 
-    def totals(self) -> pa.Table:
-        sums = pa.concat_tables(self._parts).group_by("key", use_threads=False).aggregate([("count", "sum")])
-        return pa.table({"key": sums["key"], "count": sums["count_sum"]})
 
+def _count_keys(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every key with its count in the training rows. Those of other rows count 0, so that they get a code length."""
+    pending: list[pa.Table] = []
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            marks = batch["is_training"][rows].to_pylist()
+            for trains in set(marks):
+                pending += _keys_of([text for text, mark in zip(texts, marks) if mark == trains], order, trains)
+            if sum(map(len, pending)) > PENDING_KEYS:
+                pending = [_summed(pending)]
+                if 2 * len(pending[0]) > PENDING_KEYS:
+                    yield from pending.pop().to_batches()
+    if pending:
+        yield from _summed(pending).to_batches()
 
-def _count_keys(order: int, parcel: pa.Table) -> pa.Table:
-    """Every key of a parcel with its count in the training rows, which may be 0."""
-    words, grams = _Tally(), _Tally()
-    is_training = parcel["is_training"].to_numpy()
-    for rows, texts in text_slices(parcel["text"]):
-        for weight in set(is_training[rows].tolist()):
-            chosen = lower_case([text for text, trains in zip(texts, is_training[rows]) if trains == weight])
-            words.add(tokens_of(chosen)[0], weight)
-            grams.add(ppm.grams_of(chosen, order)[0], weight)
-    tables = [words.totals(), grams.totals()]
-    keys = pa.concat_tables(tables).add_column(0, "is_word", pa.array(np.repeat([True, False], list(map(len, tables)))))
-    return keys.add_column(0, "parcel", pa.repeat(parcel["parcel"][0], len(keys)))
+
+def _list_keys(order: int, parcel: pa.Table) -> pa.Table:
+    stretches = text_slices(parcel["text"], PARCEL_BYTES // 8)
+    keys = _summed(counts for _, texts in stretches for counts in _keys_of(texts, order, 0)).drop_columns("count")
+    return keys.append_column("parcel", pa.repeat(parcel["parcel"][0], len(keys)))
 
 
 def _score(order: int, train_tokens: int, vocabulary: int, parcel: pa.Table, answered: pa.Table) -> Iterator[tuple]:
