@@ -196,6 +196,18 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", out
     return with_text_results(documents, text, lambda texts: [shared.value.encode(texts)], schema, ENCODING_BYTES)
 
 
+def encode_to_binary(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "ids"
+) -> DataFrame:
+    """Like :func:`encode`, with the ids as training files hold them: as little-endian 32-bit numbers, end to end."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def binary(texts: list[bytes]) -> list[list[bytes]]:
+        return [[ids.values.to_numpy().astype("<u4").tobytes() for ids in shared.value.encode(texts)]]
+
+    return with_text_results(documents, text, binary, f"`{output}` binary", ENCODING_BYTES)
+
+
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", output: str = "decoded") -> DataFrame:
     """Add the text of every list of ids as ``output``, in place of any column of that name, without a shuffle.
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from creditloom.llm.frames import other_columns, ship_package
 from creditloom.sources.scratch import materialize
@@ -27,14 +27,17 @@ def cut_into_pieces(rows: DataFrame, capacity: int, ids: str = "ids") -> DataFra
     """Cut every list of ids that exceeds ``capacity`` into full pieces, after a first one that takes the remainder.
 
     A row per piece has its own part of the ``ids``, its number ``piece`` from 0, its ``start`` in the list and its
-    ``length``, in place of any columns of these names. A null or empty list has no pieces.
+    ``length``, in place of any columns of these names. A null or empty list has no pieces. The ids may be an array,
+    or binary with four bytes to each.
     """
-    total = F.coalesce(F.array_size(ids), F.lit(0)).cast("long")
+    is_binary = rows.select(ids).schema[0].dataType == BinaryType()
+    size_of, part_of, width = (F.octet_length, F.substring, 4) if is_binary else (F.array_size, F.slice, 1)
+    total = F.coalesce(F.floor(size_of(ids) / width), F.lit(0))
     shortfall = F.pmod(-total, F.lit(capacity))
 
     def piece(end: Column, number: Column) -> Column:
         start = F.greatest(end - capacity, F.lit(0))
-        own = F.slice(ids, (start + 1).cast("int"), (end - start).cast("int"))
+        own = part_of(ids, (width * start + 1).cast("int"), (width * (end - start)).cast("int"))
         return F.struct(number.alias("piece"), start.alias("start"), (end - start).alias("length"), own.alias(ids))
 
     pieces = F.when(total > 0, F.transform(F.sequence(capacity - shortfall, total, F.lit(capacity)), piece))
@@ -70,7 +73,8 @@ def assemble(packed: DataFrame, ids: str = "ids") -> DataFrame:
     """One row per ``sequence_id``, with its ``ids`` and the ``offsets`` at which its pieces start."""
     parts = F.array_sort(F.collect_list(F.struct("offset", F.col(ids).alias("ids"))))
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts.alias("parts"))
-    return sequences.select("sequence_id", F.flatten("parts.ids").alias(ids), F.col("parts.offset").alias("offsets"))
+    joined = F.aggregate(F.slice("parts.ids", 2, F.size("parts")), F.col("parts.ids")[0], lambda a, b: F.concat(a, b))
+    return sequences.select("sequence_id", joined.alias(ids), F.col("parts.offset").alias("offsets"))
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

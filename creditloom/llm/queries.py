@@ -6,10 +6,6 @@ and ``pages`` (page_id, url, html). Where an operator gives texts or token lists
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,15 +133,8 @@ def judged_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Tokenize, end, cut and pack documents. A piece's ids become a checksum before anything is shuffled."""
-
-    @F.arrow_udf("long")
-    def checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ids, offsets = batch.values.to_numpy().view("<u4"), batch.offsets.to_pylist()
-            yield pa.array([zlib.crc32(ids[start:end]) for start, end in zip(offsets, offsets[1:])], pa.int64())
-
-    encoded = bpe.encode(documents.select("doc_id", "text"), bpe.CompiledVocabulary.load(BYTE_TOKENIZER))
-    ended = encoded.select("doc_id", F.array_append("ids", END_OF_DOCUMENT).alias("ids"))
+    encoded = bpe.encode_to_binary(documents.select("doc_id", "text"), bpe.CompiledVocabulary.load(BYTE_TOKENIZER))
+    ended = encoded.select("doc_id", F.concat("ids", F.lit(END_OF_DOCUMENT.to_bytes(4, "little"))).alias("ids"))
     pieces = packing.cut_into_pieces(ended, SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", *packing.PIECE_COLUMNS, checksums("ids").alias("ids_crc32"))
+    digests = pieces.select("doc_id", *packing.PIECE_COLUMNS, F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, SEQUENCE_TOKENS, key=F.struct("doc_id", "piece", "ids_crc32"))
