@@ -39,7 +39,9 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_stars(links: DataFrame) -> DataFrame:
     """Hand the larger neighbours of every node on to its least neighbour."""
-    moved = links.join(_least_neighbours(links).toDF("smaller", "least"), "smaller", "left")
+    # Spark splits the links of a node with very many only if the other side is not a live aggregate.
+    least = materialize(_least_neighbours(links), "least")
+    moved = links.join(least.toDF("smaller", "least"), "smaller", "left")
     return moved.select("node", F.coalesce("least", "smaller").alias("smaller"))
 
 

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import Lookup, lists_of, ngram_hashes, offsets_of, run_starts
@@ -30,13 +30,14 @@ from creditloom.llm.exchange import UNSHARED, Claims, Parcels, holders_in
 from creditloom.llm.frames import cell_of, hashed_counts
 from creditloom.llm.rtree import spanning_links
 from creditloom.llm.words import Words, lower_case, text_slices
+from creditloom.operators.ordering import top_rows
 from creditloom.sources.scratch import materialize
 
 PARCEL_BYTES = 4 << 20
 # Shingles are ordered by the counts in a table of 2 ** COUNT_BITS cells. Any order gives the same classes.
 COUNT_BITS = 20
 # A block holds about this many shingles, and about this many documents at most.
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 20, 512
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 20, 256
 
 ROUTED = "id long, n_shingles long, hubs array<long>, text string"
 LINKS = "hub long, node long, smaller long"
@@ -54,19 +55,9 @@ def near_duplicate_classes(
     A text that is null or has no words links with nothing. Rows of one id are one node, with the links of them all.
     A row without an id takes no part and has a null class. Other columns are ignored.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("a shingle has at least one word, and the similarity is a percentage above 0")
     rule = Similarity(shingle_words, min_percent)
-    counts = hashed_counts(documents, text, lambda texts: np.concatenate(rule.sets(texts)), COUNT_BITS)
-    rarity = documents.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(counts)).astype(np.uint32))
-
-    parcels = Parcels.of(documents, id_column, text, PARCEL_BYTES)
-    hubs = parcels.first_holders(partial(_claim_leading, rule, rarity))
-    routed = materialize(parcels.apply_with(hubs, partial(_route, rule, rarity), ROUTED), "routed")
-    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
-    members = routed.select(F.explode("hubs").alias("hub"), "id", weight.alias("weight"), "text")
-
-    classes = _with_classes(routed.select("id", "n_shingles"), _components(members, rule))
+    routed = _routed(documents, rule, id_column, text)
+    classes = _with_classes(routed.select("id", "n_shingles"), _components(_members(routed), rule))
     return classes.select(F.col("id").alias(id_column), "n_shingles", F.col("class").alias("component_id"))
 
 
@@ -75,14 +66,11 @@ def one_of_each_class(documents: DataFrame, classes: DataFrame, id_column: str =
 
     Of several rows with that id, a hash of their values picks one. Rows without an id are in no class and all stay.
     """
-    leaders = classes.where(F.col(id_column).eqNullSafe(F.col("component_id")))
-    leaders = leaders.groupBy(F.col(id_column).alias("leader")).count()
+    leaders = classes.where(F.col(id_column) == F.col("component_id")).select(F.col(id_column).alias("id")).distinct()
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    rows = rows.join(leaders, F.col("id").eqNullSafe(F.col("leader")))
-    is_repeated = F.col("leader").isNotNull() & (F.col("count") > 1)
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    picked = rows.where(is_repeated).withColumn("place", place).where(F.col("place") == 1)
-    return rows.where(~is_repeated).select("row").union(picked.select("row")).select("row.*")
+    once_each = top_rows(rows.dropna(subset="id"), ["id"], [F.xxhash64(F.col("row").cast("string"))], 1)
+    kept = once_each.join(leaders, "id", "left_semi").select("id", "row")
+    return kept.union(rows.where(F.col("id").isNull())).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -92,6 +80,10 @@ class Similarity:
     shingle_words: int
     percent: int
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.percent <= 100:
+            raise ValueError("a shingle has at least one word, and the similarity is a percentage above 0")
+
     def sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The sorted, distinct shingle hashes of each text."""
         words = Words.of(lower_case(texts))
@@ -123,6 +115,20 @@ class Similarity:
         return shingles[np.argpartition(order, count)[:count]]
 
 
+def _routed(documents: DataFrame, rule: Similarity, id_column: str, text: str) -> DataFrame:
+    counts = hashed_counts(documents, text, lambda texts: np.concatenate(rule.sets(texts)), COUNT_BITS)
+    rarity = documents.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(counts)).astype(np.uint32))
+    parcels = Parcels.of(documents, id_column, text, PARCEL_BYTES)
+    hubs = parcels.first_holders(partial(_claim_leading, rule, rarity))
+    return materialize(parcels.apply_with(hubs, partial(_route, rule, rarity), ROUTED), "routed")
+
+
+def _members(routed: DataFrame, *carried: str) -> DataFrame:
+    """One row per document and neighbourhood, with the ``weight`` by which it fills a block."""
+    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
+    return routed.select(F.explode("hubs").alias("hub"), "id", weight.alias("weight"), "text", *carried)
+
+
 def _claim_leading(rule: Similarity, rarity: Broadcast, documents: pa.Table, _known: Lookup) -> Iterator[Claims]:
     ids = documents["id"].to_numpy()
     for rows, texts in text_slices(documents["text"]):
@@ -162,37 +168,47 @@ def _strong_hubs(met: np.ndarray, spare: int) -> np.ndarray:
 
 def _components(members: DataFrame, rule: Similarity) -> DataFrame:
     """The connected components of all links inside the neighbourhoods."""
-    links = _links_within_blocks(members, rule)
-    crowded = leaders = _in_crowded_neighbourhoods(members)
+    crowded = _crowded_hubs(members)
+    links = _links_within_blocks(members, crowded, rule)
     if crowded.isEmpty():
         return connected_components(links.drop("hub"))
+    in_crowd = materialize(members.join(crowded, "hub", "left_semi"), "crowd")
+    components = connected_components(_with_links_of_leaders(in_crowd, links, rule).drop("hub"))
+    missed = _links_across_blocks(_with_classes(in_crowd, components), rule)
+    return components if missed.isEmpty() else connected_components(components.union(missed.drop("hub")))
+
+
+def _with_links_of_leaders(members: DataFrame, links: DataFrame, rule: Similarity) -> DataFrame:
+    """Put the leaders of the blocks' classes into new blocks and link them, again and again.
+
+    This only saves work for the exact step that follows, so it stops once it no longer halves the leaders.
+    """
     latest = links
     while True:
-        leaders = leaders.join(latest.select("hub", F.col("node").alias("id")), ["hub", "id"], "left_anti")
-        latest = _links_within_blocks(leaders, rule)
-        links, leaders = links.union(latest), _in_crowded_neighbourhoods(leaders)
-        # Merging leaders only saves work for the exact step below, so it stops when it no longer halves them.
-        if not 0 < leaders.count() <= 2 * latest.count():
-            break
-    components = connected_components(links.drop("hub"))
-    missed = _links_across_blocks(_with_classes(crowded, components), rule)
-    return components if missed.isEmpty() else connected_components(components.union(missed.drop("hub")))
+        led = latest.select("hub", F.col("node").alias("id"))
+        members = materialize(members.join(led, ["hub", "id"], "left_anti"), "leaders")
+        crowded = _crowded_hubs(members)
+        latest = _links_within_blocks(members, crowded, rule)
+        links = links.union(latest)
+        if crowded.isEmpty() or 2 * latest.count() < members.count():
+            return links
+        members = members.join(crowded, "hub", "left_semi")
 
 
-def _block_counts(members: DataFrame, *keys: str) -> DataFrame:
-    return members.groupBy(*keys).agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+def _crowded_hubs(members: DataFrame) -> DataFrame:
+    """The hubs that need several ``blocks``. Spark splits a skewed join with them only if they are stored."""
+    needs = members.groupBy("hub").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+    return materialize(needs.where(F.col("blocks") > 1), "hubs")
 
 
-def _in_crowded_neighbourhoods(members: DataFrame) -> DataFrame:
-    crowded = _block_counts(members, "hub").where(F.col("blocks") > 1)
-    return materialize(members.join(crowded, "hub", "left_semi"), "crowded")
+def _in_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    counted = members.join(crowded, "hub", "left").fillna({"blocks": 1})
+    return counted.withColumn("block", F.pmod(F.xxhash64("id", "text"), "blocks"))
 
 
-def _links_within_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
-    split = members.join(_block_counts(members, "hub").where(F.col("blocks") > 1), "hub", "left")
-    block = F.pmod(F.xxhash64("id", "text"), F.coalesce("blocks", F.lit(1)))
-    blocks = split.select("hub", block.alias("block"), F.col("id").alias("class"), "text")
-    return materialize(blocks.groupBy("hub", "block").applyInArrow(lambda rows: _link(rule, rows), LINKS), "links")
+def _links_within_blocks(members: DataFrame, crowded: DataFrame, rule: Similarity) -> DataFrame:
+    placed = _in_blocks(members, crowded).withColumns({"partner": F.col("block"), "class": F.col("id")})
+    return _links_between(placed, rule)
 
 
 def _links_across_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
@@ -208,32 +224,38 @@ def _links_across_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
     # Light blocks come first. Every block meets the light blocks up to itself, and a light one all later blocks too.
     block = F.when(is_light, F.pmod(draw, light_blocks)).otherwise(light_blocks + F.pmod(draw, "heavy_blocks"))
     partners = F.sequence(F.lit(0), light_blocks + F.when(is_light, F.col("heavy_blocks")).otherwise(0) - 1)
-    placed = members.join(layout.where(light_blocks > 0), "hub").withColumn("block", block)
-    tiles = placed.withColumn("partner", F.explode(partners)).select(
-        "hub",
-        F.least("block", "partner").alias("low"),
-        F.greatest("block", "partner").alias("high"),
-        (F.col("block") <= F.col("partner")).alias("is_query"),
-        (F.col("block") >= F.col("partner")).alias("is_indexed"),
-        "class",
-        "text",
-    )
-    links = tiles.groupBy("hub", "low", "high").applyInArrow(lambda rows: _link(rule, rows), LINKS)
-    return materialize(links, "links")
+    mixed = members.join(materialize(layout.where(light_blocks > 0), "hubs"), "hub")
+    return _links_between(mixed.withColumn("block", block).withColumn("partner", F.explode(partners)), rule)
 
 
-def _link(rule: Similarity, members: pa.Table) -> pa.Table:
-    """Join the members of a block with each other, or the two sides of a pair of blocks."""
-    queries, indexed = (
-        np.flatnonzero(members[side].to_numpy()) if side in members.column_names else np.arange(members.num_rows)
-        for side in ("is_query", "is_indexed")
-    )
-    links = []
-    if members.num_rows > 1 and len(queries) and len(indexed):
-        sets = [shingles for _, texts in text_slices(members["text"]) for shingles in rule.sets(texts)]
-        links = list(spanning_links(sets, members["class"].to_numpy(), queries, indexed, rule.percent))
+def _links_between(members: DataFrame, rule: Similarity) -> DataFrame:
+    return materialize(_tiles(members, "class").applyInArrow(lambda tile: _link(rule, tile), LINKS), "links")
+
+
+def _tiles(members: DataFrame, *carried: str) -> GroupedData:
+    """Group the members by the pair of their ``block`` and their ``partner`` block, which may be the same."""
+    block, partner = F.col("block"), F.col("partner")
+    # As one struct, the key is not served by the members' partitioning by hub, so a hub's tiles go to many tasks.
+    tile = F.struct("hub", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high"))
+    sides = (block <= partner).alias("is_query"), (block >= partner).alias("is_indexed")
+    return members.select(tile.alias("tile"), *sides, "hub", "text", *carried).groupBy("tile")
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray] | None:
+    """The rows that search and the rows that are searched; None if they make no pair."""
+    queries, indexed = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_query", "is_indexed"))
+    return (queries, indexed) if tile.num_rows > 1 and len(queries) and len(indexed) else None
+
+
+def _sets(rule: Similarity, tile: pa.Table) -> list[np.ndarray]:
+    return [shingles for _, texts in text_slices(tile["text"]) for shingles in rule.sets(texts)]
+
+
+def _link(rule: Similarity, tile: pa.Table) -> pa.Table:
+    sides = _sides(tile)
+    links = list(spanning_links(_sets(rule, tile), tile["class"].to_numpy(), *sides, rule.percent)) if sides else []
     nodes, smaller = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"hub": np.full(len(nodes), members["hub"][0].as_py()), "node": nodes, "smaller": smaller})
+    return pa.table({"hub": np.full(len(nodes), tile["hub"][0].as_py()), "node": nodes, "smaller": smaller})
 
 
 def _with_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
