@@ -28,7 +28,7 @@ from creditloom.llm.arrays import Lookup, lists_of, ngram_hashes, offsets_of, ru
 from creditloom.llm.components import connected_components
 from creditloom.llm.exchange import UNSHARED, Claims, Parcels, holders_in
 from creditloom.llm.frames import cell_of, hashed_counts
-from creditloom.llm.rtree import spanning_links
+from creditloom.llm.rtree import CountVectorTree, count_vectors, spanning_links, verify
 from creditloom.llm.words import Words, lower_case, text_slices
 from creditloom.operators.ordering import top_rows
 from creditloom.sources.scratch import materialize
@@ -61,6 +61,29 @@ def near_duplicate_classes(
     return classes.select(F.col("id").alias(id_column), "n_shingles", F.col("class").alias("component_id"))
 
 
+def link_counts(
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 75, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Every row's id and ``n_links``: how many other rows it links with, as in :func:`near_duplicate_classes`.
+
+    Equal texts are joined once and counted by their number. Every link between different texts has to be verified,
+    though, so unlike the classes this costs the square of the number of different texts in a group of near copies.
+    Ids are only carried along, and may be null or repeated.
+    """
+    rule = Similarity(shingle_words, min_percent)
+    rows = documents.select(id_column, text).toDF("given_id", "text").withColumn("id", F.xxhash64("text"))
+    texts = materialize(rows.groupBy("id", "text").agg(F.count("*").alias("copies")), "texts")
+    routed = _routed(texts, rule, "id", "text").join(texts.drop("text"), "id")
+    members = _members(routed, "hubs", "copies")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = _in_blocks(members, _crowded_hubs(members)).withColumn("partner", every_block)
+    tiles = _tiles(placed, "id", "hubs", "copies")
+    to_others = tiles.applyInArrow(lambda tile: _count_links(rule, tile), "id long, n_links long")
+    to_copies = routed.select("id", F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0))
+    counts = materialize(to_others.union(to_copies).groupBy("id").agg(F.sum("n_links").alias("n_links")), "counts")
+    return rows.join(counts, "id").select(F.col("given_id").alias(id_column), "n_links")
+
+
 def one_of_each_class(documents: DataFrame, classes: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Keep the document with the least id of each class from :func:`near_duplicate_classes`, with all its columns.
 
@@ -258,6 +281,19 @@ def _link(rule: Similarity, tile: pa.Table) -> pa.Table:
     return pa.table({"hub": np.full(len(nodes), tile["hub"][0].as_py()), "node": nodes, "smaller": smaller})
 
 
+def _count_links(rule: Similarity, tile: pa.Table) -> pa.Table:
+    """Count the links in a tile. A pair may meet in several neighbourhoods, and counts in that of the least hub."""
+    counts = np.zeros(tile.num_rows, np.int64)
+    if sides := _sides(tile):
+        (queries, indexed), sets, copies = sides, _sets(rule, tile), tile["copies"].to_numpy()
+        hub, hubs = tile["hub"][0].as_py(), list(map(set, tile["hubs"].to_pylist()))
+        asking, found = np.nonzero(CountVectorTree(count_vectors(sets), indexed).candidates(queries, rule.percent))
+        for one, other in {(min(pair), max(pair)) for pair in zip(queries[asking], found)}:
+            if one != other and min(hubs[one] & hubs[other]) == hub and verify(sets[one], sets[other], rule.percent):
+                counts[[one, other]] += copies[[other, one]]
+    return pa.table({"id": tile["id"], "n_links": counts}).filter(counts > 0)
+
+
 def _with_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
     known = rows.join(components.toDF("id", "component"), "id", "left")
     return known.withColumn("class", F.coalesce("component", "id")).drop("component")

@@ -22,6 +22,11 @@ def are_similar(overlap: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray,
     return 100 * overlap >= percent * (sizes + other_sizes - overlap)
 
 
+def verify(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets are similar, by their true intersection."""
+    return are_similar(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other), percent)
+
+
 def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
     """One point per set of token hashes. Together the points take less memory than the sets."""
     groups = max(1, sum(map(len, sets)) // (TOKENS_PER_GROUP * len(sets)))
@@ -81,17 +86,14 @@ def spanning_links(
 ) -> Iterator[tuple[int, int]]:
     """Merge the classes of similar sets, one of them among ``queries`` and one among ``indexed``.
 
-    The sets are sorted arrays. A surviving pair is verified only while its sets are in different classes, so ``n``
-    near copies cost about ``n`` intersections. Yields each class that was merged, with the least class that it joined.
+    A surviving pair is verified only while its sets are in different classes, so ``n`` near copies cost
+    about ``n`` intersections. Yields each class that was merged, with the least class that it joined.
     """
     merged = classes.copy()
     survivors = CountVectorTree(count_vectors(sets), indexed).candidates(queries, percent)
     for query, survives in zip(queries, survivors):
         for other in np.flatnonzero(survives & (merged != merged[query])):
-            if merged[other] == merged[query]:
-                continue
-            overlap = len(np.intersect1d(sets[query], sets[other], assume_unique=True))
-            if are_similar(overlap, len(sets[query]), len(sets[other]), percent):
+            if merged[other] != merged[query] and verify(sets[query], sets[other], percent):
                 least, greatest = sorted(merged[[query, other]])
                 merged[merged == greatest] = least
     yield from sorted({(old, new) for old, new in zip(classes.tolist(), merged.tolist()) if old != new})

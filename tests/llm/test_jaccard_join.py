@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from creditloom.llm import jaccard_join, queries
 from creditloom.llm.components import connected_components
-from creditloom.llm.jaccard_join import COUNT_BITS, Similarity, near_duplicate_classes, one_of_each_class
+from creditloom.llm.jaccard_join import COUNT_BITS, Similarity, link_counts, near_duplicate_classes, one_of_each_class
 from creditloom.llm.rtree import CountVectorTree, count_vectors
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, same_rows, stored, words_of
 
@@ -30,17 +30,19 @@ def least_reachable(links):
     return root
 
 
+def shingles_of(text, width=5):
+    words = words_of(ascii_lower(text))
+    return {" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, 1) if words else 0)}
+
+
+def are_linked(left, right, percent=75):
+    return bool(left) and (100 + percent) * len(left & right) >= percent * (len(left) + len(right))
+
+
 def brute_force(rows, width=5, percent=75):
-    sets = []
-    for doc_id, text in rows:
-        words = words_of(ascii_lower(text))
-        starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets.append((doc_id, {" ".join(words[start : start + width]) for start in starts}))
-    root = least_reachable(
-        (a, b)
-        for (a, left), (b, right) in combinations([row for row in sets if row[0] is not None and row[1]], 2)
-        if (100 + percent) * len(left & right) >= percent * (len(left) + len(right))
-    )
+    sets = [(doc_id, shingles_of(text, width)) for doc_id, text in rows]
+    pairs = combinations([row for row in sets if row[0] is not None], 2)
+    root = least_reachable((a, b) for (a, left), (b, right) in pairs if are_linked(left, right, percent))
     return [(doc_id, len(shingles), root(doc_id)) for doc_id, shingles in sets]
 
 
@@ -52,7 +54,8 @@ def awkward_rows():
     texts += [prose(5, 900)[start : start + 100] for start in range(0, 800, 12)]
     # Three of four shingles are just enough, and two of three are not.
     texts += [prose(6, 8), prose(6, 7), prose(7, 7), prose(7, 6)]
-    texts = [" ".join(words) for words in texts] + 2 * ODD_TEXTS + ["Few WORDS", "few\nwords ", "few words too", "É", "é"]
+    texts = [" ".join(words) for words in texts] + 2 * ODD_TEXTS
+    texts += ["Few WORDS", "few\nwords ", "few words too", "É", "é"]
     random.Random(1).shuffle(texts)
     return [*enumerate(texts, start=-3), (None, " ".join(base)), (None, None), (900, "one"), (900, "two"), (901, "two")]
 
@@ -64,6 +67,14 @@ def test_classes_equal_brute_force(spark, monkeypatch, block_shingles, width, pe
     assert same_rows(near_duplicate_classes(documents(spark, rows), width, percent), brute_force(rows, width, percent))
 
 
+def test_link_counts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 4_000)
+    rows = awkward_rows()
+    sets = [shingles_of(text) for _, text in rows]
+    counts = [sum(are_linked(own, other) for other in sets if other is not own) for own in sets]
+    assert same_rows(link_counts(documents(spark, rows)), zip((doc_id for doc_id, _ in rows), counts))
+
+
 @settings(deadline=None)
 @given(st.integers(1, 600), st.floats(0, 1), st.integers(5, 100))
 def test_similar_sets_lead_with_more_shared_shingles_than_they_may_ignore(shared, balance, percent):
@@ -94,13 +105,15 @@ def test_components_of_paths_and_stars(spark):
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
-    rows = [(1, "a b", "x", 1), (1, "a b", "x", 1), (2, "A B", "y", 2), (3, None, None, 3), *[(None, "a b", "z", 4)] * 2]
+    rows = [(1, "a b", "x", 1), (1, "a b", "x", 1), (2, "A B", "y", 2), (3, None, None, 3)]
+    rows += [(None, "a b", "z", 4)] * 2
     given_rows = documents(spark, rows, "doc_id long, text string, component_id string, `count` int")
     assert same_rows(one_of_each_class(given_rows, near_duplicate_classes(given_rows)), [rows[0], *rows[3:]])
 
 
 def test_an_empty_table_has_no_classes(spark):
-    assert near_duplicate_classes(documents(spark, [])).collect() == []
+    nothing = documents(spark, [])
+    assert near_duplicate_classes(nothing).collect() == link_counts(nothing).collect() == []
 
 
 def test_the_query_equals_brute_force(spark, sample_book):
