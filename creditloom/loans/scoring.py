@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -17,6 +17,7 @@ from creditloom.loans.training import TrainingSet, has_all, model_inputs
 from creditloom.ml.boosting import BoostedModel, BoostedTrees
 from creditloom.ml.logistic import Logistic, LogisticModel
 from creditloom.operators.encoding import Vocabulary
+from creditloom.operators.metrics import predicted_class
 from creditloom.sources.parquet import small_table, write_parquet
 from creditloom.sources.storage import finished_at
 
@@ -72,10 +73,8 @@ class Scorer:
 
         The others are ``invalid`` or have a ``null_input``. This is a projection, so it works on streams.
         """
-        # Trees cannot read a null, so those loans are scored on zeros and their scores then hidden.
-        scored = self.model.predict(self._inputs(loans, carry).fillna(0.0, list(self.model.columns)))
-        shown = [F.when(F.col("status") == SCORED, F.col(name)).alias(name) for name in ("probability", "prediction")]
-        return scored.select(LOAN, *carry, "status", *shown)
+        scored = score_with_each({"own": self}, loans, carry).withColumn("probability", F.col("probability.own"))
+        return scored.withColumn("prediction", predicted_class(F.col("probability")))
 
     def reasons(self, loans: DataFrame, count: int = 3) -> DataFrame:
         """For each loan that can be scored, the ``count`` inputs that raise its log odds most.
@@ -97,7 +96,7 @@ class Scorer:
             for column, coefficient, mean in terms
         ]
         greatest = F.posexplode(F.slice(F.sort_array(F.array(*entries)), 1, count)).alias("before", "reason")
-        ranked = self._inputs(loans).where(F.col("status") == SCORED).select(LOAN, greatest)
+        ranked = self.inputs(loans).where(F.col("status") == SCORED).select(LOAN, greatest)
         return ranked.select(
             LOAN,
             (F.col("before") + 1).alias("place"),
@@ -107,8 +106,25 @@ class Scorer:
             (-F.col("reason.negated")).alias("contribution"),
         )
 
-    def _inputs(self, loans: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def inputs(self, loans: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Every loan's ``status`` and its model inputs, which may be null unless it is ``scored``."""
         features = encode(loans, self.vocabulary, [is_valid().alias("is_valid"), *carry])
         status = F.when(~F.col("is_valid"), "invalid").when(~has_all(self.model.columns), "null_input")
         inputs = [F.col(column).cast("double") for column in self.model.columns]
         return features.select(LOAN, *carry, status.otherwise(SCORED).alias("status"), *inputs)
+
+
+def score_with_each(scorers: Mapping[str, Scorer], loans: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every loan's ``status``, and a struct ``probability`` with a field per model, null unless it is ``scored``.
+
+    The models have to share their vocabulary and inputs, so that a loan is encoded once and nothing is joined.
+    """
+    first, *others = scorers.values()
+    if any((other.vocabulary, other.model.columns) != (first.vocabulary, first.model.columns) for other in others):
+        raise ValueError("models that score together must have been fitted on the same inputs")
+    # Trees cannot read a null, so those loans are scored on zeros and their scores then hidden.
+    rows, shown = first.inputs(loans, carry).fillna(0.0, list(first.model.columns)), []
+    for place, (name, scorer) in enumerate(scorers.items()):
+        rows = scorer.model.predict(rows).withColumnRenamed("probability", f"_probability{place}")
+        shown.append(F.when(F.col("status") == SCORED, F.col(f"_probability{place}")).alias(name))
+    return rows.select(LOAN, *carry, "status", F.struct(*shown).alias("probability"))

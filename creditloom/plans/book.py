@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.jobs.release import Release, ReleaseStore
 from creditloom.loans.features import build_features
 from creditloom.loans.labels import label_loans
 from creditloom.loans.months import loan_months, loan_states
@@ -57,6 +58,12 @@ class Book:
         Scorer.fit(self.training_set().materialized()).save(self.spark, location)
         return location
 
+    def stored_release(self) -> Release:
+        """Fit and store both models, and load them from there."""
+        store = ReleaseStore(self.spark, scratch_folder(self.spark, "release"))
+        store.publish(self.training_set())
+        return store.load()
+
     @property
     def originations(self) -> DataFrame:
         """The archive: one row per loan, as first published."""
