@@ -36,10 +36,13 @@ HELP = {
     "files_per_batch": "take at most this many new files per batch",
     "inbox": "the folder or glob pattern where files arrive",
     "interval": "keep running, with a batch this often, such as '1 minute'; without it, stop when caught up",
+    "keep": "how many of the latest kept versions stay readable",
+    "keep_version": "keep the table as this delivery leaves it readable under the batch's name",
     "labels": "the folder of a label table",
     "learning_rate": "the weight of each boosted tree",
     "loans": "a Parquet table of loans with their terms",
     "max_depth": "the greatest depth of a boosted tree",
+    "model": "use only this model, logistic or boosted_trees, whichever was chosen",
     "name": "one of the plans below",
     "originations": "where the originations are",
     "output": "the folder to write",
@@ -48,6 +51,7 @@ HELP = {
     "quarters": "redo just these quarters, such as 2023Q1",
     "received_at": "when the monthly files came, such as 2024-03-01T09:00Z; without it, each line came when it was due",
     "registry": "the folder of the model registry",
+    "releases": "the folder of the released models",
     "report": "the folder for the metrics and the confusion matrices",
     "seed": "the seed of the train and test split",
     "store": "the folder of the store",

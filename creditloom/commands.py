@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.jobs import archive, ingest, prepare, serving, stores
 from creditloom.jobs.backfill import backfill as backfill_quarters
 from creditloom.jobs.compare import Report, compare_models, read_training_set
+from creditloom.jobs.release import ReleaseStore, check_quarters
 from creditloom.jobs.study import run_study
 from creditloom.loans.features import fit_vocabulary, vocabulary_of
 from creditloom.loans.schema import TABLE_SCHEMAS
@@ -140,18 +141,52 @@ def score(spark: SparkSession, loans: str, registry: str, output: str) -> DataFr
     return serving.score_feed(read_parquet(spark, loans), serving.ModelRegistry(spark, registry).active(), output)
 
 
+def release(
+    spark: SparkSession,
+    features: str,
+    labels: str,
+    releases: str,
+    c: float = Logistic.c,
+    trees: int = BoostedTrees.trees,
+    max_depth: int = BoostedTrees.max_depth,
+    learning_rate: float = BoostedTrees.learning_rate,
+) -> DataFrame:
+    """Fit and store both models with their metrics, and choose the one with the higher test F1."""
+    training = read_training_set(spark, features, labels)
+    return ReleaseStore(spark, releases).publish(training, _candidates(c, trees, max_depth, learning_rate))
+
+
+def score_release(spark: SparkSession, loans: str, releases: str, output: str, model: str | None = None) -> DataFrame:
+    """Score a table of new loans with the models of the latest release, or with one of them."""
+    return ReleaseStore(spark, releases).load(model).score_feed(read_parquet(spark, loans), output)
+
+
+def check_release(spark: SparkSession, releases: str, originations: str, performance: str, output: str) -> DataFrame:
+    """Score later quarters' raw files with the latest release, and hold the scores against the defaults since."""
+    return check_quarters(spark, ReleaseStore(spark, releases).load(), originations, performance, output)
+
+
 def merge_labels(spark: SparkSession, delivery: str, store: str) -> DataFrame:
     """Merge a table of monthly rows into the label store."""
     return stores.LabelStore(spark, store).merge(read_parquet(spark, delivery)).groupBy("change").count()
 
 
-def merge_months(spark: SparkSession, delivery: str, store: str, batch_name: str) -> DataFrame:
+def merge_months(
+    spark: SparkSession, delivery: str, store: str, batch_name: str, keep_version: bool = False
+) -> DataFrame:
     """Merge a table of monthly rows into the store of loan months."""
     months = stores.MonthStore(spark, store)
-    months.merge(read_parquet(spark, delivery), batch_name)
+    months.merge(read_parquet(spark, delivery), batch_name, keep_version)
     return months.read()
 
 
+def clean_months(spark: SparkSession, store: str, keep: int, output: str | None = None) -> DataFrame:
+    """Retire old versions of the loan months and compact their log. Earlier runs' folders are listed, not removed."""
+    unneeded = stores.MonthStore(spark, store).clean_up(keep)
+    folders = small_table(spark, unneeded.items(), "folder string, removed boolean")
+    return write_parquet(folders, output) if output else folders
+
+
 def merge_corrections(spark: SparkSession, corrections: str, store: str, create_from: str | None = None) -> DataFrame:
     """Merge corrections into the origination store, after creating it from an origination table if one is given."""
     originations = stores.OriginationStore(spark, store)
@@ -278,8 +313,12 @@ COMMANDS = (
     encode,
     refresh_model,
     score,
+    release,
+    score_release,
+    check_release,
     merge_labels,
     merge_months,
+    clean_months,
     merge_corrections,
     refresh_features,
     stream_labels,

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.periods import is_period
-from creditloom.jobs.ingest import write_quarantine
 from creditloom.loans.corrections import (
     correction_entries,
     deciding_entries,
@@ -27,7 +26,7 @@ from creditloom.loans.schema import LOAN, TERMS
 from creditloom.operators.encoding import Vocabulary
 from creditloom.operators.ordering import greatest_row
 from creditloom.session import together
-from creditloom.sources.parquet import read_parquet
+from creditloom.sources.ownership import remove_if_own
 from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import below
 from creditloom.sources.versioned import PartitionedTable, UpsertTable, rows_with_keys
@@ -62,30 +61,58 @@ def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class MonthStore:
-    """The table of loan months. A delivery rewrites only the periods that it reports on."""
+    """The table of loan months, and a log of unusable rows. A delivery rewrites only the periods that it reports on."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.table = PartitionedTable(spark, below(location, "months"), MONTHS_SCHEMA, PERIOD)
-        self.quarantine = below(location, "quarantine")
+        self.quarantine = UpsertTable(spark, below(location, "quarantine"), None, self._last_attempts)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, version: str | None = None) -> DataFrame:
+        """The loan months as they are now, or as they were in one of the kept :meth:`versions`."""
+        return self.table.read(version)
+
+    def versions(self) -> list[str]:
+        """The names of the batches whose versions are kept, from the oldest on."""
+        return list(self.table.named_versions())
 
     def read_quarantine(self) -> DataFrame:
-        """The rows that all batches have set aside."""
-        return read_parquet(self.spark, below(self.quarantine, "*"))
+        """The rows that all batches have set aside, each with its ``batch_name``."""
+        return self.quarantine.read().drop("attempt")
+
+    def merge(self, delivered: DataFrame, name: str, keep_version: bool = False) -> None:
+        """Take in monthly rows. Those without a well-formed period are quarantined under the batch's ``name``.
 
-    def merge(self, delivered: DataFrame, name: str) -> None:
-        """Take in monthly rows. Those without a well-formed period are quarantined under the batch's ``name``."""
+        With ``keep_version``, the table as this batch leaves it stays readable under that name.
+        """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"a batch needs a plain name, not {name!r}")
+        origin = {"batch_name": F.lit(name), "attempt": F.lit(self.quarantine.next_batch()).cast("long")}
+        usable = typed_reports(delivered).withColumn("state", loan_state())
         together(
             self.spark,
-            lambda: write_quarantine(delivered.where(~is_period(F.col(PERIOD))), below(self.quarantine, name)),
-            lambda: self.table.merge(typed_reports(delivered).withColumn("state", loan_state()), settle),
+            lambda: self.quarantine.append(delivered.where(~is_period(F.col(PERIOD))).withColumns(origin)),
+            lambda: self.table.merge(usable, settle, name if keep_version else None),
         )
 
+    def clean_up(self, keep: int) -> dict[str, bool]:
+        """Retire all but the latest ``keep`` versions and compact the log. No reader may be at work meanwhile.
+
+        Returns the folders that are needed no more, and whether each was removed. Only those that this process wrote
+        are; the others are left to the storage's own tools. A folder goes only after all readers have been led past it,
+        so a stop at any point leaves the log and every kept version as they were.
+        """
+        self.table.retire(keep)
+        self.quarantine.compact()
+        unneeded = (self.quarantine.superseded, self.table.superseded, self.table.emptied)
+        return {folder: remove_if_own(self.spark, folder) for folders in unneeded for folder in folders()}
+
+    @staticmethod
+    def _last_attempts(rows: DataFrame) -> DataFrame:
+        """A batch that was merged several times has its rows in the log once."""
+        last = rows.groupBy("batch_name").agg(F.max("attempt").alias("last_attempt")).drop("batch_name")
+        return rows.join(last, F.col("attempt") == F.col("last_attempt"), "left_semi")
+
 
 class OriginationStore:
     """The origination table under corrections.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,17 @@ def batch_conditions(rows: DataFrame, column: str, batches: int) -> list[Column]
     return [value.isNull() | (value <= ends[0]), *middle, value > ends[-1]]
 
 
+def year_conditions(rows: DataFrame, column: str) -> dict[int, Column]:
+    """For every UTC year in a timestamp column, from the earliest on, a condition that a scan can prune by."""
+    moment = F.col(column)
+    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+    years = sorted(year for (year,) in rows.select(F.year(utc_date).alias("year")).dropna().distinct().collect())
+    return {
+        year: moment.between(*(end.replace(year=year, tzinfo=UTC) for end in (datetime.min, datetime.max)))
+        for year in years
+    }
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Put one or more parts with the same columns together."""
     return reduce(lambda so_far, part: so_far.unionByName(part), parts)

@@ -7,16 +7,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import total
+from creditloom.jobs.release import check_quarters
 from creditloom.jobs.serving import ModelRegistry, distinct_loans, score_feed
 from creditloom.jobs.stores import FeatureStore, LabelStore, MonthStore, OriginationStore, label_changes
 from creditloom.loans.corrections import terms_as_of, versions, versions_at_default
 from creditloom.loans.features import fit_vocabulary, with_digits
 from creditloom.loans.labels import label_loans
+from creditloom.loans.months import DEFAULT_STATES, PERIOD
+from creditloom.loans.schema import LOAN
 from creditloom.loans.scoring import Scorer
 from creditloom.loans.training import from_originations
-from creditloom.operators.splitting import batch_conditions
+from creditloom.operators.splitting import batch_conditions, union_all, year_conditions
 from creditloom.plans.book import Book
 from creditloom.reports import inputs
+from creditloom.session import together
 from creditloom.sources.parquet import write_parquet
 from creditloom.sources.scratch import materialize, scratch_folder
 
@@ -25,6 +30,7 @@ FIRST_BUILD = datetime(2023, 1, 1, tzinfo=UTC)
 # The moment whose training set is rebuilt.
 PAST_MOMENT = datetime(2023, 6, 1, tzinfo=UTC)
 BATCHES = 3
+KEPT_VERSIONS = 3
 
 
 def loan_months(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,6 +45,27 @@ def loan_months(spark: SparkSession, tables: str) -> DataFrame:
     return store.read()
 
 
+def store_cleanup(spark: SparkSession, tables: str) -> DataFrame:
+    """What a store of loan months, merged year by year, still holds after all but three versions are cleaned away.
+
+    One row per kept version and period, read from the cleaned store, with the size of its quarantine log. A version is
+    named for the UTC year up to whose end it has taken in the deliveries.
+    """
+    history, store = Book(spark, tables).history, MonthStore(spark, scratch_folder(spark, "months"))
+    years = year_conditions(history, "received_at")
+    for year, in_year in years.items():
+        store.merge(history.where(in_year), str(year), keep_version=True)
+    store.clean_up(KEPT_VERSIONS)
+    names = store.versions() or [None]
+    months = union_all([store.read(name).withColumn("version_year", F.lit(name).cast("int")) for name in names])
+    periods = months.groupBy("version_year", PERIOD).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("state").isin(*DEFAULT_STATES)).alias("bad_rows"),
+        total("balance").cast("decimal(24,2)").alias("balance"),
+    )
+    return periods.withColumn("quarantined_rows", F.lit(store.read_quarantine().count() if years else 0).cast("long"))
+
+
 def label_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """A stored label table brought up to date from the later deliveries alone, and what that changed.
 
@@ -129,6 +156,37 @@ def score_new_loans(spark: SparkSession, tables: str) -> DataFrame:
     return score_feed(book.new_originations, Scorer.load(spark, book.stored_model()), scratch_folder(spark, "scores"))
 
 
+def model_release(spark: SparkSession, tables: str) -> DataFrame:
+    """Every new loan's chance of default under both stored models, and the class that the better one gives it.
+
+    One row per loan. The trees decide only if their test F1 is strictly higher, as the logistic model is the easier
+    one to explain.
+    """
+    book = Book(spark, tables)
+    release = book.stored_release()
+    return release.score_feed(book.new_originations, scratch_folder(spark, "scores")).select(
+        LOAN,
+        "status",
+        F.col("probability.logistic").alias("logistic_probability"),
+        F.col("probability.boosted_trees").alias("tree_probability"),
+        "prediction",
+        "chosen_model",
+        F.lit(release.f1["logistic"]).alias("logistic_f1"),
+        F.lit(release.f1["boosted_trees"]).alias("tree_f1"),
+    )
+
+
+def later_quarters_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the archive's stored models still rank and foretell the defaults in later quarters' raw files.
+
+    One row per model and quarter. A mean probability far from the share of defaults, or a falling AUC, calls for a
+    refit. The files have no part in fitting the models.
+    """
+    book = Book(spark, tables)
+    release, files = together(spark, book.stored_release, book.raw_files)
+    return check_quarters(spark, release, *files, scratch_folder(spark, "check"))
+
+
 def score_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """For each scored new loan, the three inputs that raise its risk most.
 

@@ -4,7 +4,7 @@ A change never touches a finished folder: it writes the next one, which counts o
 marked it as complete. A job that stops at any point therefore leaves the previous state readable,
 on object stores too. Each table has one writer at a time.
 
-Nothing is deleted here, as readers may still be at work on an older folder. Age does not tell which
+No change deletes anything, as readers may still be at work on an older folder. Age does not tell which
 folders are no longer needed; each table's ``superseded`` does.
 """
 
@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.sources.ownership import write_own
 from creditloom.sources.parquet import read_folders, write_parquet
-from creditloom.sources.storage import below, exists, finished_at, matching, size_in_bytes
+from creditloom.sources.storage import below, exists, finished_at, make_empty_file, matching, size_in_bytes
 
 # Reduces rows to one per key. It must give the same result however the rows were batched.
 Combine = Callable[[DataFrame], DataFrame]
@@ -75,46 +76,93 @@ class VersionedTable(NumberedFolders):
         return [self.folder(number) for number in self.finished()[:-1]]
 
 
+class Entry(NamedTuple):
+    """A partition or a mark in the folder of a version."""
+
+    version: int
+    value: str
+    path: str
+
+
 class PartitionedTable(NumberedFolders):
     """A table in which a version holds only the partitions that its batch touched.
 
     The partition column has to hold few, non-null values that are safe in a path, such as periods.
+    A version that is given a name stays readable after later ones, until it is retired.
     """
 
+    # Empty files in a version's folder: its name, and the mark that all versions before it are retired.
+    NAME_PREFIX, OLDEST_KEPT = "_name-", "_oldest-kept"
+
     def __init__(self, spark: SparkSession, location: str, schema: str, partition_column: str) -> None:
         super().__init__(spark, location, schema)
         self.partition_column = partition_column
 
-    def partitions(self) -> dict[str, str]:
-        """The newest complete folder of each partition value."""
-        return dict(self._all_partitions())
+    def partitions(self, version: int | None = None) -> dict[str, str]:
+        """The folder of each partition value in a version, by default in the current one."""
+        return self._newest(self._all_partitions(), version)
 
-    def read(self) -> DataFrame:
-        return self.scan(list(self.partitions().values()))
+    def read(self, name: str | None = None) -> DataFrame:
+        """The current version, or a named one."""
+        version = None if name is None else self.named_versions().get(name)
+        if name is not None and version is None:
+            raise FileNotFoundError(f"no version named {name} is kept at {self.location}")
+        return self.scan(list(self.partitions(version).values()))
 
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
-        """Rewrite the partitions that ``changes`` touch, all or none, and read no others."""
+    def merge(self, changes: DataFrame, combine: Combine, name: str | None = None) -> None:
+        """Rewrite the partitions that ``changes`` touch, all or none, and read no others.
+
+        The new version gets the ``name``, if one is given, and takes it over from any earlier version.
+        """
         stored, value = self.partitions(), F.col(self.partition_column)
         touched = changes.select(value).distinct().where(value.isin(*stored)).collect()
-        current = self.scan([stored[name] for (name,) in touched])
+        current = self.scan([stored[part] for (part,) in touched])
         merged = combine(current.unionByName(changes)).withColumn("part", value)
+        folder = self.folder(self.next_number())
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        write_parquet(merged.hint("rebalance", "part"), self.folder(self.next_number()), partition_by=["part"])
+        write_own(merged.hint("rebalance", "part"), folder, partition_by=["part"])
+        if name is not None:
+            make_empty_file(self.spark, below(folder, self.NAME_PREFIX + name))
+
+    def named_versions(self) -> dict[str, int]:
+        """The name and the number of every named version that is not retired, from the oldest on."""
+        oldest = max((version for version, _, _ in self._entries(self.OLDEST_KEPT)), default=0)
+        latest = {name: version for version, name, _ in self._entries(self.NAME_PREFIX) if version >= oldest}
+        return {name: latest[name] for name in sorted(latest, key=latest.get)}
+
+    def retire(self, keep: int) -> None:
+        """Give up all named versions but the latest ``keep``, in one step that cannot be left half done."""
+        if keep < 1:
+            raise ValueError("at least one version has to be kept")
+        versions = list(self.named_versions().values())
+        if len(versions) > keep:
+            make_empty_file(self.spark, below(self.folder(versions[-keep]), self.OLDEST_KEPT))
 
     def superseded(self) -> list[str]:
-        """The partition folders that a later version has rewritten."""
-        current = self.partitions()
-        return [folder for value, folder in self._all_partitions() if folder != current[value]]
-
-    def _all_partitions(self) -> list[tuple[str, str]]:
-        """The value and the folder of every complete partition, from the oldest version on."""
+        """The partition folders that neither the current version nor a named one reads."""
+        partitions, readable = self._all_partitions(), [None, *self.named_versions().values()]
+        needed = {folder for version in readable for folder in self._newest(partitions, version).values()}
+        return [folder for _, _, folder in partitions if folder not in needed]
+
+    def emptied(self) -> list[str]:
+        """The folders of past versions that hold neither a partition nor a name that still counts."""
+        needed = {version for version, _, _ in self._all_partitions() + self._entries(self.OLDEST_KEPT)[-1:]}
+        needed.update(self.named_versions().values())
+        return [self.folder(version) for version in self.finished()[:-1] if version not in needed]
+
+    def _all_partitions(self) -> list[Entry]:
         pending = self.next_number()
-        found = [path.rsplit("/", 2) for path in matching(self.spark, below(self.location, "[0-9]*", "part=*"))]
-        return [
-            (part.removeprefix("part="), below(root, version, part))
-            for root, version, part in sorted(found, key=lambda path: int(path[1]))
-            if int(version) < pending
-        ]
+        return [entry for entry in self._entries("part=") if entry.version < pending]
+
+    def _entries(self, prefix: str) -> list[Entry]:
+        """What the versions' folders hold under names with this prefix, from the oldest version on."""
+        paths = matching(self.spark, below(self.location, "[0-9]*", f"{prefix}*"))
+        places = ((path, *path.rsplit("/", 2)[1:]) for path in paths)
+        return sorted(Entry(int(version), name.removeprefix(prefix), path) for path, version, name in places)
+
+    @staticmethod
+    def _newest(partitions: Sequence[Entry], version: int | None) -> dict[str, str]:
+        return {part.value: part.path for part in partitions if version is None or part.version <= version}
 
 
 class Segment(NamedTuple):
@@ -163,6 +211,12 @@ class BatchLog:
         """Start over from ``rows``, as if they were all that the batches so far had brought."""
         self._write(rows, Segment(0, self.next_batch()))
 
+    def compact(self) -> None:
+        """Merge all folders into one. Until that is complete, readers go on with the others."""
+        segments = self.segments()
+        if len(segments) > 1:
+            self._write(self._combined(segments), Segment(0, segments[-1].last))
+
     def read(self) -> DataFrame:
         """All rows. The DataFrame keeps reading the same ones after later batches."""
         return self._combined(self.segments())
@@ -203,7 +257,7 @@ class BatchLog:
 
     def _write(self, rows: DataFrame, segment: Segment) -> DataFrame:
         earlier = {other: size for other, size in self._sizes().items() if other.last < segment.first}
-        stored = write_parquet(self._laid_out(rows), self._folder(segment))
+        stored = write_own(self._laid_out(rows), self._folder(segment))
         self._written = earlier | {segment: size_in_bytes(self.spark, self._folder(segment))}
         return stored
 
@@ -215,7 +269,9 @@ class BatchLog:
 
     def _has_moved_on(self, batch: int) -> bool:
         """Whether another writer has had its turn since this one's last write."""
-        return any(exists(self.spark, self._folder(Segment(first, batch))) for first in (0, batch))
+        signs = {Segment(batch, batch), Segment(0, batch), Segment(0, batch - 1)} - self._written.keys()
+        is_cleaned_up = not exists(self.spark, self._folder(max(self._written)))
+        return is_cleaned_up or any(exists(self.spark, self._folder(segment)) for segment in signs)
 
     def _listed(self) -> list[Segment]:
         paths = matching(self.spark, below(self.location, "[0-9]*"))
