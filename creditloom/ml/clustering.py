@@ -22,7 +22,9 @@ TOLERANCE = 0.01
 Point = tuple[float, ...]
 
 
-def segment(rows: DataFrame, columns: Sequence[str], segments: int, starts: int = 3) -> DataFrame:
+def segment(
+    rows: DataFrame, columns: Sequence[str], segments: int, starts: int = 3, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add each row's ``segment``, from 1, and its ``squared_distance`` from the segment's mean.
 
     The columns must be non-null. There are ``segments`` non-empty segments, or one per distinct
@@ -39,14 +41,15 @@ def segment(rows: DataFrame, columns: Sequence[str], segments: int, starts: int
     distinct = rows.groupBy(*columns).agg(F.count("*").alias("weight"))
     laid_out = distinct.repartition(task_count(summary.count, ASSUMED_CORES), *columns).sortWithinPartitions(*columns)
     with cached(laid_out.withColumns(standardized).select(*axes, "weight")) as points:
-        centres, means = _fill_segments(points, axes, _search(points, axes, segments, starts), segments)
+        found = _search(points, axes, segments, starts, max_iterations)
+        centres, means = _fill_segments(points, axes, found, segments)
 
     assigned = rows.withColumns(standardized).withColumn("segment", _nearest(axes, centres))
     distance = F.element_at(_distances(axes, means), F.col("segment"))
     return assigned.withColumn("squared_distance", distance).drop(*axes)
 
 
-def _search(points: DataFrame, axes: Sequence[str], segments: int, starts: int) -> list[Point]:
+def _search(points: DataFrame, axes: Sequence[str], segments: int, starts: int, max_iterations: int) -> list[Point]:
     """The centres of the best search. With no more points than segments, the points themselves."""
     few = points.select(*axes).take(segments + 1)
     if len(few) <= segments:
@@ -54,9 +57,9 @@ def _search(points: DataFrame, axes: Sequence[str], segments: int, starts: int)
     vectors = points.select(as_vector(axes).alias("features"), "weight")
 
     def run(seed: int) -> tuple[float, list[Point]]:
-        search = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        search = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=max_iterations, tol=TOLERANCE)
         model = search.fit(vectors)
-        require_convergence("k-means", model.summary.numIter, MAX_ITERATIONS)
+        require_convergence("k-means", model.summary.numIter, max_iterations)
         return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
     return sorted(min(side_by_side(points.sparkSession, run, range(starts)))[1])

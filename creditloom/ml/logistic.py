@@ -89,7 +89,7 @@ class LogisticProblem:
         vectors = with_sparse_vector(rows.withColumns(coordinates), inputs, "_inputs")
         self.rows = vectors.select("label", F.col("_inputs").alias("features"), row_copies(copies).alias("copies"))
 
-    def fit(self, c: float = DEFAULT_C, balanced: bool = False) -> LogisticModel:
+    def fit(self, c: float = DEFAULT_C, balanced: bool = False, max_iterations: int = MAX_ITERATIONS) -> LogisticModel:
         """Minimise the objective. ``balanced`` weights the rows so that both labels count equally."""
         count = self.summary.count
         class_size = F.when(F.col("label") == 1, self.positives).otherwise(count - self.positives)
@@ -97,12 +97,12 @@ class LogisticProblem:
             regParam=1 / (c * count),
             standardization=False,
             weightCol="weight",
-            maxIter=MAX_ITERATIONS,
+            maxIter=max_iterations,
             tol=TOLERANCE,
         )
         class_weight = count / 2 / class_size if balanced else F.lit(1.0)
         fitted = estimator.fit(self.rows.withColumn("weight", F.col("copies") * class_weight))
-        require_convergence("logistic regression", fitted.summary.totalIterations, MAX_ITERATIONS)
+        require_convergence("logistic regression", fitted.summary.totalIterations, max_iterations)
         along_axes, of_rare_inputs = np.split(fitted.coefficients.toArray(), [self.axes.shape[1]])
         coefficients = np.empty(len(self.is_common))
         coefficients[self.is_common], coefficients[~self.is_common] = self.axes @ along_axes, of_rare_inputs
@@ -121,10 +121,11 @@ class Logistic:
     """The settings of a logistic regression. A greater ``c`` is a weaker penalty."""
 
     c: float = DEFAULT_C
+    max_iterations: int = MAX_ITERATIONS
 
     def fit(self, rows: DataFrame, columns: Sequence[str]) -> LogisticModel:
         """Fit on rows with a 0/1 ``label`` and non-null double ``columns``."""
-        return LogisticProblem(rows, columns).fit(self.c)
+        return LogisticProblem(rows, columns).fit(self.c, max_iterations=self.max_iterations)
 
 
 def _principal_axes(rows: DataFrame, inputs: Summary) -> np.ndarray:

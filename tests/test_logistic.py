@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from creditloom.loans.schema import LOAN
-from creditloom.ml import clustering, logistic
+from creditloom.ml import clustering
 from creditloom.ml.logistic import Logistic, LogisticProblem
 from creditloom.ml.vectors import NotConverged, NotEnoughData
 from creditloom.plans import modelling
@@ -33,14 +33,12 @@ def test_both_labels_are_needed(spark, labels):
         Logistic().fit(rows, ["a"])
 
 
-def test_a_fit_that_runs_out_of_iterations_is_refused(spark, monkeypatch):
+def test_a_fit_that_runs_out_of_iterations_is_refused(spark):
     rows = small_table(spark, [(float(a), int(a % 70 > 40)) for a in range(200)], "a double, label int")
-    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 1)
-    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
     with pytest.raises(NotConverged):
-        Logistic().fit(rows, ["a"])
+        Logistic(max_iterations=1).fit(rows, ["a"])
     with pytest.raises(NotConverged):
-        clustering.segment(rows, ["a"], segments=5)
+        clustering.segment(rows, ["a"], segments=5, max_iterations=1)
 
 
 @pytest.mark.parametrize("shape", ["constant", "duplicated", "separable", "huge_scale", "huge_outlier"])
