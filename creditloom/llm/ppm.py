@@ -11,7 +11,7 @@ highest to the same symbol in the next shorter context.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,9 @@ from creditloom.sources.scratch import materialize
 
 ALPHABET = 256
 MAX_ORDER = 6
+# Nearly all grams pass through the same few nodes near the root, so those up to this order are broadcast and not
+# joined by a shuffle. There are at most 256 + 256 ** 2 of them.
+BROADCAST_ORDER = 1
 # This byte, which UTF-8 never uses, fills the context before a text and is predicted as its end.
 BOUNDARY = b"\xff"
 
@@ -52,8 +55,11 @@ def log_probabilities(trie: DataFrame, grams: DataFrame, order: int) -> DataFram
     distinct symbols of the shorter ones. Below the empty context, all bytes that remain are equally likely.
     """
     steps = _with_suffixes(grams.select("gram"), order).withColumn("context", F.shiftright("suffix", 8))
-    steps = steps.join(trie.withColumnRenamed("gram", "suffix"), ["order", "suffix"], "left")
-    steps = steps.join(_contexts(trie), ["order", "context"], "left")
+    nodes, contexts = trie.withColumnRenamed("gram", "suffix"), _contexts(trie)
+
+    def looked_up(orders: Column, hinted: Callable[[DataFrame], DataFrame] = lambda table: table) -> DataFrame:
+        counted = steps.where(orders).join(hinted(nodes.where(orders)), ["order", "suffix"], "left")
+        return counted.join(hinted(contexts.where(orders)), ["order", "context"], "left")
 
     def at(length: int, name: str) -> Column:
         return F.coalesce(F.max(F.when(F.col("order") == length, F.col(name))), F.lit(0))
@@ -65,7 +71,9 @@ def log_probabilities(trie: DataFrame, grams: DataFrame, order: int) -> DataFram
         mass = at(length, "total") - at(length + 1, "excludes") + distinct
         escape = F.when(distinct > 0, distinct / mass).otherwise(1.0)
         probability = F.when(at(length, "count") > 0, at(length, "count") / mass).otherwise(escape * probability)
-    return steps.groupBy("gram").agg(F.log10(probability).alias("log10"))
+    is_near_root = F.col("order") <= BROADCAST_ORDER
+    paths = looked_up(is_near_root, F.broadcast).unionByName(looked_up(~is_near_root))
+    return paths.groupBy("gram").agg(F.log10(probability).alias("log10"))
 
 
 def _contexts(trie: DataFrame) -> DataFrame:
