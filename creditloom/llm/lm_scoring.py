@@ -7,8 +7,9 @@ joined with the models to give the parcel just the entries that it needs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import ppm
-from creditloom.llm.arrays import Lookup, part_sums
+from creditloom.llm.arrays import Lookup, part_sums, run_starts
 from creditloom.llm.exchange import Parcels, rest_of
 from creditloom.llm.words import Words, lower_case, text_slices
 from creditloom.sources.scratch import materialize
 
 # The larger a parcel is, the fewer distinct keys it has for its size.
 PARCEL_BYTES = 24 << 20
-# A task sums up its counts whenever it has gathered this many, and sends them on if half as many remain.
-PENDING_KEYS = 1 << 21
+# A task sends its counts on once it has this many distinct words or grams, in batches of this many.
+PENDING_KEYS, BATCH_KEYS = 1 << 20, 1 << 16
 # The hash of the empty word, which no text holds.
 END_TOKEN = np.uint64(0)
 
@@ -74,38 +75,62 @@ def tokens_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], END_TOKEN), words.offsets + np.arange(len(words.offsets))
 
 
-def _keys_of(texts: Sequence[bytes], order: int, weight: int) -> Iterator[pa.Table]:
-    """The distinct words, and then the distinct grams, of some texts, with their counts times ``weight``."""
-    texts = lower_case(texts)
-    for is_word, (keys, _) in ((True, tokens_of(texts)), (False, ppm.grams_of(texts, order))):
-        distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
-        yield pa.table({"is_word": np.full(len(distinct), is_word), "key": distinct, "count": counts * weight})
+class _Tally:
+    """Counts of words or of grams. They are summed by merging sorted runs, which takes less memory than hashing."""
+
+    def __init__(self, is_word: bool, order: int):
+        self.is_word, self.order = is_word, order
+        self._keys, self._counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
 
+    def __len__(self) -> int:
+        """The number of distinct keys at the last merge."""
+        return len(self._keys[0])
 
-def _summed(counts: Iterable[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(counts).group_by(["is_word", "key"], use_threads=False).aggregate([("count", "sum")])
-    return sums.rename_columns({"count_sum": "count"})
+    def add(self, texts: Sequence[bytes], weight: int) -> None:
+        """Count every key of some lower-case texts ``weight`` times."""
+        keys, _ = tokens_of(texts) if self.is_word else ppm.grams_of(texts, self.order)
+        distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
+        self._keys.append(distinct)
+        self._counts.append(counts * weight)
+        if sum(map(len, self._keys)) > 2 * len(self):
+            self._merge()
+
+    def take(self) -> pa.Table:
+        """Give every key once with its count, and start anew."""
+        self._merge()
+        (keys,), (counts,) = self._keys, self._counts
+        self._keys, self._counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        return pa.table({"is_word": np.full(len(keys), self.is_word), "key": keys, "count": counts})
+
+    def _merge(self) -> None:
+        keys, counts = np.concatenate(self._keys), np.concatenate(self._counts)
+        self._keys, self._counts = [], []
+        order = np.argsort(keys, kind="stable")
+        starts = run_starts(keys[order])
+        self._keys, self._counts = [keys[order[starts]]], [np.add.reduceat(counts[order], starts)]
 
 
 def _count_keys(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every key with its count in the training rows. Those of other rows count 0, so that they get a code length."""
-    pending: list[pa.Table] = []
+    tallies = _Tally(True, order), _Tally(False, order)
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            marks = batch["is_training"][rows].to_pylist()
-            for trains in set(marks):
-                pending += _keys_of([text for text, mark in zip(texts, marks) if mark == trains], order, trains)
-            if sum(map(len, pending)) > PENDING_KEYS:
-                pending = [_summed(pending)]
-                if 2 * len(pending[0]) > PENDING_KEYS:
-                    yield from pending.pop().to_batches()
-    if pending:
-        yield from _summed(pending).to_batches()
+            marks, texts = batch["is_training"][rows].to_pylist(), lower_case(texts)
+            for tally, trains in product(tallies, set(marks)):
+                tally.add([text for text, mark in zip(texts, marks) if mark == trains], trains)
+                if len(tally) > PENDING_KEYS:
+                    yield from tally.take().to_batches(BATCH_KEYS)
+    for tally in tallies:
+        yield from tally.take().to_batches(BATCH_KEYS)
 
 
 def _list_keys(order: int, parcel: pa.Table) -> pa.Table:
-    stretches = text_slices(parcel["text"], PARCEL_BYTES // 8)
-    keys = _summed(counts for _, texts in stretches for counts in _keys_of(texts, order, 0)).drop_columns("count")
+    tallies = _Tally(True, order), _Tally(False, order)
+    for _, texts in text_slices(parcel["text"]):
+        texts = lower_case(texts)
+        for tally in tallies:
+            tally.add(texts, 0)
+    keys = pa.concat_tables(tally.take().drop_columns("count") for tally in tallies)
     return keys.append_column("parcel", pa.repeat(parcel["parcel"][0], len(keys)))
 
 

@@ -2,10 +2,11 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.llm import ppm, queries
+from creditloom.llm import lm_scoring, ppm, queries
 from creditloom.llm.lm_scoring import score_documents
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, stored, words_of
 
@@ -70,6 +71,16 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark):
     assert [total for _, total in totals.collect()] == pytest.approx([1] * 5)
 
 
+def test_counts_that_are_sent_in_parts_add_up(monkeypatch):
+    texts = [" ".join(prose(seed % 4, 60, 300)) for seed in range(9)]
+    batches = [pa.record_batch({"text": [text, "unseen"], "is_training": [True, False]}) for text in texts]
+    monkeypatch.setattr(lm_scoring, "PENDING_KEYS", 20)
+    sent = pa.Table.from_batches(lm_scoring._count_keys(2, iter(batches))).to_pandas().query("not is_word")
+    expected = Counter(ppm.grams_of([ascii_lower(text).encode() for text in texts], 2)[0].tolist())
+    assert not sent.key.is_unique
+    assert Counter(sent.groupby("key")["count"].sum().to_dict()) == expected
+
+
 def test_without_training_rows_all_bytes_are_equally_likely(spark):
     (row,) = score_documents(documents(spark, [(1, "ab")]), F.lit(False)).collect()
     assert [row[name] for name in FIGURES] == pytest.approx([2, 0, 0, 0, -3 * math.log10(256)])
