@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.loans.corrections import versions, versions_at_default
 from creditloom.loans.features import build_features
 from creditloom.loans.labels import label_loans
-from creditloom.loans.months import loan_months
+from creditloom.loans.months import loan_months, loan_states, settle, typed_reports
 from creditloom.loans.schema import LOAN
 from creditloom.loans.training import assemble
 from creditloom.ml.boosting import BoostedTrees
@@ -20,7 +20,7 @@ from creditloom.plans.catalog import PLANS
 from creditloom.reports import portfolio, quality, servicing
 from creditloom.sources.scratch import CHECKPOINT_SETTING, checkpointed, materialize, shared_folder
 from tests.made_up import loan, report, table
-from tests.support import assert_same_table, physical_plan, shuffled_rows
+from tests.support import assert_same_table, physical_plan, shuffled_rows, tuples
 
 SHUFFLES = {
     "loan_features": 0,
@@ -44,12 +44,18 @@ HISTORY_JOBS = {
     "silent_loans": servicing.silent_loans,
 }
 
+SETTLING_JOBS = {
+    "months": loan_months,
+    "states": loan_states,
+    "typed": lambda history: settle(typed_reports(history)),
+}
 
-def copies(spark, name, row, varying):
+
+def copies(spark, name, row, varying, count=60_000):
     """Many copies of a made-up row, in four partitions, with some columns computed from each copy's ``id``."""
     one = table(spark, name, [row])
     constants = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(one.schema, one.first())}
-    return spark.range(0, 60_000, numPartitions=4).withColumns(constants | varying).drop("id")
+    return spark.range(0, count, numPartitions=4).withColumns(constants | varying).drop("id")
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
@@ -81,6 +87,27 @@ def test_a_catch_all_number_shrinks_before_it_is_shuffled(spark, many_partitions
     assert 0 < max(shuffled_rows(HISTORY_JOBS[job](history))) <= 4 * 12
 
 
+@pytest.mark.parametrize("job", SETTLING_JOBS)
+def test_a_long_history_is_settled_in_more_tasks_and_not_in_larger_ones(spark, configure, job):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    varying = {
+        LOAN: F.floor(F.col("id") / 12).cast("string"),
+        "reporting_period": (202101 + F.col("id") % 12).cast("string"),
+    }
+    history = copies(spark, "monthly_performance", report("any", None), varying, count=1_200_000)
+    sizes = [size for _, size in tuples(SETTLING_JOBS[job](history).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 500_000
+
+
+def test_heavy_light_and_missing_numbers_are_settled_alike(spark):
+    index = F.col("id")
+    number = F.when(index % 3 == 0, "catch-all").when(index % 3 == 1, F.floor(index / 600).cast("string"))
+    varying = {LOAN: number, "current_upb": index.cast("string")}
+    months = loan_months(copies(spark, "monthly_performance", report("any", "202101"), varying))
+    light = [(str(number), 600 * number + 598) for number in range(100)]
+    assert tuples(months.select(LOAN, "balance")) == [*sorted(light), ("catch-all", 59_997), (None, 59_999)]
+
+
 def test_joins_split_a_key_that_holds_most_rows(spark, many_partitions, configure):
     tiny = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure({f"spark.sql.adaptive.{size}": "1k" for size in tiny})
