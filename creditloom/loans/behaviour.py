@@ -18,6 +18,7 @@ from creditloom.loans.months import (
     numbered,
     previous_month,
     timeline,
+    with_terms,
 )
 from creditloom.loans.schema import LOAN
 
@@ -30,7 +31,7 @@ def outcomes(originations: DataFrame, months: DataFrame, carry: Sequence[str] =
     """
     first_month = try_month_number(F.col("first_payment_period")).alias("first_month")
     starts = originations.select(LOAN, *carry, first_month)
-    on_book = numbered(months).join(starts, LOAN).where(F.col("month") >= F.col("first_month"))
+    on_book = with_terms(numbered(months), starts).where(F.col("month") >= F.col("first_month"))
     dated = on_book.groupBy(*starts.columns).agg(
         F.min(F.when(F.col("state").isin(*DEFAULT_STATES), F.col("month"))).alias("defaulted"),
         F.min(F.when(F.col("state") == "closed", F.col("month"))).alias("closed"),

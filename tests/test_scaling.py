@@ -19,7 +19,7 @@ from creditloom.ml.logistic import Logistic
 from creditloom.plans.catalog import PLANS
 from creditloom.reports import portfolio, quality, servicing
 from creditloom.sources.scratch import CHECKPOINT_SETTING, checkpointed, materialize, shared_folder
-from tests.made_up import loan, report, table
+from tests.made_up import loan, report, table, write_book
 from tests.support import assert_same_table, physical_plan, shuffled_rows, tuples
 
 SHUFFLES = {
@@ -50,6 +50,12 @@ SETTLING_JOBS = {
     "typed": lambda history: settle(typed_reports(history)),
 }
 
+# The plans that join loan months with terms, and how many rows each gives on the book ``paying_book``.
+PLANS_WITH_TERMS = {
+    "loan_outcomes": 2_000,
+    "horizon_labels": 2_000,
+}
+
 
 def copies(spark, name, row, varying, count=60_000):
     """Many copies of a made-up row, in four partitions, with some columns computed from each copy's ``id``."""
@@ -108,6 +114,24 @@ def test_heavy_light_and_missing_numbers_are_settled_alike(spark):
     assert tuples(months.select(LOAN, "balance")) == [*sorted(light), ("catch-all", 59_997), (None, 59_999)]
 
 
+@pytest.fixture(scope="module")
+def paying_book(spark, tmp_path_factory):
+    """Two thousand made-up loans that pay on time for a year."""
+    numbers = [f"L{index}" for index in range(2_000)]
+    reports = [report(number, str(period)) for period in range(202101, 202113) for number in numbers]
+    tables = {"originations": [loan(number) for number in numbers], "monthly_performance": reports}
+    return write_book(tmp_path_factory.mktemp("paying"), tables)
+
+
+@pytest.mark.parametrize("name", PLANS_WITH_TERMS)
+def test_no_task_holds_all_loans_and_the_months_are_shuffled_once(spark, paying_book, configure, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = PLANS[name](spark, paying_book)
+    assert [moved for moved in shuffled_rows(rows) if moved > 2_000] == [24_000]
+    assert "Broadcast" not in physical_plan(rows)
+    assert len(rows.collect()) == PLANS_WITH_TERMS[name]
+
+
 def test_joins_split_a_key_that_holds_most_rows(spark, many_partitions, configure):
     tiny = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure({f"spark.sql.adaptive.{size}": "1k" for size in tiny})
