@@ -54,6 +54,7 @@ SETTLING_JOBS = {
 PLANS_WITH_TERMS = {
     "loan_outcomes": 2_000,
     "horizon_labels": 2_000,
+    "vintage_default_curves": 12,
 }
 
 
