@@ -55,6 +55,7 @@ PLANS_WITH_TERMS = {
     "loan_outcomes": 2_000,
     "horizon_labels": 2_000,
     "vintage_default_curves": 12,
+    "survival_curves": 1,
 }
 
 
