@@ -18,6 +18,7 @@ from creditloom.loans.months import (
     numbered,
     open_loans,
     typed_reports,
+    with_terms,
 )
 from creditloom.loans.schema import LOAN
 
@@ -43,7 +44,7 @@ def schedule_gaps(originations: DataFrame, history: DataFrame) -> DataFrame:
     amount, term, rate = F.col("original_upb"), F.col("original_loan_term"), F.col("original_interest_rate")
     first_month = try_month_number(F.col("first_payment_period"))
     has_schedule = (amount > 0) & (term > 0) & (rate >= 0) & first_month.isNotNull()
-    loans = open_loans(loan_months(history)).join(originations.withColumn("is_known", F.lit(True)), LOAN, "left")
+    loans = with_terms(open_loans(loan_months(history)), originations.withColumn("is_known", F.lit(True)), "left")
 
     due = (month_number(F.col(PERIOD)) - first_month + 1).cast("long")
     payments = F.least(F.greatest(due - F.greatest("months_late", F.lit(0)), F.lit(0)), term)

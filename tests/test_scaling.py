@@ -56,6 +56,7 @@ PLANS_WITH_TERMS = {
     "horizon_labels": 2_000,
     "vintage_default_curves": 12,
     "survival_curves": 1,
+    "schedule_gaps": 2_000,
 }
 
 
