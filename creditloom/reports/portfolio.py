@@ -19,6 +19,7 @@ from creditloom.loans.months import (
     previous_month,
     timeline,
     with_moves,
+    with_terms,
 )
 from creditloom.loans.schema import LOAN
 from creditloom.operators import markov
@@ -71,8 +72,7 @@ def prepayment_speeds(originations: DataFrame, months: DataFrame) -> DataFrame:
     carried = numbered(months).withColumn("opening", previous_month(F.when(code.isNull(), F.col("balance"))))
     paid_off = code == PAID_OFF_CODE
     speeds = (
-        carried.where(opening > 0)
-        .join(originations.select(LOAN, "source_quarter"), LOAN)
+        with_terms(carried.where(opening > 0), originations.select(LOAN, "source_quarter"))
         .groupBy("source_quarter", PERIOD)
         .agg(
             F.count("*").alias("loans"),
@@ -96,7 +96,7 @@ def watchlist(originations: DataFrame, months: DataFrame, size: int = 20) -> Dat
 
 def eventual_loss_probability(originations: DataFrame, months: DataFrame) -> DataFrame:
     """Per quarter and state: the chance of ending lost, and of ending closed, if loans keep moving as observed."""
-    by_quarter = moves(months).join(originations.select(LOAN, "source_quarter"), LOAN)
+    by_quarter = with_terms(moves(months), originations.select(LOAN, "source_quarter"))
     counts = by_quarter.groupBy("source_quarter", "from_state", "to_state").count()
     matrix = markov.move_matrix(STATES, F.col("from_state"), F.col("to_state"), F.col("count"))
     chains = counts.groupBy("source_quarter").agg(matrix.alias("counts"))
@@ -135,7 +135,7 @@ def balance_at_risk(originations: DataFrame, months: DataFrame, horizon: int = 1
     Recoveries are not known, so these are balances exposed to a loss, not the loss itself.
     """
     marked = with_moves(months).withColumn("has_closed", has_closed().over(timeline()))
-    by_quarter = marked.join(originations.select(LOAN, "source_quarter"), LOAN)
+    by_quarter = with_terms(marked, originations.select(LOAN, "source_quarter"))
     is_open_today = (F.col(PERIOD) == latest_period(months)) & ~F.col("has_closed")
     cells = by_quarter.groupBy("source_quarter", "state", "to_state").agg(
         F.count("*").alias("months"),

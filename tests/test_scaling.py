@@ -57,6 +57,9 @@ PLANS_WITH_TERMS = {
     "vintage_default_curves": 12,
     "survival_curves": 1,
     "schedule_gaps": 2_000,
+    "eventual_loss_probability": 1,
+    "balance_at_risk": 1,
+    "prepayment_speeds": 11,
 }
 
 
