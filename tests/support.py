@@ -60,6 +60,12 @@ def scanned_rows(rows) -> int:
     return sum(_measured(rows, "Scan parquet", "numOutputRows"))
 
 
+def operator_memory(rows) -> int:
+    """Compute a DataFrame, and tell how many bytes its sorts and hash tables took, over all tasks."""
+    metrics = (node.metrics() for node in _executed_nodes(rows))
+    return sum(own.apply("peakMemory").value() for own in metrics if own.contains("peakMemory"))
+
+
 def part_files(folder: Path) -> set[Path]:
     """The data files below a folder. Spark names them anew with every write."""
     return {path.relative_to(folder) for path in folder.rglob("part-*")}
@@ -74,17 +80,20 @@ def stop(*_arguments, **_options):
 
 
 def _measured(rows, kind: str, metric: str) -> list[int]:
-    def counts(node) -> list[int]:
+    return [node.metrics().apply(metric).value() for node in _executed_nodes(rows) if node.nodeName().startswith(kind)]
+
+
+def _executed_nodes(rows) -> list:
+    def nodes(node) -> list:
         if node.nodeName() == "AdaptiveSparkPlan":
-            return counts(node.executedPlan())
+            return nodes(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
-            return counts(node.plan())
-        own = [node.metrics().apply(metric).value()] if node.nodeName().startswith(kind) else []
+            return nodes(node.plan())
         children = node.children()
-        return own + [count for place in range(children.size()) for count in counts(children.apply(place))]
+        return [node] + [below for place in range(children.size()) for below in nodes(children.apply(place))]
 
     rows.collect()
-    return counts(rows._jdf.queryExecution().executedPlan())
+    return nodes(rows._jdf.queryExecution().executedPlan())
 
 
 def _same_value(got, wanted) -> bool:

@@ -2,7 +2,11 @@
 
 import re
 import threading
+from collections import Counter
 from contextlib import contextmanager
+from datetime import timedelta
+from decimal import Decimal
+from itertools import combinations, product
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 from creditloom.loans.corrections import versions, versions_at_default
 from creditloom.loans.features import build_features
 from creditloom.loans.labels import label_loans
-from creditloom.loans.months import loan_months, loan_states, settle, typed_reports
+from creditloom.loans.months import MONTHS_SCHEMA, PERIOD, PRECEDENCE, loan_months, loan_states, settle, typed_reports
 from creditloom.loans.schema import LOAN
 from creditloom.loans.training import assemble
 from creditloom.ml.boosting import BoostedTrees
@@ -19,8 +23,8 @@ from creditloom.ml.logistic import Logistic
 from creditloom.plans.catalog import PLANS
 from creditloom.reports import portfolio, quality, servicing
 from creditloom.sources.scratch import CHECKPOINT_SETTING, checkpointed, materialize, shared_folder
-from tests.made_up import loan, report, table, write_book
-from tests.support import assert_same_table, physical_plan, shuffled_rows, tuples
+from tests.made_up import at, loan, report, table, write_book
+from tests.support import assert_same_table, operator_memory, physical_plan, shuffled_rows, tuples
 
 SHUFFLES = {
     "loan_features": 0,
@@ -120,6 +124,48 @@ def test_heavy_light_and_missing_numbers_are_settled_alike(spark):
     assert tuples(months.select(LOAN, "balance")) == [*sorted(light), ("catch-all", 59_997), (None, 59_999)]
 
 
+def test_the_report_that_counts_wins_every_pairing_under_a_crowded_number(spark):
+    # Made-up extremes. Each pair of reports has a period of its own, and comes in both orders.
+    arrivals = [None, at(1960, 1), at(2024, 1), at(2024, 1) + timedelta(microseconds=1), at(9999, 1)]
+    balances = [None, *map(Decimal, ["-999999999999.99", "0.00", "0.01", "999999999999.99"])]
+    rising = product(arrivals, [-1, 3], [None, "03"], balances)
+    pairs = {str(place): pair for place, pair in enumerate(combinations(rising, 2))}
+    reports = [
+        {LOAN: number, PERIOD: period, **dict(zip(PRECEDENCE, values))}
+        for period, pair in pairs.items()
+        for number, step in (("falling", -1), ("rising", 1))
+        for values in pair[::step]
+    ]
+    months = settle(spark.createDataFrame(reports, MONTHS_SCHEMA)).select(LOAN, PERIOD, *PRECEDENCE)
+    winners = [(number, period, *pair[1]) for number in ("falling", "rising") for period, pair in pairs.items()]
+    assert Counter(tuples(months)) == Counter(winners)
+
+
+@pytest.fixture(scope="module")
+def catch_all_books(spark, tmp_path_factory):
+    """Two made-up books whose reports of one year all bear the same number, 20,000 and 2,000,000 of them."""
+    varying = {
+        "reporting_period": (202101 + F.col("id") % 12).cast("string"),
+        "current_upb": F.col("id").cast("string"),
+        "received_at": F.timestamp_seconds("id"),
+    }
+    books = {count: str(tmp_path_factory.mktemp("catch_all")) for count in (20_000, 2_000_000)}
+    for count, book in books.items():
+        table(spark, "originations", [loan("catch-all")]).write.parquet(f"{book}/originations.parquet")
+        history = copies(spark, "monthly_performance", report("catch-all", None), varying, count)
+        history.write.parquet(f"{book}/monthly_performance.parquet")
+    return list(books.values())
+
+
+@pytest.mark.parametrize("name", ["vintage_default_curves", "trailing_payment_features"])
+def test_memory_does_not_grow_with_the_reports_of_a_catch_all_number(spark, catch_all_books, configure, name):
+    # One task per file, so that both books are read by equally many.
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    few, many = (PLANS[name](spark, book) for book in catch_all_books)
+    assert 0 < operator_memory(many) <= operator_memory(few)
+    assert sorted(many.collect()) == sorted(few.collect()) != []
+
+
 @pytest.fixture(scope="module")
 def paying_book(spark, tmp_path_factory):
     """Two thousand made-up loans that pay on time for a year."""
