@@ -157,7 +157,7 @@ def catch_all_books(spark, tmp_path_factory):
     return list(books.values())
 
 
-@pytest.mark.parametrize("name", ["vintage_default_curves", "trailing_payment_features"])
+@pytest.mark.parametrize("name", ["vintage_default_curves", "survival_curves", "trailing_payment_features"])
 def test_memory_does_not_grow_with_the_reports_of_a_catch_all_number(spark, catch_all_books, configure, name):
     # One task per file, so that both books are read by equally many.
     configure({"spark.sql.files.openCostInBytes": "128m"})
